@@ -4,8 +4,8 @@ Spark's CSV reader takes one encoding and one header for all the files of a scan
 the number of a record nor how many fields it had. Exports differ in encoding and header from file to
 file and are judged by exactly those numbers, so their text is cut with these expressions instead.
 
-A quote opens a quoted part only at the start of a field; anywhere else it is text. All quantifiers
-are possessive, so that a field of any length is matched without backtracking.
+A quote opens a quoted part only at the start of a field; anywhere else it is text. Every repeated group
+is possessive, so that a field of any length is matched without backtracking.
 """
 
 from pyspark.sql import Column
@@ -15,22 +15,35 @@ from quayside.functions.arrays import let
 from quayside.functions.missing import null_if_missing
 
 # In these patterns ";" stands for the separator.
-_FIELD = r'(?:"(?:[^"]++|"")*+")?+(?:[^;\r\n]++|\r(?!\n))*+'
-_RECORD = rf"(?!\r?\n|\z){_FIELD}(?:;{_FIELD})*+"
+_OPEN_QUOTE = r'"(?>[^"]*)(?:""[^"]*)*+'
+_FIELD = rf'(?:{_OPEN_QUOTE}")?+[^;]*'
+_RECORD = rf'(?:[^"\r\n]+|(?<![^;\n]){_OPEN_QUOTE}"|"|\r(?!\n))++'
+_OPEN_ENDED_RECORD = rf'(?:[^"\r\n]+|(?<![^;\n]){_OPEN_QUOTE}"?|"|\r(?!\n))++'
 
 
 def _with_separator(pattern: str, separator: Column) -> Column:
     return F.replace(F.lit(pattern.replace(";", r"\;")), F.lit(";"), separator)
 
 
-def split_records(text: Column, separator: Column) -> Column:
-    """The text of each record, header included. Records end at LF or CRLF outside quotes; empty lines are none."""
-    return F.regexp_extract_all(text, _with_separator(_RECORD, separator), 0)
+def split_records(text: Column, separator: Column, open_ended: bool = False) -> Column:
+    """The text of each record, header included. Records end at LF or CRLF outside quotes; empty lines are none.
+
+    A quote that is never closed is text. If the text is only a stretch of a file, say `open_ended`, and
+    such a quote reaches to the end instead.
+    """
+    return F.regexp_extract_all(text, _with_separator(_OPEN_ENDED_RECORD if open_ended else _RECORD, separator), 0)
 
 
 def first_record(text: Column, separator: Column) -> Column:
     """The text of the header, or null if there is none. It costs less than cutting every record."""
-    return F.regexp_substr(text, _with_separator(_RECORD, separator))
+    found = F.regexp_extract_all(text, _with_separator(rf"\A(?:\r?\n)*+({_RECORD})", separator), 1)
+    return F.get(found, 0)
+
+
+def header_length(text: Column, separator: Column) -> Column:
+    """The characters up to and including the header's line end; null if the text ends before that."""
+    found = F.regexp_extract_all(text, _with_separator(rf"\A(?:\r?\n)*+{_OPEN_ENDED_RECORD}\r?\n", separator), 0)
+    return F.length(F.get(found, 0))
 
 
 def split_fields(record: Column, separator: Column) -> Column:
@@ -39,17 +52,18 @@ def split_fields(record: Column, separator: Column) -> Column:
     return F.when(record.contains('"'), quote_aware).otherwise(F.split(record, _with_separator(";", separator)))
 
 
+def is_long(record: Column, separator: Column, width: Column) -> Column:
+    """Whether a record has more than `width` fields. Only one with enough separators for that is cut."""
+    separators = F.octet_length(record) - F.octet_length(F.replace(record, separator))
+    return F.when(separators >= width, F.array_size(split_fields(record, separator)) > width).otherwise(False)
+
+
 def unquote(field: Column) -> Column:
     """The text of a field: outer quotes removed, and doubled quotes between them made single."""
     inner = F.replace(F.substr(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
     return F.when(field.like('"%"'), inner).otherwise(field)
 
 
-def field_value(fields: Column, place: Column | int) -> Column:
-    """The text of the field at a place from 0; null if it is missing or the record has no such field."""
-    return null_if_missing(unquote(F.get(fields, place)))
-
-
 def values_at(fields: Column, places: Column) -> Column:
     """The text of a record's fields at an array of places; null where it is missing or there is no such field."""
     picked = let(fields, lambda cut: F.transform(places, lambda place: F.get(cut, place)))

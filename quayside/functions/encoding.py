@@ -40,13 +40,16 @@ def detect_encoding(content: Column) -> Column:
     )
 
 
-def decode_text(content: Column) -> Column:
-    """The text of a file in the encoding that `detect_encoding` names, without a byte order mark."""
+def decode_text(content: Column, is_legacy: Column | bool = False) -> Column:
+    """The text of a file in the encoding that `detect_encoding` names, without a byte order mark.
+
+    For a part of a file, `is_legacy` says whether some other part has ruled out UTF-8.
+    """
     as_utf8 = content.cast("string")
     return (
         F.when(_starts_with(content, _UTF16LE_MARK), _decode_utf16(content, "utf-16le"))
         .when(_starts_with(content, _UTF16BE_MARK), _decode_utf16(content, "utf-16be"))
-        .when(~F.is_valid_utf8(as_utf8), decode_code_page(content, LEGACY_ENCODING))
+        .when(~F.is_valid_utf8(as_utf8) | is_legacy, decode_code_page(content, LEGACY_ENCODING))
         .when(_starts_with(content, _UTF8_MARK), F.substr(as_utf8, F.lit(2)))
         .otherwise(as_utf8)
     )
@@ -69,7 +72,7 @@ def decode_code_page(content: Column, code_page: str) -> Column:
 def _decode_utf16(content: Column, encoding: str) -> Column:
     """Decode UTF-16 with U+FFFD for each broken unit, so that one cut-off download cannot fail a job."""
     well_formed = rf"(?s)\G((?:{_UTF16_CHARACTER[encoding]})*+)"
-    replacement = "$1" + "�".encode(encoding).decode(_LATIN_1)
+    replacement = "$1" + "\N{REPLACEMENT CHARACTER}".encode(encoding).decode(_LATIN_1)
 
     def repaired(raw: Column) -> Column:
         patched = F.encode(F.regexp_replace(raw, well_formed + "..?", replacement), _LATIN_1)

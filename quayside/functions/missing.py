@@ -1,10 +1,11 @@
 """The values that stand for "nothing here" in an export."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quayside.functions.arrays import text_array
-from quayside.functions.text import column_named
+from quayside.functions.text import sql_name, sql_text
 
 # The spellings of a missing value that spreadsheets and CSV tools write. Case and blanks matter.
 MISSING_MARKERS = (
@@ -15,7 +16,7 @@ MISSING_MARKERS = (
 
 def is_missing(text: Column) -> Column:
     """True for null, the empty string and the missing-value markers; never null."""
-    return F.array_contains(text_array(("", *MISSING_MARKERS)), F.coalesce(text, F.lit("")))
+    return F.coalesce(text, F.lit("")).isin("", *MISSING_MARKERS)
 
 
 def null_if_missing(text: Column) -> Column:
@@ -23,18 +24,16 @@ def null_if_missing(text: Column) -> Column:
     return F.when(~is_missing(text), text)
 
 
-def null_if_nan(number: Column) -> Column:
-    """The number unchanged, or null if it is NaN."""
-    return F.when(~F.isnan(number), number)
+def with_nulls(rows: DataFrame, *names: str, markers: Sequence[str] = MISSING_MARKERS) -> DataFrame:
+    """Turn the empty string, the `markers` and NaN into null in the named columns, or in all if none is named."""
+    spellings = ", ".join(map(sql_text, ("", *markers)))
 
+    # Written as SQL, since a wide table would otherwise cost thousands of calls into the JVM.
+    def cleaned(name: str, kind: str) -> str:
+        column = sql_name(name)
+        if kind not in ("string", "double", "float") or (names and name not in names):
+            return column
+        test = f"{column} IN ({spellings})" if kind == "string" else f"isnan({column})"
+        return f"if({test}, NULL, {column}) AS {column}"
 
-def with_nulls(rows: DataFrame, *names: str) -> DataFrame:
-    """Turn missing text and NaN into null in the named columns, or in all columns if none is named."""
-    rules = {"string": null_if_missing, "double": null_if_nan, "float": null_if_nan}
-    return rows.withColumns(
-        {
-            name: rules[kind](column_named(name))
-            for name, kind in rows.dtypes
-            if kind in rules and (not names or name in names)
-        }
-    )
+    return rows.selectExpr(*[cleaned(name, kind) for name, kind in rows.dtypes])

@@ -17,9 +17,19 @@ _END_OF_SECOND_PLANE = 0x20000
 _UNSAFE_IN_PATHS = r"""\x00-\x1F\x7F"#%'*/:=?\\{\[\]\^"""
 
 
+def sql_name(name: str) -> str:
+    """A column's name, quoted for SQL."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def sql_text(text: str) -> str:
+    """A constant text, quoted for SQL."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def column_named(name: str) -> Column:
     """The column with exactly this name, even if the name holds dots or backticks."""
-    return F.col("`" + name.replace("`", "``") + "`")
+    return F.col(sql_name(name))
 
 
 def matches(text: Column, pattern: str) -> Column:

@@ -101,7 +101,8 @@ def guess_code_pages(files: DataFrame) -> DataFrame:
 
 def _byte_counts(files: DataFrame) -> DataFrame:
     raw = F.concat(F.lit(" "), byte_string(F.col("content")))
-    pairs = files.select("file_id", F.explode(F.regexp_extract_all(raw, F.lit(r"(?s)(?=(.[\x80-\xFF]))"))).alias("pair"))
+    with_byte_before = F.regexp_extract_all(raw, F.lit(r"(?s)[\x80-\xFF](?<=(..))"))
+    pairs = files.select("file_id", F.explode(with_byte_before).alias("pair"))
     before = F.ascii("pair")
     context = (
         F.when(before >= 0x80, "non_ascii")

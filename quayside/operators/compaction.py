@@ -1,47 +1,44 @@
-"""Tidying day folders to which loads were only appended."""
+"""Day folders to which loads are only appended, and tidying them afterwards."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.operators.current import CLINIC_DAY
-from quayside.operators.versions import keep_newest, newest_row
-from quayside.sources.stored import StoredTable, store
+from quayside.operators.versions import newest_row
+from quayside.sources.scratch import snapshot
+from quayside.sources.stored import StoredTable
 
 ROWS_PER_FILE = 2_000_000
 
 
+def file_count() -> Column:
+    """Aggregate: the number of files, for rows that come straight from a Parquet table. It counts first rows."""
+    return F.count_if(F.col("_metadata.row_index") == 0)
+
+
 def compact_days(table: StoredTable, rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
-    """Rewrite each day that holds replaced rows or too many files; leave the other days alone.
+    """Rewrite each day of a Parquet table that holds replaced rows or too many files; leave the others alone.
 
     A day ends with its current rows in at most one file per `rows_per_file`, so a very large day is written
-    by many tasks. Returns what was found: `date`, `rows_before`, `current_rows` and `files_before`.
+    by many tasks. Returns what was found: `date`, `rows_before`, `files_before`, `current_rows`, `files_needed`.
     """
     table.recover()
-    found = store(_day_sizes(table.read()), None, "day_sizes")
-    has_replaced_rows = F.col("current_rows") < F.col("rows_before")
-    has_spare_files = F.col("files_before") > F.ceil(F.col("current_rows") / rows_per_file)
-    untidy = table.partitions_of(found.where(has_replaced_rows | has_spare_files))
-    if not untidy:
-        return found
+    stored = table.read()
+    exports = stored.groupBy(*CLINIC_DAY, "exported_at").agg(F.count("*").alias("rows"), file_count().alias("files"))
+    current = snapshot(newest_row(exports, CLINIC_DAY, ["exported_at"], all_rows=F.sum("rows"), files=F.sum("files")))
+    days = current.groupBy("date").agg(
+        F.sum("all_rows").alias("rows_before"),
+        F.sum("files").alias("files_before"),
+        F.sum("rows").alias("current_rows"),
+        F.ceil(F.sum("rows") / rows_per_file).alias("files_needed"),
+    )
 
     def into_files(rows: DataFrame) -> DataFrame:
         # One row per valid calendar day, of which there are 73,049.
-        files = F.broadcast(found.select("date", F.ceil(F.col("current_rows") / rows_per_file).alias("files")))
-        return rows.join(files, "date").repartition("date", F.pmod(F.xxhash64("row_id"), "files")).drop("files")
-
-    table.replace(keep_newest(table.read(untidy), CLINIC_DAY, ["exported_at"]), untidy, into_files)
-    return found
+        sized = rows.join(F.broadcast(days.select("date", "files_needed")), "date")
+        return sized.repartition("date", F.pmod(F.xxhash64("row_id"), "files_needed")).select(rows.columns)
 
-
-def files_per_day(stored: DataFrame, name: str) -> DataFrame:
-    """The number of data files of each `date`, for rows that come straight from a day table."""
-    return stored.groupBy("date").agg(F.count_distinct("_metadata.file_name").alias(name))
-
-
-def _day_sizes(stored: DataFrame) -> DataFrame:
-    exports = stored.groupBy(*CLINIC_DAY, "exported_at").count()
-    clinic_days = newest_row(exports, CLINIC_DAY, ["exported_at"], rows_before=F.sum("count"))
-    rows = clinic_days.groupBy("date").agg(
-        F.sum("rows_before").alias("rows_before"), F.sum("count").alias("current_rows")
-    )
-    return rows.join(files_per_day(stored, "files_before"), "date")
+    if untidy := table.partitions_of(days.where("current_rows < rows_before OR files_needed < files_before")):
+        kept = table.only(stored, untidy).join(current, [*CLINIC_DAY, "exported_at"], "left_semi")
+        table.replace(kept.select(stored.columns), untidy, into_files)
+    return days

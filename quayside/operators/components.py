@@ -5,14 +5,11 @@ are, never adds edges, and shortens chains so fast that the number of passes gro
 their length.
 """
 
-from itertools import count
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.operators.frames import with_group_least
-from quayside.session import run_folder
-from quayside.sources.stored import store
+from quayside.sources.scratch import snapshot
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -21,13 +18,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Nodes may be of any type that can be ordered. The roots themselves, and nodes without edges, get no row.
     Every pass is written to the shared folder, so a lost executor costs at most the pass under way.
     """
-    folder = run_folder(edges.sparkSession)
-    links = _links(edges, F.greatest("node", "other"), F.least("node", "other"))
-    for number in count():
-        links = store(links.distinct(), folder, f"links_{number}")
-        if _are_stars(links):
-            break
-        links = _small_star(_large_star(links))
+    links = snapshot(_links(edges, F.greatest("node", "other"), F.least("node", "other")).distinct())
+    while not _are_stars(links):
+        links = snapshot(_small_star(_large_star(links)).distinct())
     return links.withColumnRenamed("other", "root")
 
 

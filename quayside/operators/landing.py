@@ -6,20 +6,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.datasets import DailyDataset, Dataset
+from quayside.functions.text import column_named
+from quayside.operators.current import CLINIC_DAY
+from quayside.operators.frames import with_columns_once
 from quayside.operators.layout import find_layout, text_table
-from quayside.operators.publish import clinic_table, day_table, publish_newest, replace_clinics
-from quayside.operators.records import open_exports, with_verdict
+from quayside.operators.parts import PART_BYTES, decoded_parts, read_parts
+from quayside.operators.publish import clinic_table, day_table, replace_scopes, with_clinic_bucket
+from quayside.operators.records import FILE_ORIGIN, FILE_VERSION, judge_files, open_exports
 from quayside.operators.versions import newest_versions
-from quayside.session import cached
-from quayside.sources.files import read_files
 from quayside.sources.formats import LANDING_CSV
+from quayside.sources.scratch import written
 from quayside.sources.stored import StoredTable
 
-FILE_VERSION = ("exported_at", "file_id")
-
-_ORIGIN = ("clinic_id", *FILE_VERSION)
-_OWN_COLUMNS = (*_ORIGIN, "record_no", "days", "date", "clinic_bucket")
-_FINDINGS = ("verdict", "sound", "first_bad_record", "record_count", "undated_count")
+_OWN_COLUMNS = (*FILE_ORIGIN, "record_no", "days", "date", "clinic_bucket")
 
 
 @dataclass(frozen=True)
@@ -28,10 +27,19 @@ class LandingZone:
 
     Every column of every accepted file is published, in the landing format and under its clean name,
     beside `clinic_id`, `exported_at`, `file_id` and `record_no`, which say where a record came from.
+
+    The ledger also lists the days that each file holds. So which file stands for a clinic's day is settled
+    among one row per file, and the records of a file that gains nothing are never cut into columns.
+
+    Attributes:
+        inbox: the folder that the files are read from. Without one, their rows must carry their `content`.
+        part_bytes: a file of the inbox that is larger than this is shared out among several tasks.
     """
 
     spark: SparkSession
     output: str
+    inbox: str | None = None
+    part_bytes: int = PART_BYTES
 
     def table(self, dataset: Dataset) -> StoredTable:
         """The published table: sales and debts by day, clients as one snapshot per clinic."""
@@ -39,45 +47,64 @@ class LandingZone:
         return kind(self.spark, f"{self.output}/{dataset.folder}", LANDING_CSV)
 
     def consumed(self, dataset: Dataset) -> DataFrame:
-        """One row per consumed file: the `run` that took it, its `verdict`, and its `undated_count` of dropped records."""
-        return self._ledger(dataset).read().dropDuplicates(["file_id"])
+        """The row of `judge_files` for each consumed file, with the `run` that took it.
+
+        Its `undated_count` is the number of records that were dropped for want of a date.
+        """
+        return self._ledger(dataset).read()
 
-    def land(self, files: DataFrame, dataset: Dataset, run: str, inbox: str | None = None) -> None:
+    def rejected(self, dataset: Dataset) -> DataFrame:
+        """The consumed files of which nothing was published, with the `verdict` that says why."""
+        return self.consumed(dataset).where("NOT sound").select(*FILE_ORIGIN, "run", "verdict", "first_bad_record")
+
+    def land(self, files: DataFrame, dataset: Dataset, run: str) -> None:
         """Land those of the dataset's files that no run has consumed yet. Having none is no error.
 
-        `files` either carries each file's `content`, or is a listing of `inbox`; then only the files that
-        are still to do are opened. Source files are never removed. They enter the ledger last, so a run
-        that stops earlier leaves them to the next one, which publishes whatever is still missing.
+        Consumed files are not opened again, and no source file is ever removed. Files enter the ledger last,
+        so a run that stops earlier leaves them to the next one, which publishes the same rows again.
         """
         ledger = self._ledger(dataset)
         pending = files.where(F.col("file_name") == dataset.file_name)
-        if ledger.exists():
-            pending = pending.join(ledger.read(), "file_id", "left_anti")
+        earlier = ledger.read() if ledger.exists() else None
+        if earlier is not None:
+            pending = pending.join(earlier, "file_id", "left_anti")
             if pending.isEmpty():
                 return
-        with cached(with_verdict(open_exports(read_files(pending, inbox) if inbox else pending))) as judged:
+        if self.inbox:
+            parts = read_parts(pending, self.inbox, dataset.separator, self.part_bytes)
+        else:
+            parts = decoded_parts(pending)
+
+        with written(open_exports(parts)) as opened, written(judge_files(opened)) as judged:
+            rivals = judged.withColumn("is_new", F.lit(True))
+            if earlier is not None:
+                concerned = earlier.join(judged.select("clinic_id").distinct(), "clinic_id", "left_semi")
+                rivals = rivals.unionByName(concerned.drop("run").withColumn("is_new", F.lit(False)))
             publish = self._publish_days if isinstance(dataset, DailyDataset) else self._publish_snapshots
-            publish(judged.where("sound"), dataset)
-            ledger.append(judged.select(*_ORIGIN, *_FINDINGS, F.lit(run).alias("run")).hint("rebalance"))
+            publish(opened, rivals.where("sound"), dataset)
+            ledger.append(judged.withColumn("run", F.lit(run)))
 
     def _ledger(self, dataset: Dataset) -> StoredTable:
         return StoredTable(self.spark, f"{self.output}/ledger/{dataset.name}")
 
-    def _records(self, files: DataFrame, dataset: Dataset, *carried: str) -> DataFrame:
-        layout = find_layout(files, _OWN_COLUMNS, dataset.fields, self.table(dataset).schema())
-        return text_table(files, layout, *_ORIGIN, *carried)
+    def _records(self, opened: DataFrame, dataset: Dataset, *carried: str) -> DataFrame:
+        layout = find_layout(opened, _OWN_COLUMNS, dataset.fields, self.table(dataset).schema())
+        return text_table(opened, layout, *FILE_ORIGIN, *carried)
 
-    def _publish_days(self, accepted: DataFrame, dataset: Dataset) -> None:
-        records = self._records(accepted, dataset, "days")
-        dated = records.withColumn("date", F.get("days", F.col("record_no").cast("int") - 1)).drop("days")
-        rows = dated.where(F.col("date").isNotNull())
-        publish_newest(self.table(dataset), rows, version=FILE_VERSION, identity=["file_id", "record_no"])
+    def _publish_days(self, opened: DataFrame, rivals: DataFrame, dataset: DailyDataset) -> None:
+        gained = _gained(rivals.withColumn("date", F.explode("days")), CLINIC_DAY)
+        with written(gained.groupBy(*FILE_ORIGIN).agg(F.collect_set("date").alias("days"))) as winners:
+            records = self._records(opened.join(winners, list(FILE_ORIGIN)), dataset, "days")
+            dated = with_columns_once(records, date=dataset.date_format.day(column_named(dataset.date_field)))
+            rows = dated.where(F.array_contains("days", F.col("date"))).drop("days")
+            replace_scopes(self.table(dataset), rows, winners.select("clinic_id", F.explode("days").alias("date")))
 
-    def _publish_snapshots(self, accepted: DataFrame, dataset: Dataset) -> None:
-        # A snapshot without records leaves no row behind, so only the ledger knows each clinic's newest file.
-        ledger = self._ledger(dataset)
-        candidates = accepted.select(*_ORIGIN)
-        if ledger.exists():
-            candidates = candidates.union(ledger.read().where("sound").select(*_ORIGIN))
-        newest = accepted.join(newest_versions(candidates, ["clinic_id"], FILE_VERSION), "file_id", "left_semi")
-        replace_clinics(self.table(dataset), self._records(newest, dataset), newest.select("clinic_id"))
+    def _publish_snapshots(self, opened: DataFrame, rivals: DataFrame, dataset: Dataset) -> None:
+        with written(_gained(rivals, ("clinic_id",))) as winners:
+            rows = with_clinic_bucket(self._records(opened.join(winners, "file_id", "left_semi"), dataset))
+            replace_scopes(self.table(dataset), rows, with_clinic_bucket(winners.select("clinic_id")))
+
+
+def _gained(claims: DataFrame, scope: tuple[str, ...]) -> DataFrame:
+    """The scopes whose newest file is one of this run, with that file."""
+    return newest_versions(claims, scope, [*FILE_VERSION, "is_new"]).where("is_new")

@@ -5,12 +5,14 @@ from itertools import chain, count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
-from quayside.functions.arrays import index_of
-from quayside.functions.delimited import values_at
+from quayside.datasets import Dataset
+from quayside.functions.arrays import index_of, let
+from quayside.functions.delimited import unquote
 from quayside.functions.headers import repeat_numbers
-from quayside.operators.frames import with_columns_once
+from quayside.functions.missing import MISSING_MARKERS, with_nulls
+from quayside.functions.text import sql_name
 from quayside.operators.records import each_record
 
 # Spark's CSV reader takes no wider table. More names than this mean that data was taken for headers.
@@ -45,8 +47,8 @@ def find_layout(
     `reserved` or taken, whatever its case, gets the first free suffix of `_2`, `_3`, ... Without
     `keep_repeats`, blank fields and the repeats of a name get no column.
     """
-    keys = opened.select(F.explode(field_keys(F.col("names")))).distinct()
-    found = sorted(key for (key,) in keys.take(MAX_COLUMNS + 1))
+    keys = opened.select(F.explode(field_keys(F.col("names"))).alias("key")).distinct()
+    found = [key for (key,) in keys.orderBy("key").take(MAX_COLUMNS + 1)]
     if len(found) > MAX_COLUMNS:
         raise ValueError(f"The files have more than {MAX_COLUMNS} different header fields between them.")
     known = {field.metadata["key"]: field.name for field in stored or () if "key" in field.metadata}
@@ -65,13 +67,37 @@ def _extended(known: Layout, keys: Iterable[str], reserved: Sequence[str]) -> La
     return layout
 
 
-def text_table(opened: DataFrame, layout: Layout, *carried: str) -> DataFrame:
-    """One row per record: the `carried` columns of its file, `record_no`, and the columns of the layout."""
-    keyed = with_columns_once(opened, keys=field_keys(F.col("names")))
-    places = F.transform(F.lit(list(layout)).cast("array<string>"), lambda key: index_of(F.col("keys"), key))
-    records = each_record(keyed, *carried, places.alias("places"))
-    values = F.col("values")
-    columns = [values[place].alias(name, metadata={"key": key}) for place, (key, name) in enumerate(layout.items())]
-    return records.withColumn("values", values_at(F.col("fields"), F.col("places"))).select(
-        *carried, "record_no", *columns
+def layout_fields(layout: Layout) -> list[StructField]:
+    """The layout's columns, each noting its key, by which `find_layout` knows it again in a stored table."""
+    return [StructField(name, StringType(), metadata={"key": key}) for key, name in layout.items()]
+
+
+def layout_places(layout: Layout) -> Column:
+    """For each column of the layout, its place in the header of the row's file, or -1."""
+    wanted = F.lit(list(layout)).cast("array<string>")
+    return let(field_keys(F.col("names")), lambda keys: F.transform(wanted, lambda key: index_of(keys, key)))
+
+
+def text_table(
+    opened: DataFrame, layout: Layout, *carried: str, with_text: bool = False, markers: Sequence[str] = MISSING_MARKERS
+) -> DataFrame:
+    """One row per record: the `carried` columns of its file, `record_no`, and the columns of the layout.
+
+    `with_text` also keeps the `record` as it was written.
+    """
+    fields = F.col("fields")
+    records = each_record(opened, *carried, layout_places(layout).alias("places")).withColumn(
+        "fields", F.when(F.col("record").contains('"'), F.transform(fields, unquote)).otherwise(fields)
     )
+    kept = [*carried, "record_no", "record"] if with_text else [*carried, "record_no"]
+    values = [f"get(fields, places[{place}]) AS {sql_name(name)}" for place, name in enumerate(layout.values())]
+    table = records.selectExpr(*kept, *values)
+    if layout:
+        table = with_nulls(table, *layout.values(), markers=markers)
+    return table.to(StructType(table.schema.fields[: len(kept)] + layout_fields(layout)))
+
+
+def declared_table(opened: DataFrame, dataset: Dataset) -> DataFrame:
+    """The `text_table` of a dataset's usual columns. If none of the files is of the dataset, it has no rows."""
+    files = opened.where(F.col("file_name") == dataset.file_name)
+    return text_table(files, {field: field for field in dataset.fields}, "file_id")

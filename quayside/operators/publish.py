@@ -4,18 +4,16 @@ Each way of publishing gives the same table whatever order the loads come in, ch
 comes again, and rewrites only the partitions that the load concerns.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quayside.datasets import DailyDataset
-from quayside.functions.missing import with_nulls
-from quayside.operators.current import CLINIC_DAY, EXPORT, with_date
+from quayside.operators.current import CLINIC_DAY, EXPORT
 from quayside.operators.frames import union_all
 from quayside.operators.versions import keep_newest, newest_versions
-from quayside.session import cached
 from quayside.sources.formats import PARQUET, FileFormat
+from quayside.sources.scratch import written
 from quayside.sources.stored import StoredTable
 
 # Part of the layout of stored tables: after changing it, rebuild them.
@@ -37,55 +35,28 @@ def with_clinic_bucket(rows: DataFrame) -> DataFrame:
     return rows.withColumn("clinic_bucket", F.pmod(F.xxhash64("clinic_id"), F.lit(CLINIC_BUCKETS)).cast("int"))
 
 
-def split_by_day(rows: DataFrame, dataset: DailyDataset, table: StoredTable) -> dict[str, int]:
-    """Write each row to the folder of its day, replacing those days, and count the rows in the same pass.
+def split_by_day(table: StoredTable, rows: DataFrame) -> dict[str, int]:
+    """Write each row to the folder of its `date`, replacing those days, and count the rows in the same pass.
 
-    Returns `rows_in` and `rows_dropped`: rows without a valid date, which get no folder.
+    Returns `rows_in` and `rows_dropped`: rows without a date, which get no folder.
     """
-    counts = Observation()
-    counted = with_date(rows, dataset).observe(
-        counts, F.count("*").alias("rows_in"), F.count_if(F.col("date").isNull()).alias("rows_dropped")
-    )
-    table.write_partitions(with_nulls(counted.where(F.col("date").isNotNull())))
+    counts, day = Observation(), F.col("date")
+    counted = rows.observe(counts, F.count("*").alias("rows_in"), F.count_if(day.isNull()).alias("rows_dropped"))
+    table.write_partitions(counted.where(day.isNotNull()))
     return counts.get
 
 
-def publish_newest(
-    table: StoredTable,
-    rows: DataFrame,
-    scope: Sequence[str] = CLINIC_DAY,
-    version: Sequence[str] = ("exported_at",),
-    identity: Sequence[str] = ("row_id",),
-) -> None:
-    """Make each `scope` of the table hold all the rows of its greatest `version`, stored or new.
+def replace_scopes(table: StoredTable, rows: DataFrame, scopes: DataFrame) -> None:
+    """Put `rows` in place of the stored rows that match one of the `scopes`, even where there are no new ones.
 
-    Rows of the stored version add to it, unless a row of their `identity` is stored already. Rows of an
-    older version are passed over. A scope must lie within one partition.
+    The columns of `scopes` include the table's partition column.
     """
     table.recover()
-    if not table.partitions():
-        table.write_partitions(keep_newest(rows, scope, version))
-        return
-    versioned = [*scope, *version]
-    stored = table.read(table.partitions_of(rows))
-    newest = newest_versions(stored.select(versioned).union(rows.select(versioned)), scope, version)
-    with cached(rows.join(newest, versioned, "left_semi").join(stored, list(identity), "left_anti")) as fresh:
-        changed = table.partitions_of(fresh)
-        if changed:
-            kept = table.read(changed).join(newest, versioned, "left_semi")
-            table.replace(union_all([kept, fresh]), changed)
-
-
-def replace_clinics(table: StoredTable, rows: DataFrame, clinics: DataFrame) -> None:
-    """Replace everything that a `clinic_table` holds of the `clinics` by `rows`, even where there are none."""
-    table.recover()
-    rows = with_clinic_bucket(rows)
-    if not table.partitions():
+    if not table.has_partitions():
         table.write_partitions(rows)
-        return
-    touched = table.partitions_of(with_clinic_bucket(clinics))
-    if touched:
-        table.replace(union_all([table.read(touched).join(clinics, "clinic_id", "left_anti"), rows]), touched)
+    elif touched := table.partitions_of(scopes):
+        stored = table.read(touched)
+        table.replace(union_all([rows, stored.join(scopes, scopes.columns, "left_anti")]), touched)
 
 
 def upsert(table: StoredTable, rows: DataFrame, merge: Callable[[DataFrame], DataFrame]) -> None:
@@ -95,13 +66,28 @@ def upsert(table: StoredTable, rows: DataFrame, merge: Callable[[DataFrame], Dat
     A key must lie within one partition.
     """
     table.recover()
-    if not table.partitions():
+    if not table.has_partitions():
         table.write_partitions(merge(rows))
+    elif touched := table.partitions_of(rows):
+        table.replace(merge(table.read(touched).unionByName(rows)), touched)
+
+
+def publish_newest(table: StoredTable, rows: DataFrame) -> None:
+    """Make the table hold, for each clinic and partition, all rows of its newest export, stored or new.
+
+    Rows of the stored export add to it, unless their `row_id` is stored already. Rows of an older export are
+    passed over.
+    """
+    scope = ["clinic_id", *table.partition_by]
+    table.recover()
+    if not table.has_partitions():
+        table.write_partitions(keep_newest(rows, scope, ["exported_at"]))
         return
-    with cached(merge(rows)) as incoming:
-        touched = table.partitions_of(incoming)
-        if touched:
-            table.replace(merge(table.read(touched).unionByName(incoming)), touched)
+    with written(newest_versions(rows, scope, ["exported_at"])) as offered:
+        stored = table.read(table.partitions_of(offered))
+        # The window holds two rows at most: the stored export and the offered one.
+        is_newest = F.col("exported_at") == F.max("exported_at").over(Window.partitionBy(*scope))
+        _keep_standing(table, stored, rows, _slices(stored, offered).withColumn("stands", is_newest))
 
 
 def refresh_spans(table: StoredTable, dated: DataFrame) -> None:
@@ -110,39 +96,59 @@ def refresh_spans(table: StoredTable, dated: DataFrame) -> None:
     The spans are kept in `<table>_spans`, because an old export that comes late must not refill a gap.
     """
     table.recover()
-    spans = _record_spans(StoredTable(table.spark, f"{table.path}_spans"), dated)
-    versioned = [*CLINIC_DAY, "exported_at"]
-    if not table.partitions():
-        table.write_partitions(dated.join(_newest_cover(dated, spans), versioned, "left_semi"))
-        return
-    first_day, last_day = dated.agg(F.min("date"), F.max("date")).first()
-    in_reach = table.read().where(F.col("date").between(first_day, last_day))
-    days = in_reach.select(*CLINIC_DAY).union(dated.select(*CLINIC_DAY))
-    with cached(_newest_cover(days, spans)) as cover:
-        fresh = dated.join(cover, versioned, "left_semi").join(in_reach, "row_id", "left_anti")
-        outdated = in_reach.join(cover, versioned, "left_anti")
-        changed = table.partitions_of(fresh.select("date").union(outdated.select("date")))
-        if changed:
-            table.replace(union_all([table.read(changed).join(cover, versioned, "left_semi"), fresh]), changed)
-
-
-def _record_spans(table: StoredTable, dated: DataFrame) -> DataFrame:
-    spans = dated.select(*EXPORT, F.col("date").alias("first_day"), F.col("date").alias("last_day"))
-    table.recover()
-    if table.exists():
-        spans = spans.unionByName(table.read())
-    table.replace(spans.groupBy(*EXPORT).agg(F.min("first_day").alias("first_day"), F.max("last_day").alias("last_day")))
-    return table.read()
+    with written(dated.select(*CLINIC_DAY, "exported_at").distinct()) as offered:
+        spans = StoredTable(table.spark, f"{table.path}_spans")
+        spans.append(_spans(offered, "date", "date"))
+        # The rows of one export may have come in several loads.
+        known = _spans(spans.read(), "first_day", "last_day")
+        if not table.has_partitions():
+            table.write_partitions(dated.join(_uncovered(offered, known).where("stands"), offered.columns, "left_semi"))
+            return
+        first_day, last_day = offered.agg(F.min("date"), F.max("date")).first()
+        stored = table.read().where(F.col("date").between(first_day, last_day))
+        _keep_standing(table, stored, dated, _uncovered(_slices(stored, offered), known))
+
+
+def _slices(stored: DataFrame, offered: DataFrame) -> DataFrame:
+    """One row per slice, which is what one export has in one partition: whether it `is_stored` and `is_offered`."""
+    sides = stored.select(*offered.columns, F.lit(True).alias("is_stored")).union(offered.select("*", F.lit(False)))
+    return sides.groupBy(offered.columns).agg(
+        F.bool_or("is_stored").alias("is_stored"), F.bool_or(~F.col("is_stored")).alias("is_offered")
+    )
+
 
+def _keep_standing(table: StoredTable, stored: DataFrame, rows: DataFrame, slices: DataFrame) -> None:
+    """Rewrite the partitions that lose a slice which no longer `stands`, or gain rows of one that does."""
+    key = ["clinic_id", *table.partition_by, "exported_at"]
+    with written(slices) as slices:
+        standing, continued = slices.where("stands"), slices.where("stands AND is_stored AND is_offered")
+        changes = slices.where("stands != is_stored").select(*table.partition_by)
+        if not continued.isEmpty():
+            rows = rows.join(stored.join(continued, key, "left_semi"), "row_id", "left_anti")
+            changes = changes.union(rows.join(continued, key, "left_semi").select(*table.partition_by))
+        if changed := table.partitions_of(changes):
+            both = union_all([table.only(stored, changed), rows])
+            table.replace(both.join(standing, key, "left_semi").select(both.columns), changed)
 
-def _newest_cover(days: DataFrame, spans: DataFrame) -> DataFrame:
-    """For each clinic and day, the `exported_at` of the newest span that holds it.
+
+def _spans(rows: DataFrame, first: str, last: str) -> DataFrame:
+    return rows.groupBy(*EXPORT).agg(F.min(first).alias("first_day"), F.max(last).alias("last_day"))
+
+
+def _uncovered(slices: DataFrame, spans: DataFrame) -> DataFrame:
+    """Add whether a slice `stands`, which it does unless its day lies in the span of a newer export.
 
     One placeholder date stretches a span over decades, so spans are not spelled out day by day. They are
     cut into years, and each year meets the list of the at most 366 days that the clinic has in it.
     """
-    calendars = days.groupBy("clinic_id", F.year("date").alias("year")).agg(F.collect_set("date").alias("days"))
+    calendars = slices.groupBy("clinic_id", F.year("date").alias("year")).agg(F.collect_set("date").alias("days"))
     span_years = spans.withColumn("year", F.explode(F.sequence(F.year("first_day"), F.year("last_day"))))
     covered = F.filter("days", lambda day: day.between(F.col("first_day"), F.col("last_day")))
-    covers = span_years.join(calendars, ["clinic_id", "year"]).withColumn("date", F.explode(covered))
-    return newest_versions(covers, CLINIC_DAY, ["exported_at"])
+    covers = (
+        span_years.join(calendars, ["clinic_id", "year"])
+        .withColumn("date", F.explode(covered))
+        .groupBy(*CLINIC_DAY)
+        .agg(F.max("exported_at").alias("covered_at"))
+    )
+    judged = slices.join(covers, list(CLINIC_DAY)).withColumn("stands", F.col("exported_at") == F.col("covered_at"))
+    return judged.drop("covered_at")

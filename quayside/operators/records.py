@@ -1,18 +1,19 @@
-"""Opening export files: from one row of bytes per file to its header, its records and a verdict.
+"""Opening export files: from the text of their parts to headers, records and a verdict on each file."""
 
-All steps work within a file's row, so any number of files is handled without a shuffle.
-"""
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.datasets import DAILY_DATASETS, DATASETS, dataset_of, per_dataset
 from quayside.functions.arrays import index_of, let, without_first
-from quayside.functions.delimited import first_record, split_fields, split_records, unquote
-from quayside.functions.encoding import decode_text
+from quayside.functions.delimited import first_record, is_long, split_fields, split_records, unquote, values_at
 from quayside.functions.headers import clean_name
-from quayside.functions.missing import null_if_missing
+from quayside.functions.missing import with_nulls
 from quayside.operators.frames import with_columns_once
+from quayside.operators.parts import decoded_parts
+from quayside.sources.tables import load_spread
+
+FILE_VERSION = ("exported_at", "file_id")
+FILE_ORIGIN = ("clinic_id", *FILE_VERSION)
 
 
 def dataset_files(files: DataFrame) -> DataFrame:
@@ -21,89 +22,109 @@ def dataset_files(files: DataFrame) -> DataFrame:
     return known.withColumn("dataset", dataset_of(F.col("file_name")))
 
 
-def open_text(files: DataFrame, text: Column, separator: Column) -> DataFrame:
-    """Add the parts of each row's CSV text.
+def open_text(parts: DataFrame, separator: Column) -> DataFrame:
+    """Replace the `text` of each part by what it holds.
 
-    These are the `separator`, the `header` as an array of unquoted fields (null if there is none), and the
+    That is the `separator`, the `header` as an array of unquoted fields (null if there is none), and the
     `records` after it as an array of their text (empty if there are none).
     """
-    decoded = with_columns_once(files, text=F.coalesce(text, F.lit("")), separator=separator)
-    text, separator = F.col("text"), F.col("separator")
-    header = let(first_record(text, separator), lambda record: F.transform(split_fields(record, separator), unquote))
+    decoded = with_columns_once(parts, csv=F.coalesce("text", F.lit("")), separator=separator)
+    csv, separator = F.col("csv"), F.col("separator")
+    header = let(first_record(csv, separator), lambda record: F.transform(split_fields(record, separator), unquote))
     headed = with_columns_once(decoded, header=header)
-    return headed.withColumn("records", without_first(split_records(text, separator))).drop("text")
+    return headed.withColumn("records", without_first(split_records(csv, separator))).drop("text", "csv")
+
+
+def open_exports(parts: DataFrame) -> DataFrame:
+    """`open_text` for the parts of the dataset files, plus the clean `names` of their header fields."""
+    opened = open_text(dataset_files(parts), per_dataset(lambda dataset: dataset.separator))
+    return with_columns_once(opened, names=F.transform("header", clean_name))
+
 
+def load_exports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """`open_exports` for the input table `export_files`, whose files are one part each."""
+    return open_exports(decoded_parts(load_spread(spark, data_dir, "export_files")))
 
-def open_exports(files: DataFrame) -> DataFrame:
-    """`open_text` for the dataset files, in whatever encoding, plus the clean `names` of their header fields."""
-    separator = per_dataset(lambda dataset: dataset.separator)
-    opened = open_text(dataset_files(files), decode_text(F.col("content")), separator)
-    return with_columns_once(opened.drop("content"), names=F.transform("header", clean_name))
 
+def each_record(opened: DataFrame, *carried: str | Column, keep_empty: bool = False) -> DataFrame:
+    """One row per record: the `carried` columns, `record_no` from 1, the `separator`, its text and its `fields`.
 
-def each_record(opened: DataFrame, *carried: str | Column) -> DataFrame:
-    """One row per record: the `carried` columns, `record_no` from 1, its text as `record`, and its `fields`."""
-    per_file = opened.select(*carried, "separator", "records")
-    records = per_file.select("*", F.posexplode("records").alias("place", "record"))
+    With `keep_empty`, a part without records gives one row whose `record` is null.
+    """
+    explode = F.posexplode_outer if keep_empty else F.posexplode
+    per_part = opened.select(*carried, "separator", "records_before", "records")
+    records = per_part.select("*", explode("records").alias("place", "record"))
     return records.withColumns(
         {
-            "record_no": F.col("place").cast("bigint") + 1,
+            "record_no": F.col("records_before") + F.col("place") + 1,
             "fields": split_fields(F.col("record"), F.col("separator")),
         }
-    ).drop("separator", "records", "place")
+    ).drop("records_before", "records", "place")
 
 
-def with_shape_fault(opened: DataFrame) -> DataFrame:
-    """Add why a file cannot be read as a table, as `fault`: `empty`, `long_record`, or null if it can."""
+def every_place() -> Column:
+    """The places of all fields of the row's header."""
+    return F.sequence(F.lit(0), F.array_size("header") - 1)
 
-    def is_long(record: Column) -> Column:
-        return F.array_size(split_fields(record, F.col("separator"))) > F.array_size("header")
 
-    fault = F.when(F.col("header").isNull(), "empty").when(F.exists("records", is_long), "long_record")
-    return with_columns_once(opened, fault=fault)
+def record_values(places: Column) -> Column:
+    """For each of a part's records, the array of its `values_at` the places."""
+    separator = F.col("separator")
+    return let(places, lambda at: F.transform("records", lambda record: values_at(split_fields(record, separator), at)))
+
 
+def with_shape_fault(opened: DataFrame) -> DataFrame:
+    """Add why a part cannot be read as a table, as `fault`: `empty`, `long_record`, or null if it can."""
+    has_long_record = F.exists("records", lambda record: is_long(record, F.col("separator"), F.array_size("header")))
+    fault = F.when(F.col("header").isNull(), "empty").when(has_long_record, "long_record")
+    return with_columns_once(opened, fault=fault)
 
-def with_verdict(opened: DataFrame) -> DataFrame:
-    """Judge each opened export under the strict rules.
 
-    Adds `verdict`, the first that applies of `empty`, `long_record`, `no_date_column`, `bad_date`, `no_dates`
-    and `ok`; `first_bad_record`; `record_count`; `undated_count`; `days`, the day of each record; and `sound`,
-    which says that the file may be published. A file with `no_dates` is sound but has nothing to publish.
-    """
+def dated_records(opened: DataFrame, *carried: str | Column) -> DataFrame:
+    """`each_record`, empty parts kept, with the `date_place` of its dataset's date, its `date_text` and `date`."""
     date_place = per_dataset(lambda dataset: index_of(F.col("names"), dataset.date_field), DAILY_DATASETS)
+    records = each_record(opened, *carried, "dataset", date_place.alias("date_place"), keep_empty=True)
+    date_field = F.when(F.col("date_place") >= 0, F.get("fields", "date_place"))
+    texts = records.withColumn("date_text", date_field).withColumn("date_text", unquote(F.col("date_text")))
+    day = per_dataset(lambda dataset: dataset.date_format.day(F.col("date_text")), DAILY_DATASETS)
+    return with_nulls(texts, "date_text").withColumn("date", day)
+
+
+def judge_files(opened: DataFrame) -> DataFrame:
+    """One row per opened export, judged under the strict rules. Only these counts are shuffled, no records.
 
-    def look_at(fields: Column) -> Column:
-        is_long = F.array_size(fields) > F.col("width")
-        return F.struct(is_long.alias("is_long"), F.get(fields, F.col("date_place")).alias("date_field"))
-
-    looks = F.transform("records", lambda record: let(split_fields(record, F.col("separator")), look_at))
-    date_texts = F.transform(F.transform("looks.date_field", unquote), null_if_missing)
-    days = per_dataset(lambda dataset: F.transform("date_texts", dataset.date_format.day), DAILY_DATASETS)
-    bad_dates = F.zip_with("date_texts", "days", lambda text, day: text.isNotNull() & day.isNull())
-    findings = {
-        "first_long": F.array_position("looks.is_long", True),
-        "first_bad_date": F.array_position(bad_dates, True),
-        "record_count": F.array_size("records").cast("bigint"),
-        "undated_count": F.array_size(F.filter("days", F.isnull)).cast("bigint"),
-    }
+    `verdict` is the first that applies of `empty`, `long_record`, `no_date_column`, `bad_date`, `no_dates` and
+    `ok`. With it come `first_bad_record`, `record_count`, `undated_count`, the set of `days` that the file
+    holds, and `sound`, which says that it may be published. A file with `no_dates` is sound but holds no day.
+    """
+    day, width, record_no = F.col("date"), F.col("width"), F.col("record_no")
+    findings = (
+        dated_records(opened, *FILE_ORIGIN, F.array_size("header").alias("width"))
+        .withColumn("is_long", is_long(F.col("record"), F.col("separator"), width))
+        .groupBy(*FILE_ORIGIN, "dataset", "width", "date_place")
+        .agg(
+            F.count(record_no).alias("record_count"),
+            F.count_if(record_no.isNotNull() & F.col("date_place").isNotNull() & day.isNull()).alias("undated_count"),
+            F.min(F.when(F.col("is_long"), record_no)).alias("first_long"),
+            F.min(F.when(F.col("date_text").isNotNull() & day.isNull(), record_no)).alias("first_bad_date"),
+            # The calendar bounds this set.
+            F.collect_set(day).alias("days"),
+        )
+    )
     verdict = (
-        F.when(F.col("width").isNull(), "empty")
-        .when(F.col("first_long") > 0, "long_record")
+        F.when(width.isNull(), "empty")
+        .when(F.col("first_long").isNotNull(), "long_record")
         .when(F.col("date_place") < 0, "no_date_column")
-        .when(F.col("first_bad_date") > 0, "bad_date")
+        .when(F.col("first_bad_date").isNotNull(), "bad_date")
         .when((F.col("record_count") > 0) & (F.col("undated_count") == F.col("record_count")), "no_dates")
         .otherwise("ok")
     )
-    first_bad_record = F.when(F.col("verdict") == "long_record", F.col("first_long")).when(
-        F.col("verdict") == "bad_date", F.col("first_bad_date")
-    )
-    return (
-        with_columns_once(opened, date_place=date_place, width=F.array_size("header"))
-        .withColumn("looks", looks)
-        .withColumn("date_texts", date_texts)
-        .withColumn("days", days)
-        .withColumns(findings)
-        .withColumn("verdict", verdict)
-        .withColumns({"first_bad_record": first_bad_record, "sound": F.col("verdict").isin("ok", "no_dates")})
-        .drop("date_place", "width", "looks", "date_texts", "first_long", "first_bad_date")
-    )
+    return findings.select(
+        *FILE_ORIGIN,
+        "dataset",
+        "record_count",
+        "undated_count",
+        "days",
+        verdict.alias("verdict"),
+        F.coalesce("first_long", "first_bad_date").alias("first_bad_record"),
+    ).withColumn("sound", F.col("verdict").isin("ok", "no_dates"))

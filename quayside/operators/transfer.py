@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from quayside.functions.dates import parse_iso_day
 from quayside.functions.text import path_segment
 from quayside.operators.versions import newest_row, newest_versions
-from quayside.sources.files import read_files, writing_files
+from quayside.sources.files import copying_files, writing_files
 from quayside.sources.stored import StoredTable
 
 _PLACE = ("clinic_id", "target")
@@ -94,9 +94,10 @@ def _copy_newest(targeted: DataFrame, ledger: StoredTable, root: str, staging: s
         consumed = ledger.read().select(entry)
         pending, rivals = targeted.join(consumed, "file_id", "left_anti"), rivals.union(consumed)
     winners = pending.join(newest_versions(rivals, _PLACE, _VERSION), "file_id", "left_semi")
+    path = F.concat_ws("/", "clinic_id", "route.folder", path_segment(F.col("file_name"))).alias("path")
     if staging:
-        winners = read_files(winners, staging)
-    path = F.concat_ws("/", "clinic_id", "route.folder", path_segment(F.col("file_name")))
-    written = writing_files(winners.select("file_id", path.alias("path"), "content"), root)
+        written = copying_files(winners.select("file_id", F.col("path").alias("source_path"), path), staging, root)
+    else:
+        written = writing_files(winners.select("file_id", "content", path), root)
     sizes = written.select("file_id", F.col("size").alias("published_bytes"))
     ledger.append(pending.select(entry).join(sizes, "file_id", "left"))

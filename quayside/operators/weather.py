@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from quayside.functions.arrays import text_array
 from quayside.functions.missing import with_nulls
 from quayside.functions.numbers import parse_number
+from quayside.operators.parts import whole_parts
 from quayside.operators.records import open_text, with_shape_fault
 from quayside.operators.versions import keep_newest, newest_row
 from quayside.sources.stored import StoredTable
@@ -54,7 +55,7 @@ def open_responses(responses: DataFrame) -> DataFrame:
 
     The problem is `empty`, `missing_columns` (an error message, say) or `long_record`.
     """
-    opened = with_shape_fault(open_text(responses, F.col("body"), F.lit(",")))
+    opened = with_shape_fault(open_text(whole_parts(responses, F.col("body")), F.lit(",")))
     absent = F.array_except(text_array(TEMPERATURE_FIELDS + CONDITION_FIELDS), F.col("header"))
     problem = F.when(F.array_size(absent) > 0, "missing_columns").otherwise(F.col("fault"))
     return opened.withColumn("problem", problem).withColumnRenamed("header", "names").drop("fault")

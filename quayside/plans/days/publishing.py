@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from quayside.datasets import DEBTS, SALES, DailyDataset
 from quayside.functions.dates import TIME_FORMAT, format_day, month_start
+from quayside.functions.missing import with_nulls
 from quayside.functions.numbers import parse_amount, total
-from quayside.operators.compaction import compact_days, files_per_day
-from quayside.operators.current import EXPORT, SALE_LINE, load_dated
+from quayside.operators.compaction import compact_days, file_count
+from quayside.operators.current import EXPORT, SALE_LINE, dated_rows, load_dated, with_date
 from quayside.operators.publish import (
     clinic_table,
     day_table,
@@ -23,6 +24,7 @@ from quayside.operators.versions import newest_row, two_loads
 from quayside.plans.defaults import FIRST_SALES_DAY, SECOND_CLINIC_LOAD
 from quayside.session import run_folder
 from quayside.sources.formats import LANDING_CSV
+from quayside.sources.scratch import snapshot
 from quayside.sources.stored import store
 from quayside.sources.tables import load_table
 
@@ -49,7 +51,7 @@ def debts_day_split(spark: SparkSession, data_dir: str, output: str | None = Non
 def _split(spark: SparkSession, data_dir: str, dataset: DailyDataset, output: str | None) -> DataFrame:
     output = run_folder(spark, output)
     table = day_table(spark, f"{output}/{dataset.name}_split", LANDING_CSV)
-    counts = split_by_day(load_table(spark, data_dir, dataset.row_table), dataset, table)
+    counts = split_by_day(table, with_nulls(with_date(load_table(spark, data_dir, dataset.row_table), dataset)))
     tally = [F.lit(count).cast("bigint").alias(name) for name, count in counts.items()]
     store(spark.range(1, numPartitions=1).select(*tally), output, f"{dataset.name}_split_counts")
     return table.read()
@@ -107,22 +109,27 @@ def sales_range_read(
 def sales_day_compaction(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Append the sales to day folders in monthly loads, then compact each day to its current rows in few files."""
     table = day_table(spark, f"{run_folder(spark, output)}/sales_appended")
-    dated = load_dated(spark, data_dir, SALES)
-    load_month = month_start(F.col("exported_at").cast("date"))
-    months = load_table(spark, data_dir, SALES.row_table).select(load_month).distinct().collect()
+    table.recover()
+    rows = load_table(spark, data_dir, SALES.row_table)
+    if table.exists():
+        rows = rows.join(snapshot(table.read().select("row_id")), "row_id", "left_anti")
+    dated, load_month = dated_rows(rows, SALES), month_start(F.col("exported_at").cast("date"))
     # Without any export, one empty load still creates the table.
-    for (month,) in sorted(months) or [(None,)]:
+    for (month,) in sorted(rows.select(load_month).distinct().collect()) or [(None,)]:
         table.append(dated.where(load_month == month))
     before = compact_days(table).select("date", "rows_before")
 
-    compacted = table.read()
-    after = compacted.groupBy("date").agg(
-        F.count("*").alias("rows_after"),
-        F.count_distinct("clinic_id").alias("clinic_count"),
-        total(parse_amount(F.col("amount"))).alias("amount_total"),
+    after = (
+        table.read()
+        .groupBy("date")
+        .agg(
+            F.count("*").alias("rows_after"),
+            F.count_distinct("clinic_id").alias("clinic_count"),
+            total(parse_amount(F.col("amount"))).alias("amount_total"),
+            file_count().alias("files_after"),
+        )
     )
-    files = files_per_day(compacted, "files_after")
-    return before.join(after, "date").join(files, "date").withColumnRenamed("date", "sale_date")
+    return before.join(after, "date").withColumnRenamed("date", "sale_date")
 
 
 def latest_sale_lines(versions: DataFrame) -> DataFrame:

@@ -33,11 +33,11 @@ def run_clinic_flow(
 
     Besides the published tables and their ledger, `output` receives `freshness`, `test_results` and `catalog`.
     """
-    zone = LandingZone(spark, output)
+    zone = LandingZone(spark, output, inbox)
     files = scan_inbox(spark, inbox)
 
     def land(dataset: Dataset) -> DataFrame:
-        zone.land(files, dataset, run_date.isoformat(), inbox)
+        zone.land(files, dataset, run_date.isoformat())
         return zone.table(dataset).read()
 
     published = dict(zip(DATASETS, concurrently(spark, *[partial(land, dataset) for dataset in DATASETS])))

@@ -5,22 +5,24 @@ from pyspark.sql import functions as F
 
 from quayside.datasets import DATASETS, Dataset
 from quayside.functions.arrays import index_of
-from quayside.functions.delimited import field_value
+from quayside.functions.delimited import unquote
 from quayside.functions.encoding import LEGACY_ENCODING, decode_text, detect_encoding
 from quayside.functions.headers import unique_names
+from quayside.functions.missing import with_nulls
 from quayside.operators.code_pages import guess_code_pages
-from quayside.operators.frames import with_group_least
-from quayside.operators.records import each_record, open_exports, with_verdict
+from quayside.operators.frames import union_all, with_group_least
+from quayside.operators.layout import declared_table
+from quayside.operators.records import dataset_files, each_record, judge_files, load_exports
 from quayside.operators.versions import successive_pairs
 from quayside.sources.stored import store
-from quayside.sources.tables import load_table
+from quayside.sources.tables import load_spread, load_table
 
 
 def file_encoding_detect(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each file's encoding, decided by all of its bytes, with the length and MD5 of the decoded text."""
     content = F.col("content")
     return (
-        load_table(spark, data_dir, "export_files")
+        load_spread(spark, data_dir, "export_files")
         .withColumn("text", decode_text(content))
         .select(
             "file_id",
@@ -37,13 +39,13 @@ def file_legacy_encoding_guess(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Landing reads all such files as Windows-1252. Any other guess points to a file whose accents it garbles.
     """
-    files = load_table(spark, data_dir, "export_files")
+    files = load_spread(spark, data_dir, "export_files")
     return guess_code_pages(files.where(detect_encoding(F.col("content")) == LEGACY_ENCODING))
 
 
 def file_header_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every header field of every export, beside the unique ASCII column name that it gets."""
-    opened = open_exports(load_table(spark, data_dir, "export_files"))
+    opened = load_exports(spark, data_dir)
     pairs = F.arrays_zip(F.col("header").alias("raw_name"), unique_names(F.col("header")).alias("column_name"))
     fields = opened.select("file_id", F.posexplode(pairs).alias("field_no", "field"))
     return fields.select("file_id", "field_no", "field.*")
@@ -51,7 +53,7 @@ def file_header_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def file_header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The columns that were `added`, `removed` or `moved` since the clinic's previous export of the dataset."""
-    opened = open_exports(load_table(spark, data_dir, "export_files")).where(F.col("header").isNotNull())
+    opened = load_exports(spark, data_dir).where(F.col("header").isNotNull())
     headers = opened.select("clinic_id", "dataset", "exported_at", "file_id", "names")
     pairs = successive_pairs(headers, ["clinic_id", "dataset"], ["exported_at", "file_id"])
 
@@ -77,13 +79,13 @@ def file_header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def file_strict_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each export can be loaded under the strict rules and, if not, why and from which record on."""
-    judged = with_verdict(open_exports(load_table(spark, data_dir, "export_files")))
+    judged = judge_files(load_exports(spark, data_dir))
     return judged.select("file_id", "dataset", "record_count", "verdict", "first_bad_record")
 
 
 def file_ragged_records(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The records with more or fewer fields than their header, quarantined with their full text for repair."""
-    opened = open_exports(load_table(spark, data_dir, "export_files"))
+    opened = load_exports(spark, data_dir)
     records = each_record(opened, "file_id", F.array_size("header").alias("header_count"))
     field_count = F.array_size("fields")
     ragged = records.where(field_count != F.col("header_count")).select(
@@ -92,33 +94,37 @@ def file_ragged_records(spark: SparkSession, data_dir: str, output: str | None =
         F.when(field_count > F.col("header_count"), "long").otherwise("short").alias("kind"),
         field_count.alias("field_count"),
         "header_count",
-        field_value(F.col("fields"), 0).alias("first_field"),
+        unquote(F.col("fields")[0]).alias("first_field"),
         "record",
     )
-    return store(ragged, output, "quarantine/ragged_records").drop("record")
+    return store(with_nulls(ragged, "first_field"), output, "quarantine/ragged_records").drop("record")
 
 
 def file_input_status(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each day on which a clinic delivered, whether each of its inputs was `present`, `empty` or `missing`."""
-    opened = open_exports(load_table(spark, data_dir, "export_files"))
-    files = opened.withColumn("record_count", F.array_size("records").cast("bigint"))
+    """For each day on which a clinic delivered, whether each of its inputs was `present`, `empty` or `missing`.
+
+    Each input is read as its `declared_table`, so one that is missing is an empty table and holds up no other.
+    """
 
     def arrivals(dataset: Dataset) -> Column:
         is_of_dataset = F.col("dataset") == dataset.name
         return F.struct(
             F.lit(dataset.name).alias("dataset"),
             F.count_if(is_of_dataset).alias("file_count"),
-            F.max(F.when(is_of_dataset, F.struct("exported_at", "file_id", "record_count"))).alias("newest"),
+            F.max(F.when(is_of_dataset, F.struct("exported_at", "file_id")))["file_id"].alias("file_id"),
         )
 
-    record_count = F.coalesce("newest.record_count", F.lit(0))
-    status = F.when(F.col("file_count") == 0, "missing").when(record_count == 0, "empty").otherwise("present")
-    return (
-        files.groupBy("clinic_id", F.col("exported_at").cast("date").alias("run_date"))
+    inputs = (
+        dataset_files(load_table(spark, data_dir, "export_files"))
+        .groupBy("clinic_id", F.col("exported_at").cast("date").alias("run_date"))
         .agg(F.array(*map(arrivals, DATASETS)).alias("inputs"))
         .select("clinic_id", "run_date", F.inline("inputs"))
-        .withColumns({"file_id": F.col("newest.file_id"), "record_count": record_count, "status": status})
-        .drop("newest")
+    )
+    opened = load_exports(spark, data_dir)
+    records = union_all(declared_table(opened, dataset).select("file_id") for dataset in DATASETS)
+    status = F.when(F.col("file_count") == 0, "missing").when(F.col("count").isNull(), "empty").otherwise("present")
+    return inputs.join(records.groupBy("file_id").count(), "file_id", "left").select(
+        *inputs.columns, F.zeroifnull("count").alias("record_count"), status.alias("status")
     )
 
 

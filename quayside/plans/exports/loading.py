@@ -6,19 +6,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.datasets import DATASETS, SALES, Dataset
-from quayside.functions.arrays import index_of
 from quayside.functions.dates import TIME_FORMAT
-from quayside.functions.delimited import file_text, landing_line, split_fields, values_at
+from quayside.functions.delimited import file_text, is_long, landing_line, split_records
 from quayside.functions.headers import unique_names
 from quayside.functions.numbers import parse_amount
 from quayside.functions.text import column_named
 from quayside.operators.frames import union_all
 from quayside.operators.layout import find_layout, text_table
-from quayside.operators.records import each_record, open_exports, open_text, with_shape_fault
-from quayside.session import cached, concurrently, run_folder
+from quayside.operators.records import every_place, load_exports, record_values, with_shape_fault
+from quayside.session import concurrently, run_folder
 from quayside.sources.files import write_files
+from quayside.sources.scratch import written
 from quayside.sources.stored import store
-from quayside.sources.tables import load_table
 
 
 def file_landing_rewrite(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -28,11 +27,8 @@ def file_landing_rewrite(spark: SparkSession, data_dir: str, output: str | None
     record are skipped, and listed in `skipped_files`.
     """
     output = run_folder(spark, output)
-    every_place = F.sequence(F.lit(0), F.array_size("header") - 1)
-    lines = F.transform(
-        "records", lambda record: landing_line(values_at(split_fields(record, F.col("separator")), every_place))
-    )
-    with cached(with_shape_fault(open_exports(load_table(spark, data_dir, "export_files")))) as opened:
+    lines = F.transform(record_values(every_place()), landing_line)
+    with written(with_shape_fault(load_exports(spark, data_dir))) as opened:
         rewritten = opened.where(F.col("fault").isNull()).select(
             F.format_string("%s_%d.csv", "dataset", "file_id").alias("path"),
             file_text(landing_line(unique_names(F.col("header"))), lines).alias("content"),
@@ -40,42 +36,47 @@ def file_landing_rewrite(spark: SparkSession, data_dir: str, output: str | None
         write_files(rewritten, f"{output}/landing")
         store(opened.where(F.col("fault").isNotNull()).select("file_id", "clinic_id", "fault"), output, "skipped_files")
 
-    written = spark.read.text(f"{output}/landing", wholetext=True).select(
-        F.regexp_extract("_metadata.file_name", r"_(-?[0-9]+)\.csv", 1).cast("bigint").alias("file_id"), "value"
+    read_back = spark.read.text(f"{output}/landing", wholetext=True).select(
+        F.regexp_extract("_metadata.file_name", r"_(-?[0-9]+)\.csv", 1).cast("bigint").alias("file_id"),
+        split_records(F.col("value"), F.lit("|")).alias("lines"),
+    )
+    return (
+        read_back.select("file_id", F.posexplode("lines").alias("record_no", "line"))
+        .where(F.col("record_no") > 0)
+        .withColumn("record_no", F.col("record_no").cast("bigint"))
     )
-    records = each_record(open_text(written, F.col("value"), F.lit("|")), "file_id")
-    return records.select("file_id", "record_no", F.col("record").alias("line"))
 
 
 def sales_files_lenient_load(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Load sales record by record, so that one bad record does not cost its whole file.
 
-    Good records go to `sales_loaded`. Those that are `long`, `undated` or have a `bad_time` go to the
-    quarantine with their text. Returns the outcome of every record.
+    Good records go to `sales_loaded`, with all their columns. Those that are `long`, `undated` or have a
+    `bad_time` go to the quarantine with their text. Returns the outcome of every record.
     """
     output = run_folder(spark, output)
-    opened = open_exports(load_table(spark, data_dir, "export_files").where(F.col("file_name") == SALES.file_name))
-    wanted = (SALES.date_field, "Cod_Venda", SALES.amount_field)
-    places = F.array(*[index_of(F.col("names"), name) for name in wanted]).alias("places")
-    records = each_record(opened, "clinic_id", "file_id", places, F.array_size("header").alias("width"))
-    time_text, sale_code, amount_text = (F.col("values")[place] for place in range(len(wanted)))
+    origin = ["clinic_id", "file_id", "record_no", "outcome"]
+    opened = load_exports(spark, data_dir).where(F.col("file_name") == SALES.file_name)
+    layout = find_layout(opened, [*origin, "record", "width", "sale_time", "amount"], SALES.fields)
+    measured = opened.withColumn("width", F.array_size("header"))
+    time_text = F.col(SALES.date_field)
     outcome = (
-        F.when(F.array_size("fields") > F.col("width"), "long")
+        F.when(is_long(F.col("record"), F.lit(SALES.separator), F.col("width")), "long")
         .when(time_text.isNull(), "undated")
         .when(F.col("sale_time").isNull(), "bad_time")
         .otherwise("loaded")
     )
-    typed = {"sale_time": TIME_FORMAT.time(time_text), "cod_venda": sale_code, "amount": parse_amount(amount_text)}
-    judged = (
-        records.withColumn("values", values_at(F.col("fields"), F.col("places")))
-        .withColumns(typed)
-        .select("clinic_id", "file_id", "record_no", outcome.alias("outcome"), *typed, "record")
+    is_loaded = F.col("outcome") == "loaded"
+    records = (
+        text_table(measured, layout, "clinic_id", "file_id", "width", with_text=True)
+        .withColumns({"sale_time": TIME_FORMAT.time(time_text), "amount": parse_amount(F.col(SALES.amount_field))})
+        .withColumn("outcome", outcome)
+        .withColumn("record", F.when(~is_loaded, F.col("record")))
     )
-    with cached(judged):
-        is_loaded = F.col("outcome") == "loaded"
-        loaded = store(judged.where(is_loaded).drop("record"), output, "sales_loaded")
-        quarantined = store(judged.where(~is_loaded).drop(*typed), output, "quarantine/sales_records")
-    return union_all([loaded, quarantined]).drop("clinic_id", "record")
+    with written(records) as judged:
+        loaded = store(judged.where(is_loaded).drop("record", "width"), output, "sales_loaded")
+        quarantined = store(judged.where(~is_loaded).select(*origin, "record"), output, "quarantine/sales_records")
+    typed = loaded.select(*origin, "sale_time", F.col("Cod_Venda").alias("cod_venda"), "amount")
+    return union_all([typed, quarantined]).drop("clinic_id", "record")
 
 
 def export_files_union_by_name(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -85,9 +86,8 @@ def export_files_union_by_name(spark: SparkSession, data_dir: str, output: str |
     how many values and characters it holds. Files without a header or with a long record are left out.
     """
     output = run_folder(spark, output)
-    opened = with_shape_fault(open_exports(load_table(spark, data_dir, "export_files")))
-    readable = opened.where(F.col("fault").isNull()).withColumn("names", F.transform("names", F.lower))
-    with cached(readable):
+    opened = with_shape_fault(load_exports(spark, data_dir)).where(F.col("fault").isNull())
+    with written(opened.withColumn("names", F.transform("names", F.lower))) as readable:
         cells = concurrently(spark, *[partial(_combine, readable, dataset, output) for dataset in DATASETS])
         names = F.explode(F.array_remove(F.array_distinct("names"), "")).alias("column_name")
         headers = readable.select("dataset", names, "file_id")

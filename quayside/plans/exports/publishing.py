@@ -16,9 +16,12 @@ from quayside.sources.tables import load_table
 
 
 def land_inbox(spark: SparkSession, inbox: str, dataset: Dataset, output: str, run: str = "manual") -> DataFrame:
-    """Land a dataset's new files from an inbox, and return its whole published table."""
-    zone = LandingZone(spark, output)
-    zone.land(scan_inbox(spark, inbox), dataset, run, inbox)
+    """Land a dataset's new files from an inbox, and return its whole published table.
+
+    Rejected files and the count of dropped records are reported in the table `<output>/ledger/<dataset>`.
+    """
+    zone = LandingZone(spark, output, inbox)
+    zone.land(scan_inbox(spark, inbox), dataset, run)
     return zone.table(dataset).read()
 
 
@@ -77,9 +80,9 @@ def clinic_run_resume(spark: SparkSession, data_dir: str, output: str | None = N
     files = scan_inbox(spark, inbox)
     finished = load_table(spark, data_dir, "load_log").where(F.col("state") == "done").select("file_id").distinct()
 
-    zone = LandingZone(spark, output)
-    zone.land(files.join(finished, "file_id", "left_semi"), SALES, "earlier", inbox)
-    zone.land(files, SALES, "resumed", inbox)
+    zone = LandingZone(spark, output, inbox)
+    zone.land(files.join(finished, "file_id", "left_semi"), SALES, "earlier")
+    zone.land(files, SALES, "resumed")
 
     standing = (
         zone.table(SALES)

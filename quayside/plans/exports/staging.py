@@ -1,16 +1,26 @@
-"""Jobs on files that are already in the landing format and wait in the clinics' staging folders."""
+"""Jobs on the clinics' staging folders, where files in the landing format wait to be published."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.datasets import CLIENTS, DAILY_DATASETS, DailyDataset, per_dataset
 from quayside.functions.arrays import count_of, index_of
-from quayside.functions.delimited import split_fields, unquote
+from quayside.functions.delimited import file_text, landing_line, split_fields, unquote, values_at
+from quayside.functions.headers import unique_names
+from quayside.operators.current import CLINIC_DAY
 from quayside.operators.frames import with_columns_once
-from quayside.operators.records import open_text
+from quayside.operators.parts import whole_parts
+from quayside.operators.records import FILE_VERSION, dated_records, every_place, judge_files, load_exports, open_text
 from quayside.operators.transfer import NameFilter, Route, day_in_name, transfer_files
+from quayside.operators.versions import newest_versions
 from quayside.session import run_folder
-from quayside.sources.tables import load_table
+from quayside.sources.files import writing_files
+from quayside.sources.inbox import scan_inbox
+from quayside.sources.scratch import written
+from quayside.sources.stored import store
+from quayside.sources.tables import load_spread, load_table
 
 _SNAPSHOT_FILES = NameFilter(suffix="clients_animals_full.csv")
 
@@ -27,9 +37,47 @@ SELECTIONS = {
 }
 
 
+def export_day_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Split the sound sales and debts exports into files such as `staging/<clinic_id>/sales_2025-03-01.csv`.
+
+    A day's file has the columns and the record order of the newest export that holds the day. Returns one row
+    per written file, with the `file_id` of that export.
+    """
+    output = run_folder(spark, output)
+    is_daily = F.col("file_name").isin([dataset.file_name for dataset in DAILY_DATASETS])
+    day_file = ["dataset", *CLINIC_DAY, "file_id"]
+    with written(load_exports(spark, data_dir).where(is_daily)) as opened:
+        claims = judge_files(opened).where("sound").withColumn("date", F.explode("days"))
+        newest = newest_versions(claims, ["dataset", *CLINIC_DAY], FILE_VERSION)
+        header_line = landing_line(unique_names(F.col("header"))).alias("header_line")
+        line = landing_line(values_at(F.col("fields"), F.col("places"))).alias("line")
+        # The lines of a day file are some of those of one export, and that fitted a single value.
+        days = (
+            dated_records(opened, "clinic_id", "file_id", header_line, every_place().alias("places"))
+            .groupBy(*day_file, "header_line")
+            .agg(F.sort_array(F.collect_list(F.struct("record_no", line)))["line"].alias("lines"))
+        )
+        name = F.format_string("%s_%s.csv", "dataset", F.col("date").cast("string"))
+        files = days.join(newest, day_file, "left_semi").select(
+            "clinic_id",
+            name.alias("file_name"),
+            "file_id",
+            F.array_size("lines").cast("bigint").alias("record_count"),
+            F.concat_ws("/", "clinic_id", name).alias("path"),
+            file_text(F.col("header_line"), F.col("lines")).alias("content"),
+        )
+        return store(writing_files(files, f"{output}/staging"), output, "day_files")
+
+
+def transfer_staging(spark: SparkSession, staging: str, output: str, routes: Sequence[Route] = ROUTES) -> DataFrame:
+    """`transfer_files` for a folder that has, like an inbox, a subfolder for each clinic."""
+    files = scan_inbox(spark, staging).withColumnRenamed("exported_at", "modified_at")
+    return transfer_files(files, routes, output, staging)
+
+
 def staged_files_transfer(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Copy snapshots to their folder and day files to their `date=` folder, and tell what became of each file."""
-    return transfer_files(load_table(spark, data_dir, "staged_files"), ROUTES, run_folder(spark, output))
+    return transfer_files(load_spread(spark, data_dir, "staged_files"), ROUTES, run_folder(spark, output))
 
 
 def staged_files_select(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,4 +118,4 @@ def staged_day_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _opened(staged: DataFrame) -> DataFrame:
-    return open_text(staged, F.col("content"), F.lit("|"))
+    return open_text(whole_parts(staged, F.col("content")), F.lit("|"))

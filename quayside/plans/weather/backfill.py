@@ -10,7 +10,8 @@ from quayside.functions.dates import mondays, wall_clock
 from quayside.operators.weather import CITY_WEEK, city_weeks, newest_usable, open_responses, week_array, week_table
 from quayside.plans.defaults import WEATHER_RUN_DATE, WEATHER_START
 from quayside.plans.weather.publishing import publish_raw
-from quayside.session import cached, run_folder
+from quayside.session import run_folder
+from quayside.sources.scratch import written
 from quayside.sources.stored import StoredTable
 from quayside.sources.tables import load_table
 from quayside.sources.weather_service import WeatherService
@@ -76,7 +77,7 @@ def catch_up(responses: DataFrame, output: str, start: date, run_date: date, wee
     """
     record = week_table(responses.sparkSession, f"{output}/weather_runs")
     finished = set(record.partitions())
-    weeks = [week for week in due_weeks(start, run_date) if f"semana={week}" not in finished]
+    weeks = [week for week in due_weeks(start, run_date) if str(week) not in finished]
     attempt = record.read().agg(F.max("attempt")).first()[0] + 1 if finished else 1
     steps = [weeks[first : first + weeks_per_step] for first in range(0, len(weeks), weeks_per_step)]
     # With nothing due yet, one empty step still creates the record.
@@ -89,7 +90,7 @@ def _run_weeks(responses: DataFrame, weeks: Sequence[date], attempt: int, output
     answered = responses.where(F.array_contains(week_array(weeks), F.col("semana")))
     outcome = F.when(F.col("fetch_id").isNotNull(), "published").when(F.col("count") > 0, "unusable")
     record_count = F.array_size("records").cast("bigint").alias("record_count")
-    with cached(newest_usable(open_responses(answered).drop("body"))) as standing:
+    with written(newest_usable(open_responses(answered).drop("body"))) as standing:
         publish_raw(standing, output)
         record.write_partitions(
             city_weeks(responses.select("city").distinct(), weeks)

@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 
 from quayside.functions.dates import parse_iso_day
 from quayside.operators.checks import RowCheck, run_checks, unique
+from quayside.operators.layout import text_table
 from quayside.operators.weather import (
     CITY_WEEK,
+    RESPONSE_FIELDS,
     SUMMARY_FIGURES,
     newest_usable,
     open_responses,
@@ -19,8 +21,9 @@ from quayside.operators.weather import (
     week_table,
     with_temperatures,
 )
-from quayside.plans.weather.publishing import publish_raw, raw_table, report_unusable, write_csv_files
-from quayside.session import cached, concurrently, run_folder
+from quayside.plans.weather.publishing import publish_raw, report_unusable, write_csv_files
+from quayside.session import concurrently, run_folder
+from quayside.sources.scratch import written
 from quayside.sources.tables import table_path
 from quayside.sources.warehouse import Warehouse, export_table
 
@@ -40,25 +43,26 @@ def run_weather_flow(
     """
     landed = spark.read.parquet(responses)
     results = week_table(spark, f"{output}/weather_test_results")
-    folders = results.partitions_of(landed) if weeks is None else [f"semana={week}" for week in weeks]
+    folders = results.partitions_of(landed) if weeks is None else [str(week) for week in weeks]
     is_run = F.lit(True) if weeks is None else F.array_contains(week_array(weeks), F.col("semana"))
 
     opened = open_responses(landed.where(is_run))
-    with cached(newest_usable(opened)) as standing:
+    warehouse = Warehouse(spark, output, database)
+    summary = warehouse.table("weather_summary", partition_by=("semana",))
+    with written(newest_usable(opened)) as standing:
         concurrently(
             spark,
             partial(report_unusable, opened, output),
             partial(write_csv_files, standing, output),
             partial(publish_raw, standing, output),
         )
-    published = raw_table(spark, output).read().where(is_run)
-    results.replace(run_checks(published, RAW_CHECKS, by=CITY_WEEK), folders)
+        # The same records as in the ORC files, without listing and opening a folder per city and week.
+        published = text_table(standing, {field: field for field in RESPONSE_FIELDS}, *CITY_WEEK)
+        results.replace(run_checks(published, RAW_CHECKS, by=CITY_WEEK), folders)
 
-    failed = results.read(folders).where(~F.col("passed"))
-    passing = summarize(with_temperatures(published), *CITY_WEEK).join(failed, list(CITY_WEEK), "left_anti")
-    warehouse = Warehouse(spark, output, database)
-    summary = warehouse.table("weather_summary", partition_by=("semana",))
-    summary.replace(passing, folders)
+        failed = results.read(folders).where(~F.col("passed"))
+        summaries = summarize(with_temperatures(published), *CITY_WEEK)
+        summary.replace(summaries.join(failed, list(CITY_WEEK), "left_anti"), folders)
 
     exported = export_table(spark, warehouse.register(summary), f"{output}/exports")
     return exported.select(*CITY_WEEK, *SUMMARY_FIGURES)

@@ -1,14 +1,17 @@
 """Publishing the weather service's responses, one folder per city and week."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from quayside.functions.arrays import index_of, text_array
-from quayside.functions.delimited import file_text, plain_line, split_fields, values_at
+from quayside.functions.delimited import file_text, plain_line
 from quayside.functions.text import partition_folder
-from quayside.operators.layout import find_layout, text_table
+from quayside.operators.layout import find_layout, layout_fields, layout_places
+from quayside.operators.records import record_values
 from quayside.operators.weather import (
     CITY_WEEK,
     CONDITION_FIELDS,
@@ -20,9 +23,10 @@ from quayside.operators.weather import (
     week_table,
     with_temperatures,
 )
-from quayside.session import cached, run_folder
-from quayside.sources.files import write_files
+from quayside.session import concurrently, run_folder
+from quayside.sources.files import write_files, write_orc_files
 from quayside.sources.formats import ORC, PLAIN_CSV
+from quayside.sources.scratch import written
 from quayside.sources.stored import StoredTable, load_folders
 from quayside.sources.tables import load_table
 
@@ -36,16 +40,19 @@ def raw_table(spark: SparkSession, output: str) -> StoredTable:
 
 
 def publish_raw(standing: DataFrame, output: str) -> None:
-    """Make each of the `newest_usable` responses the content of its city and week; no other is touched."""
-    table = raw_table(standing.sparkSession, output)
-    stored_schema = table.schema()
-    layout = find_layout(standing, [*CITY_WEEK, "record_no"], RESPONSE_FIELDS, stored_schema)
-    table.write_partitions(text_table(standing, layout, *CITY_WEEK).drop("record_no"))
+    """Make each of the `newest_usable` responses the file `raw.orc` of its city and week; no other is touched.
 
-    # A response without records writes no file, and yet it replaces what its week held.
-    emptied = standing.where(F.array_size("records") == 0)
-    if stored_schema and not emptied.isEmpty():
-        table.clear(table.partitions_of(table.read().join(emptied, list(CITY_WEEK), "left_semi")))
+    There is a folder for every few records. Spark's writer would move them all into place one by one from a
+    single machine, so here each task puts its own files in place.
+    """
+    table = raw_table(standing.sparkSession, output)
+    layout = find_layout(standing, CITY_WEEK, RESPONSE_FIELDS, table.schema())
+    table.declare(StructType(layout_fields(layout) + [standing.schema[name] for name in CITY_WEEK]))
+    files = standing.select(
+        F.concat(partition_folder(*CITY_WEEK), F.lit("/raw.orc")).alias("path"),
+        record_values(layout_places(layout)).alias("content"),
+    )
+    write_orc_files(files, table.path, list(layout.values()))
 
 
 def report_unusable(opened: DataFrame, output: str) -> None:
@@ -66,13 +73,9 @@ def write_csv_files(standing: DataFrame, output: str, names: Sequence[str] = (RA
 
 def _extract(fields: Sequence[str]) -> Column:
     """CSV of some fields of a response, after an unnamed column that numbers its records from 0."""
-    places = F.array(*[index_of(F.col("names"), field) for field in fields])
-
-    def line(record: Column, number: Column) -> Column:
-        values = values_at(split_fields(record, F.col("separator")), places)
-        return plain_line(F.array_prepend(values, number.cast("string")))
-
-    return file_text(F.lit(",".join(["", *fields])), F.transform("records", line))
+    records = record_values(F.transform(text_array(fields), lambda field: index_of(F.col("names"), field)))
+    lines = F.transform(records, lambda values, number: plain_line(F.array_prepend(values, number.cast("string"))))
+    return file_text(F.lit(",".join(["", *fields])), lines)
 
 
 def _written_extract(spark: SparkSession, data_dir: str, name: str, output: str | None) -> DataFrame:
@@ -97,8 +100,7 @@ def weather_raw_orc_publish(spark: SparkSession, data_dir: str, output: str | No
     """Publish the newest usable response of each city and week as all-text ORC, and read it back."""
     output = run_folder(spark, output)
     opened = open_responses(load_table(spark, data_dir, "weather_files"))
-    report_unusable(opened, output)
-    with cached(newest_usable(opened.drop("body"))) as standing:
-        publish_raw(standing, output)
+    with written(newest_usable(opened.drop("body"))) as standing:
+        concurrently(spark, partial(report_unusable, opened, output), partial(publish_raw, standing, output))
     published = raw_table(spark, output).read()
     return published.select(*CITY_WEEK, *TEMPERATURE_FIELDS, "windspeed", "uvindex", "description", "icon", "stations")

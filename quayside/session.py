@@ -12,6 +12,7 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+_SHARED_FOLDER = "spark.checkpoint.dir"
 _CONCURRENT_JOBS = 8
 
 _settings_lock = threading.Lock()
@@ -24,16 +25,20 @@ def get_session(master: str | None = None, settings: dict[str, str] | None = Non
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that every executor can reach: `spark.checkpoint.dir`. Only a local session can do without."""
+    shared = spark.conf.get(_SHARED_FOLDER, None) or spark.sparkContext.getCheckpointDir()
+    if not shared:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(f"Set {_SHARED_FOLDER} to a folder that all executors share.")
+        shared = tempfile.mkdtemp(prefix="quayside-")
+        spark.sparkContext.setCheckpointDir(shared)
+    return shared.rstrip("/")
+
+
 def run_folder(spark: SparkSession, output: str | None = None) -> str:
-    """`output` if it is given, else a new folder under `spark.checkpoint.dir`, which every executor can reach."""
-    if output:
-        return output
-    shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if shared:
-        return f"{shared.rstrip('/')}/quayside-{uuid.uuid4().hex}"
-    if not spark.sparkContext.master.startswith("local"):
-        raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
-    return tempfile.mkdtemp(prefix="quayside-")
+    """`output` if it is given, else a new folder in the `shared_folder`."""
+    return output or f"{shared_folder(spark)}/quayside-{uuid.uuid4().hex}"
 
 
 @contextmanager

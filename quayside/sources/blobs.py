@@ -1,53 +1,115 @@
 """File access from inside a task, through Arrow's file systems (local, HDFS, S3, GCS, Azure)."""
 
+import codecs
 import posixpath
 import re
 import sys
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Sequence
+from functools import partial
 
-from pyarrow import fs
+import numpy as np
+import pyarrow as pa
+from pyarrow import fs, orc
 from pyspark import cloudpickle
 
 # Tasks receive this module with their closure, so executors need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# For each byte order mark, and for none, the type of the text's code units.
+_CODE_UNITS = {codecs.BOM_UTF16_LE: "<u2", codecs.BOM_UTF16_BE: ">u2", codecs.BOM_UTF8: "u1", b"": "u1"}
+
+_SEARCH_BYTES = 64 * 1024
+_COPY_BYTES = 8 * 1024**2
+
 
 class BlobFolder:
-    """A folder whose files are addressed by relative paths."""
+    """A folder whose files are addressed by relative paths. Each method's result is a row, as a dict."""
 
     def __init__(self, uri: str) -> None:
         self._files, self._root = fs.FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", uri))
 
-    def entries(self, folder: str = "", recursive: bool = False) -> Iterator[tuple[str, fs.FileInfo]]:
-        """The relative path and the details of everything in a folder; nothing if it does not exist."""
+    def entries(self, folder: str = "", recursive: bool = False) -> list[dict]:
+        """The `path`, `size` (None for a folder) and `modified_at` of everything in a folder that may not exist."""
         selector = fs.FileSelector(self._resolve(folder), allow_not_found=True, recursive=recursive)
-        for info in self._files.get_file_info(selector):
-            yield posixpath.relpath(info.path, self._root), info
+        return [
+            {
+                "path": posixpath.relpath(info.path, self._root),
+                "size": info.size if info.is_file else None,
+                # In microseconds, but cut to the milliseconds that Spark's own listings report.
+                "modified_at": info.mtime_ns and info.mtime_ns // 1_000_000 * 1000,
+            }
+            for info in self._files.get_file_info(selector)
+        ]
+
+    def read_range(self, path: str, size: int, head: int, start: int, end: int) -> dict:
+        """As `content`, the first `head` bytes of a file of known size, and then those from `start` to `end`."""
+        with self._files.open_input_file(self._resolve(path)) as file:
+            if file.size() != size:
+                raise OSError(f"{path} has changed since it was listed.")
+            return {"content": file.read_at(head, 0) + file.read_at(end - start, start)}
+
+    def read_lines(self, path: str, start: int, end: int) -> dict:
+        """The lines that begin from `start` to `end`: their true `start`, and a `content` that shows their layout.
+
+        That has one byte for each code unit of `unit_bytes`, so that UTF-16 looks like any other encoding,
+        and line feeds in place of a byte order mark.
+        """
+        with self._files.open_input_file(self._resolve(path)) as file:
+            mark = next(filter(file.read_at(3, 0).startswith, _CODE_UNITS))
+            unit = np.dtype(_CODE_UNITS[mark])
+            start, end = _line_start(file, start, unit), _line_start(file, end, unit)
+            content = _one_byte_per_unit(file.read_at(end - start, start), unit)
+        mark_units = 0 if start else len(mark) // unit.itemsize
+        return {"start": start, "unit_bytes": unit.itemsize, "content": b"\n" * mark_units + content[mark_units:]}
+
+    def write(self, path: str, content: bytes) -> dict:
+        """Create or replace a file, which appears whole or not at all, and give the `size` found there."""
+        return self._write_pieces(path, [content])
 
-    def read(self, path: str) -> bytes:
-        """The bytes of a file."""
-        with self._files.open_input_stream(self._resolve(path), compression=None) as stream:
-            return stream.read()
+    def write_orc(self, path: str, content: list[list[str | None]], names: Sequence[str]) -> dict:
+        """`write` records of text as an ORC file with these columns."""
+        columns = [pa.array([record[place] for record in content], pa.string()) for place in range(len(names))]
+        buffer = pa.BufferOutputStream()
+        orc.write_table(pa.table(columns, names), buffer)
+        return self.write(path, buffer.getvalue())
 
-    def write(self, path: str, content: bytes) -> int:
-        """Create or replace a file, which appears whole or not at all, and return the size found there."""
-        target = self._resolve(path)
+    def copy(self, path: str, source_path: str, source: "BlobFolder") -> dict:
+        """`write` the bytes of a file of another folder, without ever holding all of them."""
+        with source._files.open_input_file(source._resolve(source_path)) as file:
+            return self._write_pieces(path, iter(partial(file.read, _COPY_BYTES), b""))
+
+    def _write_pieces(self, path: str, pieces: Iterable[bytes]) -> dict:
+        target = draft = self._resolve(path)
+        # An object store shows a file only once it is complete. Elsewhere that takes a draft and a rename.
         if self._files.type_name in ("local", "hdfs"):
-            folder = posixpath.dirname(target)
-            draft = f"{folder}/.{uuid.uuid4().hex}.draft"
-            self._files.create_dir(folder)
-            self._put(draft, content)
+            draft = f"{posixpath.dirname(target)}/.{uuid.uuid4().hex}.draft"
+            self._files.create_dir(posixpath.dirname(target))
+        with self._files.open_output_stream(draft, compression=None) as stream:
+            for piece in pieces:
+                stream.write(piece)
+        if draft != target:
             self._files.move(draft, target)
-        else:
-            self._put(target, content)
-        return self._files.get_file_info(target).size
-
-    def _put(self, target: str, content: bytes) -> None:
-        with self._files.open_output_stream(target, compression=None) as stream:
-            stream.write(content)
+        return {"size": self._files.get_file_info(target).size}
 
     def _resolve(self, path: str) -> str:
         if ".." in path.split("/"):
             raise ValueError(f"{path!r} leads out of its folder.")
         return f"{self._root}/{path}".rstrip("/")
+
+
+def _one_byte_per_unit(data: bytes, unit: np.dtype) -> bytes:
+    if unit.itemsize == 1:
+        return data
+    return np.frombuffer(data, unit, len(data) // unit.itemsize).clip(max=0x7F).astype("u1").tobytes()
+
+
+def _line_start(file: pa.NativeFile, offset: int, unit: np.dtype) -> int:
+    """Where the first line begins that does so at or after `offset`; the end of the file if none does."""
+    if offset == 0:
+        return 0
+    for position in range(offset - unit.itemsize, file.size(), _SEARCH_BYTES):
+        found = _one_byte_per_unit(file.read_at(_SEARCH_BYTES, position), unit).find(b"\n")
+        if found >= 0:
+            return position + (found + 1) * unit.itemsize
+    return file.size()

@@ -1,17 +1,19 @@
-"""Listing, reading and writing whole files as rows, in parallel tasks.
+"""Listing, reading and writing single files as rows, in parallel tasks.
 
-Spark's own sources fall short here in three ways. Its writers choose the file names. Its `binaryFile`
-reader passes over empty files, which have to be reported. And it reads a file's bytes before a join can
-tell that the file is not needed, whereas a listing can be joined first and read afterwards.
+Spark's own sources fall short here. Its writers choose the file names, and move each folder into place from
+one machine. Its `binaryFile` reader lists on one machine too, takes only whole files, and passes over empty
+ones, which have to be reported.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, LongType, StructField, StructType
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from quayside.sources.blobs import BlobFolder
 from quayside.sources.storage import Location
@@ -20,61 +22,45 @@ Batches = Iterator[pa.RecordBatch]
 
 # Object stores answer slowly but in parallel, so every task keeps several requests open.
 _REQUESTS_PER_TASK = 8
-_BYTES_PER_BATCH = 32 * 1024**2
 _BYTES_PER_TASK = 128 * 1024**2
 
 
-def list_files(spark: SparkSession, root: str) -> DataFrame:
-    """The files anywhere inside the subfolders of `root`: relative `path`, `size` and `modified_at` in UTC.
+def list_files(spark: SparkSession, root: str, recursive: bool = True) -> DataFrame:
+    """The files in `root`, but for hidden ones: relative `path`, `size` and `modified_at` in UTC.
 
     The subfolders are shared out among tasks. A `root` that does not exist has no files.
     """
     uri = Location(spark, root).uri
-    columns = pa.schema([("path", pa.string()), ("size", pa.int64()), ("modified_at", pa.timestamp("us"))])
+    schema = StructType.fromDDL("path string, size bigint, modified_at timestamp_ntz")
+    columns = to_arrow_schema(schema)
 
-    def subfolders(_: Batches) -> Batches:
-        names = [path for path, info in BlobFolder(uri).entries() if not info.is_file]
-        yield pa.record_batch({"folder": pa.array(names, pa.string())})
+    def top_level(_: Batches) -> Batches:
+        yield pa.RecordBatch.from_pylist(BlobFolder(uri).entries(), columns)
 
-    def files_inside(batches: Batches) -> Batches:
+    def with_lower_levels(batches: Batches) -> Batches:
         blobs = BlobFolder(uri)
         for batch in batches:
-            for folder in batch["folder"].to_pylist():
-                found = [
-                    {"path": path, "size": info.size, "modified_at": info.mtime_ns // 1000}
-                    for path, info in blobs.entries(folder, recursive=True)
-                    if info.is_file
-                ]
-                yield pa.RecordBatch.from_pylist(found, columns)
-
-    return (
-        spark.range(1, numPartitions=1)
-        .mapInArrow(subfolders, "folder string")
-        .repartition(spark.sparkContext.defaultParallelism, "folder")
-        .mapInArrow(files_inside, "path string, size bigint, modified_at timestamp_ntz")
-    )
-
-
-def read_files(listed: DataFrame, root: str) -> DataFrame:
-    """Add the bytes of each file, as `content`, to rows that have the `path` and `size` of `list_files`."""
-    spark = listed.sparkSession
-    uri = Location(spark, root).uri
+            yield batch
+            for folder in batch["path"].filter(batch["size"].is_null()).to_pylist():
+                yield pa.RecordBatch.from_pylist(blobs.entries(folder, recursive=True), columns)
 
-    def with_content(batches: Batches) -> Batches:
-        blobs = BlobFolder(uri)
-        with ThreadPoolExecutor(_REQUESTS_PER_TASK) as pool:
-            for batch in batches:
-                step = max(1, _BYTES_PER_BATCH // max([1, *batch["size"].to_pylist()]))
-                for start in range(0, len(batch), step):
-                    files = batch.slice(start, step)
-                    contents = list(pool.map(blobs.read, files["path"].to_pylist()))
-                    yield files.append_column("content", pa.array(contents, pa.binary()))
+    entries = spark.range(1, numPartitions=1).mapInArrow(top_level, schema)
+    if recursive:
+        shared_out = entries.repartition(spark.sparkContext.defaultParallelism, "path")
+        entries = shared_out.mapInArrow(with_lower_levels, schema)
+    return entries.where(F.col("size").isNotNull() & ~F.col("path").rlike("(^|/)[._]"))
+
+
+def read_ranges(ranges: DataFrame, root: str, total_bytes: int) -> DataFrame:
+    """Add as `content` the first `head` bytes of each listed file, followed by those from `start` to `end`."""
+    arguments = ["path", "size", "head", "start", "end"]
+    return _for_each(_shared_out(ranges, total_bytes), root, BlobFolder.read_range, arguments, "content binary")
 
-    # A listing is tiny beside its files, so Spark cannot tell by itself how many tasks they are worth.
-    total_bytes = listed.agg(F.sum("size")).first()[0] or 0
-    tasks = max(spark.sparkContext.defaultParallelism, total_bytes // _BYTES_PER_TASK)
-    schema = StructType([*listed.schema, StructField("content", BinaryType())])
-    return listed.repartition(tasks, "path").mapInArrow(with_content, schema)
+
+def read_lines(ranges: DataFrame, root: str, total_bytes: int) -> DataFrame:
+    """Add `BlobFolder.read_lines` of each row's `path`, `start` and `end`."""
+    results = "start bigint, unit_bytes int, content binary"
+    return _for_each(_shared_out(ranges, total_bytes), root, BlobFolder.read_lines, ["path", "start", "end"], results)
 
 
 def writing_files(files: DataFrame, root: str) -> DataFrame:
@@ -82,20 +68,55 @@ def writing_files(files: DataFrame, root: str) -> DataFrame:
 
     A row comes out only after its file is in place, and a repeated task writes the same files again.
     """
-    uri = Location(files.sparkSession, root).uri
+    as_bytes = files.withColumn("content", F.col("content").cast("binary"))
+    return _for_each(as_bytes, root, BlobFolder.write, ["path", "content"], "size bigint")
 
-    def write(batches: Batches) -> Batches:
-        blobs = BlobFolder(uri)
-        with ThreadPoolExecutor(_REQUESTS_PER_TASK) as pool:
-            for batch in batches:
-                sizes = list(pool.map(blobs.write, batch["path"].to_pylist(), batch["content"].to_pylist()))
-                yield batch.drop_columns("content").append_column("size", pa.array(sizes, pa.int64()))
 
-    schema = StructType([*files.drop("content").schema, StructField("size", LongType())])
-    return files.withColumn("content", F.col("content").cast("binary")).mapInArrow(write, schema)
+def copying_files(files: DataFrame, source_root: str, root: str) -> DataFrame:
+    """Like `writing_files`, for rows that name a `source_path` in `source_root` instead of carrying content."""
+    source_uri = Location(files.sparkSession, source_root).uri
+
+    def copy(blobs: BlobFolder, path: str, source_path: str) -> dict:
+        return blobs.copy(path, source_path, BlobFolder(source_uri))
+
+    return _for_each(files, root, copy, ["path", "source_path"], "size bigint")
 
 
 def write_files(files: DataFrame, root: str) -> None:
     """Write each row's `content`, text as UTF-8, to its relative `path`, replacing a file of that name."""
-    Location(files.sparkSession, root).make_folder()
-    writing_files(files.select("path", "content"), root).write.format("noop").mode("append").save()
+    _run(writing_files(files.select("path", "content"), root), root)
+
+
+def write_orc_files(files: DataFrame, root: str, names: Sequence[str]) -> None:
+    """Like `write_files`, where `content` is an array of records, each an array of one text for each name."""
+    write = partial(BlobFolder.write_orc, names=names)
+    _run(_for_each(files.select("path", "content"), root, write, ["path", "content"], "size bigint"), root)
+
+
+def _run(writes: DataFrame, root: str) -> None:
+    Location(writes.sparkSession, root).make_folder()
+    writes.write.format("noop").mode("append").save()
+
+
+def _shared_out(ranges: DataFrame, total_bytes: int) -> DataFrame:
+    # A listing is tiny beside its files, so Spark cannot tell by itself how many tasks they are worth.
+    tasks = max(ranges.sparkSession.sparkContext.defaultParallelism, total_bytes // _BYTES_PER_TASK)
+    return ranges.repartition(tasks, "path", "start")
+
+
+def _for_each(rows: DataFrame, root: str, action: Callable[..., dict], arguments: list[str], results: str) -> DataFrame:
+    """Call a method of `BlobFolder` with each row's `arguments`, and put its `results` in place of `content`."""
+    uri = Location(rows.sparkSession, root).uri
+    added = StructType.fromDDL(results)
+    kept = [name for name in rows.columns if name not in ("content", *added.names)]
+    added_columns = to_arrow_schema(added)
+
+    def act(batches: Batches) -> Batches:
+        act_on_file = partial(action, BlobFolder(uri))
+        with ThreadPoolExecutor(_REQUESTS_PER_TASK) as pool:
+            for batch in batches:
+                outcomes = pool.map(act_on_file, *[batch[name].to_pylist() for name in arguments])
+                found = pa.RecordBatch.from_pylist(list(outcomes), added_columns)
+                yield pa.record_batch(batch.select(kept).columns + found.columns, kept + added_columns.names)
+
+    return rows.mapInArrow(act, StructType([rows.schema[name] for name in kept] + added.fields))

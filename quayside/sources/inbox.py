@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from quayside.functions.text import path_segment
 from quayside.sources.files import list_files, write_files
-from quayside.sources.stored import store
+from quayside.sources.scratch import snapshot
+from quayside.sources.storage import Location
 
 _STAMP = r"\A([0-9]{4}-[0-9]{2}-[0-9]{2})T([0-9]{2}-[0-9]{2}-[0-9.]+)_(-?[0-9]+)_"
 
@@ -27,13 +28,40 @@ def scan_inbox(spark: SparkSession, inbox: str) -> DataFrame:
 
     The listing is written down, so that a task which is run again sees the same files as its first attempt.
     """
+    return snapshot(_deliveries(list_files(spark, inbox)))
+
+
+def watch_inbox(spark: SparkSession, inbox: str) -> DataFrame:
+    """The rows of `scan_inbox` as a stream. It opens no file, and leaves empty ones for a scan to report."""
+    root = Location(spark, inbox)
+    root.make_folder()
+    arrivals = (
+        spark.readStream.format("binaryFile")
+        .schema("path string, modificationTime timestamp, length bigint, content binary")
+        .option("recursiveFileLookup", "true")
+        # A copied file may keep an old modification time, and must not be passed over for it.
+        .option("maxFileAge", "36500d")
+        .load(inbox)
+    )
+    depth = root.uri.rstrip("/").count("/") + 1
+    epoch = F.lit("1970-01-01").cast("timestamp_ntz")
+    return _deliveries(
+        arrivals.select(
+            F.regexp_replace("path", rf"\A(?:[^/]*/){{{depth}}}", "").alias("path"),
+            F.col("length").alias("size"),
+            F.timestamp_add("MILLISECOND", F.unix_millis("modificationTime"), epoch).alias("modified_at"),
+        )
+    )
+
+
+def _deliveries(files: DataFrame) -> DataFrame:
     name = F.substring_index("path", "/", -1)
 
     def stamp_part(number: int) -> Column:
         return F.regexp_extract(name, _STAMP, number)
 
     stamped_time = F.concat_ws(" ", stamp_part(1), F.translate(stamp_part(2), "-", ":"))
-    files = list_files(spark, inbox).select(
+    described = files.select(
         F.coalesce(stamp_part(3).try_cast("bigint"), F.xxhash64("path", "modified_at", "size")).alias("file_id"),
         F.substring_index("path", "/", 1).try_cast("bigint").alias("clinic_id"),
         F.regexp_replace(name, _STAMP, "").alias("file_name"),
@@ -41,4 +69,4 @@ def scan_inbox(spark: SparkSession, inbox: str) -> DataFrame:
         "path",
         "size",
     )
-    return store(files.where(F.col("clinic_id").isNotNull()), None, "inbox_listing")
+    return described.where(F.col("clinic_id").isNotNull())

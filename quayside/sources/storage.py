@@ -1,5 +1,6 @@
 """Looking at folders and keeping small notes in them, on any file system that Spark can reach."""
 
+import copy
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -12,12 +13,14 @@ class Location:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = path.rstrip("/")
-        self._spark = spark
-        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+        self._jvm = spark._jvm
+        self._hadoop_path = getattr(self._jvm, "org.apache.hadoop.fs.Path")(path)
         self._files = self._hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __truediv__(self, name: str) -> "Location":
-        return Location(self._spark, f"{self.path}/{name}")
+        inner = copy.copy(self)
+        inner.path, inner._hadoop_path = f"{self.path}/{name}", self._hadoop_path.suffix(f"/{name}")
+        return inner
 
     @property
     def uri(self) -> str:
@@ -28,16 +31,24 @@ class Location:
         """Whether there is a file or folder here."""
         return self._files.exists(self._hadoop_path)
 
+    def is_file(self) -> bool:
+        """Whether there is a file here."""
+        return self.exists() and self._files.getFileStatus(self._hadoop_path).isFile()
+
     def overlaps(self, other: "Location") -> bool:
         """Whether both are the same place, or one lies inside the other."""
         mine, theirs = self.uri.rstrip("/") + "/", other.uri.rstrip("/") + "/"
         return mine.startswith(theirs) or theirs.startswith(mine)
 
-    def names(self) -> list[str]:
-        """The sorted names directly inside this folder; none if it does not exist."""
-        if not self.exists():
-            return []
-        return sorted(status.getPath().getName() for status in self._files.listStatus(self._hadoop_path))
+    def names(self) -> Iterator[str]:
+        """The names directly inside this folder; none if it does not exist."""
+        if self.exists():
+            for status in self._files.listStatus(self._hadoop_path):
+                yield status.getPath().getName()
+
+    def size(self) -> int:
+        """The bytes of this file, or of all files in this folder."""
+        return self._files.getContentSummary(self._hadoop_path).getLength()
 
     def make_folder(self) -> None:
         """Create this folder and its parents, unless they exist."""
@@ -64,8 +75,7 @@ class Location:
 
     @contextmanager
     def scratch(self, prefix: str) -> Iterator["Location"]:
-        """A new folder inside this one. It is removed when the block succeeds and kept when it fails."""
+        """A new name inside this folder. What the block writes there is removed if it succeeds, and kept if not."""
         folder = self / f"{prefix}{uuid.uuid4().hex}"
-        folder.make_folder()
         yield folder
         self._files.delete(folder._hadoop_path, True)

@@ -3,13 +3,13 @@
 import json
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from quayside.functions.text import partition_folder
+from quayside.functions.text import sql_name, sql_text
 from quayside.session import concurrently, default_setting, run_folder
 from quayside.sources.formats import PARQUET, FileFormat
 from quayside.sources.storage import Location
@@ -49,13 +49,25 @@ class StoredTable:
         return bool(self._schema_notes())
 
     def partitions(self) -> list[str]:
-        """The folders of the first partition column, such as `date=2025-02-01`."""
-        return [name for name in self._folder.names() if name.startswith(f"{self.partition_by[0]}=")]
+        """The values, as text, for which the first partition column has a folder, such as `2025-02-01`.
+
+        This and the methods that take such a list are for columns of bounded range: days, weeks or buckets.
+        """
+        prefix = f"{self.partition_by[0]}="
+        return sorted(name.removeprefix(prefix) for name in self._folder.names() if name.startswith(prefix))
+
+    def has_partitions(self) -> bool:
+        """Whether any row was ever written to a partitioned table."""
+        return any(name.startswith(f"{self.partition_by[0]}=") for name in self._folder.names())
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
-        """The folders that rows belong in. For partition columns of bounded range: days, weeks or buckets."""
-        folders = rows.select(*self.partition_by).distinct().select(partition_folder(*self.partition_by))
-        return sorted(folder for (folder,) in folders.collect())
+        """The `partitions` that rows belong in."""
+        return sorted(str(value) for (value,) in rows.select(self.partition_by[0]).distinct().collect())
+
+    def only(self, rows: DataFrame, partitions: Iterable[str]) -> DataFrame:
+        """Those of the rows that belong in the given `partitions`. Of stored rows, no other folder is opened."""
+        values = ", ".join(["NULL", *map(sql_text, partitions)])
+        return rows.where(f"string({sql_name(self.partition_by[0])}) IN ({values})")
 
     def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
         """The whole table, or only some of its `partitions()`, in which case no other is even listed."""
@@ -65,12 +77,23 @@ class StoredTable:
         if partitions is None:
             paths = [self.path]
         else:
-            paths = [f"{self.path}/{name}" for name in sorted(set(partitions) & set(self.partitions()))]
+            paths = [self._partition_path(value) for value in sorted(set(partitions) & set(self.partitions()))]
         if not paths:
             return no_rows(self.spark, schema)
         reader = self.file_format.reader(self.spark).schema(schema).option("basePath", self.path)
         return load_folders(self.spark, reader, paths)
 
+    def declare(self, schema: StructType) -> None:
+        """Note a schema before any file has it, so that every stored file can be read under the newest note."""
+        fields = [field for field in schema if field.name not in self.partition_by]
+        schema = StructType(fields + [schema[name] for name in self.partition_by]).toNullable()
+        known = self.schema()
+        if known is None and any(self._folder.names()):
+            raise FileExistsError(f"{self.path} holds files that were not written as this table.")
+        self._folder.make_folder()
+        if schema != known:
+            (self._meta / f"schema-{len(self._schema_notes()):06d}.json").write_note(schema.json())
+
     def append(self, rows: DataFrame) -> None:
         """Add rows as new files."""
         self._write(rows, "append")
@@ -105,8 +128,8 @@ class StoredTable:
         """Overwrite partitions with a file that has no rows."""
         columns = StructType([field for field in self.schema() if field.name not in self.partition_by])
 
-        def clear_one(partition: str) -> None:
-            self.file_format.writer(no_rows(self.spark, columns)).mode("overwrite").save(f"{self.path}/{partition}")
+        def clear_one(value: str) -> None:
+            self.file_format.writer(no_rows(self.spark, columns)).save(self._partition_path(value), mode="overwrite")
 
         concurrently(self.spark, *[partial(clear_one, partition) for partition in partitions])
 
@@ -118,16 +141,19 @@ class StoredTable:
                 if "ready" in notes and "applied" not in notes:
                     self._apply(self._meta / name)
 
-    @property
+    @cached_property
     def _folder(self) -> Location:
         return Location(self.spark, self.path)
 
-    @property
+    @cached_property
     def _meta(self) -> Location:
         return Location(self.spark, f"{self.path.rstrip('/')}.meta")
 
+    def _partition_path(self, value: str) -> str:
+        return f"{self.path}/{self.partition_by[0]}={value}"
+
     def _schema_notes(self) -> list[str]:
-        return [name for name in self._meta.names() if name.startswith("schema-") and name.endswith(".json")]
+        return sorted(name for name in self._meta.names() if name.startswith("schema-") and name.endswith(".json"))
 
     def _apply(self, copy: Location, arrange: Arrangement | None = None) -> None:
         note = json.loads((copy / "ready").read_note())
@@ -137,19 +163,8 @@ class StoredTable:
             self.clear(set(note["replaced"]) - set(self.partitions_of(rows)))
         (copy / "applied").write_note("")
 
-    def _declare(self, schema: StructType) -> None:
-        """Note the schema before any file has it, so that every stored file can be read under the newest note."""
-        fields = [field for field in schema if field.name not in self.partition_by]
-        schema = StructType(fields + [schema[name] for name in self.partition_by]).toNullable()
-        known = self.schema()
-        if known is None and self._folder.names():
-            raise FileExistsError(f"{self.path} holds files that were not written as this table.")
-        self._folder.make_folder()
-        if schema != known:
-            (self._meta / f"schema-{len(self._schema_notes()):06d}.json").write_note(schema.json())
-
     def _write(self, rows: DataFrame, mode: str, arrange: Arrangement | None = None) -> None:
-        self._declare(rows.schema)
+        self.declare(rows.schema)
         if not self.partition_by:
             self.file_format.writer(rows).mode(mode).save(self.path)
             return

@@ -4,6 +4,7 @@ import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 
+from quayside.functions.text import sql_text
 from quayside.sources.storage import Location
 from quayside.sources.stored import StoredTable, store
 
@@ -28,10 +29,10 @@ class Warehouse:
         """Bring the catalog up to date with a table's files, and return the table's qualified name."""
         name = f"{self.database}.{table.path.rpartition('/')[2]}"
         partitioning = f"PARTITIONED BY ({', '.join(table.partition_by)})" if table.partition_by else ""
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION {_sql_text(self.folder)}")
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION {sql_text(self.folder)}")
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {name} ({table.schema().toDDL()}) "
-            f"USING parquet {partitioning} LOCATION {_sql_text(table.path)}"
+            f"USING parquet {partitioning} LOCATION {sql_text(table.path)}"
         )
         if table.partition_by:
             self.spark.catalog.recoverPartitions(name)
@@ -53,7 +54,3 @@ def export_table(spark: SparkSession, name: str, folder: str) -> DataFrame:
     if not spark.catalog.tableExists(name):
         raise LookupError(f"There is no table named {name}.")
     return store(spark.table(name), folder, name.rpartition(".")[2].strip("`"))
-
-
-def _sql_text(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

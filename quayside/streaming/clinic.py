@@ -88,7 +88,7 @@ def stream_sales_day_publish(spark: SparkSession, data_dir: str, output: str | N
 def start_clients_snapshot(rows: DataFrame, table: StoredTable, every: str | None = None) -> StreamingQuery:
     """Keep a `clinic_table` at each clinic's newest client list, while the rows of its lists arrive."""
     clients = with_clinic_bucket(with_nulls(rows))
-    return start_stream(clients, table.path, lambda batch, _: publish_newest(table, batch, scope=["clinic_id"]), every)
+    return start_stream(clients, table.path, lambda batch, _: publish_newest(table, batch), every)
 
 
 def stream_clients_snapshot(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

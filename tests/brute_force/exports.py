@@ -127,11 +127,30 @@ def file_input_status(tables):
                 yield *run, dataset, 0, None, 0, "missing"
 
 
+def _quoted(texts):
+    return "|".join('"' + text.replace('"', '""') + '"' for text in texts)
+
+
+def _landing_line(file, record):
+    return _quoted(present(text) or "" for text in record + [""] * (len(file.header) - len(record)))
+
+
 def file_landing_rewrite(tables):
     for file in _exports(tables):
         for number, record in enumerate(file.records if file.is_table else [], 1):
-            filled = record + [""] * (len(file.header) - len(record))
-            yield file.id, number, "|".join('"' + (present(text) or "").replace('"', '""') + '"' for text in filled)
+            yield file.id, number, _landing_line(file, record)
+
+
+def day_file_contents(tables):
+    for dataset in DATES:
+        for file, day, records in _published_days(tables, dataset):
+            lines = [_quoted(column_names(file.header)), *(_landing_line(file, record) for record in records)]
+            yield file, f"{dataset}_{day}.csv", len(records), "".join(line + "\n" for line in lines).encode()
+
+
+def export_day_files(tables):
+    for file, name, record_count, content in day_file_contents(tables):
+        yield file.clinic, name, file.id, record_count, f"{file.clinic}/{name}", len(content)
 
 
 def sales_files_lenient_load(tables):
