@@ -15,6 +15,7 @@ _END_OF_SECOND_PLANE = 0x20000
 
 # The characters that Spark and Hive write as %XX in the name of a partition folder.
 _UNSAFE_IN_PATHS = r"""\x00-\x1F\x7F"#%'*/:=?\\{\[\]\^"""
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 def sql_name(name: str) -> str:
@@ -76,6 +77,13 @@ def path_segment(text: Column) -> Column:
 
 
 def partition_folder(*names: str) -> Column:
-    """The row's folder in a table partitioned by these columns, such as `city=Lima/semana=2025-01-06`."""
-    levels = [F.concat(F.lit(f"{name}="), path_segment(F.col(name).cast("string"))) for name in names]
-    return F.concat_ws("/", *levels)
+    """The row's folder in a table partitioned by these columns, such as `city=Lima/semana=2025-01-06`.
+
+    As with Spark's own writer, an empty value gets the folder that is read back as null.
+    """
+
+    def level(name: str) -> Column:
+        value = F.col(name).cast("string")
+        return F.concat(F.lit(f"{name}="), F.when(value != "", path_segment(value)).otherwise(_NULL_PARTITION))
+
+    return F.concat_ws("/", *map(level, names))

@@ -47,8 +47,9 @@ def find_layout(
     `reserved` or taken, whatever its case, gets the first free suffix of `_2`, `_3`, ... Without
     `keep_repeats`, blank fields and the repeats of a name get no column.
     """
-    keys = opened.select(F.explode(field_keys(F.col("names"))).alias("key")).distinct()
-    found = [key for (key,) in keys.orderBy("key").take(MAX_COLUMNS + 1)]
+    fields = opened.select(F.posexplode(field_keys(F.col("names"))).alias("place", "key"))
+    keys = fields.groupBy("key").agg(F.min("place").alias("place"))
+    found = [row.key for row in keys.orderBy("place", "key").take(MAX_COLUMNS + 1)]
     if len(found) > MAX_COLUMNS:
         raise ValueError(f"The files have more than {MAX_COLUMNS} different header fields between them.")
     known = {field.metadata["key"]: field.name for field in stored or () if "key" in field.metadata}

@@ -4,13 +4,14 @@ import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.functions.dates import parse_iso_day
 from quayside.functions.text import path_segment
 from quayside.operators.versions import newest_row, newest_versions
-from quayside.sources.files import copying_files, writing_files
+from quayside.sources.files import copying_files, list_files, writing_files
+from quayside.sources.scratch import snapshot
 from quayside.sources.stored import StoredTable
 
 _PLACE = ("clinic_id", "target")
@@ -57,6 +58,18 @@ class Route:
         return F.concat(F.lit(f"{self.folder}/date="), day_in_name(name, self.files.prefix).cast("string"))
 
 
+def copy_folder(spark: SparkSession, source: str, target: str, route: Route) -> DataFrame:
+    """Copy the files directly in `source` that a route chooses to `target`, replacing files of the same name.
+
+    Returns the `source_path`, new `path` and `size` of each copied file. Having none to copy is no error.
+    """
+    name = F.col("source_path")
+    files = list_files(spark, source, recursive=False).select(F.col("path").alias("source_path"))
+    path = F.when(route.files.chooses(name), F.concat(route.folder_for(name), F.lit("/"), name))
+    shared_out = files.withColumn("path", path).dropna().repartition(spark.sparkContext.defaultParallelism, "path")
+    return snapshot(copying_files(shared_out, source, target))
+
+
 def transfer_files(files: DataFrame, routes: Sequence[Route], output: str, staging: str | None = None) -> DataFrame:
     """Copy files along the first route that chooses them, to `<output>/published/<clinic_id>/<target>`.
 

@@ -1,13 +1,13 @@
 """Publishing rows of sales and debts so that overlapping exports leave one version of everything."""
 
 from datetime import date, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.datasets import DEBTS, SALES, DailyDataset
 from quayside.functions.dates import TIME_FORMAT, format_day, month_start
-from quayside.functions.missing import with_nulls
 from quayside.functions.numbers import parse_amount, total
 from quayside.operators.compaction import compact_days, file_count
 from quayside.operators.current import EXPORT, SALE_LINE, dated_rows, load_dated, with_date
@@ -16,13 +16,12 @@ from quayside.operators.publish import (
     day_table,
     publish_newest,
     refresh_spans,
-    split_by_day,
     upsert,
     with_clinic_bucket,
 )
 from quayside.operators.versions import newest_row, two_loads
 from quayside.plans.defaults import FIRST_SALES_DAY, SECOND_CLINIC_LOAD
-from quayside.session import run_folder
+from quayside.session import concurrently, run_folder
 from quayside.sources.formats import LANDING_CSV
 from quayside.sources.scratch import snapshot
 from quayside.sources.stored import store
@@ -49,11 +48,16 @@ def debts_day_split(spark: SparkSession, data_dir: str, output: str | None = Non
 
 
 def _split(spark: SparkSession, data_dir: str, dataset: DailyDataset, output: str | None) -> DataFrame:
-    output = run_folder(spark, output)
-    table = day_table(spark, f"{output}/{dataset.name}_split", LANDING_CSV)
-    counts = split_by_day(table, with_nulls(with_date(load_table(spark, data_dir, dataset.row_table), dataset)))
-    tally = [F.lit(count).cast("bigint").alias(name) for name, count in counts.items()]
-    store(spark.range(1, numPartitions=1).select(*tally), output, f"{dataset.name}_split_counts")
+    """Write the day folders and read them back. Rows without a day are counted per export in `<table>_dropped`."""
+    output, name = run_folder(spark, output), f"{dataset.name}_split"
+    table = day_table(spark, f"{output}/{name}", LANDING_CSV)
+    rows = load_table(spark, data_dir, dataset.row_table)
+    dropped = with_date(rows, dataset).where(F.col("date").isNull()).groupBy(*EXPORT).count()
+    concurrently(
+        spark,
+        partial(table.write_partitions, dated_rows(rows, dataset)),
+        partial(store, dropped, output, f"{name}_dropped"),
+    )
     return table.read()
 
 

@@ -14,17 +14,22 @@ from quayside.operators.profile import SKETCH_PRECISION
 from quayside.operators.versions import newest_row
 from quayside.operators.weather import daily_series, load_days
 from quayside.plans.defaults import LAST_SALES_DAY
+from quayside.session import run_folder
 from quayside.sources.stored import store
 from quayside.sources.tables import load_table
 
 
 def sales_typed_model(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Write `sales_typed`: the current sales with real times, whole quantities and exact money.
+    """Write the current sales as the text table `sales_text`, and their `typed_sales` beside it as `sales_typed`."""
+    output = run_folder(spark, output)
+    text = store(load_current(spark, data_dir, SALES), output, "sales_text")
+    return store(typed_sales(text), output, "sales_typed")
 
-    A value that cannot be read becomes null, and never costs its row.
-    """
+
+def typed_sales(sales: DataFrame) -> DataFrame:
+    """Sales with real times, whole quantities and exact money. An unreadable value is null and never costs its row."""
     amount = parse_amount(F.col("amount"))
-    typed = load_current(spark, data_dir, SALES).select(
+    return sales.select(
         "row_id",
         "clinic_id",
         TIME_FORMAT.time(F.col("dataehora")).alias("sale_time"),
@@ -36,7 +41,6 @@ def sales_typed_model(spark: SparkSession, data_dir: str, output: str | None = N
         amount.alias("amount"),
         (F.col("amount").isNotNull() & amount.isNull()).alias("amount_unreadable"),
     )
-    return store(typed, output, "sales_typed")
 
 
 def sales_by_species(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -83,7 +83,8 @@ def _written_extract(spark: SparkSession, data_dir: str, name: str, output: str
     write_csv_files(newest_usable(open_responses(load_table(spark, data_dir, "weather_files"))), output, [name])
     columns = ["row_index bigint", *(f"{field} string" for field in EXTRACTS[name]), "city string", "semana date"]
     reader = PLAIN_CSV.reader(spark).schema(", ".join(columns)).option("pathGlobFilter", name)
-    return load_folders(spark, reader, [f"{output}/csv"]).select(*CITY_WEEK, "row_index", *EXTRACTS[name])
+    extract = load_folders(spark, reader, [f"{output}/csv"]).fillna("", "city")
+    return extract.select(*CITY_WEEK, "row_index", *EXTRACTS[name])
 
 
 def weather_temperatures_file(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -102,5 +103,5 @@ def weather_raw_orc_publish(spark: SparkSession, data_dir: str, output: str | No
     opened = open_responses(load_table(spark, data_dir, "weather_files"))
     with written(newest_usable(opened.drop("body"))) as standing:
         concurrently(spark, partial(report_unusable, opened, output), partial(publish_raw, standing, output))
-    published = raw_table(spark, output).read()
+    published = raw_table(spark, output).read().fillna("", "city")
     return published.select(*CITY_WEEK, *TEMPERATURE_FIELDS, "windspeed", "uvindex", "description", "icon", "stations")

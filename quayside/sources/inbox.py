@@ -43,11 +43,10 @@ def watch_inbox(spark: SparkSession, inbox: str) -> DataFrame:
         .option("maxFileAge", "36500d")
         .load(inbox)
     )
-    depth = root.uri.rstrip("/").count("/") + 1
     epoch = F.lit("1970-01-01").cast("timestamp_ntz")
     return _deliveries(
         arrivals.select(
-            F.regexp_replace("path", rf"\A(?:[^/]*/){{{depth}}}", "").alias("path"),
+            F.substr("path", F.lit(len(root.prefix) + 1)).alias("path"),
             F.col("length").alias("size"),
             F.timestamp_add("MILLISECOND", F.unix_millis("modificationTime"), epoch).alias("modified_at"),
         )

@@ -22,9 +22,14 @@ class Location:
         inner.path, inner._hadoop_path = f"{self.path}/{name}", self._hadoop_path.suffix(f"/{name}")
         return inner
 
+    @property
+    def prefix(self) -> str:
+        """What the full name of everything inside this folder starts with, scheme included."""
+        return self._files.makeQualified(self._hadoop_path).toString().rstrip("/") + "/"
+
     @property
     def uri(self) -> str:
-        """The full, percent-encoded address, scheme included."""
+        """The full, percent-encoded address."""
         return self._files.makeQualified(self._hadoop_path).toUri().toASCIIString()
 
     def exists(self) -> bool:
@@ -37,8 +42,7 @@ class Location:
 
     def overlaps(self, other: "Location") -> bool:
         """Whether both are the same place, or one lies inside the other."""
-        mine, theirs = self.uri.rstrip("/") + "/", other.uri.rstrip("/") + "/"
-        return mine.startswith(theirs) or theirs.startswith(mine)
+        return self.prefix.startswith(other.prefix) or other.prefix.startswith(self.prefix)
 
     def names(self) -> Iterator[str]:
         """The names directly inside this folder; none if it does not exist."""

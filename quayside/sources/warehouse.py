@@ -30,8 +30,14 @@ class Warehouse:
         name = f"{self.database}.{table.path.rpartition('/')[2]}"
         partitioning = f"PARTITIONED BY ({', '.join(table.partition_by)})" if table.partition_by else ""
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION {sql_text(self.folder)}")
+        columns = table.schema().toDDL()
+        if self.spark.catalog.tableExists(name) and self.spark.table(name).schema.toDDL() != columns:
+            # Dropping an external table only makes the catalog forget it.
+            if self.spark.catalog.getTable(name).tableType != "EXTERNAL":
+                raise FileExistsError(f"{name} is not a table of this warehouse.")
+            self.spark.sql(f"DROP TABLE {name}")
         self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {name} ({table.schema().toDDL()}) "
+            f"CREATE TABLE IF NOT EXISTS {name} ({columns}) "
             f"USING parquet {partitioning} LOCATION {sql_text(table.path)}"
         )
         if table.partition_by:

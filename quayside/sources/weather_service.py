@@ -7,7 +7,7 @@ from dataclasses import dataclass, field
 from datetime import date
 from http.client import HTTPException
 from urllib.error import HTTPError
-from urllib.parse import quote, urlencode
+from urllib.parse import quote, quote_plus, urlencode
 from urllib.request import urlopen
 
 import pyarrow as pa
@@ -71,7 +71,7 @@ class WeatherService:
                 time.sleep(self.pause_seconds * 2 ** (attempt - 1))
             # A message may quote the URL, so only the kind of a failure is kept, and bodies are scrubbed.
             try:
-                return self.transport(url).replace(self.key, "<key>"), None
+                return self.transport(url).replace(self.key, "<key>").replace(quote_plus(self.key), "<key>"), None
             except HTTPError as refusal:
                 error = f"HTTP {refusal.code}"
                 if refusal.code < 500 and refusal.code != _TOO_MANY_REQUESTS:

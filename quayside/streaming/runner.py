@@ -7,6 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from quayside.session import cached, default_setting
 
+_ADAPTIVE = "spark.sql.adaptive.enabled"
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -22,9 +23,14 @@ def start_stream(
 
     def apply_cached(batch: DataFrame, number: int) -> None:
         # Spark turns adaptive execution off for streams. Within a batch it is safe, and splits hot partitions.
-        batch.sparkSession.conf.set("spark.sql.adaptive.enabled", "true")
-        with cached(batch):
-            apply_batch(batch, number)
+        settings = batch.sparkSession.conf
+        for_the_stream = settings.get(_ADAPTIVE)
+        settings.set(_ADAPTIVE, "true")
+        try:
+            with cached(batch):
+                apply_batch(batch, number)
+        finally:
+            settings.set(_ADAPTIVE, for_the_stream)
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = rows.writeStream.outputMode("update").trigger(**trigger).foreachBatch(apply_cached)

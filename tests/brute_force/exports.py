@@ -121,8 +121,8 @@ def file_input_status(tables):
         for dataset in KINDS.values():
             arrived = [file for file in files if file.dataset == dataset]
             if arrived:
-                newest = arrived[-1]
-                yield *run, dataset, len(arrived), newest.id, len(newest.records), "present" if newest.records else "empty"
+                count = len(arrived[-1].records)
+                yield *run, dataset, len(arrived), arrived[-1].id, count, "present" if count else "empty"
             else:
                 yield *run, dataset, 0, None, 0, "missing"
 
@@ -191,9 +191,10 @@ def debts_export_publish(tables):
 
 
 def clients_snapshot_publish(tables):
+    names = "Cod.Cliente Nome Telefone E_mail Cod_Animal Nomedoanimal Especie"
     for clinic, file in _snapshots(tables).items():
         for record in file.records:
-            yield clinic, file.id, *file.values(record, "Cod.Cliente Nome Telefone E_mail Cod_Animal Nomedoanimal Especie")
+            yield clinic, file.id, *file.values(record, names)
 
 
 def clinic_run_resume(tables):

@@ -77,9 +77,9 @@ class Sheet:
 
     def __init__(self, text, separator, rename=str):
         # The csv module would end a record at a lone CR, so a private-use character stands in for it.
-        guarded = re.sub("\r(?!\n)", "", text or "")
+        guarded = re.sub("\r(?!\n)", "\ue000", text or "")
         rows = csv.reader(io.StringIO(guarded, newline=""), delimiter=separator)
-        rows = [[field.replace("", "\r") for field in row] for row in rows if row]
+        rows = [[field.replace("\ue000", "\r") for field in row] for row in rows if row]
         self.header, self.records = (rows[0], rows[1:]) if rows else ([], [])
         self.names = [rename(field) for field in self.header]
         self.long_records = [number for number, record in enumerate(self.records, 1) if len(record) > len(self.header)]

@@ -21,9 +21,10 @@ def _standing(tables):
 
 
 def weather_raw_orc_publish(tables):
+    names = "datetime tempmin temp tempmax windspeed uvindex description icon stations"
     for week, sheet in _standing(tables).items():
         for record in sheet.records:
-            yield *week, *sheet.values(record, "datetime tempmin temp tempmax windspeed uvindex description icon stations")
+            yield *week, *sheet.values(record, names)
 
 
 def weather_temperatures_file(tables):

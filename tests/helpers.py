@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from quayside.statements import with_shared_views
 
 _ID, _TEXT, _TIME, _DAY, _NUMBER = pa.int64(), pa.string(), pa.timestamp("us"), pa.date32(), pa.float64()
+_FILE = {"file_id": _ID, "clinic_id": _ID, "file_name": _TEXT}
 
 
 def _exported(names):
@@ -19,9 +20,9 @@ def _exported(names):
 
 SCHEMAS = {
     "clinics": {"clinic_id": _ID, "clinic_name": _TEXT, "city": _TEXT},
-    "export_files": {"file_id": _ID, "clinic_id": _ID, "file_name": _TEXT, "exported_at": _TIME, "content": pa.binary()},
+    "export_files": {**_FILE, "exported_at": _TIME, "content": pa.binary()},
     "load_log": {"file_id": _ID, "logged_at": _TIME, "state": _TEXT},
-    "staged_files": {"file_id": _ID, "clinic_id": _ID, "file_name": _TEXT, "modified_at": _TIME, "content": _TEXT},
+    "staged_files": {**_FILE, "modified_at": _TIME, "content": _TEXT},
     "sale_rows": _exported("dataehora sale_code line_code client_code pet_code product quantity amount status note"),
     "debt_rows": _exported("data bill_code supplier category amount paid_on note"),
     "client_rows": _exported("client_code client_name phone email pet_code pet_name species birth_date"),
@@ -104,6 +105,22 @@ def assert_same_rows(actual, expected) -> None:
     assert len(actual) == len(expected)
 
 
+def put_files(folder: Path, contents: dict[str, str | bytes]) -> str:
+    """Write files, text as UTF-8, at paths relative to a folder."""
+    for name, content in contents.items():
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_bytes(content.encode() if isinstance(content, str) else content)
+    return str(folder)
+
+
+class Stop(Exception):
+    """Stands for whatever ends a run in the middle."""
+
+
+def stop(*_):
+    raise Stop
+
+
 def data_files(folder: Path) -> dict[str, int]:
     """The data files below a folder with the time each was written, to tell whether any was touched."""
     files = [path for path in folder.rglob("*") if path.is_file() and path.name[0] not in "._"]
