@@ -100,9 +100,10 @@ class LandingZone:
             replace_scopes(self.table(dataset), rows, winners.select("clinic_id", F.explode("days").alias("date")))
 
     def _publish_snapshots(self, opened: DataFrame, rivals: DataFrame, dataset: Dataset) -> None:
-        with written(_gained(rivals, ("clinic_id",))) as winners:
-            rows = with_clinic_bucket(self._records(opened.join(winners, "file_id", "left_semi"), dataset))
-            replace_scopes(self.table(dataset), rows, with_clinic_bucket(winners.select("clinic_id")))
+        table = self.table(dataset)
+        with written(with_clinic_bucket(_gained(rivals, ("clinic_id",)), table)) as winners:
+            rows = self._records(opened.join(winners, list(FILE_ORIGIN)), dataset, "clinic_bucket")
+            replace_scopes(table, rows, winners.select("clinic_id", "clinic_bucket"))
 
 
 def _gained(claims: DataFrame, scope: tuple[str, ...]) -> DataFrame:

@@ -1,10 +1,14 @@
 """Describing the text columns of any table, each description from a single scan."""
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Mapping
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.functions.missing import is_missing, null_if_missing, with_nulls
+from quayside.functions.missing import is_missing, with_nulls
 from quayside.functions.text import column_named
+from quayside.operators.frames import stacked
 
 # Sketches of 2^14 registers: at most 16 KB each, with a standard error below one percent.
 SKETCH_PRECISION = 14
@@ -20,35 +24,39 @@ def text_cells(rows: DataFrame, *carried: str) -> DataFrame:
     return rows.unpivot(list(carried), [column_named(name) for name in text_columns(rows)], "column_name", "value")
 
 
-def profile_columns(rows: DataFrame) -> DataFrame:
-    """One row per string column: its place and type, exact counts, extremes by code point and longest value.
+def profile_tables(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """One row per string column: its table, place and type, exact counts, extremes and longest value.
 
     Values are counted per column before anything else, which spreads a column over all tasks however few
     columns there are and however frequent one value is.
     """
-    value = F.col("value")
-    frequencies = text_cells(rows).groupBy("column_name", "value").count().withColumn("value", null_if_missing(value))
-    figures = frequencies.groupBy("column_name").agg(
-        F.sum("count").alias("row_count"),
-        F.sum(F.when(value.isNull(), F.col("count"))).alias("missing_count"),
-        F.count(value).alias("distinct_count"),
-        F.min(value).alias("min_value"),
-        F.max(value).alias("max_value"),
-        F.max(F.length(value)).cast("bigint").alias("max_length"),
+    column, value = ["table_name", "column_name"], F.col("value")
+    cells = stacked("table_name", {name: text_cells(rows) for name, rows in tables.items()})
+    figures = (
+        with_nulls(cells.groupBy(*column, "value").count(), "value")
+        .groupBy(column)
+        .agg(
+            F.sum("count").alias("row_count"),
+            F.sum(F.when(value.isNull(), F.col("count"))).alias("missing_count"),
+            F.count(value).alias("distinct_count"),
+            F.min(value).alias("min_value"),
+            F.max(value).alias("max_value"),
+            F.max(F.length(value)).cast("bigint").alias("max_length"),
+        )
     )
-    described = _declared_columns(rows).join(figures, "column_name", "left")
+    described = _declared_columns(cells.sparkSession, tables).join(figures, column, "left")
     return described.fillna(0, ["row_count", "missing_count", "distinct_count"])
 
 
-def _declared_columns(rows: DataFrame) -> DataFrame:
-    names, kinds = zip(*rows.dtypes)
-    columns = F.arrays_zip(F.lit(list(names)).alias("column_name"), F.lit(list(kinds)).alias("data_type"))
-    return (
-        rows.sparkSession.range(1, numPartitions=1)
-        .select(F.posexplode(columns))
-        .select("col.*", (F.col("pos") + 1).alias("ordinal"))
-        .where(F.col("data_type") == "string")
-    )
+def _declared_columns(spark: SparkSession, tables: Mapping[str, DataFrame]) -> DataFrame:
+    columns = [
+        {"table_name": table, "column_name": name, "ordinal": ordinal, "data_type": kind}
+        for table, rows in tables.items()
+        for ordinal, (name, kind) in enumerate(rows.dtypes, 1)
+        if kind == "string"
+    ]
+    schema = "table_name string, column_name string, ordinal int, data_type string"
+    return spark.createDataFrame(pa.Table.from_pylist(columns), schema)
 
 
 def estimate_distinct(rows: DataFrame, by: str) -> DataFrame:
@@ -66,13 +74,13 @@ def estimate_distinct(rows: DataFrame, by: str) -> DataFrame:
     return with_nulls(rows).groupBy(by).agg(per_column).select(by, F.inline("figures"))
 
 
-def count_missing_spellings(rows: DataFrame) -> DataFrame:
-    """Per string column and way of writing "missing" (`marker`): in how many rows and clinics it occurs."""
+def count_missing_spellings(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Per table, string column and way of writing "missing" (`marker`): in how many rows and clinics it occurs."""
     value = F.col("value")
     marker = F.when(value.isNull(), "(null)").when(value == "", "(empty)").otherwise(value)
     return (
-        text_cells(rows, "clinic_id")
+        stacked("table_name", {name: text_cells(rows, "clinic_id") for name, rows in tables.items()})
         .where(is_missing(value))
-        .groupBy("column_name", marker.alias("marker"))
+        .groupBy("table_name", "column_name", marker.alias("marker"))
         .agg(F.count("*").alias("row_count"), F.count_distinct("clinic_id").alias("clinic_count"))
     )

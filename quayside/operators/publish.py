@@ -16,8 +16,9 @@ from quayside.sources.formats import PARQUET, FileFormat
 from quayside.sources.scratch import written
 from quayside.sources.stored import StoredTable
 
-# Part of the layout of stored tables: after changing it, rebuild them.
-CLINIC_BUCKETS = 32
+# A new table gets buckets to suit the cluster that first writes it.
+_BUCKETS_PER_CORE = 2
+_MOST_BUCKETS = 4096
 
 
 def day_table(spark: SparkSession, path: str, file_format: FileFormat = PARQUET) -> StoredTable:
@@ -30,9 +31,11 @@ def clinic_table(spark: SparkSession, path: str, file_format: FileFormat = PARQU
     return StoredTable(spark, path, file_format, ("clinic_bucket",))
 
 
-def with_clinic_bucket(rows: DataFrame) -> DataFrame:
+def with_clinic_bucket(rows: DataFrame, table: StoredTable) -> DataFrame:
     """Add the partition column of a `clinic_table`."""
-    return rows.withColumn("clinic_bucket", F.pmod(F.xxhash64("clinic_id"), F.lit(CLINIC_BUCKETS)).cast("int"))
+    cores = table.spark.sparkContext.defaultParallelism
+    buckets = table.fixed("buckets", min(_BUCKETS_PER_CORE * cores, _MOST_BUCKETS))
+    return rows.withColumn("clinic_bucket", F.pmod(F.xxhash64("clinic_id"), F.lit(buckets)).cast("int"))
 
 
 def replace_scopes(table: StoredTable, rows: DataFrame, scopes: DataFrame) -> None:

@@ -51,9 +51,11 @@ def each_record(opened: DataFrame, *carried: str | Column, keep_empty: bool = Fa
 
     With `keep_empty`, a part without records gives one row whose `record` is null.
     """
-    explode = F.posexplode_outer if keep_empty else F.posexplode
     per_part = opened.select(*carried, "separator", "records_before", "records")
-    records = per_part.select("*", explode("records").alias("place", "record"))
+    # Always the outer form: before the plain one, Spark cuts each text twice more only to see if it has records.
+    records = per_part.select("*", F.posexplode_outer("records").alias("place", "record"))
+    if not keep_empty:
+        records = records.where("record IS NOT NULL")
     return records.withColumns(
         {
             "record_no": F.col("records_before") + F.col("place") + 1,
@@ -87,7 +89,7 @@ def dated_records(opened: DataFrame, *carried: str | Column) -> DataFrame:
     date_field = F.when(F.col("date_place") >= 0, F.get("fields", "date_place"))
     texts = records.withColumn("date_text", date_field).withColumn("date_text", unquote(F.col("date_text")))
     day = per_dataset(lambda dataset: dataset.date_format.day(F.col("date_text")), DAILY_DATASETS)
-    return with_nulls(texts, "date_text").withColumn("date", day)
+    return with_columns_once(with_nulls(texts, "date_text"), date=day)
 
 
 def judge_files(opened: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 """Steps on weather: its weekly windows, the service's responses, and the weekly summary."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import ExitStack, contextmanager
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,6 +13,8 @@ from quayside.functions.numbers import parse_number
 from quayside.operators.parts import whole_parts
 from quayside.operators.records import open_text, with_shape_fault
 from quayside.operators.versions import keep_newest, newest_row
+from quayside.session import on_all_cores
+from quayside.sources.scratch import written
 from quayside.sources.stored import StoredTable
 from quayside.sources.tables import load_table
 
@@ -71,6 +74,15 @@ def newest_usable(opened: DataFrame) -> DataFrame:
     return newest_row(usable(opened), CITY_WEEK, FETCH_VERSION)
 
 
+@contextmanager
+def standing_responses(opened: DataFrame) -> Iterator[DataFrame]:
+    """The `newest_usable` responses, written down in enough pieces for all cores to turn them into files."""
+    with ExitStack() as stack:
+        with on_all_cores(opened.sparkSession):
+            standing = stack.enter_context(written(newest_usable(opened)))
+        yield standing
+
+
 def with_temperatures(records: DataFrame) -> DataFrame:
     """Read the three temperatures of all-text records as numbers; any other text becomes null."""
     return records.withColumns({name: parse_number(F.col(name)) for name in ("tempmin", "temp", "tempmax")})
@@ -100,14 +112,16 @@ def temperature_range() -> list[Column]:
     ]
 
 
-def prevailing_icon() -> Column:
-    """Aggregate: the most frequent `icon`, ties going to the smallest."""
-    return F.mode("icon", deterministic=True).alias("icon")
+def summary_figures() -> list[Column]:
+    """Aggregates: the number of different `days`, the `temperature_range`, and the most frequent, smallest `icon`."""
+    # The calendar bounds the set of days. A distinct count would cost a second shuffle, and streams have none.
+    days = F.array_size(F.collect_set("datetime")).cast("bigint").alias("days")
+    return [days, *temperature_range(), F.mode("icon", deterministic=True).alias("icon")]
 
 
 def summarize(days: DataFrame, *keys: str) -> DataFrame:
-    """Per group: the number of different `days`, the temperature range and the prevailing icon."""
-    return days.groupBy(*keys).agg(F.count_distinct("datetime").alias("days"), *temperature_range(), prevailing_icon())
+    """The `summary_figures` of each group."""
+    return days.groupBy(*keys).agg(*summary_figures())
 
 
 def daily_series(days: DataFrame) -> DataFrame:

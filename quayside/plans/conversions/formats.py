@@ -15,7 +15,7 @@ from quayside.operators.weather import RESPONSE_FIELDS, open_responses, usable
 from quayside.session import run_folder
 from quayside.sources.formats import LANDING_CSV
 from quayside.sources.stored import store
-from quayside.sources.tables import load_spread, load_table, table_path
+from quayside.sources.tables import load_spread, table_path
 
 _MEASURES = ("tempmin", "temp", "tempmax", "humidity", "precip", "uvindex")
 
@@ -24,7 +24,7 @@ _NUMBER_SHARE = 0.5
 
 
 def _usable_responses(spark: SparkSession, data_dir: str) -> DataFrame:
-    return usable(open_responses(load_table(spark, data_dir, "weather_files"))).drop("body")
+    return usable(open_responses(load_spread(spark, data_dir, "weather_files"))).drop("body")
 
 
 def _convert_responses(spark: SparkSession, data_dir: str, target_format: str, output: str | None) -> DataFrame:

@@ -160,5 +160,5 @@ def sales_line_upsert(
     )
     table = clinic_table(spark, f"{run_folder(spark, output)}/sale_lines")
     for load in two_loads(versions, "exported_at", second_load):
-        upsert(table, with_clinic_bucket(load), latest_sale_lines)
+        upsert(table, with_clinic_bucket(load, table), latest_sale_lines)
     return table.read().select(versions.columns)

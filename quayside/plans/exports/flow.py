@@ -10,18 +10,22 @@ from quayside.datasets import CLIENTS, DATASETS, DEBTS, SALES, Dataset
 from quayside.functions.numbers import parse_amount, total
 from quayside.operators.checks import not_null, run_checks, with_freshness
 from quayside.operators.current import CLINIC_DAY
-from quayside.operators.frames import stacked, union_all
+from quayside.operators.frames import union_all
 from quayside.operators.landing import LandingZone
-from quayside.operators.profile import profile_columns
+from quayside.operators.profile import profile_tables
 from quayside.plans.defaults import ERROR_AFTER, RUN_DATE, WARN_AFTER
 from quayside.session import concurrently, run_folder
 from quayside.sources.inbox import deliver, scan_inbox
+from quayside.sources.scratch import written
 from quayside.sources.stored import store
 from quayside.sources.tables import load_table
 from quayside.sources.warehouse import Warehouse
 
 SALES_CHECKS = (not_null("Cod_Venda"),)
 
+# Freshness, tests and model share a copy of these, which spares each of them a pass over the published text.
+_SALES_FIELDS_IN_USE = sorted({SALES.amount_field, *(check.column for check in SALES_CHECKS)})
+
 
 def run_clinic_flow(
     spark: SparkSession, inbox: str, output: str, run_date: date, database: str | None = None
@@ -41,14 +45,19 @@ def run_clinic_flow(
         return zone.table(dataset).read()
 
     published = dict(zip(DATASETS, concurrently(spark, *[partial(land, dataset) for dataset in DATASETS])))
-    freshness = store(_freshness(files, published, run_date), output, "freshness")
-    results = store(run_checks(published[SALES], SALES_CHECKS, by=["clinic_id"]), output, "test_results")
-    profiles = {dataset.folder: profile_columns(rows) for dataset, rows in published.items()}
-    store(stacked("table_name", profiles), output, "catalog")
-
-    clinics = _with_outcome(freshness, results)
-    model = _daily_sales(published[SALES]).join(clinics.where(F.col("outcome") == "built"), "clinic_id", "left_semi")
-    built = spark.table(Warehouse(spark, output, database).save("daily_sales", model))
+    with written(published[SALES].select(*CLINIC_DAY, *_SALES_FIELDS_IN_USE)) as sales:
+
+        def check() -> DataFrame:
+            freshness = store(_freshness(files, {**published, SALES: sales}, run_date), output, "freshness")
+            results = store(run_checks(sales, SALES_CHECKS, by=["clinic_id"]), output, "test_results")
+            return _with_outcome(freshness, results)
+
+        def document() -> None:
+            store(profile_tables({dataset.folder: rows for dataset, rows in published.items()}), output, "catalog")
+
+        clinics, _ = concurrently(spark, check, document)
+        model = _daily_sales(sales).join(clinics.where(F.col("outcome") == "built"), "clinic_id", "left_semi")
+        built = spark.table(Warehouse(spark, output, database).save("daily_sales", model))
     totals = built.groupBy("clinic_id").agg(F.count("*").alias("model_days"), total("amount").alias("model_amount"))
     return clinics.join(totals, "clinic_id", "left")
 

@@ -14,6 +14,7 @@ from quayside.operators.frames import union_all, with_group_least
 from quayside.operators.layout import declared_table
 from quayside.operators.records import dataset_files, each_record, judge_files, load_exports
 from quayside.operators.versions import successive_pairs
+from quayside.sources.scratch import snapshot
 from quayside.sources.stored import store
 from quayside.sources.tables import load_spread, load_table
 
@@ -54,7 +55,7 @@ def file_header_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
 def file_header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The columns that were `added`, `removed` or `moved` since the clinic's previous export of the dataset."""
     opened = load_exports(spark, data_dir).where(F.col("header").isNotNull())
-    headers = opened.select("clinic_id", "dataset", "exported_at", "file_id", "names")
+    headers = snapshot(opened.select("clinic_id", "dataset", "exported_at", "file_id", "names"))
     pairs = successive_pairs(headers, ["clinic_id", "dataset"], ["exported_at", "file_id"])
 
     def place_in(names: str) -> Column:

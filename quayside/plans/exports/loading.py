@@ -10,7 +10,7 @@ from quayside.functions.dates import TIME_FORMAT
 from quayside.functions.delimited import file_text, is_long, landing_line, split_records
 from quayside.functions.headers import unique_names
 from quayside.functions.numbers import parse_amount
-from quayside.functions.text import column_named
+from quayside.functions.text import sql_name, sql_text
 from quayside.operators.frames import union_all
 from quayside.operators.layout import find_layout, text_table
 from quayside.operators.records import every_place, load_exports, record_values, with_shape_fault
@@ -36,14 +36,13 @@ def file_landing_rewrite(spark: SparkSession, data_dir: str, output: str | None
         write_files(rewritten, f"{output}/landing")
         store(opened.where(F.col("fault").isNotNull()).select("file_id", "clinic_id", "fault"), output, "skipped_files")
 
-    read_back = spark.read.text(f"{output}/landing", wholetext=True).select(
-        F.regexp_extract("_metadata.file_name", r"_(-?[0-9]+)\.csv", 1).cast("bigint").alias("file_id"),
-        split_records(F.col("value"), F.lit("|")).alias("lines"),
-    )
+    file_id = F.regexp_extract("_metadata.file_name", r"_(-?[0-9]+)\.csv", 1).cast("bigint").alias("file_id")
     return (
-        read_back.select("file_id", F.posexplode("lines").alias("record_no", "line"))
-        .where(F.col("record_no") > 0)
-        .withColumn("record_no", F.col("record_no").cast("bigint"))
+        spark.read.text(f"{output}/landing", wholetext=True)
+        .select(file_id, "value")
+        .select("file_id", F.posexplode(split_records(F.col("value"), F.lit("|"))).alias("place", "line"))
+        .where("place > 0")
+        .select("file_id", F.col("place").cast("bigint").alias("record_no"), "line")
     )
 
 
@@ -88,27 +87,22 @@ def export_files_union_by_name(spark: SparkSession, data_dir: str, output: str |
     output = run_folder(spark, output)
     opened = with_shape_fault(load_exports(spark, data_dir)).where(F.col("fault").isNull())
     with written(opened.withColumn("names", F.transform("names", F.lower))) as readable:
-        cells = concurrently(spark, *[partial(_combine, readable, dataset, output) for dataset in DATASETS])
+        filled = concurrently(spark, *[partial(_combine, readable, dataset, output) for dataset in DATASETS])
         names = F.explode(F.array_remove(F.array_distinct("names"), "")).alias("column_name")
-        headers = readable.select("dataset", names, "file_id")
-        columns = (
-            union_all([headers, *cells])
-            .groupBy("dataset", "column_name")
-            .agg(
-                F.count("file_id").alias("file_count"),
-                F.count("value").alias("filled_count"),
-                F.coalesce(F.sum(F.length("value")), F.lit(0)).alias("char_total"),
-            )
-        )
-        return store(columns, output, "combined_columns")
+        column = ["dataset", "column_name"]
+        files = readable.select("dataset", names).groupBy(column).agg(F.count("*").alias("file_count"))
+        return store(files.join(union_all(filled), column), output, "combined_columns")
 
 
 def _combine(opened: DataFrame, dataset: Dataset, output: str) -> DataFrame:
-    """Write one dataset's table, and return its cells: `dataset`, `column_name` and `value`."""
+    """Write one dataset's table, and return the `filled_count` and `char_total` of each `column_name`."""
     files = opened.where(F.col("dataset") == dataset.name)
     layout = find_layout(files, reserved=["file_id", "record_no"], keep_repeats=False)
     combined = store(text_table(files, layout, "file_id"), output, f"combined/{dataset.name}")
-    cells = F.map_from_arrays(F.lit(list(layout)), F.array(*map(column_named, layout.values())))
-    return combined.select(
-        F.lit(dataset.name).alias("dataset"), F.explode(cells.cast("map<string,string>")).alias("column_name", "value")
+    figures = ", ".join(
+        f"({sql_text(key)}, count({sql_name(name)}), zeroifnull(sum(length({sql_name(name)}))))"
+        for key, name in layout.items()
     )
+    kind = "array<struct<column_name string, filled_count bigint, char_total bigint>>"
+    per_column = F.expr(f"array({figures})").cast(kind)
+    return combined.agg(per_column.alias("figures")).select(F.lit(dataset.name).alias("dataset"), F.inline("figures"))

@@ -15,7 +15,7 @@ from quayside.operators.parts import whole_parts
 from quayside.operators.records import FILE_VERSION, dated_records, every_place, judge_files, load_exports, open_text
 from quayside.operators.transfer import NameFilter, Route, day_in_name, transfer_files
 from quayside.operators.versions import newest_versions
-from quayside.session import run_folder
+from quayside.session import on_all_cores, run_folder
 from quayside.sources.files import writing_files
 from quayside.sources.inbox import scan_inbox
 from quayside.sources.scratch import written
@@ -46,19 +46,22 @@ def export_day_files(spark: SparkSession, data_dir: str, output: str | None = No
     output = run_folder(spark, output)
     is_daily = F.col("file_name").isin([dataset.file_name for dataset in DAILY_DATASETS])
     day_file = ["dataset", *CLINIC_DAY, "file_id"]
-    with written(load_exports(spark, data_dir).where(is_daily)) as opened:
+    with written(load_exports(spark, data_dir).where(is_daily)) as opened, on_all_cores(spark):
         claims = judge_files(opened).where("sound").withColumn("date", F.explode("days"))
         newest = newest_versions(claims, ["dataset", *CLINIC_DAY], FILE_VERSION)
+        won = newest.groupBy("file_id").agg(F.collect_set("date").alias("days"))
         header_line = landing_line(unique_names(F.col("header"))).alias("header_line")
+        carried = ["clinic_id", "file_id", "days", header_line, every_place().alias("places")]
         line = landing_line(values_at(F.col("fields"), F.col("places"))).alias("line")
         # The lines of a day file are some of those of one export, and that fitted a single value.
         days = (
-            dated_records(opened, "clinic_id", "file_id", header_line, every_place().alias("places"))
+            dated_records(opened.join(won, "file_id"), *carried)
+            .where(F.array_contains("days", F.col("date")))
             .groupBy(*day_file, "header_line")
             .agg(F.sort_array(F.collect_list(F.struct("record_no", line)))["line"].alias("lines"))
         )
         name = F.format_string("%s_%s.csv", "dataset", F.col("date").cast("string"))
-        files = days.join(newest, day_file, "left_semi").select(
+        files = days.select(
             "clinic_id",
             name.alias("file_name"),
             "file_id",
@@ -94,7 +97,7 @@ def staged_day_check(spark: SparkSession, data_dir: str) -> DataFrame:
     name = F.col("file_name")
     file_date = per_dataset(lambda dataset: day_in_name(name, f"{dataset.name}_"), DAILY_DATASETS)
     day_files = (
-        load_table(spark, data_dir, "staged_files")
+        load_spread(spark, data_dir, "staged_files")
         .withColumn("dataset", F.substring_index(name, "_", 1))
         .withColumn("file_date", file_date)
         .where(F.col("file_date").isNotNull())

@@ -1,7 +1,5 @@
 """Documenting what the landed clinic tables hold."""
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,7 +8,7 @@ from quayside.functions.dates import month_start
 from quayside.functions.numbers import AMOUNT_TYPE, parse_amount
 from quayside.operators.current import load_current
 from quayside.operators.frames import stacked
-from quayside.operators.profile import count_missing_spellings, estimate_distinct, profile_columns
+from quayside.operators.profile import count_missing_spellings, estimate_distinct, profile_tables
 from quayside.sources.stored import store
 from quayside.sources.tables import load_table
 
@@ -20,28 +18,29 @@ PERCENTS = (25, 50, 75, 99)
 _QUANTILE_ACCURACY = 1000
 
 
-def _describe_tables(spark: SparkSession, data_dir: str, describe: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    names = [dataset.row_table for dataset in DATASETS]
-    return stacked("table_name", {name: describe(load_table(spark, data_dir, name)) for name in names})
+def _row_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    return {dataset.row_table: load_table(spark, data_dir, dataset.row_table) for dataset in DATASETS}
 
 
 def source_catalog(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the catalog: for every text column its type, counts, extremes and longest value, all exact."""
-    return store(_describe_tables(spark, data_dir, profile_columns), output, "source_catalog").drop("data_type")
+    return store(profile_tables(_row_tables(spark, data_dir)), output, "source_catalog").drop("data_type")
 
 
 def source_catalog_distinct(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the distinct values of every text column per load month. Only sketches are shuffled, no values."""
     load_month = month_start(F.col("exported_at").cast("date"))
-    estimates = _describe_tables(
-        spark, data_dir, lambda rows: estimate_distinct(rows.withColumn("load_month", load_month), by="load_month")
-    )
-    return estimates.select("table_name", "column_name", "load_month", "filled_count", "distinct_estimate")
+    estimates = {
+        name: estimate_distinct(rows.withColumn("load_month", load_month), by="load_month")
+        for name, rows in _row_tables(spark, data_dir).items()
+    }
+    columns = ["table_name", "column_name", "load_month", "filled_count", "distinct_estimate"]
+    return stacked("table_name", estimates).select(columns)
 
 
 def null_marker_census(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the values that landing turns into null, so that a real one, such as a pet named NA, is noticed."""
-    return _describe_tables(spark, data_dir, count_missing_spellings)
+    return count_missing_spellings(_row_tables(spark, data_dir))
 
 
 def sale_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

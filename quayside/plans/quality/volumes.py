@@ -109,9 +109,14 @@ def sales_daily_forecast(
         return F.coalesce(F.try_element_at("lines", day), F.lit(0))
 
     training = F.sequence(F.lit(first_day), F.lit(first_held_out - timedelta(days=1)))
-    same_weekday = F.filter(training, lambda day: F.weekday(day) == F.weekday("sale_date"))
+
+    def weekday_median(weekday: Column) -> Column:
+        return median_of(F.transform(F.filter(training, lambda day: F.weekday(day) == weekday), lines_on))
+
+    medians = F.transform(F.sequence(F.lit(0), F.lit(6)), weekday_median)
     return (
-        histories.join(last_exports, "clinic_id")
+        histories.withColumn("medians", medians)
+        .join(last_exports, "clinic_id")
         .withColumn("sale_date", F.explode(F.sequence(F.lit(first_held_out), F.lit(last_day))))
         .where(F.col("sale_date") < F.col("last_export"))
         .select(
@@ -119,6 +124,6 @@ def sales_daily_forecast(
             "sale_date",
             lines_on(F.col("sale_date")).alias("actual"),
             "baseline",
-            median_of(F.transform(same_weekday, lines_on)).alias("forecast"),
+            F.get("medians", F.weekday("sale_date")).alias("forecast"),
         )
     )

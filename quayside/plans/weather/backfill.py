@@ -7,11 +7,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.functions.dates import mondays, wall_clock
-from quayside.operators.weather import CITY_WEEK, city_weeks, newest_usable, open_responses, week_array, week_table
+from quayside.operators.weather import (
+    CITY_WEEK,
+    city_weeks,
+    newest_usable,
+    open_responses,
+    standing_responses,
+    week_array,
+    week_table,
+)
 from quayside.plans.defaults import WEATHER_RUN_DATE, WEATHER_START
 from quayside.plans.weather.publishing import publish_raw
 from quayside.session import run_folder
-from quayside.sources.scratch import written
 from quayside.sources.stored import StoredTable
 from quayside.sources.tables import load_table
 from quayside.sources.weather_service import WeatherService
@@ -90,7 +97,7 @@ def _run_weeks(responses: DataFrame, weeks: Sequence[date], attempt: int, output
     answered = responses.where(F.array_contains(week_array(weeks), F.col("semana")))
     outcome = F.when(F.col("fetch_id").isNotNull(), "published").when(F.col("count") > 0, "unusable")
     record_count = F.array_size("records").cast("bigint").alias("record_count")
-    with written(newest_usable(open_responses(answered).drop("body"))) as standing:
+    with standing_responses(open_responses(answered).drop("body")) as standing:
         publish_raw(standing, output)
         record.write_partitions(
             city_weeks(responses.select("city").distinct(), weeks)

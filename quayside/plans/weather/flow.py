@@ -14,8 +14,8 @@ from quayside.operators.weather import (
     CITY_WEEK,
     RESPONSE_FIELDS,
     SUMMARY_FIGURES,
-    newest_usable,
     open_responses,
+    standing_responses,
     summarize,
     week_array,
     week_table,
@@ -23,7 +23,6 @@ from quayside.operators.weather import (
 )
 from quayside.plans.weather.publishing import publish_raw, report_unusable, write_csv_files
 from quayside.session import concurrently, run_folder
-from quayside.sources.scratch import written
 from quayside.sources.tables import table_path
 from quayside.sources.warehouse import Warehouse, export_table
 
@@ -49,7 +48,7 @@ def run_weather_flow(
     opened = open_responses(landed.where(is_run))
     warehouse = Warehouse(spark, output, database)
     summary = warehouse.table("weather_summary", partition_by=("semana",))
-    with written(newest_usable(opened)) as standing:
+    with standing_responses(opened) as standing:
         concurrently(
             spark,
             partial(report_unusable, opened, output),

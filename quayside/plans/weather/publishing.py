@@ -20,15 +20,15 @@ from quayside.operators.weather import (
     TEMPERATURE_FIELDS,
     newest_usable,
     open_responses,
+    standing_responses,
     week_table,
     with_temperatures,
 )
 from quayside.session import concurrently, run_folder
 from quayside.sources.files import write_files, write_orc_files
 from quayside.sources.formats import ORC, PLAIN_CSV
-from quayside.sources.scratch import written
 from quayside.sources.stored import StoredTable, load_folders
-from quayside.sources.tables import load_table
+from quayside.sources.tables import load_spread
 
 RAW_FILE = "raw.csv"
 EXTRACTS = {"temperatures.csv": TEMPERATURE_FIELDS, "conditions.csv": CONDITION_FIELDS}
@@ -80,7 +80,7 @@ def _extract(fields: Sequence[str]) -> Column:
 
 def _written_extract(spark: SparkSession, data_dir: str, name: str, output: str | None) -> DataFrame:
     output = run_folder(spark, output)
-    write_csv_files(newest_usable(open_responses(load_table(spark, data_dir, "weather_files"))), output, [name])
+    write_csv_files(newest_usable(open_responses(load_spread(spark, data_dir, "weather_files"))), output, [name])
     columns = ["row_index bigint", *(f"{field} string" for field in EXTRACTS[name]), "city string", "semana date"]
     reader = PLAIN_CSV.reader(spark).schema(", ".join(columns)).option("pathGlobFilter", name)
     extract = load_folders(spark, reader, [f"{output}/csv"]).fillna("", "city")
@@ -100,8 +100,8 @@ def weather_conditions_file(spark: SparkSession, data_dir: str, output: str | No
 def weather_raw_orc_publish(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Publish the newest usable response of each city and week as all-text ORC, and read it back."""
     output = run_folder(spark, output)
-    opened = open_responses(load_table(spark, data_dir, "weather_files"))
-    with written(newest_usable(opened.drop("body"))) as standing:
+    opened = open_responses(load_spread(spark, data_dir, "weather_files"))
+    with standing_responses(opened.drop("body")) as standing:
         concurrently(spark, partial(report_unusable, opened, output), partial(publish_raw, standing, output))
     published = raw_table(spark, output).read().fillna("", "city")
     return published.select(*CITY_WEEK, *TEMPERATURE_FIELDS, "windspeed", "uvindex", "description", "icon", "stations")

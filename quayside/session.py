@@ -1,4 +1,4 @@
-"""The Spark session, and what a job needs from it: a shared folder, caches and passing settings."""
+"""The Spark session, and what a job needs from it: a shared folder, passing settings and concurrency."""
 
 import tempfile
 import threading
@@ -6,11 +6,11 @@ import uuid
 from collections import Counter
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 _SHARED_FOLDER = "spark.checkpoint.dir"
 _CONCURRENT_JOBS = 8
@@ -41,16 +41,6 @@ def run_folder(spark: SparkSession, output: str | None = None) -> str:
     return output or f"{shared_folder(spark)}/quayside-{uuid.uuid4().hex}"
 
 
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep rows cached within the block. Their lineage stays, so a lost executor only costs time."""
-    rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()
-
-
 @contextmanager
 def default_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
     """Apply a SQL setting within the block, unless the session has a value of its own.
@@ -74,6 +64,11 @@ def default_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]
                     spark.conf.unset(key)
 
 
+def on_all_cores(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within the block, a shuffle of few bytes is not merged into one task. For rows that cost a file each."""
+    return default_setting(spark, "spark.sql.adaptive.coalescePartitions.minPartitionSize", "4k")
+
+
 def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Run independent steps as concurrent Spark jobs. All of them end before the first failure is raised."""
     with ThreadPoolExecutor(_CONCURRENT_JOBS) as pool:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from quayside.session import on_all_cores
 from quayside.sources.blobs import BlobFolder
 from quayside.sources.storage import Location
 
@@ -34,8 +35,9 @@ def list_files(spark: SparkSession, root: str, recursive: bool = True) -> DataFr
     schema = StructType.fromDDL("path string, size bigint, modified_at timestamp_ntz")
     columns = to_arrow_schema(schema)
 
-    def top_level(_: Batches) -> Batches:
-        yield pa.RecordBatch.from_pylist(BlobFolder(uri).entries(), columns)
+    def top_level(single_row: Batches) -> Batches:
+        for _ in single_row:
+            yield pa.RecordBatch.from_pylist(BlobFolder(uri).entries(), columns)
 
     def with_lower_levels(batches: Batches) -> Batches:
         blobs = BlobFolder(uri)
@@ -95,7 +97,8 @@ def write_orc_files(files: DataFrame, root: str, names: Sequence[str]) -> None:
 
 def _run(writes: DataFrame, root: str) -> None:
     Location(writes.sparkSession, root).make_folder()
-    writes.write.format("noop").mode("append").save()
+    with on_all_cores(writes.sparkSession):
+        writes.write.format("noop").mode("append").save()
 
 
 def _shared_out(ranges: DataFrame, total_bytes: int) -> DataFrame:

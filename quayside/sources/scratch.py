@@ -7,23 +7,25 @@ and the steps after it start from a short plan whose size the optimizer knows.
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from quayside.session import run_folder, shared_folder
 from quayside.sources.storage import Location
 
 
-def snapshot(rows: DataFrame, folder: str | None = None) -> DataFrame:
+def snapshot(rows: DataFrame) -> DataFrame:
     """The rows as read back from a new folder, which stays, so that a job's result may depend on it."""
-    spark = rows.sparkSession
-    folder = run_folder(spark, folder)
-    rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return _through(rows, run_folder(rows.sparkSession), rows.sparkSession)
 
 
 @contextmanager
-def written(rows: DataFrame) -> Iterator[DataFrame]:
-    """A `snapshot` that is removed when the block ends."""
-    spark = rows.sparkSession
+def written(rows: DataFrame, spark: SparkSession | None = None) -> Iterator[DataFrame]:
+    """A `snapshot` that is removed when the block ends. It is read by the rows' own session, or by `spark`."""
+    spark = spark or rows.sparkSession
     with Location(spark, shared_folder(spark)).scratch("quayside-step-") as folder:
-        yield snapshot(rows, folder.path)
+        yield _through(rows, folder.path, spark)
+
+
+def _through(rows: DataFrame, folder: str, spark: SparkSession) -> DataFrame:
+    rows.write.parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)

@@ -10,12 +10,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from quayside.functions.text import sql_name, sql_text
-from quayside.session import concurrently, default_setting, run_folder
+from quayside.session import concurrently, default_setting, on_all_cores, run_folder
 from quayside.sources.formats import PARQUET, FileFormat
 from quayside.sources.storage import Location
 
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
-_SMALLEST_TASK = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
 
 Arrangement = Callable[[DataFrame], DataFrame]
 
@@ -24,7 +23,7 @@ Arrangement = Callable[[DataFrame], DataFrame]
 class StoredTable:
     """A folder of data files, in `column=value` folders if `partition_by` is given.
 
-    Any tool can read the folder. Beside it, `<path>.meta` holds two things that plain folders lack:
+    Any tool can read the folder. Beside it, `<path>.meta` holds what plain folders lack:
 
     * The schema, because neither CSV files nor a table without rows can tell their own.
     * A safety copy of the new rows while stored rows are being replaced. Spark's overwrite drops the
@@ -48,6 +47,13 @@ class StoredTable:
         """Whether the table was ever written, even without rows."""
         return bool(self._schema_notes())
 
+    def fixed(self, name: str, first_choice: int) -> int:
+        """A number that the table's layout depends on. It is noted when first asked for, and never changes."""
+        note = self._meta / name
+        if not note.exists():
+            note.write_note(str(first_choice))
+        return int(note.read_note())
+
     def partitions(self) -> list[str]:
         """The values, as text, for which the first partition column has a folder, such as `2025-02-01`.
 
@@ -171,8 +177,7 @@ class StoredTable:
         # Rebalancing gives a partition of ordinary size one file, and splits a hot one among several tasks.
         arranged = arrange(rows) if arrange else rows.hint("rebalance", *self.partition_by)
         writer = self.file_format.writer(arranged).partitionBy(*self.partition_by)
-        # Creating a file costs more than filling it, so even few bytes are worth spreading over all cores.
-        with default_setting(rows.sparkSession, _SMALLEST_TASK, "4k"):
+        with on_all_cores(self.spark):
             writer.mode(mode).option("partitionOverwriteMode", "dynamic").save(self.path)
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from quayside.sources.storage import Location
 
 # Below this size for each core, a table has too few row groups to keep the cores busy.
-_SMALL_BYTES_PER_CORE = 8 * 1024**2
+_SMALL_BYTES_PER_CORE = 2 * 1024**2
 
 # How much input a micro-batch takes for each core, so that a backlog is worked off in steps.
 _BATCH_BYTES_PER_CORE = 256 * 1024**2

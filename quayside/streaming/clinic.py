@@ -64,8 +64,12 @@ def start_sales_publishing(rows: DataFrame, table: StoredTable, every: str | Non
 
     def publish(batch: DataFrame, number: int) -> None:
         is_dated = F.col("date").isNotNull()
-        publish_newest(table, batch.where(is_dated))
-        dropped.write_partitions(batch.where(~is_dated).groupBy(*EXPORT).count().withColumn("batch", F.lit(number)))
+        counts = batch.where(~is_dated).groupBy(*EXPORT).count().withColumn("batch", F.lit(number))
+        concurrently(
+            table.spark,
+            partial(publish_newest, table, batch.where(is_dated)),
+            partial(dropped.write_partitions, counts),
+        )
 
     return start_stream(with_nulls(with_date(rows, SALES)), table.path, publish, every)
 
@@ -87,7 +91,7 @@ def stream_sales_day_publish(spark: SparkSession, data_dir: str, output: str | N
 
 def start_clients_snapshot(rows: DataFrame, table: StoredTable, every: str | None = None) -> StreamingQuery:
     """Keep a `clinic_table` at each clinic's newest client list, while the rows of its lists arrive."""
-    clients = with_clinic_bucket(with_nulls(rows))
+    clients = with_clinic_bucket(with_nulls(rows), table)
     return start_stream(clients, table.path, lambda batch, _: publish_newest(table, batch), every)
 
 
@@ -112,9 +116,10 @@ def start_debts_upsert(rows: DataFrame, table: StoredTable, every: str | None =
             DAY_FORMAT.day(F.col("paid_on")).alias("paid_date"),
             F.struct("exported_at", "row_id", "date").alias("first_seen"),
         )
+        .transform(with_clinic_bucket, table)
     )
     latest = partial(newest_row, key=BILL, version=["exported_at", "row_id"], first_seen=F.min("first_seen"))
-    return start_stream(with_clinic_bucket(versions), table.path, lambda batch, _: upsert(table, batch, latest), every)
+    return start_stream(versions, table.path, lambda batch, _: upsert(table, batch, latest), every)
 
 
 def stream_debts_upsert(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -5,9 +5,9 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from quayside.session import cached, default_setting
+from quayside.session import default_setting
+from quayside.sources.scratch import written
 
-_ADAPTIVE = "spark.sql.adaptive.enabled"
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -21,19 +21,13 @@ def start_stream(
     With `every`, such as "5 minutes", the stream keeps watching; without, it ends when it has caught up.
     """
 
-    def apply_cached(batch: DataFrame, number: int) -> None:
-        # Spark turns adaptive execution off for streams. Within a batch it is safe, and splits hot partitions.
-        settings = batch.sparkSession.conf
-        for_the_stream = settings.get(_ADAPTIVE)
-        settings.set(_ADAPTIVE, "true")
-        try:
-            with cached(batch):
-                apply_batch(batch, number)
-        finally:
-            settings.set(_ADAPTIVE, for_the_stream)
+    def apply_written(batch: DataFrame, number: int) -> None:
+        # A batch is read several times, and in the caller's session: the stream's own may lack adaptive execution.
+        with written(batch, rows.sparkSession) as kept:
+            apply_batch(kept, number)
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    writer = rows.writeStream.outputMode("update").trigger(**trigger).foreachBatch(apply_cached)
+    writer = rows.writeStream.outputMode("update").trigger(**trigger).foreachBatch(apply_written)
     # State is never evicted, so it belongs on disk rather than on the heap.
     with default_setting(rows.sparkSession, _STATE_STORE, _ROCKS_DB):
         return writer.option("checkpointLocation", f"{table_path}.checkpoint").start()

@@ -8,14 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from quayside.operators.publish import upsert
 from quayside.operators.versions import newest_row
-from quayside.operators.weather import (
-    CITY_WEEK,
-    SUMMARY_FIGURES,
-    clean_days,
-    prevailing_icon,
-    temperature_range,
-    week_table,
-)
+from quayside.operators.weather import CITY_WEEK, SUMMARY_FIGURES, clean_days, summary_figures, week_table
 from quayside.session import run_folder
 from quayside.sources.stored import StoredTable
 from quayside.sources.tables import stream_table
@@ -27,14 +20,8 @@ def start_weather_summary(days: DataFrame, table: StoredTable, every: str | None
 
     Each fetch is summed up in the stream's state, since its rows may come in several batches.
     """
-    # Streams have no distinct count. A fetch has about seven days, and the calendar bounds the set.
-    day_count = F.array_size(F.collect_set("datetime")).cast("bigint").alias("days")
-    fetches = (
-        clean_days(days)
-        .groupBy(*CITY_WEEK, "fetched_at")
-        .agg(day_count, *temperature_range(), prevailing_icon(), F.count("*").alias("row_count"))
-    )
-    latest = partial(newest_row, key=CITY_WEEK, version=["fetched_at", "row_count"])
+    fetches = clean_days(days).groupBy(*CITY_WEEK, "fetched_at").agg(*summary_figures(), F.count("*").alias("rows"))
+    latest = partial(newest_row, key=CITY_WEEK, version=["fetched_at", "rows"])
     return start_stream(fetches, table.path, lambda batch, _: upsert(table, batch, latest), every)
 
 

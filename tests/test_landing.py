@@ -123,5 +123,5 @@ def test_the_flow_builds_only_clinics_that_are_fresh_and_pass(spark, site):
     for _ in range(2):
         assert rows_of(run_clinic_flow(spark, str(site.inbox), str(site.output), date(2025, 8, 1))) == expected
     steps = ["freshness", "test_results", "catalog", "warehouse/daily_sales"]
-    finished = [max(data_files(site.output / step).values()) for step in steps]
-    assert finished == sorted(finished)
+    freshness, tests, catalog, model = (max(data_files(site.output / step).values()) for step in steps)
+    assert freshness < tests < model and catalog < model
