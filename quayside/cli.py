@@ -14,7 +14,7 @@ from quayside.operators.landing import LandingZone
 from quayside.operators.text_files import TextFiles
 from quayside.operators.transfer import NameFilter, Route, copy_folder
 from quayside.plans.defaults import WEATHER_START
-from quayside.plans.exports.flow import run_clinic_flow
+from quayside.plans.exports.flow import rebuild_daily_sales, run_clinic_flow
 from quayside.plans.weather.backfill import due_weeks, fetch_weeks
 from quayside.plans.weather.flow import run_weather_flow
 from quayside.session import get_session
@@ -84,6 +84,7 @@ def _parser() -> argparse.ArgumentParser:
     clinic = command("clinic", run_clinic_flow, "inbox", "output")
     clinic.add_argument("--run-date", type=date.fromisoformat, default=date.today())
     clinic.add_argument("--database")
+    command("rebuild", rebuild_daily_sales, "output").add_argument("--database")
     command("watch", _watch, "inbox", "output").add_argument("--every", help="such as '5 minutes'; else run once")
 
     fetch = command("fetch", _fetch, "cities", "responses", "host")

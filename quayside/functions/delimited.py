@@ -52,6 +52,13 @@ def split_fields(record: Column, separator: Column) -> Column:
     return F.when(record.contains('"'), quote_aware).otherwise(F.split(record, _with_separator(";", separator)))
 
 
+def field_at(record: Column, separator: Column, place: Column) -> Column:
+    """Only the field at a place from 0, still in its quotes; null if there is none. The rest is not looked at."""
+    after_n_fields = _with_separator(rf"\A(?>{_FIELD};){{N}}({_FIELD})", separator)
+    pattern = F.replace(after_n_fields, F.lit("N"), place.cast("string"))
+    return F.when(place >= 0, F.get(F.regexp_extract_all(record, pattern, 1), 0))
+
+
 def is_long(record: Column, separator: Column, width: Column) -> Column:
     """Whether a record has more than `width` fields. Only one with enough separators for that is cut."""
     separators = F.octet_length(record) - F.octet_length(F.replace(record, separator))

@@ -63,7 +63,8 @@ def ascii_fold(text: Column) -> Column:
     """
     foldings = _ascii_foldings()
     characters, parts = F.lit("".join(foldings)), text_array(foldings.values())
-    return replace_characters(text, r"\x{80}-\x{10FFFF}", lambda char: F.get(parts, F.instr(characters, char) - 1))
+    folded = replace_characters(text, r"\x{80}-\x{10FFFF}", lambda char: F.get(parts, F.instr(characters, char) - 1))
+    return F.when(F.octet_length(text) == F.length(text), text).otherwise(folded)
 
 
 def ascii_lower(text: Column) -> Column:

@@ -93,6 +93,17 @@ def _run_together(
     )
 
 
+def orphans(children: DataFrame, parents: DataFrame, key: Sequence[str], **figures: Column) -> DataFrame:
+    """The relationship test: each complete `key` of the children that no parent has, with its `row_count`.
+
+    `figures` names further aggregates over those children. Both sides have one row per key before they
+    meet, so a key that most rows share weighs no more than any other.
+    """
+    aggregates = [figure.alias(name) for name, figure in figures.items()]
+    used = children.dropna(subset=key).groupBy(*key).agg(F.count("*").alias("row_count"), *aggregates)
+    return used.join(parents.select(*key).distinct(), list(key), "left_anti")
+
+
 def exceeds(tolerance: Fraction) -> Column:
     """For a row of `run_checks`: whether its failures are more than that share of the tested rows."""
     return F.col("failures") * tolerance.denominator > F.col("tested_rows") * tolerance.numerator

@@ -32,13 +32,17 @@ def compact_days(table: StoredTable, rows_per_file: int = ROWS_PER_FILE) -> Data
         F.sum("rows").alias("current_rows"),
         F.ceil(F.sum("rows") / rows_per_file).alias("files_needed"),
     )
+    # One row per valid calendar day, of which there are 73,049, so they may be collected and broadcast.
+    untidy = days.where("current_rows < rows_before OR files_needed < files_before").toArrow()
+    if not untidy.num_rows:
+        return days
+    partitions = [str(day) for day in untidy["date"].to_pylist()]
+    tasks = max(table.spark.sparkContext.defaultParallelism, sum(untidy["current_rows"].to_pylist()) // rows_per_file)
 
     def into_files(rows: DataFrame) -> DataFrame:
-        # One row per valid calendar day, of which there are 73,049.
-        sized = rows.join(F.broadcast(days.select("date", "files_needed")), "date")
-        return sized.repartition("date", F.pmod(F.xxhash64("row_id"), "files_needed")).select(rows.columns)
+        sized = rows.join(F.broadcast(table.spark.createDataFrame(untidy.select(["date", "files_needed"]))), "date")
+        return sized.repartition(tasks, "date", F.pmod(F.xxhash64("row_id"), "files_needed")).select(rows.columns)
 
-    if untidy := table.partitions_of(days.where("current_rows < rows_before OR files_needed < files_before")):
-        kept = table.only(stored, untidy).join(current, [*CLINIC_DAY, "exported_at"], "left_semi")
-        table.replace(kept.select(stored.columns), untidy, into_files)
+    kept = table.only(stored, partitions).join(current, [*CLINIC_DAY, "exported_at"], "left_semi")
+    table.replace(kept.select(stored.columns), partitions, into_files)
     return days

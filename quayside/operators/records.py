@@ -5,7 +5,15 @@ from pyspark.sql import functions as F
 
 from quayside.datasets import DAILY_DATASETS, DATASETS, dataset_of, per_dataset
 from quayside.functions.arrays import index_of, let, without_first
-from quayside.functions.delimited import first_record, is_long, split_fields, split_records, unquote, values_at
+from quayside.functions.delimited import (
+    field_at,
+    first_record,
+    is_long,
+    split_fields,
+    split_records,
+    unquote,
+    values_at,
+)
 from quayside.functions.headers import clean_name
 from quayside.functions.missing import with_nulls
 from quayside.operators.frames import with_columns_once
@@ -86,7 +94,7 @@ def dated_records(opened: DataFrame, *carried: str | Column) -> DataFrame:
     """`each_record`, empty parts kept, with the `date_place` of its dataset's date, its `date_text` and `date`."""
     date_place = per_dataset(lambda dataset: index_of(F.col("names"), dataset.date_field), DAILY_DATASETS)
     records = each_record(opened, *carried, "dataset", date_place.alias("date_place"), keep_empty=True)
-    date_field = F.when(F.col("date_place") >= 0, F.get("fields", "date_place"))
+    date_field = field_at(F.col("record"), F.col("separator"), F.col("date_place"))
     texts = records.withColumn("date_text", date_field).withColumn("date_text", unquote(F.col("date_text")))
     day = per_dataset(lambda dataset: dataset.date_format.day(F.col("date_text")), DAILY_DATASETS)
     return with_columns_once(with_nulls(texts, "date_text"), date=day)

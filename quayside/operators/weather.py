@@ -1,7 +1,7 @@
 """Steps on weather: its weekly windows, the service's responses, and the weekly summary."""
 
 from collections.abc import Iterator, Sequence
-from contextlib import ExitStack, contextmanager
+from contextlib import contextmanager
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -77,9 +77,7 @@ def newest_usable(opened: DataFrame) -> DataFrame:
 @contextmanager
 def standing_responses(opened: DataFrame) -> Iterator[DataFrame]:
     """The `newest_usable` responses, written down in enough pieces for all cores to turn them into files."""
-    with ExitStack() as stack:
-        with on_all_cores(opened.sparkSession):
-            standing = stack.enter_context(written(newest_usable(opened)))
+    with on_all_cores(opened.sparkSession), written(newest_usable(opened)) as standing:
         yield standing
 
 

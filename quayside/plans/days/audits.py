@@ -129,6 +129,8 @@ def sales_export_changes(spark: SparkSession, data_dir: str) -> DataFrame:
             F.sum(F.least(copies, "seen_copies")).alias("shared"),
             total(parse_amount(F.col("amount")) * copies).alias("amount"),
         )
+        # Only a few sums per export are left, and this one shuffle serves both steps below.
+        .repartition(*CLINIC_DAY)
         .groupBy(*CLINIC_DAY, "exported_at")
         .agg(
             F.sum("rows").alias("rows"),

@@ -21,6 +21,7 @@ from quayside.sources.stored import store
 from quayside.sources.tables import load_table
 from quayside.sources.warehouse import Warehouse
 
+MODEL = "daily_sales"
 SALES_CHECKS = (not_null("Cod_Venda"),)
 
 # Freshness, tests and model share a copy of these, which spares each of them a pass over the published text.
@@ -57,11 +58,17 @@ def run_clinic_flow(
 
         clinics, _ = concurrently(spark, check, document)
         model = _daily_sales(sales).join(clinics.where(F.col("outcome") == "built"), "clinic_id", "left_semi")
-        built = spark.table(Warehouse(spark, output, database).save("daily_sales", model))
+        built = spark.table(Warehouse(spark, output, database).save(MODEL, model))
     totals = built.groupBy("clinic_id").agg(F.count("*").alias("model_days"), total("amount").alias("model_amount"))
     return clinics.join(totals, "clinic_id", "left")
 
 
+def rebuild_daily_sales(spark: SparkSession, output: str, database: str | None = None) -> DataFrame:
+    """Build `daily_sales` for every clinic from what is already published, with no landing and no checks."""
+    model = _daily_sales(LandingZone(spark, output).table(SALES).read())
+    return spark.table(Warehouse(spark, output, database).save(MODEL, model))
+
+
 def clinic_elt_run(
     spark: SparkSession, data_dir: str, output: str | None = None, run_date: date = RUN_DATE
 ) -> DataFrame:

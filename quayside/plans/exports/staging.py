@@ -2,15 +2,13 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.datasets import CLIENTS, DAILY_DATASETS, DailyDataset, per_dataset
-from quayside.functions.arrays import count_of, index_of
-from quayside.functions.delimited import file_text, landing_line, split_fields, unquote, values_at
+from quayside.datasets import CLIENTS, DAILY_DATASETS, per_dataset
+from quayside.functions.delimited import file_text, landing_line, values_at
 from quayside.functions.headers import unique_names
 from quayside.operators.current import CLINIC_DAY
-from quayside.operators.frames import with_columns_once
 from quayside.operators.parts import whole_parts
 from quayside.operators.records import FILE_VERSION, dated_records, every_place, judge_files, load_exports, open_text
 from quayside.operators.transfer import NameFilter, Route, day_in_name, transfer_files
@@ -102,21 +100,15 @@ def staged_day_check(spark: SparkSession, data_dir: str) -> DataFrame:
         .withColumn("file_date", file_date)
         .where(F.col("file_date").isNotNull())
     )
-
-    def days_of(dataset: DailyDataset) -> Column:
-        place = index_of(F.col("header"), dataset.date_field)
-        fields = F.transform("records", lambda record: F.get(split_fields(record, F.col("separator")), place))
-        return F.transform(fields, lambda field: dataset.date_format.day(unquote(field)))
-
-    dated = with_columns_once(_opened(day_files), days=F.array_compact(per_dataset(days_of, DAILY_DATASETS)))
-    record_count, dated_count = F.array_size("records").cast("bigint"), F.array_size("days").cast("bigint")
-    return dated.select(
-        "file_id",
-        "dataset",
-        "file_date",
-        record_count.alias("record_count"),
-        (record_count - dated_count).alias("undated_count"),
-        (dated_count - count_of(F.col("days"), F.col("file_date"))).alias("misfiled_count"),
+    day = F.col("date")
+    return (
+        dated_records(_opened(day_files).withColumnRenamed("header", "names"), "file_id", "file_date")
+        .groupBy("file_id", "dataset", "file_date")
+        .agg(
+            F.count("record_no").alias("record_count"),
+            (F.count("record_no") - F.count(day)).alias("undated_count"),
+            F.count_if(day != F.col("file_date")).alias("misfiled_count"),
+        )
     )
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from quayside.datasets import CLIENTS, DATASETS, DEBTS, SALES
 from quayside.functions.arrays import text_array
-from quayside.operators.checks import accepted_values, not_null, run_checks, unique, with_freshness
+from quayside.operators.checks import accepted_values, not_null, orphans, run_checks, unique, with_freshness
 from quayside.operators.current import EXPORT, SALE_LINE, load_current
 from quayside.operators.frames import stacked
 from quayside.plans.defaults import ERROR_AFTER, RUN_DATE, WARN_AFTER
@@ -60,19 +60,18 @@ def column_tests(spark: SparkSession, data_dir: str, output: str | None = None)
 
 def relationship_tests(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the client and pet codes of current sales that the clinic's current client list does not have."""
-    key = ["test", "clinic_id", "code"]
 
     def codes(rows: DataFrame, *carried: str) -> DataFrame:
-        return rows.unpivot(["clinic_id", *carried], ["client_code", "pet_code"], "test", "code").dropna(subset="code")
+        return rows.unpivot(["clinic_id", *carried], ["client_code", "pet_code"], "test", "code")
 
-    # Both sides have one row per code before they meet, so the walk-in client weighs no more than any other.
-    used = (
-        codes(load_current(spark, data_dir, SALES), "date")
-        .groupBy(key)
-        .agg(F.count("*").alias("row_count"), F.min("date").alias("first_date"), F.max("date").alias("last_date"))
+    failing = orphans(
+        codes(load_current(spark, data_dir, SALES), "date"),
+        codes(load_current(spark, data_dir, CLIENTS)),
+        key=["test", "clinic_id", "code"],
+        first_date=F.min("date"),
+        last_date=F.max("date"),
     )
-    listed = codes(load_current(spark, data_dir, CLIENTS)).select(key).distinct()
-    return store(used.join(listed, key, "left_anti"), output, "orphan_codes")
+    return store(failing, output, "orphan_codes")
 
 
 def duplicate_key_failures(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -17,9 +17,9 @@ class Warehouse:
 
     def __init__(self, spark: SparkSession, output: str, database: str | None = None) -> None:
         self.spark = spark
-        self.folder = f"{output}/warehouse"
-        digest = hashlib.sha256(Location(spark, self.folder).uri.encode()).hexdigest()
-        self.database = database or f"quayside_{digest[:12]}"
+        # The full name, because the catalog would resolve a relative one against its own folder.
+        self.folder = Location(spark, output).prefix + "warehouse"
+        self.database = database or f"quayside_{hashlib.sha256(self.folder.encode()).hexdigest()[:12]}"
 
     def table(self, name: str, partition_by: tuple[str, ...] = ()) -> StoredTable:
         """The files behind a warehouse table. After writing to them, `register` the table."""
@@ -30,15 +30,16 @@ class Warehouse:
         name = f"{self.database}.{table.path.rpartition('/')[2]}"
         partitioning = f"PARTITIONED BY ({', '.join(table.partition_by)})" if table.partition_by else ""
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION {sql_text(self.folder)}")
-        columns = table.schema().toDDL()
-        if self.spark.catalog.tableExists(name) and self.spark.table(name).schema.toDDL() != columns:
-            # Dropping an external table only makes the catalog forget it.
-            if self.spark.catalog.getTable(name).tableType != "EXTERNAL":
+        columns, comment = table.schema().toDDL(), f"Built by Quayside in {table.path}"
+        if self.spark.catalog.tableExists(name):
+            if self.spark.catalog.getTable(name).description != comment:
                 raise FileExistsError(f"{name} is not a table of this warehouse.")
-            self.spark.sql(f"DROP TABLE {name}")
+            if self.spark.table(name).schema.toDDL() != columns:
+                # The table is external, so this only makes the catalog forget it.
+                self.spark.sql(f"DROP TABLE {name}")
         self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {name} ({columns}) "
-            f"USING parquet {partitioning} LOCATION {sql_text(table.path)}"
+            f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet {partitioning} "
+            f"COMMENT {sql_text(comment)} LOCATION {sql_text(table.path)}"
         )
         if table.partition_by:
             self.spark.catalog.recoverPartitions(name)

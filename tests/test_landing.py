@@ -8,7 +8,7 @@ import pytest
 
 from quayside.datasets import CLIENTS, DEBTS, SALES
 from quayside.operators.landing import LandingZone
-from quayside.plans.exports.flow import run_clinic_flow
+from quayside.plans.exports.flow import rebuild_daily_sales, run_clinic_flow
 from quayside.sources.inbox import scan_inbox, watch_inbox
 from quayside.sources.stored import StoredTable
 from quayside.streaming.clinic import start_file_publishing
@@ -125,3 +125,5 @@ def test_the_flow_builds_only_clinics_that_are_fresh_and_pass(spark, site):
     steps = ["freshness", "test_results", "catalog", "warehouse/daily_sales"]
     freshness, tests, catalog, model = (max(data_files(site.output / step).values()) for step in steps)
     assert freshness < tests < model and catalog < model
+
+    assert rows_of(rebuild_daily_sales(spark, str(site.output)).select("clinic_id")) == [(1,), (2,), (3,)]

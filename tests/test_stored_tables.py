@@ -68,6 +68,14 @@ def test_an_intermediate_result_lives_in_the_shared_folder_until_its_block_ends(
     assert all(path.startswith(shared_folder(spark)) and not os.path.exists(path) for path in paths)
 
 
+def test_a_warehouse_does_not_take_over_the_table_of_another(spark, tmp_path):
+    first = Warehouse(spark, str(tmp_path / "first"))
+    name = first.save("model", spark.range(1))
+    with pytest.raises(FileExistsError):
+        Warehouse(spark, str(tmp_path / "second"), first.database).save("model", spark.range(2))
+    assert spark.table(name).count() == 1
+
+
 def test_a_model_is_exported_by_name_and_replaced_as_a_whole(spark, tmp_path):
     warehouse, exports = Warehouse(spark, str(tmp_path)), str(tmp_path / "exports")
     export_table(spark, warehouse.save("model", spark.range(5)), exports)
