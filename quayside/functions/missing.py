@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quayside.functions.text import sql_name, sql_text
+from quayside.functions.text import sql_text
 
 # The spellings of a missing value that spreadsheets and CSV tools write. Case and blanks matter.
 MISSING_MARKERS = (
@@ -28,12 +28,13 @@ def with_nulls(rows: DataFrame, *names: str, markers: Sequence[str] = MISSING_MA
     """Turn the empty string, the `markers` and NaN into null in the named columns, or in all if none is named."""
     spellings = ", ".join(map(sql_text, ("", *markers)))
 
-    # Written as SQL, since a wide table would otherwise cost thousands of calls into the JVM.
-    def cleaned(name: str, kind: str) -> str:
-        column = sql_name(name)
+    def cleaned(column: str, name: str, kind: str) -> str:
         if kind not in ("string", "double", "float") or (names and name not in names):
             return column
         test = f"{column} IN ({spellings})" if kind == "string" else f"isnan({column})"
         return f"if({test}, NULL, {column}) AS {column}"
 
-    return rows.selectExpr(*[cleaned(name, kind) for name, kind in rows.dtypes])
+    # As SQL, a wide table takes few calls into the JVM. Its names may come from a file, so they stay out of that.
+    numbered = [f"c{place}" for place in range(len(rows.columns))]
+    columns = [cleaned(column, name, kind) for column, (name, kind) in zip(numbered, rows.dtypes)]
+    return rows.toDF(*numbered).selectExpr(*columns).toDF(*rows.columns)

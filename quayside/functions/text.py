@@ -1,5 +1,6 @@
 """Matching, folding and escaping text."""
 
+import re
 import string
 import unicodedata
 from collections.abc import Callable
@@ -18,19 +19,14 @@ _UNSAFE_IN_PATHS = r"""\x00-\x1F\x7F"#%'*/:=?\\{\[\]\^"""
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
-def sql_name(name: str) -> str:
-    """A column's name, quoted for SQL."""
-    return "`" + name.replace("`", "``") + "`"
-
-
 def sql_text(text: str) -> str:
-    """A constant text, quoted for SQL."""
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    """A constant text, quoted for SQL. Braces are escaped too, or Spark would fill in `${...}` as a variable."""
+    return "'" + re.sub(r"[\\'{]", r"\\\g<0>", text) + "'"
 
 
 def column_named(name: str) -> Column:
     """The column with exactly this name, even if the name holds dots or backticks."""
-    return F.col(sql_name(name))
+    return F.col("`" + name.replace("`", "``") + "`")
 
 
 def matches(text: Column, pattern: str) -> Column:

@@ -12,7 +12,6 @@ from quayside.functions.arrays import index_of, let
 from quayside.functions.delimited import unquote
 from quayside.functions.headers import repeat_numbers
 from quayside.functions.missing import MISSING_MARKERS, with_nulls
-from quayside.functions.text import sql_name
 from quayside.operators.records import each_record
 
 # Spark's CSV reader takes no wider table. More names than this mean that data was taken for headers.
@@ -91,11 +90,12 @@ def text_table(
         "fields", F.when(F.col("record").contains('"'), F.transform(fields, unquote)).otherwise(fields)
     )
     kept = [*carried, "record_no", "record"] if with_text else [*carried, "record_no"]
-    values = [f"get(fields, places[{place}]) AS {sql_name(name)}" for place, name in enumerate(layout.values())]
-    table = records.selectExpr(*kept, *values)
-    if layout:
-        table = with_nulls(table, *layout.values(), markers=markers)
-    return table.to(StructType(table.schema.fields[: len(kept)] + layout_fields(layout)))
+    values = {f"value_{place}": f"get(fields, places[{place}])" for place in range(len(layout))}
+    table = records.selectExpr(*kept, *[f"{value} AS {name}" for name, value in values.items()])
+    if values:
+        table = with_nulls(table, *values, markers=markers)
+    schema = StructType(table.schema.fields[: len(kept)] + layout_fields(layout))
+    return table.toDF(*schema.names).to(schema)
 
 
 def declared_table(opened: DataFrame, dataset: Dataset) -> DataFrame:

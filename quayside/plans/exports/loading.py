@@ -10,7 +10,7 @@ from quayside.functions.dates import TIME_FORMAT
 from quayside.functions.delimited import file_text, is_long, landing_line, split_records
 from quayside.functions.headers import unique_names
 from quayside.functions.numbers import parse_amount
-from quayside.functions.text import sql_name, sql_text
+from quayside.functions.text import sql_text
 from quayside.operators.frames import union_all
 from quayside.operators.layout import find_layout, text_table
 from quayside.operators.records import every_place, load_exports, record_values, with_shape_fault
@@ -99,10 +99,10 @@ def _combine(opened: DataFrame, dataset: Dataset, output: str) -> DataFrame:
     files = opened.where(F.col("dataset") == dataset.name)
     layout = find_layout(files, reserved=["file_id", "record_no"], keep_repeats=False)
     combined = store(text_table(files, layout, "file_id"), output, f"combined/{dataset.name}")
+    numbered = combined.toDF("file_id", "record_no", *[f"c{place}" for place in range(len(layout))])
     figures = ", ".join(
-        f"({sql_text(key)}, count({sql_name(name)}), zeroifnull(sum(length({sql_name(name)}))))"
-        for key, name in layout.items()
+        f"({sql_text(key)}, count(c{place}), zeroifnull(sum(length(c{place}))))" for place, key in enumerate(layout)
     )
     kind = "array<struct<column_name string, filled_count bigint, char_total bigint>>"
-    per_column = F.expr(f"array({figures})").cast(kind)
-    return combined.agg(per_column.alias("figures")).select(F.lit(dataset.name).alias("dataset"), F.inline("figures"))
+    per_column = F.expr(f"array({figures})").cast(kind).alias("figures")
+    return numbered.agg(per_column).select(F.lit(dataset.name).alias("dataset"), F.inline("figures"))

@@ -69,6 +69,11 @@ def on_all_cores(spark: SparkSession) -> AbstractContextManager[None]:
     return default_setting(spark, "spark.sql.adaptive.coalescePartitions.minPartitionSize", "4k")
 
 
+def for_wide_tables(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within the block, Spark generates no method too long for the JVM to compile, as it would for many columns."""
+    return default_setting(spark, "spark.sql.codegen.hugeMethodLimit", "8000")
+
+
 def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Run independent steps as concurrent Spark jobs. All of them end before the first failure is raised."""
     with ThreadPoolExecutor(_CONCURRENT_JOBS) as pool:

@@ -9,7 +9,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quayside.session import run_folder, shared_folder
+from quayside.session import for_wide_tables, run_folder, shared_folder
 from quayside.sources.storage import Location
 
 
@@ -27,5 +27,6 @@ def written(rows: DataFrame, spark: SparkSession | None = None) -> Iterator[Data
 
 
 def _through(rows: DataFrame, folder: str, spark: SparkSession) -> DataFrame:
-    rows.write.parquet(folder)
+    with for_wide_tables(rows.sparkSession):
+        rows.write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)

@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from quayside.functions.text import sql_name, sql_text
-from quayside.session import concurrently, default_setting, on_all_cores, run_folder
+from quayside.functions.text import sql_text
+from quayside.session import concurrently, default_setting, for_wide_tables, on_all_cores, run_folder
 from quayside.sources.formats import PARQUET, FileFormat
 from quayside.sources.storage import Location
 
@@ -73,7 +73,7 @@ class StoredTable:
     def only(self, rows: DataFrame, partitions: Iterable[str]) -> DataFrame:
         """Those of the rows that belong in the given `partitions`. Of stored rows, no other folder is opened."""
         values = ", ".join(["NULL", *map(sql_text, partitions)])
-        return rows.where(f"string({sql_name(self.partition_by[0])}) IN ({values})")
+        return rows.where(f"string({self.partition_by[0]}) IN ({values})")
 
     def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
         """The whole table, or only some of its `partitions()`, in which case no other is even listed."""
@@ -125,7 +125,7 @@ class StoredTable:
         if not (replaced if self.partition_by else self.exists()):
             self._write(rows, "overwrite", arrange)
             return
-        with self._meta.scratch("copy-") as copy:
+        with self._meta.scratch("copy-") as copy, for_wide_tables(self.spark):
             rows.write.parquet((copy / "rows").path)
             (copy / "ready").write_note(json.dumps({"schema": rows.schema.jsonValue(), "replaced": replaced}))
             self._apply(copy, arrange)
@@ -172,12 +172,13 @@ class StoredTable:
     def _write(self, rows: DataFrame, mode: str, arrange: Arrangement | None = None) -> None:
         self.declare(rows.schema)
         if not self.partition_by:
-            self.file_format.writer(rows).mode(mode).save(self.path)
+            with for_wide_tables(self.spark):
+                self.file_format.writer(rows).mode(mode).save(self.path)
             return
         # Rebalancing gives a partition of ordinary size one file, and splits a hot one among several tasks.
         arranged = arrange(rows) if arrange else rows.hint("rebalance", *self.partition_by)
         writer = self.file_format.writer(arranged).partitionBy(*self.partition_by)
-        with on_all_cores(self.spark):
+        with for_wide_tables(self.spark), on_all_cores(self.spark):
             writer.mode(mode).option("partitionOverwriteMode", "dynamic").save(self.path)
 
 

@@ -34,7 +34,10 @@ ENCODINGS = [
     ("utf-8", b""), ("utf-8", codecs.BOM_UTF8), ("cp1252", b""),
     ("utf-16-le", codecs.BOM_UTF16_LE), ("utf-16-be", codecs.BOM_UTF16_BE),
 ]
-ODD_HEADERS = ["", "", "Obs", "obs", "Obs", "日付", "a.b`c", "x／y\xa0z", "date", "file_id", 'say "x"', "two\nlines"]
+ODD_HEADERS = [
+    "", "", "Obs", "obs", "Obs", "日付", "a.b`c", "x／y\xa0z", 'say "x"', "two\nlines", "it's\\${env:HOME}",
+    "date", "file_id", "record", "city",
+]
 
 
 class Dice(random.Random):
