@@ -19,7 +19,7 @@ from quayside.operators.records import open_text, with_shape_fault
 from quayside.operators.transfer import NameFilter
 from quayside.sources.files import list_files
 from quayside.sources.formats import LANDING_CSV
-from quayside.sources.scratch import snapshot
+from quayside.sources.scratch import snapshot, written
 from quayside.sources.storage import Location
 from quayside.sources.stored import StoredTable
 
@@ -50,35 +50,25 @@ class TextFiles:
         if len(separator) != 1 or not separator.isascii() or separator.isalnum() or separator in '"\r\n':
             raise ValueError(f"{separator!r} cannot separate fields.")
 
-    def read(self, required: Sequence[str] = (), reserved: Sequence[str] = ()) -> DataFrame:
+    def read(self, required: Sequence[str] = ()) -> DataFrame:
         """All records as one text table under clean, unique column names, by which the files' columns match.
 
         Without any file, the table has the `required` columns and no rows. A file that is empty, has a long
-        record or lacks a required column is an error. A column whose name is `reserved` gets a suffix.
+        record or lacks a required column is an error.
         """
-        root, listed = self._listing()
-        header = F.transform("header", ascii_fold) if self.fold_first else F.col("header")
-        parts = open_text(read_parts(snapshot(listed), root, self.separator, self.part_bytes), F.lit(self.separator))
-        opened = snapshot(with_shape_fault(parts).withColumn("names", unique_names(header)))
-
-        absent = F.array_except(F.lit(list(required)).cast("array<string>"), "names")
-        fault = F.coalesce("fault", F.concat(F.lit("no column "), F.get(absent, 0))).alias("fault")
-        if faulty := opened.select("path", fault).dropna().orderBy("path", "fault").first():
-            raise ValueError(f"Cannot read {root}/{faulty.path}: {faulty.fault}.")
-        layout = find_layout(opened, ["record_no", *reserved], usual=required if opened.isEmpty() else ())
-        return text_table(opened, layout, markers=self.markers).drop("record_no")
+        return self._table(snapshot(self._opened()), required)
 
     def normalize(self, target: str) -> DataFrame | None:
-        """Replace the table at `target` by the records, in the landing format, and read it back.
+        """Replace the table at `target` by what `read` gives, in the landing format, and read it back.
 
         A missing input is no error: the target stays as it is, and the result is None.
         """
-        rows = self.read()
-        if not rows.columns:
-            _log.warning("There is no file at %s.", self.path)
-            return None
         table = StoredTable(self.spark, self._apart(target), LANDING_CSV)
-        table.replace(rows)
+        with written(self._opened()) as opened:
+            if opened.isEmpty():
+                _log.warning("There is no file at %s.", self.path)
+                return None
+            table.replace(self._table(opened))
         return table.read()
 
     def split(
@@ -90,22 +80,37 @@ class TextFiles:
         cannot be read is an error, and so are records of which none has a date; nothing is written then.
         Returns `rows_in` and `rows_dropped`: records without a date, which get no folder.
         """
-        rows = self.read(required=[column], reserved=["date"])
-        text = column_named(next(field.name for field in rows.schema if field.metadata["key"] == column))
-        dated = with_columns_once(rows, date=F.try_to_date(text, pattern))
-        rows_in, rows_dated, bad_text = dated.agg(
-            F.count("*"), F.count("date"), F.min(F.when(F.col("date").isNull(), text))
-        ).first()
-        if strict and bad_text is not None:
-            raise ValueError(f"{bad_text!r} in {column} is no date of the form {pattern}.")
-        if strict and rows_in and not rows_dated:
-            raise ValueError(f"None of the {rows_in} records has a date in {column}.")
-        if rows_dated:
-            table = day_table(self.spark, self._apart(target), LANDING_CSV)
-            write = table.replace if full_refresh else table.write_partitions
-            write(_in_stored_order(dated.where(F.col("date").isNotNull()), table))
+        table = day_table(self.spark, self._apart(target), LANDING_CSV)
+        with written(self._opened()) as opened:
+            rows = self._table(opened, required=[column], reserved=["date"])
+            text = column_named(next(field.name for field in rows.schema if field.metadata["key"] == column))
+            dated, is_dated = with_columns_once(rows, date=F.try_to_date(text, pattern)), F.col("date").isNotNull()
+            findings = dated.agg(F.count("*"), F.count("date"), F.min(F.when(~is_dated, text)))
+            rows_in, rows_dated, bad_text = findings.first()
+            if strict and bad_text is not None:
+                raise ValueError(f"{bad_text!r} in {column} is no date of the form {pattern}.")
+            if strict and rows_in and not rows_dated:
+                raise ValueError(f"None of the {rows_in} records has a date in {column}.")
+            if rows_dated:
+                table.recover()
+                write = table.replace if full_refresh else table.write_partitions
+                write(_in_stored_order(dated.where(is_dated), table))
         return {"rows_in": rows_in, "rows_dropped": rows_in - rows_dated}
 
+    def _opened(self) -> DataFrame:
+        root, listed = self._listing()
+        parts = read_parts(snapshot(listed), root, self.separator, self.part_bytes)
+        header = F.transform("header", ascii_fold) if self.fold_first else F.col("header")
+        return with_shape_fault(open_text(parts, F.lit(self.separator))).withColumn("names", unique_names(header))
+
+    def _table(self, opened: DataFrame, required: Sequence[str] = (), reserved: Sequence[str] = ()) -> DataFrame:
+        absent = F.array_except(F.lit(list(required)).cast("array<string>"), "names")
+        fault = F.coalesce("fault", F.concat(F.lit("no column "), F.get(absent, 0))).alias("fault")
+        if faulty := opened.select("path", fault).dropna().orderBy("path", "fault").first():
+            raise ValueError(f"Cannot read {faulty.path}: {faulty.fault}.")
+        layout = find_layout(opened, ["record_no", *reserved], usual=required if opened.isEmpty() else ())
+        return text_table(opened, layout, markers=self.markers).drop("record_no")
+
     def _listing(self) -> tuple[str, DataFrame]:
         if Location(self.spark, self.path).is_file():
             folder, name = posixpath.split(self.path)

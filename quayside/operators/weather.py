@@ -43,14 +43,15 @@ def week_end() -> Column:
     return F.date_add("semana", 6).alias("end_date")
 
 
-def week_array(weeks: Sequence[date]) -> Column:
-    """The weeks as a constant array of dates."""
-    return (text_array(map(str, weeks)) if weeks else F.array()).cast("array<date>")
+def in_weeks(weeks: Sequence[date]) -> Column:
+    """Whether the row's `semana` is one of these Mondays."""
+    return F.col("semana").isin(list(weeks))
 
 
 def city_weeks(cities: DataFrame, weeks: Sequence[date]) -> DataFrame:
     """One row per `city` and week: `semana`, its Monday, and `end_date`."""
-    return cities.select("city", F.explode(week_array(weeks)).alias("semana")).select(*CITY_WEEK, week_end())
+    mondays = (text_array(map(str, weeks)) if weeks else F.array()).cast("array<date>")
+    return cities.select("city", F.explode(mondays).alias("semana")).select(*CITY_WEEK, week_end())
 
 
 def open_responses(responses: DataFrame) -> DataFrame:

@@ -10,10 +10,10 @@ from quayside.functions.dates import mondays, wall_clock
 from quayside.operators.weather import (
     CITY_WEEK,
     city_weeks,
-    newest_usable,
+    in_weeks,
     open_responses,
     standing_responses,
-    week_array,
+    usable,
     week_table,
 )
 from quayside.plans.defaults import WEATHER_RUN_DATE, WEATHER_START
@@ -68,7 +68,7 @@ def fetch_weeks(
     table = StoredTable(cities.sparkSession, responses)
     windows = city_weeks(cities, weeks)
     if table.exists():
-        windows = open_windows(windows, newest_usable(open_responses(table.read())))
+        windows = open_windows(windows, usable(open_responses(table.read().where(in_weeks(weeks)))))
     answers = service.fetch(windows).withColumn("fetched_at", wall_clock(fetched_at))
     fetch_id = F.xxhash64(*CITY_WEEK, "fetched_at").alias("fetch_id")
     table.append(answers.select(fetch_id, *CITY_WEEK, "fetched_at", "body", "error"))
@@ -94,7 +94,7 @@ def catch_up(responses: DataFrame, output: str, start: date, run_date: date, wee
 
 
 def _run_weeks(responses: DataFrame, weeks: Sequence[date], attempt: int, output: str, record: StoredTable) -> None:
-    answered = responses.where(F.array_contains(week_array(weeks), F.col("semana")))
+    answered = responses.where(in_weeks(weeks))
     outcome = F.when(F.col("fetch_id").isNotNull(), "published").when(F.col("count") > 0, "unusable")
     record_count = F.array_size("records").cast("bigint").alias("record_count")
     with standing_responses(open_responses(answered).drop("body")) as standing:

@@ -14,10 +14,10 @@ from quayside.operators.weather import (
     CITY_WEEK,
     RESPONSE_FIELDS,
     SUMMARY_FIGURES,
+    in_weeks,
     open_responses,
     standing_responses,
     summarize,
-    week_array,
     week_table,
     with_temperatures,
 )
@@ -43,9 +43,8 @@ def run_weather_flow(
     landed = spark.read.parquet(responses)
     results = week_table(spark, f"{output}/weather_test_results")
     folders = results.partitions_of(landed) if weeks is None else [str(week) for week in weeks]
-    is_run = F.lit(True) if weeks is None else F.array_contains(week_array(weeks), F.col("semana"))
+    opened = open_responses(landed if weeks is None else landed.where(in_weeks(weeks)))
 
-    opened = open_responses(landed.where(is_run))
     warehouse = Warehouse(spark, output, database)
     summary = warehouse.table("weather_summary", partition_by=("semana",))
     with standing_responses(opened) as standing:

@@ -17,6 +17,9 @@ from pyspark.sql import DataFrame
 # Tasks receive this module with their closure, so executors need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# What the service is asked for: metric units and one record per day, as CSV. Each request fills in the key.
+_REQUEST_OPTIONS = {"unitGroup": "metric", "include": "days", "key": None, "contentType": "csv"}
+
 _TIMEOUT_SECONDS = 60
 _TOO_MANY_REQUESTS = 429
 
@@ -63,7 +66,7 @@ class WeatherService:
         return requests.mapInArrow(send_all, "city string, semana date, body string, error string")
 
     def _send(self, city: str, semana: date, end_date: date) -> tuple[str | None, str | None]:
-        query = urlencode({"unitGroup": "metric", "include": "days", "key": self.key, "contentType": "csv"})
+        query = urlencode({**_REQUEST_OPTIONS, "key": self.key})
         url = f"{self.host.rstrip('/')}/{quote(city, safe='')}/{semana}/{end_date}?{query}"
         error = None
         for attempt in range(self.attempts):
