@@ -92,7 +92,6 @@ class TextFiles:
             if strict and rows_in and not rows_dated:
                 raise ValueError(f"None of the {rows_in} records has a date in {column}.")
             if rows_dated:
-                table.recover()
                 write = table.replace if full_refresh else table.write_partitions
                 write(_in_stored_order(dated.where(is_dated), table))
         return {"rows_in": rows_in, "rows_dropped": rows_in - rows_dated}

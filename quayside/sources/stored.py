@@ -102,6 +102,7 @@ class StoredTable:
 
     def append(self, rows: DataFrame) -> None:
         """Add rows as new files."""
+        self.recover()
         self._write(rows, "append")
 
     def write_partitions(self, rows: DataFrame) -> None:
@@ -109,6 +110,7 @@ class StoredTable:
 
         For rows that a rerun can make again from their source. Rows read from this table need `replace`.
         """
+        self.recover()
         self._write(rows, "overwrite")
 
     def replace(
@@ -141,11 +143,9 @@ class StoredTable:
 
     def recover(self) -> None:
         """Finish the rewrite that a stopped run left behind, if any. Call it before reading in order to write."""
-        for name in self._meta.names():
-            if name.startswith("copy-"):
-                notes = (self._meta / name).names()
-                if "ready" in notes and "applied" not in notes:
-                    self._apply(self._meta / name)
+        for copy in [self._meta / name for name in self._meta.names() if name.startswith("copy-")]:
+            if (copy / "ready").exists() and not (copy / "applied").exists():
+                self._apply(copy)
 
     @cached_property
     def _folder(self) -> Location:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from quayside.session import shared_folder
 from quayside.sources.formats import LANDING_CSV
 from quayside.sources.scratch import written
+from quayside.sources.storage import Location
 from quayside.sources.stored import StoredTable, store
 from quayside.sources.warehouse import Warehouse, export_table
 from tests.helpers import Stop, data_files, put_files, rows_of
@@ -27,7 +28,12 @@ def test_replacing_partitions_empties_those_without_rows_and_spares_the_others(t
     assert data_files(tmp_path / "table" / "part=2") == spared
 
 
-def test_a_rewrite_that_stopped_after_dropping_old_files_is_finished_later(table, monkeypatch):
+@pytest.mark.parametrize("backwards", [False, True])
+def test_a_rewrite_that_stopped_after_dropping_old_files_is_finished_once(spark, table, monkeypatch, backwards):
+    # File systems list a folder in any order.
+    names = Location.names
+    monkeypatch.setattr(Location, "names", lambda folder: iter(sorted(names(folder), reverse=backwards)))
+
     def drop_then_stop(self, *_):
         self.clear(["0", "1"])
         raise Stop
@@ -36,8 +42,9 @@ def test_a_rewrite_that_stopped_after_dropping_old_files_is_finished_later(table
         patched.setattr(StoredTable, "_write", drop_then_stop)
         table.replace(table.read().where("id > 0"))
 
+    table.append(spark.range(6, 7).withColumn("part", F.col("id") % 3))
     table.recover()
-    assert rows_of(table.read().select("id")) == [(1,), (2,), (3,), (4,), (5,)]
+    assert rows_of(table.read().select("id")) == [(1,), (2,), (3,), (4,), (5,), (6,)]
     table.replace(table.read().where("id = 5"))
     table.recover()
     assert rows_of(table.read()) == [(5, 2)]
