@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 import os
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
@@ -111,6 +112,8 @@ def _parser() -> argparse.ArgumentParser:
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command in the active session, or in a new one."""
     options = vars(_parser().parse_args(arguments))
+    logging.basicConfig()
+    logging.getLogger("quayside").setLevel(logging.INFO)
     result = options.pop("action")(get_session(), **options)
     if isinstance(result, DataFrame):
         result.show(truncate=40)

@@ -1,5 +1,7 @@
 """Turning headers that were written for people into column names."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -12,7 +14,12 @@ def clean_name(field: Column) -> Column:
 
     Folding comes last, so a no-break space ends as a space and a full-width slash as `/`.
     """
-    return ascii_fold(F.translate(field, "-/ ", "__"))
+    return ascii_fold(_without_gaps(field))
+
+
+def strictly_clean_name(field: Column) -> Column:
+    """`clean_name` with folding first, so that no-break spaces and full-width slashes are cleaned too."""
+    return _without_gaps(ascii_fold(field))
 
 
 def repeat_numbers(names: Column) -> Column:
@@ -20,7 +27,7 @@ def repeat_numbers(names: Column) -> Column:
     return let(names, lambda bound: F.transform(bound, lambda name, place: count_of(F.slice(bound, 1, place), name)))
 
 
-def unique_names(header: Column) -> Column:
+def unique_names(header: Column, clean: Callable[[Column], Column] = clean_name) -> Column:
     """Clean names for an array of header fields that are never empty and differ by more than case.
 
     An empty field becomes `Unnamed:N` and a repeated one `name.1`, `name.2`. A name of which cleaning
@@ -31,11 +38,15 @@ def unique_names(header: Column) -> Column:
         return F.when((field != "") & (repeat > 0), F.concat_ws(".", field, repeat)).otherwise(field)
 
     labels = _fill_blanks(F.zip_with(header, repeat_numbers(header), numbered), "Unnamed: ")
-    names = _fill_blanks(F.transform(labels, clean_name), "col_")
+    names = _fill_blanks(F.transform(labels, clean), "col_")
     nothing_taken = F.array().cast("array<string>")
     return F.aggregate(names, nothing_taken, lambda taken, name: F.array_append(taken, _first_free(name, taken)))
 
 
+def _without_gaps(field: Column) -> Column:
+    return F.translate(field, "-/ ", "__")
+
+
 def _fill_blanks(names: Column, stem: str) -> Column:
     return F.transform(names, lambda name, place: F.when(name == "", F.concat(F.lit(stem), place)).otherwise(name))
 

@@ -10,6 +10,7 @@ from quayside.functions.missing import with_nulls
 from quayside.functions.numbers import is_number, is_whole_number
 from quayside.functions.text import column_named
 from quayside.operators.profile import text_cells, text_columns
+from quayside.operators.text_files import TextFiles
 from quayside.sources.formats import ORC, PARQUET, PLAIN_CSV
 from quayside.sources.storage import Location
 from quayside.sources.stored import StoredTable
@@ -20,24 +21,20 @@ _FORMATS = {"csv": PLAIN_CSV, "parquet": PARQUET, "orc": ORC}
 
 
 def convert(
-    spark: SparkSession,
-    source: str,
-    source_format: str,
-    target_format: str,
-    target: str | None = None,
-    multi_line: bool = True,
+    spark: SparkSession, source: str, source_format: str, target_format: str, target: str | None = None
 ) -> DataFrame:
     """Convert a file or folder, by default to one of the same stem beside it, and return the result.
 
-    CSV is UTF-8 and comma-separated; the files of a folder must agree in their header. Set `multi_line` to
-    False if no value holds a line break: Spark can then share out one large file among many tasks.
+    CSV is comma-separated, and is read as `TextFiles` whose headers stay as they are written.
     """
     _check_pair(source_format, target_format)
     target = target or f"{posixpath.splitext(source.rstrip('/'))[0]}.{target_format}"
     if Location(spark, source).overlaps(Location(spark, target)):
         raise ValueError(f"The target {target} overlaps the source {source}.")
     if source_format == "csv":
-        rows = spark.read.csv(source, header=True, escape='"', multiLine=multi_line, enforceSchema=False)
+        rows = TextFiles(spark, source, ",", clean=lambda field: field).read()
+        if not rows.columns:
+            raise FileNotFoundError(f"There is no file at {source}.")
     else:
         rows = spark.read.parquet(source)
     return convert_rows(rows, source_format, target_format, target)
@@ -48,14 +45,12 @@ def convert_rows(
 ) -> DataFrame:
     """Write rows read from one format in another, replacing an earlier conversion, and read them back.
 
-    CSV arrives as text. It stays text in ORC, and gets the types of `with_inferred_types` in Parquet.
+    CSV arrives as text and nulls. It stays so in ORC, and gets the types of `with_inferred_types` in Parquet.
     Parquet keeps its types; in CSV, NaN is written as an empty field.
     """
     _check_pair(source_format, target_format)
-    if source_format == "csv":
-        rows = with_nulls(rows)
-        if target_format == "parquet":
-            rows = with_inferred_types(rows, number_share)
+    if target_format == "parquet":
+        rows = with_inferred_types(rows, number_share)
     elif target_format == "csv":
         floats = [name for name, kind in rows.dtypes if kind in ("float", "double")]
         rows = with_nulls(rows, *floats) if floats else rows

@@ -1,5 +1,6 @@
 """Landing export files: judge each file, publish the sound ones, then note them all as consumed."""
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +19,8 @@ from quayside.sources.formats import LANDING_CSV
 from quayside.sources.scratch import written
 from quayside.sources.stored import StoredTable
 
+_log = logging.getLogger(__name__)
+
 _OWN_COLUMNS = (*FILE_ORIGIN, "record_no", "days", "date", "clinic_bucket")
 
 
@@ -83,6 +86,9 @@ class LandingZone:
             publish = self._publish_days if isinstance(dataset, DailyDataset) else self._publish_snapshots
             publish(opened, rivals.where("sound"), dataset)
             ledger.append(judged.withColumn("run", F.lit(run)))
+            if _log.isEnabledFor(logging.INFO):
+                verdicts = dict(judged.groupBy("verdict").count().collect())
+                _log.info("New %s files by verdict: %s", dataset.name, verdicts)
 
     def _ledger(self, dataset: Dataset) -> StoredTable:
         return StoredTable(self.spark, f"{self.output}/ledger/{dataset.name}")

@@ -2,15 +2,15 @@
 
 import logging
 import posixpath
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.functions.headers import unique_names
+from quayside.functions.headers import clean_name, unique_names
 from quayside.functions.missing import MISSING_MARKERS
-from quayside.functions.text import ascii_fold, column_named
+from quayside.functions.text import column_named
 from quayside.operators.frames import with_columns_once
 from quayside.operators.layout import find_layout, text_table
 from quayside.operators.parts import PART_BYTES, read_parts
@@ -33,7 +33,7 @@ class TextFiles:
     Attributes:
         chosen: which files of a folder to take; by default all.
         markers: the spellings of a missing value, besides the empty string.
-        fold_first: fold headers to ASCII before cleaning them, so that no-break spaces are removed too.
+        clean: what turns a header field into a column name.
         part_bytes: a file that is larger than this is shared out among several tasks.
     """
 
@@ -42,7 +42,7 @@ class TextFiles:
     separator: str = ";"
     chosen: NameFilter | None = None
     markers: Sequence[str] = MISSING_MARKERS
-    fold_first: bool = False
+    clean: Callable[[Column], Column] = clean_name
     part_bytes: int = PART_BYTES
 
     def __post_init__(self) -> None:
@@ -99,8 +99,8 @@ class TextFiles:
     def _opened(self) -> DataFrame:
         root, listed = self._listing()
         parts = read_parts(snapshot(listed), root, self.separator, self.part_bytes)
-        header = F.transform("header", ascii_fold) if self.fold_first else F.col("header")
-        return with_shape_fault(open_text(parts, F.lit(self.separator))).withColumn("names", unique_names(header))
+        names = unique_names(F.col("header"), self.clean)
+        return with_shape_fault(open_text(parts, F.lit(self.separator))).withColumn("names", names)
 
     def _table(self, opened: DataFrame, required: Sequence[str] = (), reserved: Sequence[str] = ()) -> DataFrame:
         absent = F.array_except(F.lit(list(required)).cast("array<string>"), "names")

@@ -2,6 +2,7 @@
 
 A job that SQL can describe has a file `<job>.sql` beside its module. It says what the result is with no
 thought of scale, which makes it the thing to read first and the thing that tests compare the job with.
+Beside a job that only estimates lies a statement of the exact figures that it is measured against.
 """
 
 import inspect
@@ -86,11 +87,11 @@ def with_shared_views(statement: str) -> str:
     return "WITH " + ",\n".join(needed) + f"\nSELECT * FROM (\n{statement}\n)" if needed else statement
 
 
-def statement_path(job: Callable) -> Path:
-    """Where the job's statement lies, if it has one."""
-    return Path(inspect.getfile(job)).with_name(f"{job.__name__}.sql")
+def statement_path(job: Callable, name: str | None = None) -> Path:
+    """Where the job's own statement lies, if it has one, or another that is beside it."""
+    return Path(inspect.getfile(job)).with_name(f"{name or job.__name__}.sql")
 
 
-def statement_of(job: Callable) -> str:
-    """The complete SQL that gives the same rows as the job does with its default arguments."""
-    return with_shared_views(statement_path(job).read_text(encoding="utf-8"))
+def statement_of(job: Callable, name: str | None = None) -> str:
+    """The complete SQL of a statement. The job's own gives the rows that the job does with its default arguments."""
+    return with_shared_views(statement_path(job, name).read_text(encoding="utf-8"))

@@ -8,8 +8,6 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
-from quayside.statements import with_shared_views
-
 _ID, _TEXT, _TIME, _DAY, _NUMBER = pa.int64(), pa.string(), pa.timestamp("us"), pa.date32(), pa.float64()
 _FILE = {"file_id": _ID, "clinic_id": _ID, "file_name": _TEXT}
 
@@ -73,11 +71,6 @@ def run_sql(folder: str, statement: str) -> pa.Table:
         return connection.sql(statement).to_arrow_table()
 
 
-def query(folder: str, statement: str) -> list[tuple]:
-    """The rows of a statement that may use the shared views."""
-    return rows_of(run_sql(folder, with_shared_views(statement)))
-
-
 def _order(row: tuple) -> list:
     return [() if value is None else (round(value, 4) if isinstance(value, float) else value,) for value in row]
 

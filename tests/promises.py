@@ -4,13 +4,19 @@ from bisect import bisect_left, bisect_right
 from math import isfinite
 from statistics import fmean
 
+from quayside.jobs import all_jobs
+from quayside.statements import statement_of
 from tests.brute_force.values import decode, grouped
-from tests.helpers import Tables, assert_same_rows, query
+from tests.helpers import Tables, assert_same_rows, rows_of, run_sql
 
 # With fewer held-out rows than this, an error rate says little.
 ENOUGH_ROWS = 200
 
 
+def _exact(folder, job, statement):
+    return rows_of(run_sql(folder, statement_of(all_jobs()[job], statement)))
+
+
 def _assert_close_counts(rows, exact_rows):
     assert [row[:-1] for row in rows] == [row[:-1] for row in exact_rows]
     for (*_, estimate), (*_, exact) in zip(rows, exact_rows):
@@ -26,24 +32,15 @@ def _assert_beats(triples, factor):
 
 
 def source_catalog_distinct(rows, folder):
-    statement = """
-        SELECT table_name, column_name, date_trunc('month', exported_at)::DATE,
-            count(*) FILTER (NOT is_missing), count(DISTINCT cell) FILTER (NOT is_missing)
-        FROM text_cells GROUP BY ALL"""
-    _assert_close_counts(rows, query(folder, statement))
+    _assert_close_counts(rows, _exact(folder, "source_catalog_distinct", "exact_distinct_counts"))
 
 
 def client_reach(rows, folder):
-    statement = """
-        SELECT as_of, count(client_code), count(DISTINCT (clinic_id, client_code)) FILTER (client_code IS NOT NULL)
-        FROM (SELECT DATE '2025-03-02' + unnest(range(152))::INTEGER AS as_of)
-        LEFT JOIN current_sales ON sale_date BETWEEN as_of - 29 AND as_of
-        GROUP BY ALL"""
-    _assert_close_counts(rows, query(folder, statement))
+    _assert_close_counts(rows, _exact(folder, "client_reach", "exact_client_reach"))
 
 
 def sale_amount_quantiles(rows, folder):
-    sales = query(folder, "SELECT clinic_id, money FROM current_sales WHERE money IS NOT NULL")
+    sales = _exact(folder, "sale_amount_quantiles", "sale_amounts")
     amounts = {clinic: [amount for _, amount in own] for clinic, own in grouped(sales, lambda sale: sale[0]).items()}
     expected = [(clinic, percent, len(amounts[clinic])) for clinic in amounts for percent in (25, 50, 75, 99)]
     assert [row[:3] for row in rows] == expected
@@ -56,35 +53,15 @@ def sale_amount_quantiles(rows, folder):
 
 
 def sales_daily_forecast(rows, folder):
-    statement = """
-        SELECT clinic_id, sale_date, count(row_id), baseline
-        FROM (
-            SELECT clinic_id, baseline, DATE '2025-07-04' + unnest(range(28))::INTEGER AS sale_date
-            FROM (
-                SELECT clinic_id, count(*) / 153 AS baseline FROM current_sales
-                WHERE sale_date BETWEEN DATE '2025-02-01' AND DATE '2025-07-03' GROUP BY ALL
-            )
-        )
-        JOIN (SELECT clinic_id, max(exported_at)::DATE AS last_export FROM sale_rows GROUP BY ALL) USING (clinic_id)
-        LEFT JOIN current_sales USING (clinic_id, sale_date)
-        WHERE sale_date < last_export
-        GROUP BY ALL"""
-    assert_same_rows([row[:-1] for row in rows], query(folder, statement))
+    assert_same_rows([row[:-1] for row in rows], _exact(folder, "sales_daily_forecast", "held_out_sales_days"))
     assert all(isfinite(forecast) and forecast >= 0 for *_, forecast in rows)
     _assert_beats([row[2:] for row in rows], 0.9)
 
 
 def weather_temp_fill(rows, folder):
-    statement = """
-        SELECT city, datetime, CASE WHEN "temp" IS NULL THEN 'fill' ELSE 'test' END, "temp", (tempmin + tempmax) / 2
-        FROM current_weather
-        WHERE datetime IS NOT NULL AND tempmin <= tempmax
-        QUALIFY count(*) OVER (PARTITION BY city, datetime) = 1 AND ("temp" IS NULL OR day(datetime) % 5 = 0)"""
-    assert_same_rows([row[:-1] for row in rows], query(folder, statement))
-    days = query(folder, "SELECT city, datetime, tempmin, tempmax FROM current_weather WHERE tempmin <= tempmax")
-    ranges = {(city, day): (low, high) for city, day, low, high in days}
-    for city, day, *_, predicted in rows:
-        assert ranges[city, day][0] <= predicted <= ranges[city, day][1]
+    days = _exact(folder, "weather_temp_fill", "days_to_predict")
+    assert_same_rows([row[:-1] for row in rows], [day[:-2] for day in days])
+    assert all(low <= predicted <= high for (*_, predicted), (*_, low, high) in zip(rows, days))
     _assert_beats([row[3:] for row in rows if row[2] == "test"], 0.75)
 
 

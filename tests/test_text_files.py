@@ -6,6 +6,7 @@ import pyarrow.orc
 import pytest
 
 from quayside.cli import main
+from quayside.functions.headers import strictly_clean_name
 from quayside.operators.convert import convert
 from quayside.operators.text_files import TextFiles
 from quayside.operators.transfer import NameFilter, Route
@@ -31,7 +32,7 @@ def test_normalizing_one_file_keeps_its_columns_and_records_in_order(spark, tmp_
 
 def test_folding_first_also_removes_no_break_spaces(spark, tmp_path):
     source = put_files(tmp_path, {"in.csv": "A\xa0B;x／y\n"})
-    assert TextFiles(spark, source, fold_first=True).read().columns == ["AB", "x_y"]
+    assert TextFiles(spark, source, clean=strictly_clean_name).read().columns == ["AB", "x_y"]
 
 
 def test_a_missing_input_is_no_error_and_writes_nothing(spark, tmp_path):
@@ -83,6 +84,15 @@ def test_csv_is_typed_in_parquet_and_stays_text_in_orc(spark, tmp_path):
     assert rows_of(pyarrow.orc.read_table(written))[0] == ("2025-01-06", "007", "1", "1")
 
 
+def test_converting_keeps_headers_as_written_and_cuts_no_record_short(spark, tmp_path):
+    put_files(tmp_path, {"a.csv": "Preço (R$),a,a,\n1,2,3\n", "long.csv": "a\n1,2\n"})
+    assert convert(spark, str(tmp_path / "a.csv"), "csv", "orc").columns == ["Preço (R$)", "a", "a.1", "Unnamed: 3"]
+    with pytest.raises(ValueError, match="long_record"):
+        convert(spark, str(tmp_path / "long.csv"), "csv", "orc")
+    with pytest.raises(FileNotFoundError):
+        convert(spark, str(tmp_path / "absent.csv"), "csv", "orc")
+
+
 def test_csv_from_parquet_is_quoted_only_where_needed(spark, tmp_path):
     rows = spark.createDataFrame([(date(2025, 1, 6), float("nan"), "", " N/A", 'a,"b"')], list("abcde"))
     rows.coalesce(1).write.parquet(str(tmp_path / "t.parquet"))
