@@ -35,8 +35,11 @@ def newest_row(rows: DataFrame, key: Sequence[str], version: Sequence[str], **ov
     `overall` names aggregates over all rows of the key, which replace or add to the columns of that row.
     """
     values = [name for name in rows.columns if name not in key and name not in overall]
-    newest = F.max_by(F.struct(*values), F.struct(*version)).alias("newest")
     aggregates = [aggregate.alias(name) for name, aggregate in overall.items()]
+    if len(version) == 1:
+        # As above, plain columns allow a hash table.
+        return rows.groupBy(*key).agg(*[F.max_by(name, version[0]).alias(name) for name in values], *aggregates)
+    newest = F.max_by(F.struct(*values), F.struct(*version)).alias("newest")
     return rows.groupBy(*key).agg(newest, *aggregates).select(*key, "newest.*", *overall)
 
 

@@ -4,9 +4,9 @@ import tempfile
 import threading
 import uuid
 from collections import Counter
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import AbstractContextManager, contextmanager
+from contextlib import AbstractContextManager, ExitStack, contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -64,6 +64,15 @@ def default_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]
                     spark.conf.unset(key)
 
 
+@contextmanager
+def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """`default_setting` for several settings."""
+    with ExitStack() as stack:
+        for key, value in settings.items():
+            stack.enter_context(default_setting(spark, key, value))
+        yield
+
+
 def on_all_cores(spark: SparkSession) -> AbstractContextManager[None]:
     """Within the block, a shuffle of few bytes is not merged into one task. For rows that cost a file each."""
     return default_setting(spark, "spark.sql.adaptive.coalescePartitions.minPartitionSize", "4k")

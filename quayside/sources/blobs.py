@@ -34,7 +34,7 @@ class BlobFolder:
         selector = fs.FileSelector(self._resolve(folder), allow_not_found=True, recursive=recursive)
         return [
             {
-                "path": posixpath.relpath(info.path, self._root),
+                "path": info.path.removeprefix(self._root).lstrip("/"),
                 "size": info.size if info.is_file else None,
                 # In microseconds, but cut to the milliseconds that Spark's own listings report.
                 "modified_at": info.mtime_ns and info.mtime_ns // 1_000_000 * 1000,

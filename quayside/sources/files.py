@@ -8,6 +8,7 @@ ones, which have to be reported.
 from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from functools import partial
+from itertools import chain
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -29,27 +30,26 @@ _BYTES_PER_TASK = 128 * 1024**2
 def list_files(spark: SparkSession, root: str, recursive: bool = True) -> DataFrame:
     """The files in `root`, but for hidden ones: relative `path`, `size` and `modified_at` in UTC.
 
-    The subfolders are shared out among tasks. A `root` that does not exist has no files.
+    Two levels of subfolders are shared out among tasks, so that one large subfolder is listed by many.
+    A `root` that does not exist has no files.
     """
     uri = Location(spark, root).uri
-    schema = StructType.fromDDL("path string, size bigint, modified_at timestamp_ntz")
-    columns = to_arrow_schema(schema)
-
-    def top_level(single_row: Batches) -> Batches:
-        for _ in single_row:
-            yield pa.RecordBatch.from_pylist(BlobFolder(uri).entries(), columns)
-
-    def with_lower_levels(batches: Batches) -> Batches:
-        blobs = BlobFolder(uri)
-        for batch in batches:
-            yield batch
-            for folder in batch["path"].filter(batch["size"].is_null()).to_pylist():
-                yield pa.RecordBatch.from_pylist(blobs.entries(folder, recursive=True), columns)
-
-    entries = spark.range(1, numPartitions=1).mapInArrow(top_level, schema)
-    if recursive:
+    entries = spark.sql("SELECT '' AS path, NULL::bigint AS size, NULL::timestamp_ntz AS modified_at")
+    columns = to_arrow_schema(entries.schema)
+
+    def open_folders(batches: Batches, to_the_bottom: bool = False) -> Batches:
+        inside = partial(BlobFolder(uri).entries, recursive=to_the_bottom)
+        with ThreadPoolExecutor(_REQUESTS_PER_TASK) as pool:
+            for batch in batches:
+                known = batch.to_pylist()
+                found = pool.map(inside, [entry["path"] for entry in known if entry["size"] is None])
+                files = [entry for entry in known if entry["size"] is not None]
+                yield pa.RecordBatch.from_pylist([*files, *chain.from_iterable(found)], columns)
+
+    entries = entries.mapInArrow(open_folders, entries.schema)
+    for to_the_bottom in (False, True) if recursive else ():
         shared_out = entries.repartition(spark.sparkContext.defaultParallelism, "path")
-        entries = shared_out.mapInArrow(with_lower_levels, schema)
+        entries = shared_out.mapInArrow(partial(open_folders, to_the_bottom=to_the_bottom), entries.schema)
     return entries.where(F.col("size").isNotNull() & ~F.col("path").rlike("(^|/)[._]"))
 
 

@@ -2,7 +2,8 @@
 
 A file can keep the name it was downloaded under, as in `7/Vendas.csv`; its modification time then counts
 as the time of the export. Or it can carry that time and an id, as in `7/2025-03-01T18-30-00_42_Vendas.csv`,
-which lets several deliveries lie side by side and survives copying.
+which lets several deliveries lie side by side and survives copying. A clinic's folder may be divided further,
+say by day, so that many tasks can list it.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,7 +21,8 @@ def deliver(files: DataFrame, inbox: str) -> None:
     """Write rows of `clinic_id`, `exported_at`, `file_id`, `file_name` and `content` into an inbox."""
     time = F.translate(F.col("exported_at").cast("string"), " :", "T-")
     name = F.concat_ws("_", time, "file_id", path_segment(F.col("file_name")))
-    write_files(files.withColumn("path", F.concat_ws("/", "clinic_id", name)), inbox)
+    path = F.concat_ws("/", "clinic_id", F.col("exported_at").cast("date"), name)
+    write_files(files.withColumn("path", path), inbox)
 
 
 def scan_inbox(spark: SparkSession, inbox: str) -> DataFrame:

@@ -5,11 +5,16 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from quayside.session import default_setting
+from quayside.session import default_settings
 from quayside.sources.scratch import written
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# State is never evicted, so it belongs on disk rather than on the heap, and only its changes are uploaded.
+_STATE_STORE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 def start_stream(
@@ -28,6 +33,7 @@ def start_stream(
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = rows.writeStream.outputMode("update").trigger(**trigger).foreachBatch(apply_written)
-    # State is never evicted, so it belongs on disk rather than on the heap.
-    with default_setting(rows.sparkSession, _STATE_STORE, _ROCKS_DB):
+    # The first start fixes the number of state partitions for good. Spark's 200 suits neither few nor many cores.
+    partitions = {"spark.sql.shuffle.partitions": str(rows.sparkSession.sparkContext.defaultParallelism)}
+    with default_settings(rows.sparkSession, {**_STATE_STORE, **partitions}):
         return writer.option("checkpointLocation", f"{table_path}.checkpoint").start()

@@ -2,7 +2,6 @@
 
 import random
 import re
-from contextlib import ExitStack
 
 import pytest
 from pyspark.sql import functions as F
@@ -17,7 +16,7 @@ from quayside.plans.exports.inspection import file_header_drift, file_strict_val
 from quayside.plans.models.finance import clinic_cash_flow
 from quayside.plans.models.sales import client_reach, sales_by_weather
 from quayside.plans.weather.backfill import weather_missing_windows
-from quayside.session import default_setting
+from quayside.session import default_settings
 from quayside.sources.scratch import snapshot
 from tests.helpers import data_files, rows_of
 
@@ -32,9 +31,7 @@ def as_if_large(spark):
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "32k",
         "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     }
-    with ExitStack() as stack:
-        for key, value in limits.items():
-            stack.enter_context(default_setting(spark, key, value))
+    with default_settings(spark, limits):
         yield
 
 
