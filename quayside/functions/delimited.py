@@ -11,7 +11,7 @@ is possessive, so that a field of any length is matched without backtracking.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from quayside.functions.arrays import let
+from quayside.functions.arrays import let, text_array
 from quayside.functions.missing import null_if_missing
 
 # In these patterns ";" stands for the separator.
@@ -22,7 +22,7 @@ _OPEN_ENDED_RECORD = rf'(?:[^"\r\n]+|(?<![^;\n]){_OPEN_QUOTE}"?|"|\r(?!\n))++'
 
 
 def _with_separator(pattern: str, separator: Column) -> Column:
-    return F.replace(F.lit(pattern.replace(";", r"\;")), F.lit(";"), separator)
+    return F.call_function("concat_ws", separator, text_array(pattern.replace(";", r"\;").split(";")))
 
 
 def split_records(text: Column, separator: Column, open_ended: bool = False) -> Column:
@@ -54,8 +54,8 @@ def split_fields(record: Column, separator: Column) -> Column:
 
 def field_at(record: Column, separator: Column, place: Column) -> Column:
     """Only the field at a place from 0, still in its quotes; null if there is none. The rest is not looked at."""
-    after_n_fields = _with_separator(rf"\A(?>{_FIELD};){{N}}({_FIELD})", separator)
-    pattern = F.replace(after_n_fields, F.lit("N"), place.cast("string"))
+    earlier_field, wanted_field = (_with_separator(part, separator) for part in (rf"\A(?>{_FIELD};)", f"({_FIELD})"))
+    pattern = F.concat(earlier_field, F.lit("{"), place, F.lit("}"), wanted_field)
     return F.when(place >= 0, F.get(F.regexp_extract_all(record, pattern, 1), 0))
 
 

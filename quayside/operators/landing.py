@@ -7,13 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.datasets import DailyDataset, Dataset
-from quayside.functions.text import column_named
 from quayside.operators.current import CLINIC_DAY
-from quayside.operators.frames import with_columns_once
-from quayside.operators.layout import find_layout, text_table
+from quayside.operators.layout import Layout, find_layout, lay_out, layout_places, text_table
 from quayside.operators.parts import PART_BYTES, decoded_parts, read_parts
 from quayside.operators.publish import clinic_table, day_table, replace_scopes, with_clinic_bucket
-from quayside.operators.records import FILE_ORIGIN, FILE_VERSION, judge_files, open_exports
+from quayside.operators.records import FILE_ORIGIN, FILE_VERSION, dated_records, judge_files, open_exports
 from quayside.operators.versions import newest_versions
 from quayside.sources.formats import LANDING_CSV
 from quayside.sources.scratch import written
@@ -21,7 +19,7 @@ from quayside.sources.stored import StoredTable
 
 _log = logging.getLogger(__name__)
 
-_OWN_COLUMNS = (*FILE_ORIGIN, "record_no", "days", "date", "clinic_bucket")
+_OWN_COLUMNS = (*FILE_ORIGIN, "record_no", "date", "clinic_bucket")
 
 
 @dataclass(frozen=True)
@@ -32,7 +30,7 @@ class LandingZone:
     beside `clinic_id`, `exported_at`, `file_id` and `record_no`, which say where a record came from.
 
     The ledger also lists the days that each file holds. So which file stands for a clinic's day is settled
-    among one row per file, and the records of a file that gains nothing are never cut into columns.
+    among one row per file, and records that a newer file replaces are never cut into columns.
 
     Attributes:
         inbox: the folder that the files are read from. Without one, their rows must carry their `content`.
@@ -93,22 +91,23 @@ class LandingZone:
     def _ledger(self, dataset: Dataset) -> StoredTable:
         return StoredTable(self.spark, f"{self.output}/ledger/{dataset.name}")
 
-    def _records(self, opened: DataFrame, dataset: Dataset, *carried: str) -> DataFrame:
-        layout = find_layout(opened, _OWN_COLUMNS, dataset.fields, self.table(dataset).schema())
-        return text_table(opened, layout, *FILE_ORIGIN, *carried)
+    def _layout(self, files: DataFrame, dataset: Dataset) -> Layout:
+        return find_layout(files, _OWN_COLUMNS, dataset.fields, self.table(dataset).schema())
 
-    def _publish_days(self, opened: DataFrame, rivals: DataFrame, dataset: DailyDataset) -> None:
+    def _publish_days(self, opened: DataFrame, rivals: DataFrame, dataset: Dataset) -> None:
         gained = _gained(rivals.withColumn("date", F.explode("days")), CLINIC_DAY)
         with written(gained.groupBy(*FILE_ORIGIN).agg(F.collect_set("date").alias("days"))) as winners:
-            records = self._records(opened.join(winners, list(FILE_ORIGIN)), dataset, "days")
-            dated = with_columns_once(records, date=dataset.date_format.day(column_named(dataset.date_field)))
-            rows = dated.where(F.array_contains("days", F.col("date"))).drop("days")
+            files = opened.join(winners, list(FILE_ORIGIN))
+            layout = self._layout(files, dataset)
+            records = dated_records(files, *FILE_ORIGIN, "days", layout_places(layout).alias("places"))
+            rows = lay_out(records.where("array_contains(days, date)"), layout, *FILE_ORIGIN, "record_no", "date")
             replace_scopes(self.table(dataset), rows, winners.select("clinic_id", F.explode("days").alias("date")))
 
     def _publish_snapshots(self, opened: DataFrame, rivals: DataFrame, dataset: Dataset) -> None:
         table = self.table(dataset)
         with written(with_clinic_bucket(_gained(rivals, ("clinic_id",)), table)) as winners:
-            rows = self._records(opened.join(winners, list(FILE_ORIGIN)), dataset, "clinic_bucket")
+            files = opened.join(winners, list(FILE_ORIGIN))
+            rows = text_table(files, self._layout(files, dataset), *FILE_ORIGIN, "clinic_bucket")
             replace_scopes(table, rows, winners.select("clinic_id", "clinic_bucket"))
 
 

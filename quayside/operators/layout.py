@@ -12,7 +12,7 @@ from quayside.functions.arrays import index_of, let
 from quayside.functions.delimited import unquote
 from quayside.functions.headers import repeat_numbers
 from quayside.functions.missing import MISSING_MARKERS, with_nulls
-from quayside.operators.records import each_record
+from quayside.operators.records import each_record, record_fields
 
 # Spark's CSV reader takes no wider table. More names than this mean that data was taken for headers.
 MAX_COLUMNS = 20_000
@@ -78,26 +78,26 @@ def layout_places(layout: Layout) -> Column:
     return let(field_keys(F.col("names")), lambda keys: F.transform(wanted, lambda key: index_of(keys, key)))
 
 
-def text_table(
-    opened: DataFrame, layout: Layout, *carried: str, with_text: bool = False, markers: Sequence[str] = MISSING_MARKERS
-) -> DataFrame:
-    """One row per record: the `carried` columns of its file, `record_no`, and the columns of the layout.
-
-    `with_text` also keeps the `record` as it was written.
-    """
+def lay_out(records: DataFrame, layout: Layout, *kept: str, markers: Sequence[str] = MISSING_MARKERS) -> DataFrame:
+    """The `kept` columns and those of the layout, for rows of `each_record` that carry `layout_places` as `places`."""
     fields = F.col("fields")
-    records = each_record(opened, *carried, layout_places(layout).alias("places")).withColumn(
+    cut = records.withColumn("fields", record_fields()).withColumn(
         "fields", F.when(F.col("record").contains('"'), F.transform(fields, unquote)).otherwise(fields)
     )
-    kept = [*carried, "record_no", "record"] if with_text else [*carried, "record_no"]
     values = {f"value_{place}": f"get(fields, places[{place}])" for place in range(len(layout))}
-    table = records.selectExpr(*kept, *[f"{value} AS {name}" for name, value in values.items()])
+    table = cut.selectExpr(*kept, *[f"{value} AS {name}" for name, value in values.items()])
     if values:
         table = with_nulls(table, *values, markers=markers)
     schema = StructType(table.schema.fields[: len(kept)] + layout_fields(layout))
     return table.toDF(*schema.names).to(schema)
 
 
+def text_table(opened: DataFrame, layout: Layout, *carried: str, markers: Sequence[str] = MISSING_MARKERS) -> DataFrame:
+    """One row per record: the `carried` columns of its file, `record_no`, and the columns of the layout."""
+    records = each_record(opened, *carried, layout_places(layout).alias("places"))
+    return lay_out(records, layout, *carried, "record_no", markers=markers)
+
+
 def declared_table(opened: DataFrame, dataset: Dataset) -> DataFrame:
     """The `text_table` of a dataset's usual columns. If none of the files is of the dataset, it has no rows."""
     files = opened.where(F.col("file_name") == dataset.file_name)

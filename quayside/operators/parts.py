@@ -16,7 +16,7 @@ from quayside.functions.encoding import byte_string, decode_text
 from quayside.operators.frames import with_columns_once
 from quayside.sources.files import read_lines, read_ranges
 
-PART_BYTES = 16 * 1024**2
+PART_BYTES = 8 * 1024**2
 
 
 def whole_parts(files: DataFrame, text: Column) -> DataFrame:

@@ -55,7 +55,7 @@ def load_exports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def each_record(opened: DataFrame, *carried: str | Column, keep_empty: bool = False) -> DataFrame:
-    """One row per record: the `carried` columns, `record_no` from 1, the `separator`, its text and its `fields`.
+    """One row per record: the `carried` columns, `record_no` from 1, its text as `record`, and the `separator`.
 
     With `keep_empty`, a part without records gives one row whose `record` is null.
     """
@@ -64,12 +64,13 @@ def each_record(opened: DataFrame, *carried: str | Column, keep_empty: bool = Fa
     records = per_part.select("*", F.posexplode_outer("records").alias("place", "record"))
     if not keep_empty:
         records = records.where("record IS NOT NULL")
-    return records.withColumns(
-        {
-            "record_no": F.col("records_before") + F.col("place") + 1,
-            "fields": split_fields(F.col("record"), F.col("separator")),
-        }
-    ).drop("records_before", "records", "place")
+    record_no = F.expr("records_before + place + 1")
+    return records.withColumn("record_no", record_no).drop("records_before", "records", "place")
+
+
+def record_fields() -> Column:
+    """The fields, still in their quotes, of a row of `each_record`."""
+    return split_fields(F.col("record"), F.col("separator"))
 
 
 def every_place() -> Column:

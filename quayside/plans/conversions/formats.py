@@ -10,7 +10,7 @@ from quayside.functions.missing import with_nulls
 from quayside.functions.numbers import parse_number
 from quayside.operators.convert import convert, convert_rows, inferred_types
 from quayside.operators.layout import find_layout, text_table
-from quayside.operators.records import each_record
+from quayside.operators.records import each_record, record_fields
 from quayside.operators.weather import RESPONSE_FIELDS, open_responses, usable
 from quayside.session import run_folder
 from quayside.sources.formats import LANDING_CSV
@@ -54,7 +54,7 @@ def csv_type_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """The type that each column of each weather response gets when the response is read alone, without a schema."""
     responses = _usable_responses(spark, data_dir).withColumn("columns", F.array_remove(F.array_distinct("names"), ""))
     places = F.transform("columns", lambda name: index_of(F.col("names"), name)).alias("places")
-    values = values_at(F.col("fields"), F.col("places"))
+    values = values_at(record_fields(), F.col("places"))
     cells = each_record(responses, "fetch_id", "columns", places).select(
         "fetch_id", F.inline(F.arrays_zip(F.col("columns").alias("column_name"), values.alias("value")))
     )

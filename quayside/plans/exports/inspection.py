@@ -10,9 +10,9 @@ from quayside.functions.encoding import LEGACY_ENCODING, decode_text, detect_enc
 from quayside.functions.headers import unique_names
 from quayside.functions.missing import with_nulls
 from quayside.operators.code_pages import guess_code_pages
-from quayside.operators.frames import union_all, with_group_least
+from quayside.operators.frames import union_all, with_columns_once, with_group_least
 from quayside.operators.layout import declared_table
-from quayside.operators.records import dataset_files, each_record, judge_files, load_exports
+from quayside.operators.records import dataset_files, each_record, judge_files, load_exports, record_fields
 from quayside.operators.versions import successive_pairs
 from quayside.sources.scratch import snapshot
 from quayside.sources.stored import store
@@ -89,7 +89,7 @@ def file_ragged_records(spark: SparkSession, data_dir: str, output: str | None =
     opened = load_exports(spark, data_dir)
     records = each_record(opened, "file_id", F.array_size("header").alias("header_count"))
     field_count = F.array_size("fields")
-    ragged = records.where(field_count != F.col("header_count")).select(
+    ragged = with_columns_once(records, fields=record_fields()).where(field_count != F.col("header_count")).select(
         "file_id",
         "record_no",
         F.when(field_count > F.col("header_count"), "long").otherwise("short").alias("kind"),

@@ -12,8 +12,8 @@ from quayside.functions.headers import unique_names
 from quayside.functions.numbers import parse_amount
 from quayside.functions.text import sql_text
 from quayside.operators.frames import union_all
-from quayside.operators.layout import find_layout, text_table
-from quayside.operators.records import every_place, load_exports, record_values, with_shape_fault
+from quayside.operators.layout import find_layout, lay_out, layout_places, text_table
+from quayside.operators.records import each_record, every_place, load_exports, record_values, with_shape_fault
 from quayside.session import concurrently, run_folder
 from quayside.sources.files import write_files
 from quayside.sources.scratch import written
@@ -56,7 +56,7 @@ def sales_files_lenient_load(spark: SparkSession, data_dir: str, output: str | N
     origin = ["clinic_id", "file_id", "record_no", "outcome"]
     opened = load_exports(spark, data_dir).where(F.col("file_name") == SALES.file_name)
     layout = find_layout(opened, [*origin, "record", "width", "sale_time", "amount"], SALES.fields)
-    measured = opened.withColumn("width", F.array_size("header"))
+    per_file = ["clinic_id", "file_id", F.array_size("header").alias("width"), layout_places(layout).alias("places")]
     time_text = F.col(SALES.date_field)
     outcome = (
         F.when(is_long(F.col("record"), F.lit(SALES.separator), F.col("width")), "long")
@@ -66,7 +66,7 @@ def sales_files_lenient_load(spark: SparkSession, data_dir: str, output: str | N
     )
     is_loaded = F.col("outcome") == "loaded"
     records = (
-        text_table(measured, layout, "clinic_id", "file_id", "width", with_text=True)
+        lay_out(each_record(opened, *per_file), layout, "clinic_id", "file_id", "record_no", "record", "width")
         .withColumns({"sale_time": TIME_FORMAT.time(time_text), "amount": parse_amount(F.col(SALES.amount_field))})
         .withColumn("outcome", outcome)
         .withColumn("record", F.when(~is_loaded, F.col("record")))

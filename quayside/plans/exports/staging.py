@@ -10,7 +10,15 @@ from quayside.functions.delimited import file_text, landing_line, values_at
 from quayside.functions.headers import unique_names
 from quayside.operators.current import CLINIC_DAY
 from quayside.operators.parts import whole_parts
-from quayside.operators.records import FILE_VERSION, dated_records, every_place, judge_files, load_exports, open_text
+from quayside.operators.records import (
+    FILE_VERSION,
+    dated_records,
+    every_place,
+    judge_files,
+    load_exports,
+    open_text,
+    record_fields,
+)
 from quayside.operators.transfer import NameFilter, Route, day_in_name, transfer_files
 from quayside.operators.versions import newest_versions
 from quayside.session import on_all_cores, run_folder
@@ -50,7 +58,7 @@ def export_day_files(spark: SparkSession, data_dir: str, output: str | None = No
         won = newest.groupBy("file_id").agg(F.collect_set("date").alias("days"))
         header_line = landing_line(unique_names(F.col("header"))).alias("header_line")
         carried = ["clinic_id", "file_id", "days", header_line, every_place().alias("places")]
-        line = landing_line(values_at(F.col("fields"), F.col("places"))).alias("line")
+        line = landing_line(values_at(record_fields(), F.col("places"))).alias("line")
         # The lines of a day file are some of those of one export, and that fitted a single value.
         days = (
             dated_records(opened.join(won, "file_id"), *carried)

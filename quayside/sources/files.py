@@ -104,7 +104,7 @@ def _run(writes: DataFrame, root: str) -> None:
 def _shared_out(ranges: DataFrame, total_bytes: int) -> DataFrame:
     # A listing is tiny beside its files, so Spark cannot tell by itself how many tasks they are worth.
     tasks = max(ranges.sparkSession.sparkContext.defaultParallelism, total_bytes // _BYTES_PER_TASK)
-    return ranges.repartition(tasks, "path", "start")
+    return ranges.repartition(tasks)
 
 
 def _for_each(rows: DataFrame, root: str, action: Callable[..., dict], arguments: list[str], results: str) -> DataFrame:
