@@ -12,7 +12,7 @@ from quayside.operators.layout import Layout, find_layout, lay_out, layout_place
 from quayside.operators.parts import PART_BYTES, decoded_parts, read_parts
 from quayside.operators.publish import clinic_table, day_table, replace_scopes, with_clinic_bucket
 from quayside.operators.records import FILE_ORIGIN, FILE_VERSION, dated_records, judge_files, open_exports
-from quayside.operators.versions import newest_versions
+from quayside.operators.versions import newest_row, newest_versions
 from quayside.sources.formats import LANDING_CSV
 from quayside.sources.scratch import written
 from quayside.sources.stored import StoredTable
@@ -68,11 +68,13 @@ class LandingZone:
         pending = files.where(F.col("file_name") == dataset.file_name)
         earlier = ledger.read() if ledger.exists() else None
         if earlier is not None:
-            pending = pending.join(earlier, "file_id", "left_anti")
+            pending = pending.join(earlier, list(FILE_ORIGIN), "left_anti")
             if pending.isEmpty():
                 return
         if self.inbox:
-            parts = read_parts(pending, self.inbox, dataset.separator, self.part_bytes)
+            # A delivery that was copied to a second place in the inbox is still one delivery.
+            once = newest_row(pending, FILE_ORIGIN, ["path"])
+            parts = read_parts(once, self.inbox, dataset.separator, self.part_bytes)
         else:
             parts = decoded_parts(pending)
 

@@ -116,6 +116,7 @@ def sales_day_compaction(spark: SparkSession, data_dir: str, output: str | None
     table.recover()
     rows = load_table(spark, data_dir, SALES.row_table)
     if table.exists():
+        # Appending replaces nothing, so rows that an earlier run stored must not come again.
         rows = rows.join(snapshot(table.read().select("row_id")), "row_id", "left_anti")
     dated, load_month = dated_rows(rows, SALES), month_start(F.col("exported_at").cast("date"))
     # Without any export, one empty load still creates the table.

@@ -67,7 +67,7 @@ def rebuild_daily_sales(spark: SparkSession, output: str, database: str | None =
 def clinic_elt_run(
     spark: SparkSession, data_dir: str, output: str | None = None, run_date: date = RUN_DATE
 ) -> DataFrame:
-    """Unpack the table `export_files` into an inbox and `run_clinic_flow` on it."""
+    """Land, check, document and model the files of `export_files`: `run_clinic_flow` on an inbox made of them."""
     output = run_folder(spark, output)
     deliver(load_table(spark, data_dir, "export_files"), f"{output}/inbox")
     return run_clinic_flow(spark, f"{output}/inbox", output, run_date)

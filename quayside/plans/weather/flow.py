@@ -67,5 +67,5 @@ def run_weather_flow(
 
 
 def weather_weekly_run(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """`run_weather_flow` for every week of the table `weather_files`."""
+    """Publish, test, summarize and export every week of `weather_files`, by `run_weather_flow`."""
     return run_weather_flow(spark, table_path(data_dir, "weather_files"), run_folder(spark, output))

@@ -86,6 +86,15 @@ def test_a_run_that_stops_before_the_ledger_is_repeated_without_doubling(site, m
     assert site.zone.consumed(DEBTS).count() == 1
 
 
+def test_a_copied_delivery_lands_once_and_another_clinic_may_use_its_id(site):
+    site.deliver(DEBTS, 1, "Data\n1/3/2025\n")
+    site.deliver(DEBTS, 1, "Data\n1/3/2025\n", clinic="7/copies")
+    site.land(DEBTS)
+    site.deliver(DEBTS, 1, "Data\n1/3/2025\n", clinic=8)
+    site.land(DEBTS)
+    assert site.published(DEBTS, "clinic_id") == [(7,), (8,)]
+
+
 def test_a_snapshot_outlives_a_failed_run_but_not_a_newer_list_without_records(site, monkeypatch):
     site.deliver(CLIENTS, 1, "Nome\nAna\n")
     site.land(CLIENTS)
