@@ -9,19 +9,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.operators.frames import with_group_least
-from quayside.sources.scratch import snapshot
+from quayside.sources.scratch import Scratch, snapshot
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """For edges between `node` and `other`: each `node` with the least node of its component, as `root`.
 
     Nodes may be of any type that can be ordered. The roots themselves, and nodes without edges, get no row.
-    Every pass is written to the shared folder, so a lost executor costs at most the pass under way.
+    Every pass is written to the shared folder, so a lost executor costs at most the pass under way. Only the
+    result stays there.
     """
-    links = snapshot(_links(edges, F.greatest("node", "other"), F.least("node", "other")).distinct())
-    while not _are_stars(links):
-        links = snapshot(_small_star(_large_star(links)).distinct())
-    return links.withColumnRenamed("other", "root")
+    with Scratch(edges.sparkSession) as scratch:
+        links = scratch.table(_links(edges, F.greatest("node", "other"), F.least("node", "other")).distinct())
+        while not _are_stars(links):
+            links = scratch.replace(links, _small_star(_large_star(links)).distinct())
+        return snapshot(links.withColumnRenamed("other", "root"))
 
 
 def _links(rows: DataFrame, larger: Column, smaller: Column) -> DataFrame:

@@ -4,29 +4,74 @@ Rows that several steps need are computed once this way. Unlike a cache, the tab
 and the steps after it start from a short plan whose size the optimizer knows.
 """
 
-from collections.abc import Iterator
-from contextlib import contextmanager
+import uuid
+from collections.abc import Iterator, Mapping
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quayside.session import for_wide_tables, run_folder, shared_folder
+from quayside.session import default_settings, for_wide_tables, run_folder, shared_folder
 from quayside.sources.storage import Location
 
 
-def snapshot(rows: DataFrame) -> DataFrame:
-    """The rows as read back from a new folder, which stays, so that a job's result may depend on it."""
-    return _through(rows, run_folder(rows.sparkSession), rows.sparkSession)
+def snapshot(rows: DataFrame, bucket_by: str | None = None) -> DataFrame:
+    """The rows as read back from a new folder, which stays, so that a job's result may depend on it.
+
+    With `bucket_by`, later joins and groupings on that column do not shuffle these rows.
+    """
+    return _through(rows, run_folder(rows.sparkSession), rows.sparkSession, bucket_by)
 
 
 @contextmanager
-def written(rows: DataFrame, spark: SparkSession | None = None) -> Iterator[DataFrame]:
+def written(rows: DataFrame, spark: SparkSession | None = None, bucket_by: str | None = None) -> Iterator[DataFrame]:
     """A `snapshot` that is removed when the block ends. It is read by the rows' own session, or by `spark`."""
     spark = spark or rows.sparkSession
     with Location(spark, shared_folder(spark)).scratch("quayside-step-") as folder:
-        yield _through(rows, folder.path, spark)
+        yield _through(rows, folder.path, spark, bucket_by)
+
+
+class Scratch(ExitStack):
+    """The `written` tables of a job with many steps. Each lasts until it is released or the block ends.
+
+    `settings` apply within the block, unless the session has values of its own.
+    """
+
+    def __init__(self, spark: SparkSession, settings: Mapping[str, str] | None = None) -> None:
+        super().__init__()
+        self._tables: dict[DataFrame, ExitStack] = {}
+        self.enter_context(default_settings(spark, settings or {}))
 
+    def table(self, rows: DataFrame, bucket_by: str | None = None) -> DataFrame:
+        """Write the rows and read them back."""
+        lifetime = self.enter_context(ExitStack())
+        table = lifetime.enter_context(written(rows, bucket_by=bucket_by))
+        self._tables[table] = lifetime
+        return table
 
-def _through(rows: DataFrame, folder: str, spark: SparkSession) -> DataFrame:
+    def release(self, *tables: DataFrame) -> None:
+        """Remove tables of this block that nothing will read again."""
+        for table in tables:
+            self._tables.pop(table).close()
+
+    def replace(self, table: DataFrame, rows: DataFrame) -> DataFrame:
+        """Write the next pass of a loop, then release the `table` of the pass before."""
+        successor = self.table(rows)
+        self.release(table)
+        return successor
+
+
+def _through(rows: DataFrame, folder: str, spark: SparkSession, bucket_by: str | None) -> DataFrame:
+    if bucket_by:
+        return _through_buckets(rows, folder, spark, bucket_by)
     with for_wide_tables(rows.sparkSession):
         rows.write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
+
+
+def _through_buckets(rows: DataFrame, folder: str, spark: SparkSession, key: str) -> DataFrame:
+    """Only the catalog can describe buckets. The frame remembers them, so the entry is dropped; the files stay."""
+    name, buckets = f"quayside_{uuid.uuid4().hex}", int(spark.conf.get("spark.sql.shuffle.partitions"))
+    rows.repartition(buckets, key).write.bucketBy(buckets, key).saveAsTable(name, format="parquet", path=folder)
+    table = spark.table(name)
+    spark.sql(f"DROP TABLE {name}")
+    return table
