@@ -2,7 +2,8 @@
 
 1. Voters are gathered: fixed lexicons and patterns, and lexicons that are learned from whatever labels there are.
 2. They vote on every document, and the label model is fitted to the counts of the patterns of votes.
-3. A logistic regression on words and stems is trained on the posterior labels. It also weighs terms no voter knows.
+3. A logistic regression on the density of words and stems is trained on the posterior labels. It also weighs terms
+   that no voter knows.
 
 Only the text is ever an input of a score.
 """
@@ -20,12 +21,14 @@ from quayside.llm.common.arrays import HashIndex
 from quayside.llm.common.batches import small_batches
 from quayside.llm.common.frames import map_texts, text_or_empty, texts_of, workspace
 from quayside.llm.toxicity.label_model import LabelModel, fit_label_model
-from quayside.llm.toxicity.terms import TermCounts, collect_counts, count_terms, telling_terms, word_hashes
+from quayside.llm.toxicity.terms import Occurrences, collect_occurrences, find_terms, telling_terms, word_hashes
 from quayside.llm.toxicity.voters import LEXICONS, PATTERNS, Voters, induced_lexicons
 
 # The driver holds one row for each pattern of votes, so two to this power at most.
-_MOST_VOTERS = 20
-_LASSO, _RIDGE, _SWEEPS = 0.1, 0.002, 60
+_MOST_VOTERS = 24
+# A weight's ridge penalty is this over the square of its term's evidence. Listed words count as well attested.
+_RIDGE, _EVIDENCE_OF_LISTED_WORD, _AMPLE_EVIDENCE = 40.0, 30.0, 100.0
+_SWEEPS = 40
 
 
 @dataclass(frozen=True)
@@ -46,8 +49,8 @@ class ToxicityModel:
         def toxicity(texts: pa.Array) -> pa.Array:
             margins = [np.empty(0)]
             for batch in small_batches([pa.record_batch({"text": texts})]):
-                rows, terms, counts = count_terms(batch["text"], index)
-                margins.append(bias + np.bincount(rows, weights[terms] * _damped(counts), len(batch)))
+                rows, terms, densities = find_terms(batch["text"], index)
+                margins.append(bias + np.bincount(rows, weights[terms] * densities, len(batch)))
             return pa.array(_logistic(np.concatenate(margins)))
 
         return toxicity(F.make_valid_utf8(text_or_empty(column)))
@@ -80,8 +83,8 @@ def fit_toxicity(
             texts.join(known.dropna(), "doc_id").groupBy("key").agg(F.avg("target").alias("target"))
         )
         sample = scratch.table(_sample(texts, labelled, sample_texts))
-        hashes, kinds = telling_terms(sample, max_terms)
-        voters = Voters({**given, **induced_lexicons(hashes, kinds, *collect_counts(sample, hashes))}, patterns)
+        terms = telling_terms(sample, max_terms)
+        voters = Voters({**given, **induced_lexicons(terms, *collect_occurrences(sample, terms.hashes))}, patterns)
         if not 0 < len(voters.names) <= _MOST_VOTERS:
             raise ValueError(f"There must be 1 to {_MOST_VOTERS} voters, the learned ones included.")
 
@@ -89,10 +92,13 @@ def fit_toxicity(
         label_model, posteriors = _posterior_labels(scratch.table(votes.join(labelled, "key", "left")), voters)
 
         sample = scratch.replace(sample, _sample(texts, posteriors, sample_texts))
-        terms = np.concatenate([telling_terms(sample, max_terms)[0], *given.values()])
-        terms = terms[np.sort(np.unique(terms, return_index=True)[1])]
-        weights, bias = _logistic_regression(*collect_counts(sample, terms), len(terms))
-    return ToxicityModel(terms[weights > 0], weights[weights > 0], bias, voters.names, label_model)
+        terms = telling_terms(sample, max_terms)
+        listed = np.setdiff1d(np.concatenate([terms.hashes[:0], *given.values()]), terms.hashes)
+        hashes = np.concatenate([terms.hashes, listed])
+        evidence = np.append(terms.evidence, np.full(len(listed), _EVIDENCE_OF_LISTED_WORD))
+        penalties = _RIDGE / np.minimum(evidence, _AMPLE_EVIDENCE) ** 2
+        weights, bias = _logistic_regression(*collect_occurrences(sample, hashes), penalties)
+    return ToxicityModel(hashes[weights > 0], weights[weights > 0], bias, voters.names, label_model)
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
@@ -119,30 +125,23 @@ def _posterior_labels(votes: DataFrame, voters: Voters) -> tuple[LabelModel, Dat
     return model, votes.join(posteriors, "votes").select("key", F.coalesce("target", "p").alias("target"))
 
 
-def _damped(counts: np.ndarray) -> np.ndarray:
-    return np.log2(1 + counts)
-
-
 def _logistic(margins: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -margins))
 
 
-def _logistic_regression(counts: TermCounts, targets: np.ndarray, features: int) -> tuple[np.ndarray, float]:
-    """Sparse weights and a bias for soft targets, by coordinate descent.
-
-    Weights are not negative, so no padding with harmless words can hide abuse.
-    """
-    order = np.argsort(counts.terms, kind="stable")
-    edges = np.searchsorted(counts.terms[order], np.arange(1, features))
-    columns = list(zip(np.split(counts.rows[order], edges), np.split(_damped(counts.counts[order]), edges)))[:features]
-    weights, bias = np.zeros(features), -2.0
+def _logistic_regression(found: Occurrences, targets: np.ndarray, penalties: np.ndarray) -> tuple[np.ndarray, float]:
+    """Weights and a bias for soft targets, by coordinate descent. No weight is negative, so no word excuses abuse."""
+    order = np.argsort(found.terms, kind="stable")
+    edges = np.searchsorted(found.terms[order], np.arange(len(penalties) + 1))
+    columns = [(found.rows[own], found.densities[own].astype(float)) for own in np.split(order, edges)[1:-1]]
+    weights, bias = np.zeros(len(penalties)), -2.0
     margins = np.full(len(targets), bias)
     for _ in range(_SWEEPS):
         for term, (rows, values) in enumerate(columns):
             chances = _logistic(margins[rows])
-            slope = values @ (chances - targets[rows]) + _LASSO + _RIDGE * weights[term]
-            curvature = values**2 @ (chances * (1 - chances)) + _RIDGE
-            step = min(max(-slope / curvature, -1.0, -weights[term]), 2.0)
+            slope = values @ (chances - targets[rows]) + penalties[term] * weights[term]
+            curvature = values**2 @ (chances * (1 - chances)) + penalties[term]
+            step = min(max(-slope / curvature, -1.0, -weights[term]), 1.0)
             weights[term] += step
             margins[rows] += step * values
         chances = _logistic(margins)

@@ -1,6 +1,6 @@
 """A generative model of how voters behave on toxic and on harmless texts (Ratner et al., NeurIPS 2016).
 
-The true class is hidden. Given the class, each voter depends on one other voter, so that correlated voters are not
+The true class is hidden. Given the class, a voter may depend on one other voter, so that correlated voters are not
 counted twice. Expectation maximisation alternates between the posterior class of each pattern of votes, and the tree
 of dependencies (Chow and Liu, 1968) with its probabilities. It needs only how often each pattern occurs.
 """
@@ -12,7 +12,9 @@ import numpy as np
 # Imagined texts on which a voter stays silent or fires: harmless ones, then toxic ones. They keep every probability
 # above zero, and say which of the two hidden classes is the toxic one.
 _PRIOR_COUNTS = np.array([[1.0, 0.01], [0.5, 0.5]])
-_ROUNDS = 30
+_ROUNDS = 100
+# Weaker dependence, as a share of the voters' entropy, is left out: a tree would use it to explain the class away.
+_LEAST_DEPENDENCE = 0.2
 
 
 @dataclass(frozen=True)
@@ -22,7 +24,7 @@ class LabelModel:
     prevalence: float
     precision: np.ndarray
     recall: np.ndarray
-    # The mutual information of each two voters given the class, and the voter that each depends on; -1 for none.
+    # The dependence of each two voters given the class, from 0 to 1, and the voter that each depends on; -1 for none.
     dependence: np.ndarray
     parents: np.ndarray
     posterior: np.ndarray
@@ -37,8 +39,8 @@ def fit_label_model(votes: np.ndarray, unlabelled: np.ndarray, harmless: np.ndar
         weights = np.stack([harmless + unlabelled * (1 - posterior), toxic + unlabelled * posterior])
         prevalence = (weights[1].sum() + 0.1) / (weights.sum() + 1)
         joint = _joint_counts(votes, weights)
-        dependence = _mutual_information(joint)
-        parents = _strongest_tree(dependence)
+        dependence = _dependence(joint)
+        parents = _strongest_forest(dependence)
         log_odds = np.log(prevalence / (1 - prevalence)) + _log_likelihood_ratio(votes, joint, parents)
         posterior = (1 + np.tanh(log_odds / 2)) / 2
     fired = weights @ votes + _PRIOR_COUNTS[:, 1:]
@@ -54,19 +56,21 @@ def _joint_counts(votes: np.ndarray, weights: np.ndarray) -> np.ndarray:
     return counts.transpose(0, 2, 4, 1, 3) + np.einsum("ca,cb->cab", _PRIOR_COUNTS, _PRIOR_COUNTS)[:, None, None]
 
 
-def _mutual_information(joint: np.ndarray) -> np.ndarray:
+def _dependence(joint: np.ndarray) -> np.ndarray:
+    """The mutual information of each two voters given the class, over the larger of their entropies."""
     in_class = joint.sum(axis=(3, 4), keepdims=True)
     if_independent = joint.sum(axis=3, keepdims=True) * joint.sum(axis=4, keepdims=True) / in_class
-    return (joint * np.log(joint / if_independent) / in_class.sum(axis=0)).sum(axis=(0, 3, 4))
+    information = (joint * np.log(joint / if_independent)).sum(axis=(0, 3, 4))
+    return information / (1 + np.maximum.outer(information.diagonal(), information.diagonal()))
 
 
-def _strongest_tree(dependence: np.ndarray) -> np.ndarray:
-    """The parents in the maximum spanning tree from the first voter on."""
+def _strongest_forest(dependence: np.ndarray) -> np.ndarray:
+    """The parents in the maximum spanning tree, without its weak edges."""
     parents, in_tree = np.full(len(dependence), -1), np.arange(len(dependence)) == 0
     while not in_tree.all():
         crossing = np.where(in_tree[:, None] & ~in_tree, dependence, -np.inf)
         parent, child = np.unravel_index(crossing.argmax(), crossing.shape)
-        parents[child], in_tree[child] = parent, True
+        parents[child], in_tree[child] = parent if crossing.max() >= _LEAST_DEPENDENCE else -1, True
     return parents
 
 

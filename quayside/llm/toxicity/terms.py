@@ -1,6 +1,5 @@
 """Terms, which are words and their first bytes, and finding the terms that tell toxic texts from others."""
 
-import math
 from collections.abc import Iterator
 from functools import partial
 from typing import NamedTuple
@@ -11,25 +10,35 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quayside.llm.common.arrays import HashIndex, factorize, row_numbers, run_offsets
+from quayside.llm.common.arrays import GOLDEN, HashIndex, factorize, row_numbers
 from quayside.llm.common.batches import flat_list, list_column
 from quayside.llm.common.frames import map_texts
 from quayside.llm.common.words import BY_PUNCTUATION, Words
 
 # A kind of term is a stem of so many bytes, or the whole word. Stems catch inflections that no list holds.
 WHOLE_WORD = 0
-KINDS = (WHOLE_WORD, 4, 5, 6)
+KINDS = (WHOLE_WORD, 4, 5, 6, 7)
 
 # The log-likelihood ratio from which a term's leaning is not put down to chance.
-_LEAST_EVIDENCE = 4.0
+_LEAST_EVIDENCE = 6.0
+# A term's density is its count over the length of the text, in units of so many words and plus one unit.
+_WORDS_PER_UNIT = 200
 
 
-class TermCounts(NamedTuple):
-    """How often listed terms occur in texts, sorted by the text's row."""
+class Terms(NamedTuple):
+    """Terms with their kind and the evidence that they lean to toxic texts."""
+
+    hashes: np.ndarray
+    kinds: np.ndarray
+    evidence: np.ndarray
+
+
+class Occurrences(NamedTuple):
+    """Which listed terms occur in which texts and how densely, sorted by the text's row."""
 
     rows: np.ndarray
     terms: np.ndarray
-    counts: np.ndarray
+    densities: np.ndarray
 
 
 def word_hashes(words: list[str]) -> np.ndarray:
@@ -37,40 +46,47 @@ def word_hashes(words: list[str]) -> np.ndarray:
     return Words(pc.utf8_lower(pa.array(words, pa.string())), BY_PUNCTUATION).hashes()
 
 
-def count_terms(texts: pa.Array, index: HashIndex) -> TermCounts:
-    """Count the terms of the index in each text."""
+def find_terms(texts: pa.Array, index: HashIndex) -> Occurrences:
+    """The terms of the index in each text."""
     words = Words(pc.utf8_lower(texts), BY_PUNCTUATION)
     positions, terms = (np.concatenate(parts) for parts in zip(*map(index.find, _terms_by_kind(words))))
-    cells, counts = np.unique((np.searchsorted(words.offsets, positions, "right") - 1) << 32 | terms, return_counts=True)
-    return TermCounts(cells >> 32, cells & 0xFFFFFFFF, counts)
+    rows = np.searchsorted(words.offsets, positions, "right") - 1
+    cells, counts = np.unique(rows << 32 | terms, return_counts=True)
+    rows, terms = np.divmod(cells, 1 << 32)
+    return Occurrences(rows, terms, counts / (1 + np.diff(words.offsets)[rows] / _WORDS_PER_UNIT))
+
 
+def telling_terms(sample: DataFrame, limit: int) -> Terms:
+    """The terms whose texts are most clearly toxic by their `target`, the clearest first.
 
-def telling_terms(sample: DataFrame, limit: int) -> tuple[np.ndarray, np.ndarray]:
-    """The hashes and kinds of the terms whose texts are most clearly toxic by their `target`, the clearest first."""
-    base_rate = sample.agg(F.avg("target")).first()[0]
+    A stem is used as often as a text has different words with it, so a stem with many forms stands out early.
+    """
+    base_rate = sample.agg(F.round(F.avg("target"), 9)).first()[0]
     if base_rate is None or not 0 < base_rate < 1:
-        return np.empty(0, np.uint64), np.empty(0, np.int64)
-    texts, share = F.col("texts"), F.least(F.col("toxic") / F.col("texts"), F.lit(1 - 1e-12))
-    evidence = texts * (share * F.log(share / base_rate) + (1 - share) * F.log((1 - share) / (1 - base_rate)))
+        return Terms(np.empty(0, np.uint64), np.empty(0, np.int64), np.empty(0))
+    uses, share = F.col("uses"), F.least(F.col("toxic") / F.col("uses"), F.lit(1 - 1e-12))
+    evidence = uses * (share * F.log(share / base_rate) + (1 - share) * F.log((1 - share) / (1 - base_rate)))
     best = (
-        map_texts(sample, _term_totals, "term long, kind long, texts long, toxic double", max_bytes=2 << 20)
+        map_texts(sample, _term_totals, "term long, kind long, uses long, toxic double", max_bytes=2 << 20)
         .groupBy("term", "kind")
-        .agg(F.sum("texts").alias("texts"), F.round(F.sum("toxic"), 6).alias("toxic"))
-        .where((share > math.sqrt(base_rate)) & (share >= 0.5) & (evidence >= _LEAST_EVIDENCE))
-        .orderBy(evidence.desc(), "term")
+        .agg(F.sum("uses").alias("uses"), F.round(F.sum("toxic"), 6).alias("toxic"))
+        .where(share > max(base_rate, 0.5))
+        .select("term", "kind", evidence.alias("evidence"))
+        .where(F.col("evidence") >= _LEAST_EVIDENCE)
+        .orderBy(F.desc("evidence"), "term")
         .limit(limit)
-        .toArrow()
     )
-    return best["term"].to_numpy().view(np.uint64), best["kind"].to_numpy()
+    hashes, kinds, evidence = (column.to_numpy() for column in best.toArrow().columns)
+    return Terms(hashes.view(np.uint64), kinds, evidence)
 
 
-def collect_counts(sample: DataFrame, hashes: np.ndarray) -> tuple[TermCounts, np.ndarray]:
-    """The counts of some terms in a bounded sample, and its targets, on the driver."""
-    schema = "key long, target double, terms array<int>, counts array<int>"
-    rows = map_texts(sample, partial(_count_lists, HashIndex(hashes)), schema).toArrow().sort_by("key")
+def collect_occurrences(sample: DataFrame, hashes: np.ndarray) -> tuple[Occurrences, np.ndarray]:
+    """Some terms in a bounded sample, and its targets, on the driver."""
+    schema = "key long, target double, terms array<int>, densities array<float>"
+    rows = map_texts(sample, partial(_term_lists, HashIndex(hashes)), schema).toArrow().sort_by("key")
     terms, offsets = flat_list(rows["terms"].combine_chunks())
-    counts, _ = flat_list(rows["counts"].combine_chunks())
-    return TermCounts(row_numbers(offsets), terms, counts), rows["target"].to_numpy()
+    densities, _ = flat_list(rows["densities"].combine_chunks())
+    return Occurrences(row_numbers(offsets), terms, densities), rows["target"].to_numpy()
 
 
 def _terms_by_kind(words: Words) -> Iterator[np.ndarray]:
@@ -78,23 +94,23 @@ def _terms_by_kind(words: Words) -> Iterator[np.ndarray]:
 
 
 def _term_totals(batch: pa.RecordBatch) -> dict:
-    words, targets = Words(pc.utf8_lower(batch["text"]), BY_PUNCTUATION), batch["target"].to_numpy()
-    rows, parts = row_numbers(words.offsets), []
+    words = Words(pc.utf8_lower(batch["text"]), BY_PUNCTUATION)
+    rows = row_numbers(words.offsets)
+    distinct, _ = factorize(words.hashes() + rows.view(np.uint64) * GOLDEN)
+    targets, parts = batch["target"].to_numpy()[rows[distinct]], []
     for kind, hashes in zip(KINDS, _terms_by_kind(words)):
-        examples, numbers = factorize(hashes)
-        cells = np.sort(numbers << 32 | rows)
-        cells = cells[run_offsets(cells)[:-1]]
-        toxic = np.bincount(cells >> 32, targets[cells & 0xFFFFFFFF]).astype(float)
-        parts.append((hashes[examples].view(np.int64), np.full(len(examples), kind), np.bincount(cells >> 32), toxic))
-    return dict(zip(("term", "kind", "texts", "toxic"), map(np.concatenate, zip(*parts))))
+        examples, numbers = factorize(hashes[distinct])
+        totals = np.bincount(numbers), np.bincount(numbers, targets).astype(float)
+        parts.append((hashes[distinct[examples]].view(np.int64), np.full(len(examples), kind), *totals))
+    return dict(zip(("term", "kind", "uses", "toxic"), map(np.concatenate, zip(*parts))))
 
 
-def _count_lists(index: HashIndex, batch: pa.RecordBatch) -> dict:
-    rows, terms, counts = count_terms(batch["text"], index)
+def _term_lists(index: HashIndex, batch: pa.RecordBatch) -> dict:
+    rows, terms, densities = find_terms(batch["text"], index)
     offsets = np.searchsorted(rows, np.arange(len(batch) + 1))
     return {
         "key": batch["key"],
         "target": batch["target"],
         "terms": list_column(terms.astype(np.int32), offsets),
-        "counts": list_column(counts.astype(np.int32), offsets),
+        "densities": list_column(densities.astype(np.float32), offsets),
     }

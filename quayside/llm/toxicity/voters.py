@@ -7,7 +7,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from quayside.llm.common.arrays import HashIndex
-from quayside.llm.toxicity.terms import KINDS, WHOLE_WORD, TermCounts, count_terms
+from quayside.llm.toxicity.terms import KINDS, WHOLE_WORD, Occurrences, Terms, find_terms
 
 # Common English words of abuse, by kind.
 LEXICONS = {
@@ -25,57 +25,57 @@ PATTERNS = {
     "shouting": r"\b[A-Z]{3,}( [A-Z]{2,}){2,}!{2,}",
 }
 
-_FOLDS = 2
-_LEAST_PRECISION = 0.8
+_LEAST_PRECISION = 0.7
+# A lexicon's terms are dense in a text from about two in 200 words on.
+_DENSE = 1.0
 
 
 class Voters:
-    """Lexicons of term hashes, and patterns. A text's votes are one number, with a bit for each of the `names`."""
+    """Lexicons of term hashes, and patterns. A text's votes are one number, with a bit for each of the `names`.
+
+    Each lexicon is two voters: one fires on any of its terms, and one only where they are dense.
+    """
 
     def __init__(self, lexicons: Mapping[str, np.ndarray], patterns: Mapping[str, str]) -> None:
-        self.names = [*lexicons, *patterns]
-        self._patterns = list(enumerate(patterns.values(), len(lexicons)))
+        self.names = [*(f"{name}_{voter}" for name in lexicons for voter in ("any", "dense")), *patterns]
+        self._patterns = list(patterns.values())
         hashes = np.unique(np.concatenate([np.empty(0, np.uint64), *lexicons.values()]))
-        self._index, self._bits = HashIndex(hashes), np.zeros(len(hashes), np.int64)
-        for bit, lexicon in enumerate(lexicons.values()):
-            self._bits[np.searchsorted(hashes, lexicon)] |= 1 << bit
+        self._index, self._members = HashIndex(hashes), [np.isin(hashes, lexicon) for lexicon in lexicons.values()]
 
     def votes(self, texts: pa.Array) -> np.ndarray:
         """The votes on each text."""
-        votes = np.zeros(len(texts), np.int64)
-        rows, terms, _ = count_terms(texts, self._index)
-        np.bitwise_or.at(votes, rows, self._bits[terms])
-        for bit, pattern in self._patterns:
-            votes[pc.match_substring_regex(texts, pattern).to_numpy(zero_copy_only=False)] |= 1 << bit
-        return votes
-
-
-def induced_lexicons(
-    hashes: np.ndarray, kinds: np.ndarray, counts: TermCounts, labels: np.ndarray
-) -> dict[str, np.ndarray]:
-    """Lexicons in the corpus's own languages: one for each kind of term and each fold of the labelled texts."""
+        rows, terms, densities = find_terms(texts, self._index)
+        fired = []
+        for members in self._members:
+            density = np.bincount(rows, densities * members[terms], len(texts))
+            fired += [density > 0, density >= _DENSE]
+        fired += [pc.match_substring_regex(texts, pattern).to_numpy(zero_copy_only=False) for pattern in self._patterns]
+        return (1 << np.arange(len(fired))) @ np.array(fired)
+
+
+def induced_lexicons(terms: Terms, found: Occurrences, labels: np.ndarray) -> dict[str, np.ndarray]:
+    """Lexicons in the corpus's own languages, learned from labelled texts: one for each kind of term."""
     lexicons = {}
     for kind in KINDS:
-        for fold in range(_FOLDS):
-            own = (kinds[counts.terms] == kind) & (counts.rows % _FOLDS == fold)
-            name = "words" if kind == WHOLE_WORD else f"stems_of_{kind}"
-            if terms := _cover(TermCounts(*(values[own] for values in counts)), labels):
-                lexicons[f"learned_{name}_{fold}"] = hashes[terms]
+        own = terms.kinds[found.terms] == kind
+        if chosen := _cover(Occurrences(*(values[own] for values in found)), labels):
+            lexicons["learned_words" if kind == WHOLE_WORD else f"learned_stems_of_{kind}"] = terms.hashes[chosen]
     return lexicons
 
 
-def _cover(counts: TermCounts, labels: np.ndarray) -> list[int]:
-    """Precise terms, chosen one by one for the toxic texts that they are the first to catch.
+def _cover(found: Occurrences, labels: np.ndarray) -> list[int]:
+    """Precise terms, chosen one by one for how much they help to make the lexicon amply dense in all toxic texts.
 
-    A word that merely happens to stand in toxic texts catches none that the real cause does not, and is left out.
+    A word that merely happens to stand in toxic texts adds nothing to what the real cause gives, and is left out.
     """
-    rows, terms, occurrences = counts
-    precision = np.bincount(terms, labels[rows]) / np.maximum(np.bincount(terms), 1)
-    # Of terms that catch equally many texts, the one that is used more often in them wins.
-    worth = labels[rows] * (precision[terms] >= _LEAST_PRECISION) * (1.2 - 0.2 / occurrences)
-    chosen: list[int] = []
-    while (gains := np.bincount(terms, worth)).max(initial=0) >= 2:
+    rows, terms, densities = found
+    is_precise = np.bincount(terms, densities * labels[rows]) >= _LEAST_PRECISION * np.bincount(terms, densities)
+    useful = is_precise[terms] & (labels[rows] > 0)
+    rows, terms, densities = rows[useful], terms[useful], densities[useful]
+    lacking, chosen = 3 * _DENSE * labels, []
+    while (gains := np.bincount(terms, np.minimum(densities, lacking[rows]))).max(initial=0) >= 2 * _DENSE:
         chosen.append(int(gains.argmax()))
-        uncaught = ~np.isin(rows, rows[terms == chosen[-1]])
-        rows, terms, worth = rows[uncaught], terms[uncaught], worth[uncaught]
+        taken = terms == chosen[-1]
+        lacking[rows[taken]] = np.maximum(lacking[rows[taken]] - densities[taken], 0)
+        rows, terms, densities = rows[~taken], terms[~taken], densities[~taken]
     return chosen
