@@ -53,6 +53,7 @@ _HUGE_REFERENCE = re.compile(r"&#[0-9]{32,};?")
 _PATH_STEPS = 8
 # A container gets this share of the worth of the containers in it, so the tightest one around the prose wins.
 _SHARE_OF_INNER = 0.7
+_SHARE_OF_PEER = 0.2
 _BONUS_OF_ARTICLE, _BONUS_OF_HINT = 2.0, 1.3
 
 
@@ -109,8 +110,10 @@ class Page:
         return max(self.containers, key=lambda container: container.worth * container.bonus, default=None)
 
     def text_at(self, path: str) -> str:
-        """The blocks in all containers with that path, one on each line."""
-        found = (container for container in self.containers if container.path() == path)
+        """The blocks of the best container with that path and of its peers, as of a divided article, one a line."""
+        found = [container for container in self.containers if container.path() == path]
+        enough = _SHARE_OF_PEER * max((container.worth for container in found), default=0)
+        found = [container for container in found if container.worth >= enough]
         numbers = sorted({number for container in found for number in range(container.first, container.stop)})
         return "\n".join(filter(None, (self._texts[number] for number in numbers)))
 
