@@ -80,7 +80,7 @@ class Blocks:
         """Each block with the columns of the same block of the others. Bucketed tables are not shuffled for it."""
         joined = self
         for other in others:
-            rows = joined.rows.join(other.rows.hint("shuffle_hash"), "block")
+            rows = joined.rows.join(other.rows.hint("shuffle_hash"), "block", "left")
             joined = Blocks(rows, {**joined.types, **other.types}, joined.steps + other.steps)
         return joined
 
