@@ -1,11 +1,14 @@
 """Day folders to which loads are only appended, and tidying them afterwards."""
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quayside.functions.dates import month_start
 from quayside.operators.current import CLINIC_DAY
 from quayside.operators.versions import newest_row
-from quayside.sources.scratch import snapshot
+from quayside.sources.scratch import snapshot, written
 from quayside.sources.stored import StoredTable
 
 ROWS_PER_FILE = 2_000_000
@@ -16,6 +19,34 @@ def file_count() -> Column:
     return F.count_if(F.col("_metadata.row_index") == 0)
 
 
+def exported_in(month: date) -> Column:
+    """Whether `exported_at` lies in the month that starts on that day, in a form that reaches the Parquet scan."""
+    start, end = (day.cast("timestamp_ntz") for day in (F.lit(month), F.add_months(F.lit(month), 1)))
+    return (F.col("exported_at") >= start) & (F.col("exported_at") < end)
+
+
+def append_by_month(table: StoredTable, dated: DataFrame) -> DataFrame:
+    """Append rows to their days, in one load for each month of export, and return each load's `row_count` by `date`.
+
+    Finished loads are noted in `<table>_loads` and not made again, so rows that were compacted away stay away.
+    """
+    table.recover()
+    finished = StoredTable(table.spark, f"{table.path}_loads")
+    month = month_start(F.col("exported_at").cast("date")).alias("month")
+    with written(dated.groupBy(month, "date").agg(F.count("*").alias("row_count"))) as loads:
+        unfinished = loads.subtract(finished.read()) if finished.exists() else loads
+        months = sorted(month for (month,) in unfinished.select("month").distinct().collect())
+        if table.has_files():
+            # A load that stopped or has grown may be stored in part.
+            dated = dated.join(table.read().select("row_id"), "row_id", "left_anti")
+        table.declare(dated.schema)
+        for first_day in months:
+            table.append(dated.where(exported_in(first_day)))
+        if months or not finished.exists():
+            finished.replace(loads)
+    return finished.read()
+
+
 def compact_days(table: StoredTable, rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
     """Rewrite each day of a Parquet table that holds replaced rows or too many files; leave the others alone.
 

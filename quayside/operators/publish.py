@@ -1,10 +1,10 @@
 """Applying a load to a stored table.
 
 Each way of publishing gives the same table whatever order the loads come in, changes no row when a load
-comes again, and rewrites only the partitions that the load concerns.
+comes again, and rewrites only the files that hold a row which the load changes.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -16,10 +16,6 @@ from quayside.sources.formats import PARQUET, FileFormat
 from quayside.sources.scratch import written
 from quayside.sources.stored import StoredTable
 
-# A new table gets buckets to suit the cluster that first writes it.
-_BUCKETS_PER_CORE = 2
-_MOST_BUCKETS = 4096
-
 
 def day_table(spark: SparkSession, path: str, file_format: FileFormat = PARQUET) -> StoredTable:
     """A table with one `date=YYYY-MM-DD` folder per day, shared by all clinics."""
@@ -27,41 +23,32 @@ def day_table(spark: SparkSession, path: str, file_format: FileFormat = PARQUET)
 
 
 def clinic_table(spark: SparkSession, path: str, file_format: FileFormat = PARQUET) -> StoredTable:
-    """A table in `clinic_bucket=N` folders, so that one clinic's load rewrites only a small part of it."""
-    return StoredTable(spark, path, file_format, ("clinic_bucket",))
-
-
-def with_clinic_bucket(rows: DataFrame, table: StoredTable) -> DataFrame:
-    """Add the partition column of a `clinic_table`."""
-    cores = table.spark.sparkContext.defaultParallelism
-    buckets = table.fixed("buckets", min(_BUCKETS_PER_CORE * cores, _MOST_BUCKETS))
-    return rows.withColumn("clinic_bucket", F.pmod(F.xxhash64("clinic_id"), F.lit(buckets)).cast("int"))
+    """A table in which each clinic's rows lie in few files, so that its load rewrites only a small part."""
+    return StoredTable(spark, path, file_format, cluster_by=("clinic_id",))
 
 
 def replace_scopes(table: StoredTable, rows: DataFrame, scopes: DataFrame) -> None:
     """Put `rows` in place of the stored rows that match one of the `scopes`, even where there are no new ones.
 
-    The columns of `scopes` include the table's partition column.
+    The columns of `scopes` include the table's partition column, if it has one.
     """
-    table.recover()
-    if not table.has_partitions():
-        table.write_partitions(rows)
-    elif touched := table.partitions_of(scopes):
-        stored = table.read(touched)
-        table.replace(union_all([rows, stored.join(scopes, scopes.columns, "left_anti")]), touched)
+    if not table.has_files():
+        table.replace(rows)
+    elif not scopes.isEmpty():
+        files = table.files_holding(scopes)
+        table.replace_files(union_all([rows, table.read_files(files).join(scopes, scopes.columns, "left_anti")]), files)
 
 
-def upsert(table: StoredTable, rows: DataFrame, merge: Callable[[DataFrame], DataFrame]) -> None:
-    """Merge rows into a table that has one row per key.
+def upsert(table: StoredTable, rows: DataFrame, key: Sequence[str], merge: Callable[[DataFrame], DataFrame]) -> None:
+    """Merge rows into a table that has one row per `key`, which includes any partition column.
 
     `merge` reduces any number of rows to one per key, and must not care for their order or for repeats.
-    A key must lie within one partition.
     """
-    table.recover()
-    if not table.has_partitions():
-        table.write_partitions(merge(rows))
-    elif touched := table.partitions_of(rows):
-        table.replace(merge(table.read(touched).unionByName(rows)), touched)
+    if not table.has_files():
+        table.replace(merge(rows))
+        return
+    files = table.files_holding(rows.select(*key))
+    table.replace_files(merge(table.read_files(files).unionByName(rows)), files)
 
 
 def publish_newest(table: StoredTable, rows: DataFrame) -> None:
@@ -71,56 +58,68 @@ def publish_newest(table: StoredTable, rows: DataFrame) -> None:
     passed over.
     """
     scope = ["clinic_id", *table.partition_by]
-    table.recover()
-    if not table.has_partitions():
-        table.write_partitions(keep_newest(rows, scope, ["exported_at"]))
+    if not table.has_files():
+        table.replace(keep_newest(rows, scope, ["exported_at"]))
         return
-    with written(newest_versions(rows, scope, ["exported_at"])) as offered:
-        stored = table.read(table.partitions_of(offered))
+    with written(rows) as rows:
+        offered = newest_versions(rows, scope, ["exported_at"])
+        stored = table.located(rows)
         # The window holds two rows at most: the stored export and the offered one.
         is_newest = F.col("exported_at") == F.max("exported_at").over(Window.partitionBy(*scope))
         _keep_standing(table, stored, rows, _slices(stored, offered).withColumn("stands", is_newest))
 
 
+def withdraw_exports(table: StoredTable, dated: DataFrame, exports: DataFrame) -> None:
+    """Make a day table what it would be had some `exports` never come, from all `dated` rows that it was offered.
+
+    Withdrawn exports are listed in `<table>_withdrawn`, so that a later withdrawal does not bring them back.
+    """
+    withdrawn = StoredTable(table.spark, f"{table.path}_withdrawn")
+    upsert(withdrawn, exports.select(*EXPORT), EXPORT, DataFrame.distinct)
+    table.recover()
+    days = table.read().select(*CLINIC_DAY, "exported_at").distinct()
+    with written(days.join(withdrawn.read(), list(EXPORT), "left_semi").select(*CLINIC_DAY)) as lost:
+        remaining = dated.join(lost, list(CLINIC_DAY), "left_semi").join(withdrawn.read(), list(EXPORT), "left_anti")
+        replace_scopes(table, keep_newest(remaining, CLINIC_DAY, ["exported_at"]), lost)
+
+
 def refresh_spans(table: StoredTable, dated: DataFrame) -> None:
     """Publish exports so that each replaces its clinic's rows from its first to its last day, gaps included.
 
     The spans are kept in `<table>_spans`, because an old export that comes late must not refill a gap.
     """
-    table.recover()
     with written(dated.select(*CLINIC_DAY, "exported_at").distinct()) as offered:
         spans = StoredTable(table.spark, f"{table.path}_spans")
         spans.append(_spans(offered, "date", "date"))
         # The rows of one export may have come in several loads.
         known = _spans(spans.read(), "first_day", "last_day")
-        if not table.has_partitions():
-            table.write_partitions(dated.join(_uncovered(offered, known).where("stands"), offered.columns, "left_semi"))
+        if not table.has_files():
+            table.replace(dated.join(_uncovered(offered, known).where("stands"), offered.columns, "left_semi"))
             return
-        first_day, last_day = offered.agg(F.min("date"), F.max("date")).first()
-        stored = table.read().where(F.col("date").between(first_day, last_day))
+        calendar = offered.agg(F.sequence(F.min("date"), F.max("date")).alias("days"))
+        stored = table.located(calendar.select(F.explode("days").alias("date")))
         _keep_standing(table, stored, dated, _uncovered(_slices(stored, offered), known))
 
 
 def _slices(stored: DataFrame, offered: DataFrame) -> DataFrame:
-    """One row per slice, which is what one export has in one partition: whether it `is_stored` and `is_offered`."""
-    sides = stored.select(*offered.columns, F.lit(True).alias("is_stored")).union(offered.select("*", F.lit(False)))
+    """One row per slice, which is what one export has in one partition: its stored `files`, and if it `is_offered`."""
+    sides = union_all([stored.select(*offered.columns, "stored_file"), offered])
     return sides.groupBy(offered.columns).agg(
-        F.bool_or("is_stored").alias("is_stored"), F.bool_or(~F.col("is_stored")).alias("is_offered")
+        F.collect_set("stored_file").alias("files"), F.bool_or(F.col("stored_file").isNull()).alias("is_offered")
     )
 
 
 def _keep_standing(table: StoredTable, stored: DataFrame, rows: DataFrame, slices: DataFrame) -> None:
-    """Rewrite the partitions that lose a slice which no longer `stands`, or gain rows of one that does."""
+    """Add the new rows of each slice that `stands`, and rewrite the files that hold one which no longer does."""
     key = ["clinic_id", *table.partition_by, "exported_at"]
     with written(slices) as slices:
-        standing, continued = slices.where("stands"), slices.where("stands AND is_stored AND is_offered")
-        changes = slices.where("stands != is_stored").select(*table.partition_by)
-        if not continued.isEmpty():
+        concerned = slices.where("is_offered OR NOT stands").select("stands", F.explode("files")).distinct().collect()
+        if any(stands for stands, _ in concerned):
+            continued = slices.where("stands AND is_offered")
             rows = rows.join(stored.join(continued, key, "left_semi"), "row_id", "left_anti")
-            changes = changes.union(rows.join(continued, key, "left_semi").select(*table.partition_by))
-        if changed := table.partitions_of(changes):
-            both = union_all([table.only(stored, changed), rows])
-            table.replace(both.join(standing, key, "left_semi").select(both.columns), changed)
+        outdated = [path for stands, path in concerned if not stands]
+        both = union_all([table.read_files(outdated), rows])
+        table.replace_files(both.join(slices.where("stands"), key, "left_semi").select(both.columns), outdated)
 
 
 def _spans(rows: DataFrame, first: str, last: str) -> DataFrame:

@@ -7,17 +7,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.datasets import DEBTS, SALES, DailyDataset
-from quayside.functions.dates import TIME_FORMAT, format_day, month_start
+from quayside.functions.dates import TIME_FORMAT, format_day, wall_clock
 from quayside.functions.numbers import parse_amount, total
-from quayside.operators.compaction import compact_days, file_count
-from quayside.operators.current import EXPORT, SALE_LINE, dated_rows, load_dated, with_date
+from quayside.operators.compaction import append_by_month, compact_days, file_count
+from quayside.operators.current import CLINIC_DAY, EXPORT, SALE_LINE, dated_rows, load_dated, with_date
 from quayside.operators.publish import (
     clinic_table,
     day_table,
     publish_newest,
     refresh_spans,
     upsert,
-    with_clinic_bucket,
+    withdraw_exports,
 )
 from quayside.operators.versions import newest_row, two_loads
 from quayside.plans.defaults import FIRST_SALES_DAY, SECOND_CLINIC_LOAD
@@ -73,6 +73,39 @@ def sales_day_republish(
     )
 
 
+def sales_export_rollback(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    faulty_from: datetime = datetime(2025, 6, 1),
+    faulty_until: datetime = datetime(2025, 7, 1),
+) -> DataFrame:
+    """Publish the sales, then withdraw the exports of a period, which brings back the days that they had replaced.
+
+    Tells for each clinic's day whether it was `kept`, `restored` from an older export, or `removed`.
+    """
+    table = day_table(spark, f"{run_folder(spark, output)}/sales_by_day")
+    dated, exported_at = load_dated(spark, data_dir, SALES), F.col("exported_at")
+    is_faulty = (exported_at >= wall_clock(faulty_from)) & (exported_at < wall_clock(faulty_until))
+    publish_newest(table, dated)
+    before = snapshot(
+        table.read().groupBy(*CLINIC_DAY).agg(F.count("*").alias("rows_before"), F.bool_or(is_faulty).alias("lost"))
+    )
+    withdraw_exports(table, dated, load_table(spark, data_dir, SALES.row_table).where(is_faulty))
+    after = (
+        table.read()
+        .groupBy(*CLINIC_DAY, "exported_at")
+        .agg(F.count("*").alias("rows_after"), total(parse_amount(F.col("amount"))).alias("amount_total"))
+    )
+    outcome = F.when(~F.col("lost"), "kept").when(exported_at.isNotNull(), "restored").otherwise("removed")
+    return (
+        before.join(after, list(CLINIC_DAY), "left")
+        .select(*CLINIC_DAY, outcome.alias("outcome"), "rows_before", "rows_after", "exported_at", "amount_total")
+        .withColumnRenamed("date", "sale_date")
+        .fillna(0, ["rows_after", "amount_total"])
+    )
+
+
 def debts_full_refresh(
     spark: SparkSession, data_dir: str, output: str | None = None, second_load: datetime = SECOND_CLINIC_LOAD
 ) -> DataFrame:
@@ -113,17 +146,9 @@ def sales_range_read(
 def sales_day_compaction(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Append the sales to day folders in monthly loads, then compact each day to its current rows in few files."""
     table = day_table(spark, f"{run_folder(spark, output)}/sales_appended")
-    table.recover()
-    rows = load_table(spark, data_dir, SALES.row_table)
-    if table.exists():
-        # Appending replaces nothing, so rows that an earlier run stored must not come again.
-        rows = rows.join(snapshot(table.read().select("row_id")), "row_id", "left_anti")
-    dated, load_month = dated_rows(rows, SALES), month_start(F.col("exported_at").cast("date"))
-    # Without any export, one empty load still creates the table.
-    for (month,) in sorted(rows.select(load_month).distinct().collect()) or [(None,)]:
-        table.append(dated.where(load_month == month))
-    before = compact_days(table).select("date", "rows_before")
-
+    loads = append_by_month(table, load_dated(spark, data_dir, SALES))
+    before = loads.groupBy("date").agg(F.sum("row_count").alias("rows_before"))
+    compact_days(table)
     after = (
         table.read()
         .groupBy("date")
@@ -161,5 +186,5 @@ def sales_line_upsert(
     )
     table = clinic_table(spark, f"{run_folder(spark, output)}/sale_lines")
     for load in two_loads(versions, "exported_at", second_load):
-        upsert(table, with_clinic_bucket(load, table), latest_sale_lines)
+        upsert(table, load, SALE_LINE, latest_sale_lines)
     return table.read().select(versions.columns)

@@ -67,7 +67,7 @@ def weather_summary_upsert(
     table = week_table(spark, f"{run_folder(spark, output)}/weather_summary_merged")
     for load in two_loads(load_days(spark, data_dir), "fetched_at", second_load):
         fetches = summarize(load, *CITY_WEEK, "fetched_at").withColumn("first_fetched_at", F.col("fetched_at"))
-        upsert(table, fetches, latest_summaries)
+        upsert(table, fetches, CITY_WEEK, latest_summaries)
     cutoff = wall_clock(second_load)
     change = (
         F.when(F.col("fetched_at") < cutoff, "kept")

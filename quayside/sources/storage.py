@@ -50,9 +50,15 @@ class Location:
             for status in self._files.listStatus(self._hadoop_path):
                 yield status.getPath().getName()
 
-    def size(self) -> int:
-        """The bytes of this file, or of all files in this folder."""
-        return self._files.getContentSummary(self._hadoop_path).getLength()
+    def data_names(self) -> list[str]:
+        """The `names` that Spark's readers take for data."""
+        return [name for name in self.names() if name[0] not in "._"]
+
+    def move_to(self, target: "Location") -> None:
+        """Give this file or folder a new name that is not taken."""
+        self._files.mkdirs(target._hadoop_path.getParent())
+        if not self._files.rename(self._hadoop_path, target._hadoop_path):
+            raise OSError(f"Could not move {self.path} to {target.path}.")
 
     def make_folder(self) -> None:
         """Create this folder and its parents, unless they exist."""

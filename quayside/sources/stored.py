@@ -2,19 +2,22 @@
 
 import json
 from collections.abc import Callable, Iterable, Sequence
+from contextlib import nullcontext
 from dataclasses import dataclass
-from functools import cached_property, partial
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from quayside.functions.text import sql_text
-from quayside.session import concurrently, default_setting, for_wide_tables, on_all_cores, run_folder
+from quayside.functions.text import partition_folder, sql_text
+from quayside.session import default_setting, for_wide_tables, on_all_cores, run_folder
 from quayside.sources.formats import PARQUET, FileFormat
 from quayside.sources.storage import Location
+from quayside.sources.swap import PREFIX, Swap
 
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+_USUAL_MAX_COLUMNS = 20_480
 
 Arrangement = Callable[[DataFrame], DataFrame]
 
@@ -26,17 +29,19 @@ class StoredTable:
     Any tool can read the folder. Beside it, `<path>.meta` holds what plain folders lack:
 
     * The schema, because neither CSV files nor a table without rows can tell their own.
-    * A safety copy of the new rows while stored rows are being replaced. Spark's overwrite drops the
-      old files before the new ones are in place; if a run stops in between, the next one finishes
-      the rewrite from the copy.
+    * New files while they are swapped in. Wherever a run stops, `read` gives the whole table, either as it was or
+      as it was to be, and the next write finishes the swap.
+    * Under `retired`, the files that were replaced. They are never removed.
 
-    A table has one writer at a time. A folder that holds anything else is never overwritten.
+    A table has one writer at a time. A folder that holds anything else is never written to. Rows that agree in
+    `cluster_by` are kept in few files, so that changing them rewrites little else.
     """
 
     spark: SparkSession
     path: str
     file_format: FileFormat = PARQUET
     partition_by: tuple[str, ...] = ()
+    cluster_by: tuple[str, ...] = ()
 
     def schema(self) -> StructType | None:
         """The table's columns, partition columns last; None if it was never written."""
@@ -47,24 +52,18 @@ class StoredTable:
         """Whether the table was ever written, even without rows."""
         return bool(self._schema_notes())
 
-    def fixed(self, name: str, first_choice: int) -> int:
-        """A number that the table's layout depends on. It is noted when first asked for, and never changes."""
-        note = self._meta / name
-        if not note.exists():
-            note.write_note(str(first_choice))
-        return int(note.read_note())
+    def has_files(self) -> bool:
+        """Whether the table has any data file."""
+        return any(folder.data_names() for folder in self._folders())
 
     def partitions(self) -> list[str]:
         """The values, as text, for which the first partition column has a folder, such as `2025-02-01`.
 
-        This and the methods that take such a list are for columns of bounded range: days, weeks or buckets.
+        This and the methods that take such a list are for columns of bounded range: days or weeks.
         """
         prefix = f"{self.partition_by[0]}="
-        return sorted(name.removeprefix(prefix) for name in self._folder.names() if name.startswith(prefix))
-
-    def has_partitions(self) -> bool:
-        """Whether any row was ever written to a partitioned table."""
-        return any(name.startswith(f"{self.partition_by[0]}=") for name in self._folder.names())
+        names = {name for folder in self._folders() for name in folder.names()}
+        return sorted(name.removeprefix(prefix) for name in names if name.startswith(prefix))
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The `partitions` that rows belong in."""
@@ -77,17 +76,28 @@ class StoredTable:
 
     def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
         """The whole table, or only some of its `partitions()`, in which case no other is even listed."""
-        schema = self.schema()
-        if schema is None:
-            raise FileNotFoundError(f"No table has been written to {self.path}.")
-        if partitions is None:
-            paths = [self.path]
-        else:
-            paths = [self._partition_path(value) for value in sorted(set(partitions) & set(self.partitions()))]
-        if not paths:
-            return no_rows(self.spark, schema)
-        reader = self.file_format.reader(self.spark).schema(schema).option("basePath", self.path)
-        return load_folders(self.spark, reader, paths)
+        wanted = None if partitions is None else {f"{self.partition_by[0]}={value}" for value in partitions}
+        parts = [
+            self._load(folder, [""] if wanted is None else sorted(wanted.intersection(folder.names())))
+            for folder in self._folders()
+        ]
+        return reduce(DataFrame.union, parts)
+
+    def located(self, keys: DataFrame) -> DataFrame:
+        """The stored rows of the partitions that `keys` fall in, each with the relative path of its `stored_file`."""
+        self.recover()
+        rows = self.read(self.partitions_of(keys) if self.partition_by else None)
+        path = F.concat_ws("/", *map(partition_folder, self.partition_by), "_metadata.file_name")
+        return rows.withColumn("stored_file", path if rows.inputFiles() else F.lit(None).cast("string"))
+
+    def files_holding(self, keys: DataFrame) -> list[str]:
+        """The relative paths of the files with a row that matches one of `keys`, which include any partition column."""
+        matches = self.located(keys).join(keys.distinct(), keys.columns, "left_semi")
+        return sorted(path for (path,) in matches.select("stored_file").distinct().collect())
+
+    def read_files(self, paths: Sequence[str]) -> DataFrame:
+        """The rows of some files, by their relative paths."""
+        return self._load(self._folder, paths)
 
     def declare(self, schema: StructType) -> None:
         """Note a schema before any file has it, so that every stored file can be read under the newest note."""
@@ -103,15 +113,12 @@ class StoredTable:
     def append(self, rows: DataFrame) -> None:
         """Add rows as new files."""
         self.recover()
-        self._write(rows, "append")
+        self.declare(rows.schema)
+        self._write(rows, self._folder)
 
-    def write_partitions(self, rows: DataFrame) -> None:
-        """Overwrite the partitions that the rows fall in, without a safety copy.
-
-        For rows that a rerun can make again from their source. Rows read from this table need `replace`.
-        """
-        self.recover()
-        self._write(rows, "overwrite")
+    def write_partitions(self, rows: DataFrame, arrange: Arrangement | None = None) -> None:
+        """Make `rows` the content of the partitions that they fall in."""
+        self._swap_in(rows, Location.data_names, arrange)
 
     def replace(
         self, rows: DataFrame, partitions: Sequence[str] | None = None, arrange: Arrangement | None = None
@@ -121,31 +128,17 @@ class StoredTable:
         The rows may be computed from the table itself. A given partition in which no row falls ends
         up empty. `arrange` spreads the rows over the writing tasks, and so decides the number of files.
         """
-        self.recover()
-        stored = self.partitions() if self.partition_by else []
-        replaced = stored if partitions is None else sorted(set(partitions) & set(stored))
-        if not (replaced if self.partition_by else self.exists()):
-            self._write(rows, "overwrite", arrange)
-            return
-        with self._meta.scratch("copy-") as copy, for_wide_tables(self.spark):
-            rows.write.parquet((copy / "rows").path)
-            (copy / "ready").write_note(json.dumps({"schema": rows.schema.jsonValue(), "replaced": replaced}))
-            self._apply(copy, arrange)
-
-    def clear(self, partitions: Iterable[str]) -> None:
-        """Overwrite partitions with a file that has no rows."""
-        columns = StructType([field for field in self.schema() if field.name not in self.partition_by])
+        names = None if partitions is None else [f"{self.partition_by[0]}={value}" for value in partitions]
+        self._swap_in(rows, lambda _: self._folder.data_names() if names is None else names, arrange)
 
-        def clear_one(value: str) -> None:
-            self.file_format.writer(no_rows(self.spark, columns)).save(self._partition_path(value), mode="overwrite")
-
-        concurrently(self.spark, *[partial(clear_one, partition) for partition in partitions])
+    def replace_files(self, rows: DataFrame, paths: Sequence[str]) -> None:
+        """Put `rows` in place of some files, by their relative paths. No other file is touched."""
+        self._swap_in(rows, lambda _: paths)
 
     def recover(self) -> None:
-        """Finish the rewrite that a stopped run left behind, if any. Call it before reading in order to write."""
-        for copy in [self._meta / name for name in self._meta.names() if name.startswith("copy-")]:
-            if (copy / "ready").exists() and not (copy / "applied").exists():
-                self._apply(copy)
+        """Finish the swap that a stopped run left behind, if any. Call it before reading in order to write."""
+        for swap in Swap.unfinished(self._folder, self._meta):
+            swap.finish()
 
     @cached_property
     def _folder(self) -> Location:
@@ -155,37 +148,51 @@ class StoredTable:
     def _meta(self) -> Location:
         return Location(self.spark, f"{self.path.rstrip('/')}.meta")
 
-    def _partition_path(self, value: str) -> str:
-        return f"{self.path}/{self.partition_by[0]}={value}"
+    def _folders(self) -> list[Location]:
+        others = (swap.rest_of_table() for swap in Swap.unfinished(self._folder, self._meta))
+        return [self._folder, *filter(Location.exists, others)]
 
     def _schema_notes(self) -> list[str]:
         return sorted(name for name in self._meta.names() if name.startswith("schema-") and name.endswith(".json"))
 
-    def _apply(self, copy: Location, arrange: Arrangement | None = None) -> None:
-        note = json.loads((copy / "ready").read_note())
-        rows = self.spark.read.schema(StructType.fromJson(note["schema"])).parquet((copy / "rows").path)
-        self._write(rows, "overwrite", arrange)
-        if self.partition_by:
-            self.clear(set(note["replaced"]) - set(self.partitions_of(rows)))
-        (copy / "applied").write_note("")
-
-    def _write(self, rows: DataFrame, mode: str, arrange: Arrangement | None = None) -> None:
-        self.declare(rows.schema)
-        if not self.partition_by:
-            with for_wide_tables(self.spark):
-                self.file_format.writer(rows).mode(mode).save(self.path)
+    def _load(self, folder: Location, paths: Sequence[str]) -> DataFrame:
+        schema = self.schema()
+        if schema is None:
+            raise FileNotFoundError(f"No table has been written to {self.path}.")
+        if not paths:
+            return no_rows(self.spark, schema)
+        reader = self.file_format.reader(self.spark).schema(schema).option("basePath", folder.path)
+        reader = reader.option("maxColumns", max(len(schema), _USUAL_MAX_COLUMNS))
+        # Spark would list with a task for each folder.
+        with default_setting(self.spark, _LISTING_TASKS, str(self.spark.sparkContext.defaultParallelism)):
+            return reader.load([f"{folder.path}/{path}" for path in paths])
+
+    def _swap_in(
+        self, rows: DataFrame, outgoing: Callable[[Location], Sequence[str]], arrange: Arrangement | None = None
+    ) -> None:
+        """Write the rows once, in the table's format. `outgoing` says what they replace, given their folder."""
+        self.recover()
+        if not (self.exists() and self.has_files()):
+            self.declare(rows.schema)
+            self._write(rows, self._folder, arrange)
             return
-        # Rebalancing gives a partition of ordinary size one file, and splits a hot one among several tasks.
-        arranged = arrange(rows) if arrange else rows.hint("rebalance", *self.partition_by)
-        writer = self.file_format.writer(arranged).partitionBy(*self.partition_by)
-        with for_wide_tables(self.spark), on_all_cores(self.spark):
-            writer.mode(mode).option("partitionOverwriteMode", "dynamic").save(self.path)
-
-
-def load_folders(spark: SparkSession, reader: DataFrameReader, paths: list[str]) -> DataFrame:
-    """Load partitioned folders, listing them with a task per core instead of Spark's task per folder."""
-    with default_setting(spark, _LISTING_TASKS, str(spark.sparkContext.defaultParallelism)):
-        return reader.load(paths)
+        with self._meta.scratch(PREFIX) as work:
+            swap = Swap(self._folder, self._meta, work.path.rpartition("/")[2])
+            self._write(rows, swap.incoming, arrange)
+            self.declare(rows.schema)
+            # Without partitions, Spark writes a file even for no rows.
+            if (paths := outgoing(swap.incoming)) or self.partition_by or not self._load(swap.incoming, [""]).isEmpty():
+                swap.begin(paths)
+                swap.finish()
+
+    def _write(self, rows: DataFrame, folder: Location, arrange: Arrangement | None = None) -> None:
+        if arrange:
+            rows = arrange(rows)
+        elif keys := self.partition_by or self.cluster_by:
+            # Rebalancing gives a key of ordinary size one file, and splits a hot one among several tasks.
+            rows = rows.hint("rebalance", *keys)
+        with for_wide_tables(self.spark), on_all_cores(self.spark) if self.partition_by else nullcontext():
+            self.file_format.writer(rows).partitionBy(*self.partition_by).save(folder.path, mode="append")
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:

@@ -42,7 +42,7 @@ class Warehouse:
             f"COMMENT {sql_text(comment)} LOCATION {sql_text(table.path)}"
         )
         if table.partition_by:
-            self.spark.catalog.recoverPartitions(name)
+            self.spark.sql(f"REPAIR TABLE {name} SYNC PARTITIONS")
         self.spark.catalog.refreshTable(name)
         return name
 

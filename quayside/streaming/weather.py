@@ -22,7 +22,7 @@ def start_weather_summary(days: DataFrame, table: StoredTable, every: str | None
     """
     fetches = clean_days(days).groupBy(*CITY_WEEK, "fetched_at").agg(*summary_figures(), F.count("*").alias("rows"))
     latest = partial(newest_row, key=CITY_WEEK, version=["fetched_at", "rows"])
-    return start_stream(fetches, table.path, lambda batch, _: upsert(table, batch, latest), every)
+    return start_stream(fetches, table.path, lambda batch, _: upsert(table, batch, CITY_WEEK, latest), every)
 
 
 def stream_weather_summary(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -4,8 +4,10 @@ from datetime import date, datetime
 
 import pytest
 
-from quayside.operators.compaction import compact_days
-from quayside.operators.publish import day_table, publish_newest, refresh_spans
+from quayside.datasets import SALES
+from quayside.operators.compaction import compact_days, exported_in
+from quayside.operators.current import load_dated
+from quayside.operators.publish import day_table, publish_newest, refresh_spans, withdraw_exports
 from quayside.plans.days.publishing import sales_day_compaction, sales_day_split, sales_line_upsert, sales_range_read
 from tests.helpers import data_files, rows_of, write_tables
 
@@ -61,6 +63,33 @@ def test_a_refresh_removes_vanished_days_and_a_late_export_does_not_refill_them(
     assert row_ids(table) == [3, 4, 5, 6, 8]
 
 
+def test_withdrawals_bring_back_older_days_and_touch_no_others(table, load, tmp_path):
+    rows = load((1, 7, 4, 1), (2, 7, 4, 2), (3, 7, 5, 2), (4, 7, 6, 2), (5, 7, 6, 3), (6, 8, 6, 2))
+    publish_newest(table, rows)
+    first_day = data_files(tmp_path / "table" / "date=2025-03-01")
+    withdraw_exports(table, rows, rows.where("row_id = 3"))
+    withdraw_exports(table, rows, rows.where("row_id = 4"))
+    assert row_ids(table) == [1, 2, 6]
+    assert data_files(tmp_path / "table" / "date=2025-03-01") == first_day
+
+    files = data_files(tmp_path / "table")
+    withdraw_exports(table, rows, rows.where("row_id = 4"))
+    assert data_files(tmp_path / "table") == files
+
+
+def test_a_second_compaction_run_touches_no_file(spark, samples, tmp_path):
+    sales_day_compaction(spark, f"{samples}/sf0.001", str(tmp_path))
+    files = data_files(tmp_path)
+    sales_day_compaction(spark, f"{samples}/sf0.001", str(tmp_path))
+    assert data_files(tmp_path) == files
+
+
+def test_the_month_of_a_load_reaches_the_scan(spark, samples, capsys):
+    load_dated(spark, f"{samples}/sf0.001", SALES).where(exported_in(date(2025, 3, 1))).explain("formatted")
+    (pushed,) = (line for line in capsys.readouterr().out.splitlines() if line.startswith("PushedFilters"))
+    assert "GreaterThanOrEqual(exported_at,2025-03-01" in pushed and "LessThan(exported_at,2025-04-01" in pushed
+
+
 def test_compaction_keeps_current_rows_and_splits_only_large_days(table, load, tmp_path):
     table.append(load((0, 7, 4, 1), (1, 8, 4, 1), *[(row, 7, 4, 2) for row in range(10, 60)]))
     table.append(load((2, 7, 5, 1), *[(row, 7, 5, 2) for row in range(100, 200)]))

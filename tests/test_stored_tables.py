@@ -5,13 +5,15 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from quayside.operators.publish import clinic_table, upsert
+from quayside.operators.versions import newest_row
 from quayside.session import shared_folder
 from quayside.sources.formats import LANDING_CSV
 from quayside.sources.scratch import written
 from quayside.sources.storage import Location
 from quayside.sources.stored import StoredTable, store
 from quayside.sources.warehouse import Warehouse, export_table
-from tests.helpers import Stop, data_files, put_files, rows_of
+from tests.helpers import Stop, data_files, put_files, rows_of, stop
 
 
 @pytest.fixture
@@ -28,26 +30,49 @@ def test_replacing_partitions_empties_those_without_rows_and_spares_the_others(t
     assert data_files(tmp_path / "table" / "part=2") == spared
 
 
-@pytest.mark.parametrize("backwards", [False, True])
-def test_a_rewrite_that_stopped_after_dropping_old_files_is_finished_once(spark, table, monkeypatch, backwards):
+@pytest.mark.parametrize("steps", range(8))
+def test_a_rewrite_that_stops_at_any_step_stays_readable_and_is_finished_once(spark, table, monkeypatch, steps):
     # File systems list a folder in any order.
-    names = Location.names
-    monkeypatch.setattr(Location, "names", lambda folder: iter(sorted(names(folder), reverse=backwards)))
+    names, done = Location.names, []
+    monkeypatch.setattr(Location, "names", lambda folder: iter(sorted(names(folder), reverse=steps % 2)))
 
-    def drop_then_stop(self, *_):
-        self.clear(["0", "1"])
-        raise Stop
+    def stopping(action):
+        return lambda *arguments: stop() if len(done) == steps else done.append(action(*arguments))
 
+    # The steps: a note, three folders moved out, a note, two folders moved in, a note.
     with monkeypatch.context() as patched, pytest.raises(Stop):
-        patched.setattr(StoredTable, "_write", drop_then_stop)
-        table.replace(table.read().where("id > 0"))
+        patched.setattr(Location, "move_to", stopping(Location.move_to))
+        patched.setattr(Location, "write_note", stopping(Location.write_note))
+        table.replace(table.read().where("id IN (3, 4)"))
 
+    old, new = [(number,) for number in range(6)], [(3,), (4,)]
+    assert rows_of(table.read().select("id")) == (old if steps < 5 else new)
+    assert rows_of(table.read(["1"]).select("id")) == ([(1,), (4,)] if steps < 5 else [(4,)])
     table.append(spark.range(6, 7).withColumn("part", F.col("id") % 3))
     table.recover()
-    assert rows_of(table.read().select("id")) == [(1,), (2,), (3,), (4,), (5,), (6,)]
-    table.replace(table.read().where("id = 5"))
+    assert rows_of(table.read().select("id")) == [*(new if steps else old), (6,)]
+    table.replace(table.read().where("id = 4"))
     table.recover()
-    assert rows_of(table.read()) == [(5, 2)]
+    assert rows_of(table.read()) == [(4, 1)]
+
+
+def test_a_small_batch_leaves_most_files_of_a_table_untouched(spark, tmp_path):
+    bills = clinic_table(spark, str(tmp_path / "bills"))
+    rows = spark.range(20_000).selectExpr("id % 40 AS clinic_id", "id AS bill", "0 AS version")
+    bills.replace(rows, arrange=lambda stored: stored.repartition(10, "clinic_id"))
+    before = data_files(tmp_path / "bills")
+    batch = rows.where("clinic_id = 7 AND bill < 1000").withColumn("version", F.lit(1))
+    upsert(bills, batch, ["clinic_id", "bill"], lambda versions: newest_row(versions, ["clinic_id", "bill"], ["version"]))
+    assert len(before.items() - data_files(tmp_path / "bills").items()) == 1 < len(before)
+    assert rows_of(bills.read().groupBy("version").count()) == [(0, 19_975), (1, 25)]
+
+
+def test_a_bucketed_result_is_joined_without_a_shuffle_and_leaves_no_catalog_entry(spark, capsys):
+    tables = spark.catalog.listTables()
+    with written(spark.range(100), bucket_by="id") as rows:
+        rows.groupBy("id").count().explain()
+        assert "Exchange" not in capsys.readouterr().out and rows.count() == 100
+        assert spark.catalog.listTables() == tables
 
 
 def test_rows_that_fail_to_compute_leave_the_earlier_table(spark, tmp_path):
