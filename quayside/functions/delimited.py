@@ -40,12 +40,18 @@ def first_record(text: Column, separator: Column) -> Column:
     return F.get(found, 0)
 
 
-def header_length(text: Column, separator: Column) -> Column:
+def header_length(text: Column, separator: Column, open_ended: bool = True) -> Column:
     """The characters up to and including the header's line end; null if the text ends before that."""
-    found = F.regexp_extract_all(text, _with_separator(rf"\A(?:\r?\n)*+{_OPEN_ENDED_RECORD}\r?\n", separator), 0)
+    record = _OPEN_ENDED_RECORD if open_ended else _RECORD
+    found = F.regexp_extract_all(text, _with_separator(rf"\A(?:\r?\n)*+{record}\r?\n", separator), 0)
     return F.length(F.get(found, 0))
 
 
+def closes_quote(text: Column) -> Column:
+    """Whether a quote that is open at the start of the text is closed in it."""
+    return F.replace(text, F.lit('""')).contains('"')
+
+
 def split_fields(record: Column, separator: Column) -> Column:
     """The fields of a record, still in their quotes, so that only the fields in use pay for `unquote`."""
     quote_aware = F.regexp_extract_all(F.concat(separator, record), _with_separator(f";({_FIELD})", separator), 1)

@@ -1,5 +1,7 @@
 """Detecting the encoding of a file from all of its bytes, and decoding it."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -55,6 +57,12 @@ def decode_text(content: Column, is_legacy: Column | bool = False) -> Column:
     )
 
 
+def decode_declared(content: Column, code_pages: Sequence[str], is_legacy: Column | bool = False) -> Column:
+    """The text in the row's `code_page` if that is one of `code_pages`, and else as `decode_text` finds it."""
+    declared = [F.when(F.col("code_page") == page, decode_code_page(content, page)) for page in code_pages]
+    return F.coalesce(*declared, decode_text(content, is_legacy))
+
+
 def code_page_characters(code_page: str) -> dict[int, str]:
     """The character of each byte from 128 on. An unassigned byte gives the code point of its own number."""
     return {byte: bytes([byte]).decode(code_page, errors="ignore") or chr(byte) for byte in range(0x80, 0x100)}

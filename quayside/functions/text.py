@@ -84,3 +84,10 @@ def partition_folder(*names: str) -> Column:
         return F.concat(F.lit(f"{name}="), F.when(value != "", path_segment(value)).otherwise(_NULL_PARTITION))
 
     return F.concat_ws("/", *map(level, names))
+
+
+def partition_value(path: Column, name: str) -> Column:
+    """The value that a folder `name=value` in a file's path stands for; null if there is none."""
+    escaped = F.nullif(F.regexp_extract(path, f"(?:^|/){re.escape(name)}=([^/]*)/", 1), F.lit(""))
+    value = F.try_url_decode(F.replace(escaped, F.lit("+"), F.lit("%2B")))
+    return F.when(escaped != _NULL_PARTITION, F.coalesce(value, escaped))

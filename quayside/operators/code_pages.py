@@ -5,12 +5,13 @@ a wrong one they read as rare letters, box-drawing signs, or capitals in the mid
 """
 
 import math
+from collections.abc import Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quayside.functions.encoding import LEGACY_ENCODING, byte_string, code_page_characters
+from quayside.functions.encoding import LEGACY_ENCODING, byte_string, code_page_characters, detect_encoding
 
 # The small letters outside ASCII of each language, the most frequent first.
 LETTERS = {
@@ -66,7 +67,25 @@ _OWN_CONTEXTS = {"small": 0.005, "capital": 0.005, "non_ascii": 0.8, "other": 0.
 _USUAL_ODDS = 4
 
 
-def guess_code_pages(files: DataFrame) -> DataFrame:
+def with_code_page(
+    files: DataFrame, contents: DataFrame, key: str, code_pages: Sequence[str], is_legacy: Column | bool = False
+) -> DataFrame:
+    """Add the `code_page` of each file, unless the rows declare their own or no `code_pages` are given.
+
+    A single page holds for all files. Among several, each file that is not Unicode gets the likeliest, judged by the
+    `content` of those rows of `contents` that have its `key`.
+    """
+    if not code_pages or "code_page" in files.columns:
+        return files
+    if len(code_pages) == 1:
+        return files.withColumn("code_page", F.lit(code_pages[0]))
+    legacy = contents.where((detect_encoding(F.col("content")) == LEGACY_ENCODING) | is_legacy)
+    legacy = legacy.where(~detect_encoding(F.col("content")).startswith("utf-16"))
+    guesses = guess_code_pages(legacy.select(F.col(key).alias("file_id"), "content"), code_pages)
+    return files.join(guesses.select(F.col("file_id").alias(key), "code_page"), key, "left")
+
+
+def guess_code_pages(files: DataFrame, candidates: Sequence[str] = tuple(CODE_PAGES)) -> DataFrame:
     """For each `file_id` whose `content` has a non-ASCII byte: the likeliest `code_page` and `language`.
 
     `confidence` is that code page's share of the probability of all candidates, `runner_up` the next best,
@@ -75,7 +94,7 @@ def guess_code_pages(files: DataFrame) -> DataFrame:
     # The weights have a fixed size: 4 contexts by 128 bytes by the pairs of code page and language above.
     scores = (
         _byte_counts(files)
-        .join(F.broadcast(_weights(files.sparkSession)), ["context", "byte"])
+        .join(F.broadcast(_weights(files.sparkSession, candidates)), ["context", "byte"])
         .groupBy("file_id", "code_page", "language", "log_prior")
         .agg(F.sum(F.col("count") * F.col("log_chance")).alias("fit"), F.sum("count").alias("evidence_bytes"))
         .withColumn("score", F.col("log_prior") + F.col("fit"))
@@ -88,7 +107,7 @@ def guess_code_pages(files: DataFrame) -> DataFrame:
     )
     ranking = F.sort_array(F.collect_list(F.struct(F.round("odds", 12).alias("odds"), "code_page", "language")), False)
     ranked = pages.groupBy("file_id", "evidence_bytes").agg(ranking.alias("ranking"), F.sum("odds").alias("all_odds"))
-    best, second = F.col("ranking")[0], F.col("ranking")[1]
+    best, second = F.col("ranking")[0], F.get("ranking", 1)
     return ranked.select(
         "file_id",
         best["code_page"].alias("code_page"),
@@ -113,7 +132,14 @@ def _byte_counts(files: DataFrame) -> DataFrame:
     return pairs.groupBy("file_id", context.alias("context"), F.ascii(F.substring("pair", 2, 1)).alias("byte")).count()
 
 
-def _weights(spark: SparkSession) -> DataFrame:
+def _languages(code_page: str) -> Sequence[str]:
+    """The languages that a page was made for. For an unlisted page, those of which it lacks two letters at most."""
+    characters = set(code_page_characters(code_page).values())
+    fitting = [language for language, letters in LETTERS.items() if len(set(letters) - characters) <= 2]
+    return CODE_PAGES.get(code_page) or fitting or list(LETTERS)
+
+
+def _weights(spark: SparkSession, candidates: Sequence[str]) -> DataFrame:
     weights = [
         {
             "code_page": code_page,
@@ -123,7 +149,7 @@ def _weights(spark: SparkSession) -> DataFrame:
             "byte": byte,
             "log_chance": math.log(_chance(char, context, language)),
         }
-        for code_page, languages in CODE_PAGES.items()
+        for code_page, languages in zip(candidates, map(_languages, candidates))
         for byte, char in code_page_characters(code_page).items()
         for language in languages
         for context in _KINDS_AFTER

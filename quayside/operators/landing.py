@@ -1,25 +1,32 @@
 """Landing export files: judge each file, publish the sound ones, then note them all as consumed."""
 
 import logging
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.datasets import DailyDataset, Dataset
+from quayside.datasets import DATASETS, DailyDataset, Dataset, dataset_of
 from quayside.operators.current import CLINIC_DAY
 from quayside.operators.layout import Layout, find_layout, lay_out, layout_places, text_table
-from quayside.operators.parts import PART_BYTES, decoded_parts, read_parts
-from quayside.operators.publish import clinic_table, day_table, replace_scopes, with_clinic_bucket
+from quayside.operators.parts import PART_BYTES, decoded_parts, find_ranges, parts_at
+from quayside.operators.publish import clinic_table, day_table, replace_scopes
 from quayside.operators.records import FILE_ORIGIN, FILE_VERSION, dated_records, judge_files, open_exports
 from quayside.operators.versions import newest_row, newest_versions
+from quayside.session import concurrently
+from quayside.sources.files import is_hidden
 from quayside.sources.formats import LANDING_CSV
-from quayside.sources.scratch import written
-from quayside.sources.stored import StoredTable
+from quayside.sources.scratch import Scratch, written
+from quayside.sources.stored import StoredTable, store
 
 _log = logging.getLogger(__name__)
 
-_OWN_COLUMNS = (*FILE_ORIGIN, "record_no", "date", "clinic_bucket")
+_OWN_COLUMNS = (*FILE_ORIGIN, "record_no", "date", "stored_file")
+
+Opener = Callable[[DataFrame | None], DataFrame]
+"""Gives `open_exports` of all pending files, or of those that some rows name, with the columns of those rows."""
 
 
 @dataclass(frozen=True)
@@ -30,17 +37,20 @@ class LandingZone:
     beside `clinic_id`, `exported_at`, `file_id` and `record_no`, which say where a record came from.
 
     The ledger also lists the days that each file holds. So which file stands for a clinic's day is settled
-    among one row per file, and records that a newer file replaces are never cut into columns.
+    among one row per file. Only the files that stand for something are read a second time; the text of an inbox
+    is never copied or shuffled before it is cut into records.
 
     Attributes:
         inbox: the folder that the files are read from. Without one, their rows must carry their `content`.
         part_bytes: a file of the inbox that is larger than this is shared out among several tasks.
+        code_pages: the legacy code page of all files, or several to choose from. By default the usual rule holds.
     """
 
     spark: SparkSession
     output: str
     inbox: str | None = None
     part_bytes: int = PART_BYTES
+    code_pages: Sequence[str] = ()
 
     def table(self, dataset: Dataset) -> StoredTable:
         """The published table: sales and debts by day, clients as one snapshot per clinic."""
@@ -58,6 +68,11 @@ class LandingZone:
         """The consumed files of which nothing was published, with the `verdict` that says why."""
         return self.consumed(dataset).where("NOT sound").select(*FILE_ORIGIN, "run", "verdict", "first_bad_record")
 
+    def land_all(self, files: DataFrame, run: str) -> None:
+        """`land` every dataset of an inbox's listing, and list all its other files in the table `strays`."""
+        landings = [partial(self.land, files, dataset, run) for dataset in DATASETS]
+        concurrently(self.spark, partial(store, strays(files), self.output, "strays"), *landings)
+
     def land(self, files: DataFrame, dataset: Dataset, run: str) -> None:
         """Land those of the dataset's files that no run has consumed yet. Having none is no error.
 
@@ -65,26 +80,23 @@ class LandingZone:
         so a run that stops earlier leaves them to the next one, which publishes the same rows again.
         """
         ledger = self._ledger(dataset)
-        pending = files.where(F.col("file_name") == dataset.file_name)
+        pending = files.where((F.col("file_name") == dataset.file_name) & F.col("clinic_id").isNotNull())
         earlier = ledger.read() if ledger.exists() else None
         if earlier is not None:
             pending = pending.join(earlier, list(FILE_ORIGIN), "left_anti")
             if pending.isEmpty():
                 return
-        if self.inbox:
-            # A delivery that was copied to a second place in the inbox is still one delivery.
-            once = newest_row(pending, FILE_ORIGIN, ["path"])
-            parts = read_parts(once, self.inbox, dataset.separator, self.part_bytes)
-        else:
-            parts = decoded_parts(pending)
-
-        with written(open_exports(parts)) as opened, written(judge_files(opened)) as judged:
+        with Scratch(self.spark) as scratch:
+            open_files = self._opener(pending, dataset, scratch)
+            headed = scratch.table(judge_files(open_files(None), with_names=True))
+            judged = headed.drop("names")
             rivals = judged.withColumn("is_new", F.lit(True))
             if earlier is not None:
                 concerned = earlier.join(judged.select("clinic_id").distinct(), "clinic_id", "left_semi")
                 rivals = rivals.unionByName(concerned.drop("run").withColumn("is_new", F.lit(False)))
             publish = self._publish_days if isinstance(dataset, DailyDataset) else self._publish_snapshots
-            publish(opened, rivals.where("sound"), dataset)
+            # A file without records adds no column. With line ends that are none, all its text would be column names.
+            publish(open_files, headed.where("record_count > 0"), rivals.where("sound"), dataset)
             ledger.append(judged.withColumn("run", F.lit(run)))
             if _log.isEnabledFor(logging.INFO):
                 verdicts = dict(judged.groupBy("verdict").count().collect())
@@ -93,24 +105,45 @@ class LandingZone:
     def _ledger(self, dataset: Dataset) -> StoredTable:
         return StoredTable(self.spark, f"{self.output}/ledger/{dataset.name}")
 
-    def _layout(self, files: DataFrame, dataset: Dataset) -> Layout:
-        return find_layout(files, _OWN_COLUMNS, dataset.fields, self.table(dataset).schema())
-
-    def _publish_days(self, opened: DataFrame, rivals: DataFrame, dataset: Dataset) -> None:
+    def _opener(self, pending: DataFrame, dataset: Dataset, scratch: Scratch) -> Opener:
+        sources, read = pending, partial(decoded_parts, code_pages=self.code_pages)
+        if self.inbox:
+            # A delivery that was copied to a second place in the inbox is still one delivery.
+            once = newest_row(pending, FILE_ORIGIN, ["path"])
+            ranges, size = find_ranges(once, self.inbox, dataset.separator, self.part_bytes, self.code_pages)
+            sources = scratch.table(ranges)
+            read = partial(parts_at, root=self.inbox, all_bytes=size, code_pages=self.code_pages)
+        return lambda chosen: open_exports(read(sources if chosen is None else sources.join(chosen, list(FILE_ORIGIN))))
+
+    def _winning_files(
+        self, open_files: Opener, filled: DataFrame, winners: DataFrame, dataset: Dataset
+    ) -> tuple[DataFrame, Layout]:
+        headers = filled.join(winners, list(FILE_ORIGIN), "left_semi")
+        layout = find_layout(headers, _OWN_COLUMNS, dataset.fields, self.table(dataset).schema())
+        return open_files(winners.join(filled, list(FILE_ORIGIN), "left_semi")), layout
+
+    def _publish_days(self, open_files: Opener, filled: DataFrame, rivals: DataFrame, dataset: Dataset) -> None:
         gained = _gained(rivals.withColumn("date", F.explode("days")), CLINIC_DAY)
         with written(gained.groupBy(*FILE_ORIGIN).agg(F.collect_set("date").alias("days"))) as winners:
-            files = opened.join(winners, list(FILE_ORIGIN))
-            layout = self._layout(files, dataset)
+            files, layout = self._winning_files(open_files, filled, winners, dataset)
             records = dated_records(files, *FILE_ORIGIN, "days", layout_places(layout).alias("places"))
             rows = lay_out(records.where("array_contains(days, date)"), layout, *FILE_ORIGIN, "record_no", "date")
             replace_scopes(self.table(dataset), rows, winners.select("clinic_id", F.explode("days").alias("date")))
 
-    def _publish_snapshots(self, opened: DataFrame, rivals: DataFrame, dataset: Dataset) -> None:
-        table = self.table(dataset)
-        with written(with_clinic_bucket(_gained(rivals, ("clinic_id",)), table)) as winners:
-            files = opened.join(winners, list(FILE_ORIGIN))
-            rows = text_table(files, self._layout(files, dataset), *FILE_ORIGIN, "clinic_bucket")
-            replace_scopes(table, rows, winners.select("clinic_id", "clinic_bucket"))
+    def _publish_snapshots(self, open_files: Opener, filled: DataFrame, rivals: DataFrame, dataset: Dataset) -> None:
+        with written(_gained(rivals, ("clinic_id",))) as winners:
+            rows = text_table(*self._winning_files(open_files, filled, winners, dataset), *FILE_ORIGIN)
+            replace_scopes(self.table(dataset), rows, winners.select("clinic_id"))
+
+
+def strays(files: DataFrame) -> DataFrame:
+    """The listed files that no landing takes, with the `reason`: `hidden`, `no_clinic` or `unknown_name`."""
+    reason = (
+        F.when(is_hidden(F.col("path")), "hidden")
+        .when(F.col("clinic_id").isNull(), "no_clinic")
+        .when(dataset_of(F.col("file_name")).isNull(), "unknown_name")
+    )
+    return files.select("path", "clinic_id", "size", reason.alias("reason")).dropna(subset="reason")
 
 
 def _gained(claims: DataFrame, scope: tuple[str, ...]) -> DataFrame:

@@ -14,9 +14,6 @@ from quayside.functions.headers import repeat_numbers
 from quayside.functions.missing import MISSING_MARKERS, with_nulls
 from quayside.operators.records import each_record, record_fields
 
-# Spark's CSV reader takes no wider table. More names than this mean that data was taken for headers.
-MAX_COLUMNS = 20_000
-
 # Stands between a name and its repeat number in the key of a repeated or blank header field.
 _REPEAT = "\N{SYMBOL FOR UNIT SEPARATOR}"
 
@@ -48,9 +45,7 @@ def find_layout(
     """
     fields = opened.select(F.posexplode(field_keys(F.col("names"))).alias("place", "key"))
     keys = fields.groupBy("key").agg(F.min("place").alias("place"))
-    found = [row.key for row in keys.orderBy("place", "key").take(MAX_COLUMNS + 1)]
-    if len(found) > MAX_COLUMNS:
-        raise ValueError(f"The files have more than {MAX_COLUMNS} different header fields between them.")
+    found = [row.key for row in sorted(keys.collect(), key=lambda row: (row.place, row.key))]
     known = {field.metadata["key"]: field.name for field in stored or () if "key" in field.metadata}
     return _extended(known, chain(usual, (key for key in found if keep_repeats or _REPEAT not in key)), reserved)
 

@@ -5,14 +5,18 @@ A part is a row with the `text` of a small, complete CSV file: the header of its
 
 A line break inside quotes ends no record, so a task that starts in the middle of a file cannot tell where
 records begin. Each block of lines is therefore read twice, as if it began outside quotes and as if it
-began inside. A window over these findings, one small row per block, then settles which is true.
+began inside. A window over these findings, one small row per block, then settles which is true. As in a
+small file, a quote that no later block closes is just text.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quayside.functions.delimited import header_length, split_records
-from quayside.functions.encoding import byte_string, decode_text
+from quayside.functions.delimited import closes_quote, header_length, split_records
+from quayside.functions.encoding import byte_string, decode_declared
+from quayside.operators.code_pages import with_code_page
 from quayside.operators.frames import with_columns_once
 from quayside.sources.files import read_lines, read_ranges
 
@@ -24,17 +28,28 @@ def whole_parts(files: DataFrame, text: Column) -> DataFrame:
     return files.withColumns({"text": text, "records_before": F.lit(0).cast("bigint")})
 
 
-def decoded_parts(files: DataFrame) -> DataFrame:
-    """`whole_parts` for rows that carry the bytes of a file as their `content`."""
-    return whole_parts(files, decode_text(F.col("content"))).drop("content")
+def decoded_parts(files: DataFrame, code_pages: Sequence[str] = ()) -> DataFrame:
+    """`whole_parts` for rows with a `file_id` and its bytes as `content`. See `with_code_page` for `code_pages`."""
+    files = with_code_page(files, files, "file_id", code_pages)
+    return whole_parts(files, decode_declared(F.col("content"), code_pages)).drop("content")
 
 
-def read_parts(listed: DataFrame, root: str, separator: str, part_bytes: int = PART_BYTES) -> DataFrame:
+def read_parts(
+    listed: DataFrame, root: str, separator: str, part_bytes: int = PART_BYTES, code_pages: Sequence[str] = ()
+) -> DataFrame:
     """The parts of the files in `root` whose `path` and `size` are listed, each with the columns of its file."""
+    ranges, all_bytes = find_ranges(listed, root, separator, part_bytes, code_pages)
+    return parts_at(ranges, root, all_bytes, code_pages)
+
+
+def find_ranges(
+    listed: DataFrame, root: str, separator: str, part_bytes: int = PART_BYTES, code_pages: Sequence[str] = ()
+) -> tuple[DataFrame, int]:
+    """One small row per part that says where it lies, with the columns of its file, and the bytes of all files."""
     if part_bytes % 2:
         raise ValueError("A part must have an even number of bytes, or it would cut UTF-16 in the middle of a unit.")
     is_large = F.col("size") > part_bytes
-    all_bytes, large_bytes = listed.agg(F.sum("size"), F.sum(F.when(is_large, F.col("size")))).first()
+    all_bytes, large_bytes = listed.agg(F.zeroifnull(F.sum("size")), F.sum(F.when(is_large, F.col("size")))).first()
     ranges = listed.where(~is_large).selectExpr(
         "*", "0L AS head", "0L AS start", "size AS `end`", "0L AS records_before", "false AS is_legacy"
     )
@@ -43,8 +58,15 @@ def read_parts(listed: DataFrame, root: str, separator: str, part_bytes: int = P
         blocks = listed.where(is_large).withColumn("start", start).withColumn("end", F.col("start") + part_bytes)
         probed = _probe(read_lines(blocks, root, large_bytes), F.lit(separator))
         ranges = ranges.unionByName(_cut_between_records(_with_quote_state(probed)).select(ranges.columns))
-    text = decode_text(F.col("content"), F.col("is_legacy"))
-    return read_ranges(ranges, root, all_bytes or 0).select(*listed.columns, text.alias("text"), "records_before")
+    contents = read_ranges(ranges, root, all_bytes)
+    return with_code_page(ranges, contents, "path", code_pages, F.col("is_legacy")), all_bytes
+
+
+def parts_at(ranges: DataFrame, root: str, all_bytes: int, code_pages: Sequence[str] = ()) -> DataFrame:
+    """Read and decode some or all rows of `find_ranges`."""
+    text = decode_declared(F.col("content"), code_pages, F.col("is_legacy"))
+    parts = read_ranges(ranges, root, all_bytes).withColumn("text", text)
+    return parts.drop("content", "head", "start", "end", "is_legacy")
 
 
 def _probe(blocks: DataFrame, separator: Column) -> DataFrame:
@@ -54,12 +76,17 @@ def _probe(blocks: DataFrame, separator: Column) -> DataFrame:
     def findings(records: Column) -> Column:
         # A block ends with a line feed, which is part of the last record only if its quote is still open.
         ends_inside = F.coalesce(F.try_element_at(records, F.lit(-1)).endswith("\n"), F.lit(False))
+        hidden = F.when(ends_inside, F.array_size(split_records(F.element_at(records, -1), separator)) - 1)
         return F.struct(
             F.array_size(records).alias("records"),
+            F.zeroifnull(hidden).alias("more_if_unclosed"),
             F.length(F.get(records, 0)).alias("first_length"),
             ends_inside.alias("ends_inside"),
         )
 
+    def head(open_ended: bool) -> Column:
+        return F.when(F.col("start") == 0, header_length(text, separator, open_ended) * F.col("unit_bytes"))
+
     cuts = {
         "if_outside": split_records(text, separator, open_ended=True),
         "if_inside": split_records(F.concat(F.lit('"'), text), separator, open_ended=True),
@@ -68,25 +95,30 @@ def _probe(blocks: DataFrame, separator: Column) -> DataFrame:
         with_columns_once(blocks.where(F.length("content") > 0), text=byte_string(F.col("content")))
         .withColumns(cuts)
         .withColumns({name: findings(F.col(name)) for name in cuts})
-        .withColumn("head", F.when(F.col("start") == 0, header_length(text, separator) * F.col("unit_bytes")))
+        .withColumns({"head": head(open_ended=True), "head_if_unclosed": head(open_ended=False)})
+        .withColumn("closes_quote", closes_quote(text))
         .withColumn("is_legacy", ~F.is_valid_utf8(F.col("content").cast("string")))
         .drop("content", "text")
     )
 
 
 def _with_quote_state(blocks: DataFrame) -> DataFrame:
-    """Add whether each block truly `starts_inside` quotes.
+    """Add whether each block truly `starts_inside` quotes, and whether a quote open at its end stays `unclosed`.
 
     A block either ends the same way however it started, and so settles the state, or it passes the state on,
     flipped or not. The state after a block is thus the parity of the flips since the last one that settled it.
     """
-    in_file = Window.partitionBy("path").orderBy("start")
+    whole_file = Window.partitionBy("path")
+    in_file = whole_file.orderBy("start")
     since_settled = Window.partitionBy("path", "settled").orderBy("start")
     flips = F.col("if_outside.ends_inside")
     return (
         blocks.withColumn("settled", F.count_if(flips == F.col("if_inside.ends_inside")).over(in_file))
         .withColumn("ends_inside", F.count_if(flips).over(since_settled) % 2 == 1)
         .withColumn("starts_inside", F.lag("ends_inside", default=False).over(in_file))
+        .withColumn("last_closing", F.max(F.when(F.col("closes_quote"), F.col("start")).otherwise(-1)).over(whole_file))
+        .withColumn("starts_inside", F.col("starts_inside") & (F.col("start") <= F.col("last_closing")))
+        .withColumn("unclosed", F.col("start") >= F.col("last_closing"))
     )
 
 
@@ -96,8 +128,12 @@ def _cut_between_records(blocks: DataFrame) -> DataFrame:
     in_file = whole_file.orderBy("start")
     is_first, is_inside, begun = F.col("start") == 0, F.col("starts_inside"), F.col("begun")
     carried_over_bytes = F.when(is_inside, (F.col("if_inside.first_length") - 1) * F.col("unit_bytes")).otherwise(0)
-    counted = blocks.withColumn(
-        "begun", F.when(is_inside, F.col("if_inside.records") - 1).otherwise(F.col("if_outside.records"))
+    found, unclosed = F.when(is_inside, F.col("if_inside")).otherwise(F.col("if_outside")), F.col("unclosed")
+    counted = blocks.withColumns(
+        {
+            "begun": found["records"] - is_inside.cast("int") + found["more_if_unclosed"] * unclosed.cast("int"),
+            "head": F.when(unclosed, F.col("head_if_unclosed")).otherwise(F.col("head")),
+        }
     )
     ranges = {
         "head": F.when(is_first, 0).otherwise(F.max("head").over(whole_file)).cast("bigint"),

@@ -48,6 +48,22 @@ def profile_tables(tables: Mapping[str, DataFrame]) -> DataFrame:
     return described.fillna(0, ["row_count", "missing_count", "distinct_count"])
 
 
+def sketch_tables(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """`profile_tables` with a sketched `distinct_estimate`. It shuffles one small row per column and task, no values."""
+    column, value = ["table_name", "column_name"], F.col("value")
+    cells = with_nulls(stacked("table_name", {name: text_cells(rows) for name, rows in tables.items()}), "value")
+    figures = cells.groupBy(column).agg(
+        F.count("*").alias("row_count"),
+        F.count_if(value.isNull()).alias("missing_count"),
+        F.hll_sketch_estimate(F.hll_sketch_agg(value, SKETCH_PRECISION)).alias("distinct_estimate"),
+        F.min(value).alias("min_value"),
+        F.max(value).alias("max_value"),
+        F.max(F.length(value)).cast("bigint").alias("max_length"),
+    )
+    described = _declared_columns(cells.sparkSession, tables).join(figures, column, "left")
+    return described.fillna(0, ["row_count", "missing_count", "distinct_estimate"])
+
+
 def _declared_columns(spark: SparkSession, tables: Mapping[str, DataFrame]) -> DataFrame:
     columns = [
         {"table_name": table, "column_name": name, "ordinal": ordinal, "data_type": kind}

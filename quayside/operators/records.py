@@ -18,7 +18,7 @@ from quayside.functions.headers import clean_name
 from quayside.functions.missing import with_nulls
 from quayside.operators.frames import with_columns_once
 from quayside.operators.parts import decoded_parts
-from quayside.sources.tables import load_spread
+from quayside.sources.tables import load_table
 
 FILE_VERSION = ("exported_at", "file_id")
 FILE_ORIGIN = ("clinic_id", *FILE_VERSION)
@@ -51,7 +51,7 @@ def open_exports(parts: DataFrame) -> DataFrame:
 
 def load_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     """`open_exports` for the input table `export_files`, whose files are one part each."""
-    return open_exports(decoded_parts(load_spread(spark, data_dir, "export_files")))
+    return open_exports(decoded_parts(load_table(spark, data_dir, "export_files")))
 
 
 def each_record(opened: DataFrame, *carried: str | Column, keep_empty: bool = False) -> DataFrame:
@@ -101,16 +101,18 @@ def dated_records(opened: DataFrame, *carried: str | Column) -> DataFrame:
     return with_columns_once(with_nulls(texts, "date_text"), date=day)
 
 
-def judge_files(opened: DataFrame) -> DataFrame:
+def judge_files(opened: DataFrame, with_names: bool = False) -> DataFrame:
     """One row per opened export, judged under the strict rules. Only these counts are shuffled, no records.
 
     `verdict` is the first that applies of `empty`, `long_record`, `no_date_column`, `bad_date`, `no_dates` and
     `ok`. With it come `first_bad_record`, `record_count`, `undated_count`, the set of `days` that the file
     holds, and `sound`, which says that it may be published. A file with `no_dates` is sound but holds no day.
+    `with_names` adds the `names` of its header.
     """
     day, width, record_no = F.col("date"), F.col("width"), F.col("record_no")
+    names = ["names"] if with_names else []
     findings = (
-        dated_records(opened, *FILE_ORIGIN, F.array_size("header").alias("width"))
+        dated_records(opened, *FILE_ORIGIN, *names, F.array_size("header").alias("width"))
         .withColumn("is_long", is_long(F.col("record"), F.col("separator"), width))
         .groupBy(*FILE_ORIGIN, "dataset", "width", "date_place")
         .agg(
@@ -120,6 +122,7 @@ def judge_files(opened: DataFrame) -> DataFrame:
             F.min(F.when(F.col("date_text").isNotNull() & day.isNull(), record_no)).alias("first_bad_date"),
             # The calendar bounds this set.
             F.collect_set(day).alias("days"),
+            *[F.first(name).alias(name) for name in names],
         )
     )
     verdict = (
@@ -136,6 +139,7 @@ def judge_files(opened: DataFrame) -> DataFrame:
         "record_count",
         "undated_count",
         "days",
+        *names,
         verdict.alias("verdict"),
         F.coalesce("first_long", "first_bad_date").alias("first_bad_record"),
     ).withColumn("sound", F.col("verdict").isin("ok", "no_dates"))

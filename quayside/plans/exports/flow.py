@@ -1,7 +1,7 @@
 """The whole clinic flow: land, check freshness, test, document, build."""
 
+from collections.abc import Sequence
 from datetime import date
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,11 +12,11 @@ from quayside.operators.checks import not_null, run_checks, with_freshness
 from quayside.operators.current import CLINIC_DAY
 from quayside.operators.frames import union_all
 from quayside.operators.landing import LandingZone
-from quayside.operators.profile import profile_tables
+from quayside.operators.profile import sketch_tables
 from quayside.plans.defaults import ERROR_AFTER, RUN_DATE, WARN_AFTER
 from quayside.session import concurrently, run_folder
-from quayside.sources.inbox import deliver, scan_inbox
-from quayside.sources.scratch import written
+from quayside.sources.inbox import deliver, inbox_files
+from quayside.sources.scratch import Scratch
 from quayside.sources.stored import store
 from quayside.sources.tables import load_table
 from quayside.sources.warehouse import Warehouse
@@ -29,27 +29,31 @@ _SALES_FIELDS_IN_USE = sorted({SALES.amount_field, *(check.column for check in S
 
 
 def run_clinic_flow(
-    spark: SparkSession, inbox: str, output: str, run_date: date, database: str | None = None
+    spark: SparkSession,
+    inbox: str,
+    output: str,
+    run_date: date,
+    database: str | None = None,
+    clinic_id: int | None = None,
+    code_pages: Sequence[str] = (),
 ) -> DataFrame:
     """Take the clinics' files from `inbox` to the warehouse table `daily_sales`, and report on each clinic.
 
     A clinic whose last sale is over 30 days before `run_date` is `stale`, and one whose sales fail a test has
     `failed`. Both stay published but are kept out of the model, without holding up the `built` ones.
 
-    Besides the published tables and their ledger, `output` receives `freshness`, `test_results` and `catalog`.
+    With `clinic_id`, the inbox is that one clinic's download folder. `code_pages` is as in `LandingZone`. Besides
+    the published tables and their ledger, `output` receives `strays`, `freshness`, `test_results` and `catalog`.
     """
-    zone = LandingZone(spark, output, inbox)
-    files = scan_inbox(spark, inbox)
-
-    def land(dataset: Dataset) -> DataFrame:
-        zone.land(files, dataset, run_date.isoformat())
-        return zone.table(dataset).read()
-
-    published = dict(zip(DATASETS, concurrently(spark, *[partial(land, dataset) for dataset in DATASETS])))
-    with written(published[SALES].select(*CLINIC_DAY, *_SALES_FIELDS_IN_USE)) as sales:
+    zone = LandingZone(spark, output, inbox, code_pages=code_pages)
+    with Scratch(spark) as scratch:
+        files = scratch.table(inbox_files(spark, inbox, clinic_id))
+        zone.land_all(files, run_date.isoformat())
+        published = {dataset: zone.table(dataset).read() for dataset in DATASETS}
+        sales = scratch.table(published[SALES].select(*CLINIC_DAY, *_SALES_FIELDS_IN_USE))
         freshness = store(_freshness(files, {**published, SALES: sales}, run_date), output, "freshness")
         results = store(run_checks(sales, SALES_CHECKS, by=["clinic_id"]), output, "test_results")
-        store(profile_tables({dataset.folder: rows for dataset, rows in published.items()}), output, "catalog")
+        store(sketch_tables({dataset.folder: rows for dataset, rows in published.items()}), output, "catalog")
 
         clinics = _with_outcome(freshness, results)
         model = _daily_sales(sales).join(clinics.where(F.col("outcome") == "built"), "clinic_id", "left_semi")
@@ -77,7 +81,7 @@ def _freshness(files: DataFrame, published: dict[Dataset, DataFrame], run_date:
     """What each clinic that has delivered anything has published, and how old its last sale is."""
     records = union_all(
         [
-            files.select("clinic_id"),
+            files.select("clinic_id").dropna(),
             published[CLIENTS].select("clinic_id", F.col("record_no").alias("client")),
             published[SALES].select("clinic_id", F.col("date").alias("sale_date")),
             published[DEBTS].select("clinic_id", F.col("date").alias("due_date")),

@@ -1,5 +1,6 @@
 """Ways of loading delivered files in which no file replaces another."""
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,22 +14,31 @@ from quayside.functions.numbers import parse_amount
 from quayside.functions.text import sql_text
 from quayside.operators.frames import union_all
 from quayside.operators.layout import find_layout, lay_out, layout_places, text_table
-from quayside.operators.records import each_record, every_place, load_exports, record_values, with_shape_fault
+from quayside.operators.parts import decoded_parts
+from quayside.operators.records import (
+    each_record,
+    every_place,
+    load_exports,
+    open_exports,
+    record_values,
+    with_shape_fault,
+)
 from quayside.session import concurrently, run_folder
 from quayside.sources.files import write_files
 from quayside.sources.scratch import written
 from quayside.sources.stored import store
+from quayside.sources.tables import load_table
 
 
-def file_landing_rewrite(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Rewrite each export in the landing format, as `landing/<dataset>_<file_id>.csv`, and read its lines back.
+def rewrite_exports(files: DataFrame, output: str, code_pages: Sequence[str] = ()) -> DataFrame:
+    """Rewrite each export in the landing format, as `landing/<dataset>_<file_id>.csv`, and read its `text` back.
 
     A file keeps its own columns and their order, under clean names. Files without a header or with a long
-    record are skipped, and listed in `skipped_files`.
+    record are skipped, and listed in `skipped_files`. With `code_pages`, a file is read in the one of them that
+    its row declares as `code_page`, or else in the likeliest.
     """
-    output = run_folder(spark, output)
     lines = F.transform(record_values(every_place()), landing_line)
-    with written(with_shape_fault(load_exports(spark, data_dir))) as opened:
+    with written(with_shape_fault(open_exports(decoded_parts(files, code_pages)))) as opened:
         rewritten = opened.where(F.col("fault").isNull()).select(
             F.format_string("%s_%d.csv", "dataset", "file_id").alias("path"),
             file_text(landing_line(unique_names(F.col("header"))), lines).alias("content"),
@@ -37,10 +47,14 @@ def file_landing_rewrite(spark: SparkSession, data_dir: str, output: str | None
         store(opened.where(F.col("fault").isNotNull()).select("file_id", "clinic_id", "fault"), output, "skipped_files")
 
     file_id = F.regexp_extract("_metadata.file_name", r"_(-?[0-9]+)\.csv", 1).cast("bigint").alias("file_id")
+    return files.sparkSession.read.text(f"{output}/landing", wholetext=True).select(file_id, F.col("value").alias("text"))
+
+
+def file_landing_rewrite(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Rewrite each file of `export_files` in the landing format, by `rewrite_exports`, and give its lines."""
     return (
-        spark.read.text(f"{output}/landing", wholetext=True)
-        .select(file_id, "value")
-        .select("file_id", F.posexplode(split_records(F.col("value"), F.lit("|"))).alias("place", "line"))
+        rewrite_exports(load_table(spark, data_dir, "export_files"), run_folder(spark, output))
+        .select("file_id", F.posexplode(split_records(F.col("text"), F.lit("|"))).alias("place", "line"))
         .where("place > 0")
         .select("file_id", F.col("place").cast("bigint").alias("record_no"), "line")
     )

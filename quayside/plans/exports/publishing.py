@@ -4,24 +4,30 @@ These jobs take their files from the table `export_files`, which is unpacked int
 on an inbox that clinics deliver into, call `land_inbox` with that folder.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.datasets import CLIENTS, DEBTS, SALES, Dataset
 from quayside.functions.text import column_named
-from quayside.operators.landing import LandingZone
-from quayside.session import run_folder
-from quayside.sources.inbox import deliver, scan_inbox
+from quayside.operators.landing import LandingZone, strays
+from quayside.session import concurrently, run_folder
+from quayside.sources.inbox import deliver, inbox_files
+from quayside.sources.scratch import written
+from quayside.sources.stored import store
 from quayside.sources.tables import load_table
 
 
 def land_inbox(spark: SparkSession, inbox: str, dataset: Dataset, output: str, run: str = "manual") -> DataFrame:
     """Land a dataset's new files from an inbox, and return its whole published table.
 
-    Rejected files and the count of dropped records are reported in the table `<output>/ledger/<dataset>`.
+    Rejected files and the count of dropped records are reported in the table `<output>/ledger/<dataset>`, and
+    files that belong to no dataset or clinic in `<output>/strays`.
     """
     zone = LandingZone(spark, output, inbox)
-    zone.land(scan_inbox(spark, inbox), dataset, run)
+    with written(inbox_files(spark, inbox)) as files:
+        concurrently(spark, partial(zone.land, files, dataset, run), partial(store, strays(files), output, "strays"))
     return zone.table(dataset).read()
 
 
@@ -77,12 +83,12 @@ def clinic_run_resume(spark: SparkSession, data_dir: str, output: str | None = N
     """
     output = run_folder(spark, output)
     inbox = _unpack(spark, data_dir, SALES, output)
-    files = scan_inbox(spark, inbox)
     finished = load_table(spark, data_dir, "load_log").where(F.col("state") == "done").select("file_id").distinct()
 
     zone = LandingZone(spark, output, inbox)
-    zone.land(files.join(finished, "file_id", "left_semi"), SALES, "earlier")
-    zone.land(files, SALES, "resumed")
+    with written(inbox_files(spark, inbox)) as files:
+        zone.land(files.join(finished, "file_id", "left_semi"), SALES, "earlier")
+        zone.land(files, SALES, "resumed")
 
     standing = (
         zone.table(SALES)

@@ -5,11 +5,14 @@ import posixpath
 import re
 import sys
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from functools import partial
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow import fs, orc
 from pyspark import cloudpickle
 
@@ -42,6 +45,21 @@ class BlobFolder:
             for info in self._files.get_file_info(selector)
         ]
 
+    def read(self, path: str) -> dict:
+        """All of a small file as `content`; None if there is no such file."""
+        try:
+            with self._files.open_input_file(self._resolve(path)) as file:
+                return {"content": file.read()}
+        except FileNotFoundError:
+            return {"content": None}
+
+    def read_orc(self, path: str, names: Sequence[str]) -> pa.Table:
+        """These text columns of a small ORC file, null where it lacks one. A missing file has no rows."""
+        content = self.read(path)["content"]
+        table = pa.table({}) if content is None else orc.read_table(pa.BufferReader(content))
+        absent = pa.nulls(len(table), pa.string())
+        return pa.table({name: table[name] if name in table.schema.names else absent for name in names})
+
     def read_range(self, path: str, size: int, head: int, start: int, end: int) -> dict:
         """As `content`, the first `head` bytes of a file of known size, and then those from `start` to `end`."""
         with self._files.open_input_file(self._resolve(path)) as file:
@@ -67,13 +85,17 @@ class BlobFolder:
         """Create or replace a file, which appears whole or not at all, and give the `size` found there."""
         return self._write_pieces(path, [content])
 
-    def write_orc(self, path: str, content: list[list[str | None]], names: Sequence[str]) -> dict:
-        """`write` records of text as an ORC file with these columns."""
-        columns = [pa.array([record[place] for record in content], pa.string()) for place in range(len(names))]
+    def write_orc(self, path: str, content: pa.StructArray, names: Sequence[str]) -> dict:
+        """`write` records as an ORC file with these column names."""
         buffer = pa.BufferOutputStream()
-        orc.write_table(pa.table(columns, names), buffer)
+        orc.write_table(pa.table(content.flatten(), names), buffer)
         return self.write(path, buffer.getvalue())
 
+    def write_lines(self, batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
+        """`write` the files whose `path` and `line`s come in order, never holding more than a batch of a file."""
+        for path, pieces in groupby(_joined_lines(batches), itemgetter(0)):
+            yield {"path": path, **self._write_pieces(path, map(itemgetter(1), pieces))}
+
     def copy(self, path: str, source_path: str, source: "BlobFolder") -> dict:
         """`write` the bytes of a file of another folder, without ever holding all of them."""
         with source._files.open_input_file(source._resolve(source_path)) as file:
@@ -98,6 +120,13 @@ class BlobFolder:
         return f"{self._root}/{path}".rstrip("/")
 
 
+def _joined_lines(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[str, bytes]]:
+    for batch in batches:
+        paths = pc.run_end_encode(batch["path"])
+        lines = pa.ListArray.from_arrays([0, *paths.run_ends.to_pylist()], batch["line"])
+        yield from zip(paths.values.to_pylist(), pc.binary_join(lines, b"").to_pylist())
+
+
 def _one_byte_per_unit(data: bytes, unit: np.dtype) -> bytes:
     if unit.itemsize == 1:
         return data

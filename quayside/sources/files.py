@@ -8,13 +8,14 @@ ones, which have to be reported.
 from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from functools import partial
-from itertools import chain
+from itertools import chain, islice
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from quayside.session import on_all_cores
 from quayside.sources.blobs import BlobFolder
@@ -25,10 +26,16 @@ Batches = Iterator[pa.RecordBatch]
 # Object stores answer slowly but in parallel, so every task keeps several requests open.
 _REQUESTS_PER_TASK = 8
 _BYTES_PER_TASK = 128 * 1024**2
+_ROWS_PER_BATCH = 10_000
+
+
+def is_hidden(path: Column) -> Column:
+    """Whether a part of the path starts with `.` or `_`, as those of markers, checksums and unfinished files do."""
+    return path.rlike("(^|/)[._]")
 
 
 def list_files(spark: SparkSession, root: str, recursive: bool = True) -> DataFrame:
-    """The files in `root`, but for hidden ones: relative `path`, `size` and `modified_at` in UTC.
+    """All files in `root`: relative `path`, `size` and `modified_at` in UTC.
 
     Two levels of subfolders are shared out among tasks, so that one large subfolder is listed by many.
     A `root` that does not exist has no files.
@@ -44,13 +51,37 @@ def list_files(spark: SparkSession, root: str, recursive: bool = True) -> DataFr
                 known = batch.to_pylist()
                 found = pool.map(inside, [entry["path"] for entry in known if entry["size"] is None])
                 files = [entry for entry in known if entry["size"] is not None]
-                yield pa.RecordBatch.from_pylist([*files, *chain.from_iterable(found)], columns)
+                rows = chain(files, chain.from_iterable(found))
+                while some := list(islice(rows, _ROWS_PER_BATCH)):
+                    yield pa.RecordBatch.from_pylist(some, columns)
 
     entries = entries.mapInArrow(open_folders, entries.schema)
     for to_the_bottom in (False, True) if recursive else ():
         shared_out = entries.repartition(spark.sparkContext.defaultParallelism, "path")
         entries = shared_out.mapInArrow(partial(open_folders, to_the_bottom=to_the_bottom), entries.schema)
-    return entries.where(F.col("size").isNotNull() & ~F.col("path").rlike("(^|/)[._]"))
+    return entries.where(F.col("size").isNotNull())
+
+
+def read_files(files: DataFrame, root: str) -> DataFrame:
+    """Add the `content` of the small file at each row's relative `path`; null if there is none. Nothing is listed."""
+    return _for_each(_shared_out(files), root, BlobFolder.read, ["path"], "content binary")
+
+
+def read_orc_files(files: DataFrame, root: str, names: Sequence[str]) -> DataFrame:
+    """Like `read_files` for all-text ORC: each row once for every record of its file, with these columns of it."""
+    uri = Location(files.sparkSession, root).uri
+
+    def read(batches: Batches) -> Batches:
+        read_file = partial(BlobFolder(uri).read_orc, names=names)
+        with ThreadPoolExecutor(_REQUESTS_PER_TASK) as pool:
+            for batch in batches:
+                tables = list(pool.map(read_file, batch["path"].to_pylist()))
+                rows = batch.take(np.repeat(np.arange(len(batch)), [len(table) for table in tables]))
+                records = pa.concat_tables(tables).combine_chunks()
+                yield from pa.table(rows.columns + records.columns, [*rows.schema.names, *names]).to_batches()
+
+    schema = StructType(files.schema.fields + [StructField(name, StringType()) for name in names])
+    return _shared_out(files).mapInArrow(read, schema)
 
 
 def read_ranges(ranges: DataFrame, root: str, total_bytes: int) -> DataFrame:
@@ -74,6 +105,20 @@ def writing_files(files: DataFrame, root: str) -> DataFrame:
     return _for_each(as_bytes, root, BlobFolder.write, ["path", "content"], "size bigint")
 
 
+def writing_lines(lines: DataFrame, root: str, *order: str) -> DataFrame:
+    """Like `writing_files`, for rows of a `path` and one `line` of that file, which may be of any size."""
+    uri = Location(lines.sparkSession, root).uri
+
+    def write(batches: Batches) -> Batches:
+        files = BlobFolder(uri).write_lines(batches)
+        while some := list(islice(files, _ROWS_PER_BATCH)):
+            yield pa.RecordBatch.from_pylist(some)
+
+    ended = F.concat("line", F.lit("\n")).cast("binary").alias("line")
+    in_order = lines.repartition("path").sortWithinPartitions("path", *order).select("path", ended)
+    return in_order.mapInArrow(write, "path string, size bigint")
+
+
 def copying_files(files: DataFrame, source_root: str, root: str) -> DataFrame:
     """Like `writing_files`, for rows that name a `source_path` in `source_root` instead of carrying content."""
     source_uri = Location(files.sparkSession, source_root).uri
@@ -92,7 +137,8 @@ def write_files(files: DataFrame, root: str) -> None:
 def write_orc_files(files: DataFrame, root: str, names: Sequence[str]) -> None:
     """Like `write_files`, where `content` is an array of records, each an array of one text for each name."""
     write = partial(BlobFolder.write_orc, names=names)
-    _run(_for_each(files.select("path", "content"), root, write, ["path", "content"], "size bigint"), root)
+    records = F.transform("content", lambda values: F.struct(*[values[place] for place in range(len(names))]))
+    _run(_for_each(files.select("path", records.alias("content")), root, write, ["path", "content"], "size bigint"), root)
 
 
 def _run(writes: DataFrame, root: str) -> None:
@@ -101,7 +147,7 @@ def _run(writes: DataFrame, root: str) -> None:
         writes.write.format("noop").mode("append").save()
 
 
-def _shared_out(ranges: DataFrame, total_bytes: int) -> DataFrame:
+def _shared_out(ranges: DataFrame, total_bytes: int = 0) -> DataFrame:
     # A listing is tiny beside its files, so Spark cannot tell by itself how many tasks they are worth.
     tasks = max(ranges.sparkSession.sparkContext.defaultParallelism, total_bytes // _BYTES_PER_TASK)
     return ranges.repartition(tasks)
@@ -114,11 +160,15 @@ def _for_each(rows: DataFrame, root: str, action: Callable[..., dict], arguments
     kept = [name for name in rows.columns if name not in ("content", *added.names)]
     added_columns = to_arrow_schema(added)
 
+    def values_of(column: pa.Array) -> list:
+        # Arrays stay in Arrow, as slices of the batch.
+        return [cell.values for cell in column] if pa.types.is_list(column.type) else column.to_pylist()
+
     def act(batches: Batches) -> Batches:
         act_on_file = partial(action, BlobFolder(uri))
         with ThreadPoolExecutor(_REQUESTS_PER_TASK) as pool:
             for batch in batches:
-                outcomes = pool.map(act_on_file, *[batch[name].to_pylist() for name in arguments])
+                outcomes = pool.map(act_on_file, *[values_of(batch[name]) for name in arguments])
                 found = pa.RecordBatch.from_pylist(list(outcomes), added_columns)
                 yield pa.record_batch(batch.select(kept).columns + found.columns, kept + added_columns.names)
 

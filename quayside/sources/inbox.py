@@ -3,16 +3,15 @@
 A file can keep the name it was downloaded under, as in `7/Vendas.csv`; its modification time then counts
 as the time of the export. Or it can carry that time and an id, as in `7/2025-03-01T18-30-00_42_Vendas.csv`,
 which lets several deliveries lie side by side and survives copying. A clinic's folder may be divided further,
-say by day, so that many tasks can list it.
+say by day, so that many tasks can list it. The inbox of a single clinic needs no subfolder.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.functions.text import path_segment
-from quayside.sources.files import list_files, write_files
+from quayside.sources.files import is_hidden, list_files, write_files
 from quayside.sources.scratch import snapshot
-from quayside.sources.storage import Location
 
 _STAMP = r"\A([0-9]{4}-[0-9]{2}-[0-9]{2})T([0-9]{2}-[0-9]{2}-[0-9.]+)_(-?[0-9]+)_"
 
@@ -25,49 +24,36 @@ def deliver(files: DataFrame, inbox: str) -> None:
     write_files(files.withColumn("path", path), inbox)
 
 
-def scan_inbox(spark: SparkSession, inbox: str) -> DataFrame:
-    """One row per file now in the inbox: `file_id`, `clinic_id`, `file_name`, `exported_at`, `path`, `size`.
+def inbox_files(spark: SparkSession, inbox: str, clinic_id: int | None = None) -> DataFrame:
+    """The `deliveries` in an inbox. With `clinic_id` they are all that clinic's, however the folder is divided.
 
-    The listing is written down, so that a task which is run again sees the same files as its first attempt.
+    Write the listing down before use, so that a task which is run again sees the same files as its first attempt.
     """
-    return snapshot(_deliveries(list_files(spark, inbox)))
-
-
-def watch_inbox(spark: SparkSession, inbox: str) -> DataFrame:
-    """The rows of `scan_inbox` as a stream. It opens no file, and leaves empty ones for a scan to report."""
-    root = Location(spark, inbox)
-    root.make_folder()
-    arrivals = (
-        spark.readStream.format("binaryFile")
-        .schema("path string, modificationTime timestamp, length bigint, content binary")
-        .option("recursiveFileLookup", "true")
-        # A copied file may keep an old modification time, and must not be passed over for it.
-        .option("maxFileAge", "36500d")
-        .load(inbox)
-    )
-    epoch = F.lit("1970-01-01").cast("timestamp_ntz")
-    return _deliveries(
-        arrivals.select(
-            F.substr("path", F.lit(len(root.prefix) + 1)).alias("path"),
-            F.col("length").alias("size"),
-            F.timestamp_add("MILLISECOND", F.unix_millis("modificationTime"), epoch).alias("modified_at"),
-        )
-    )
+    folder = F.regexp_extract("path", "^([^/]*)/", 1)
+    return deliveries(list_files(spark, inbox), folder if clinic_id is None else F.lit(clinic_id))
+
 
+def scan_inbox(spark: SparkSession, inbox: str, clinic_id: int | None = None) -> DataFrame:
+    """The `inbox_files` as they are now, written down for good."""
+    return snapshot(inbox_files(spark, inbox, clinic_id))
 
-def _deliveries(files: DataFrame) -> DataFrame:
+
+def deliveries(files: DataFrame, clinic: Column) -> DataFrame:
+    """For every listed file: `file_id`, `clinic_id`, `file_name`, `exported_at`, `path` and `size`.
+
+    A hidden file has no clinic, and neither has one whose `clinic` is no number.
+    """
     name = F.substring_index("path", "/", -1)
 
     def stamp_part(number: int) -> Column:
         return F.regexp_extract(name, _STAMP, number)
 
     stamped_time = F.concat_ws(" ", stamp_part(1), F.translate(stamp_part(2), "-", ":"))
-    described = files.select(
+    return files.select(
         F.coalesce(stamp_part(3).try_cast("bigint"), F.xxhash64("path", "modified_at", "size")).alias("file_id"),
-        F.substring_index("path", "/", 1).try_cast("bigint").alias("clinic_id"),
+        F.when(~is_hidden(F.col("path")), clinic.try_cast("bigint")).alias("clinic_id"),
         F.regexp_replace(name, _STAMP, "").alias("file_name"),
         F.coalesce(stamped_time.try_cast("timestamp_ntz"), "modified_at").alias("exported_at"),
         "path",
         "size",
     )
-    return described.where(F.col("clinic_id").isNotNull())

@@ -4,11 +4,6 @@ import re
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quayside.sources.storage import Location
-
-# Below this size for each core, a table has too few row groups to keep the cores busy.
-_SMALL_BYTES_PER_CORE = 2 * 1024**2
-
 # How much input a micro-batch takes for each core, so that a backlog is worked off in steps.
 _BATCH_BYTES_PER_CORE = 256 * 1024**2
 
@@ -23,13 +18,6 @@ def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
-def load_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """An input table for work that is heavy per row. A small one is spread over all cores by its first column."""
-    rows, cores = load_table(spark, data_dir, name), spark.sparkContext.defaultParallelism
-    is_small = Location(spark, table_path(data_dir, name)).size() < cores * _SMALL_BYTES_PER_CORE
-    return rows.repartition(cores, rows.columns[0]) if is_small else rows
-
-
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table as a stream: the files it has now, then those that are added to it."""
     # Spark's file stream takes a plain path for a folder; as a pattern, the path may also be a single file.

@@ -14,9 +14,11 @@ from quayside.functions.text import column_named
 from quayside.operators.current import EXPORT, dated_rows, with_date
 from quayside.operators.frames import stacked
 from quayside.operators.landing import LandingZone
-from quayside.operators.publish import clinic_table, day_table, publish_newest, upsert, with_clinic_bucket
+from quayside.operators.publish import clinic_table, day_table, publish_newest, upsert
 from quayside.operators.versions import newest_row
 from quayside.session import concurrently, run_folder
+from quayside.sources.inbox import inbox_files
+from quayside.sources.scratch import written
 from quayside.sources.stored import StoredTable
 from quayside.sources.tables import stream_table
 from quayside.streaming.runner import start_stream
@@ -28,6 +30,21 @@ CLINIC_WEEK = ("clinic_id", "week_start")
 UNREADABLE_ONE_IN = 50
 
 
+def watch_inbox(zone: LandingZone, every: str | None = None, clinic_id: int | None = None) -> StreamingQuery:
+    """On every trigger, list the zone's inbox and land what its ledger does not have.
+
+    Spark's file stream knows a file by its path, and would miss an export that overwrites an older one. The ledger
+    knows it by its time and size too. It is all the state there is, so the stream only supplies the ticks.
+    """
+
+    def land(_: DataFrame, number: int) -> None:
+        with written(inbox_files(zone.spark, zone.inbox, clinic_id)) as files:
+            zone.land_all(files, f"batch {number}")
+
+    ticks = zone.spark.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1).load()
+    return start_stream(ticks, run_folder(zone.spark), land, every)
+
+
 def start_file_publishing(files: DataFrame, zone: LandingZone, every: str | None = None) -> StreamingQuery:
     """Land arriving sales and debts files as a batch run would. An unsound file is noted in the ledger."""
 
@@ -91,8 +108,7 @@ def stream_sales_day_publish(spark: SparkSession, data_dir: str, output: str | N
 
 def start_clients_snapshot(rows: DataFrame, table: StoredTable, every: str | None = None) -> StreamingQuery:
     """Keep a `clinic_table` at each clinic's newest client list, while the rows of its lists arrive."""
-    clients = with_clinic_bucket(with_nulls(rows), table)
-    return start_stream(clients, table.path, lambda batch, _: publish_newest(table, batch), every)
+    return start_stream(with_nulls(rows), table.path, lambda batch, _: publish_newest(table, batch), every)
 
 
 def stream_clients_snapshot(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -116,10 +132,9 @@ def start_debts_upsert(rows: DataFrame, table: StoredTable, every: str | None =
             DAY_FORMAT.day(F.col("paid_on")).alias("paid_date"),
             F.struct("exported_at", "row_id", "date").alias("first_seen"),
         )
-        .transform(with_clinic_bucket, table)
     )
     latest = partial(newest_row, key=BILL, version=["exported_at", "row_id"], first_seen=F.min("first_seen"))
-    return start_stream(versions, table.path, lambda batch, _: upsert(table, batch, latest), every)
+    return start_stream(versions, table.path, lambda batch, _: upsert(table, batch, BILL, latest), every)
 
 
 def stream_debts_upsert(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -148,7 +163,7 @@ def start_landing_monitor(rows: DataFrame, table: StoredTable, every: str | None
     )
     # Counts only ever grow, so the larger of two is the later one.
     latest = partial(newest_row, key=CLINIC_WEEK, version=["row_count"])
-    return start_stream(counts, table.path, lambda batch, _: upsert(table, batch, latest), every)
+    return start_stream(counts, table.path, lambda batch, _: upsert(table, batch, CLINIC_WEEK, latest), every)
 
 
 def stream_landing_monitor(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

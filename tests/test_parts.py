@@ -7,11 +7,12 @@ from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
 from quayside.operators.parts import read_parts
+from quayside.operators.records import each_record, open_text
 from quayside.sources.files import list_files
 from quayside.sources.scratch import snapshot
 from tests.awkward import ENCODINGS, TEXTS, Dice
 from tests.brute_force.values import Sheet, decode, grouped
-from tests.helpers import put_files
+from tests.helpers import put_files, rows_of
 
 
 def _awkward_files():
@@ -58,6 +59,18 @@ def test_one_large_file_is_shared_out_among_tasks(spark, tmp_path):
     assert len({part.task for part in sizes}) == spark.sparkContext.defaultParallelism
 
 
+@pytest.mark.parametrize("start", ['a;b\n1;"x\ny"\n2;"never closed\n', '"a;b\n', "a;b\n" + "0;0\n" * 500 + '"\n'])
+def test_a_quote_that_never_closes_does_not_keep_a_file_in_one_part(spark, tmp_path, start):
+    root = put_files(tmp_path, {"large.csv": start + "".join(f'{number};""\n' for number in range(2000))})
+
+    def records(parts):
+        return rows_of(each_record(open_text(parts, F.lit(";")), "header").select("record_no", "header", "record"))
+
+    parts, whole = (read_parts(list_files(spark, root), root, ";", size) for size in (512, 1 << 20))
+    assert parts.agg(F.max(F.length("text"))).first()[0] < 512 + 50
+    assert records(parts) == records(whole)
+
+
 def test_a_file_that_changes_after_the_listing_is_not_read_in_half(spark, tmp_path):
     root = put_files(tmp_path, {"growing.csv": "a\n1"})
     listed = snapshot(list_files(spark, root))
