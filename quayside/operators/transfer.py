@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.functions.dates import parse_iso_day
-from quayside.functions.text import path_segment
 from quayside.operators.versions import newest_row, newest_versions
 from quayside.sources.files import copying_files, list_files, writing_files
 from quayside.sources.scratch import snapshot
@@ -16,6 +15,8 @@ from quayside.sources.stored import StoredTable
 
 _PLACE = ("clinic_id", "target")
 _VERSION = ("modified_at", "file_id")
+# An id is unique only within its clinic.
+_DELIVERY = [*_PLACE, *_VERSION]
 
 
 @dataclass(frozen=True)
@@ -78,39 +79,43 @@ def transfer_files(files: DataFrame, routes: Sequence[Route], output: str, stagi
     noted as consumed once its target is written, and is not copied again; sources are never removed.
 
     Returns each file's `target`, its `published_bytes` and its `outcome`: `published`, `replaced`, `refused`
-    (chosen, but its name tells no day) or `ignored`.
+    (chosen, but it has no clinic, or its name tells no day or leads out of its folder) or `ignored`.
     """
     name = F.col("file_name")
     choices = [F.when(route.files.chooses(name), F.struct(route.folder_for(name).alias("folder"))) for route in routes]
+    is_placed = F.col("clinic_id").isNotNull() & ~F.array_contains(F.split(name, "/"), "..")
     routed = files.withColumn("route", F.coalesce(*choices))
-    routed = routed.withColumn("target", F.concat("route.folder", F.lit("/"), name))
+    routed = routed.withColumn("target", F.when(is_placed, F.concat("route.folder", F.lit("/"), name)))
 
     ledger = StoredTable(files.sparkSession, f"{output}/ledger/transfers")
     _copy_newest(routed.where(F.col("target").isNotNull()), ledger, f"{output}/published", staging)
 
-    standing = newest_row(ledger.read(), _PLACE, _VERSION).select("file_id", "published_bytes")
     outcome = (
         F.when(F.col("route").isNull(), "ignored")
         .when(F.col("target").isNull(), "refused")
         .when(F.col("published_bytes").isNull(), "replaced")
         .otherwise("published")
     )
-    return routed.join(standing, "file_id", "left").select(
+    return routed.join(transferred_files(files.sparkSession, output), _DELIVERY, "left").select(
         "file_id", "clinic_id", outcome.alias("outcome"), "target", "published_bytes"
     )
 
 
+def transferred_files(spark: SparkSession, output: str) -> DataFrame:
+    """For each `clinic_id` and `target`: `modified_at`, `file_id` and `published_bytes` of the file that lies there."""
+    return newest_row(StoredTable(spark, f"{output}/ledger/transfers").read(), _PLACE, _VERSION)
+
+
 def _copy_newest(targeted: DataFrame, ledger: StoredTable, root: str, staging: str | None) -> None:
-    entry = [*_PLACE, *_VERSION]
-    pending, rivals = targeted, targeted.select(entry)
+    pending, rivals = targeted, targeted.select(_DELIVERY)
     if ledger.exists():
-        consumed = ledger.read().select(entry)
-        pending, rivals = targeted.join(consumed, "file_id", "left_anti"), rivals.union(consumed)
-    winners = pending.join(newest_versions(rivals, _PLACE, _VERSION), "file_id", "left_semi")
-    path = F.concat_ws("/", "clinic_id", "route.folder", path_segment(F.col("file_name"))).alias("path")
+        consumed = ledger.read().select(_DELIVERY)
+        pending, rivals = targeted.join(consumed, _DELIVERY, "left_anti"), rivals.union(consumed)
+    winners = pending.join(newest_versions(rivals, _PLACE, _VERSION), _DELIVERY, "left_semi")
+    path = F.concat_ws("/", *_PLACE).alias("path")
     if staging:
-        written = copying_files(winners.select("file_id", F.col("path").alias("source_path"), path), staging, root)
+        written = copying_files(winners.select(*_DELIVERY, F.col("path").alias("source_path"), path), staging, root)
     else:
-        written = writing_files(winners.select("file_id", "content", path), root)
-    sizes = written.select("file_id", F.col("size").alias("published_bytes"))
-    ledger.append(pending.select(entry).join(sizes, "file_id", "left"))
+        written = writing_files(winners.select(*_DELIVERY, "content", path), root)
+    sizes = written.select(*_DELIVERY, F.col("size").alias("published_bytes"))
+    ledger.append(pending.select(_DELIVERY).join(sizes, _DELIVERY, "left"))

@@ -1,5 +1,6 @@
 WITH routed AS (
     SELECT *, CASE
+        WHEN list_contains(split(file_name, '/'), '..') THEN NULL
         WHEN ends_with(file_name, 'clients_animals_full.csv') THEN 'clients_animals/' || file_name
         WHEN regexp_full_match(file_name, '(sales|debts)_(19|20)[0-9]{2}-[0-9]{2}-[0-9]{2}\.csv')
             AND try_cast(file_name[7:16] AS DATE) IS NOT NULL

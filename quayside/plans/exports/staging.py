@@ -26,9 +26,10 @@ from quayside.sources.files import writing_files
 from quayside.sources.inbox import scan_inbox
 from quayside.sources.scratch import written
 from quayside.sources.stored import store
-from quayside.sources.tables import load_spread, load_table
+from quayside.sources.tables import load_table
 
-_SNAPSHOT_FILES = NameFilter(suffix="clients_animals_full.csv")
+SNAPSHOT_FILE = "clients_animals_full.csv"
+_SNAPSHOT_FILES = NameFilter(suffix=SNAPSHOT_FILE)
 
 ROUTES = (
     Route(_SNAPSHOT_FILES, CLIENTS.folder),
@@ -86,7 +87,7 @@ def transfer_staging(spark: SparkSession, staging: str, output: str, routes: Seq
 
 def staged_files_transfer(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Copy snapshots to their folder and day files to their `date=` folder, and tell what became of each file."""
-    return transfer_files(load_spread(spark, data_dir, "staged_files"), ROUTES, run_folder(spark, output))
+    return transfer_files(load_table(spark, data_dir, "staged_files"), ROUTES, run_folder(spark, output))
 
 
 def staged_files_select(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,7 +104,7 @@ def staged_day_check(spark: SparkSession, data_dir: str) -> DataFrame:
     name = F.col("file_name")
     file_date = per_dataset(lambda dataset: day_in_name(name, f"{dataset.name}_"), DAILY_DATASETS)
     day_files = (
-        load_spread(spark, data_dir, "staged_files")
+        load_table(spark, data_dir, "staged_files")
         .withColumn("dataset", F.substring_index(name, "_", 1))
         .withColumn("file_date", file_date)
         .where(F.col("file_date").isNotNull())

@@ -8,10 +8,12 @@ import pytest
 
 from quayside.datasets import CLIENTS, DEBTS, SALES
 from quayside.operators.landing import LandingZone
+from quayside.plans.exports.downloads import run_download_folders
 from quayside.plans.exports.flow import rebuild_daily_sales, run_clinic_flow
-from quayside.sources.inbox import scan_inbox, watch_inbox
+from quayside.sources.inbox import scan_inbox
+from quayside.sources.storage import Location
 from quayside.sources.stored import StoredTable
-from quayside.streaming.clinic import start_file_publishing
+from quayside.streaming.clinic import watch_inbox
 from tests.helpers import Stop, data_files, put_files, rows_of, stop
 
 
@@ -110,10 +112,77 @@ def test_a_snapshot_outlives_a_failed_run_but_not_a_newer_list_without_records(s
     assert site.published(CLIENTS, "Nome") == []
 
 
-def test_a_watched_inbox_and_a_scanned_one_agree_on_what_is_consumed(spark, site):
+def test_a_snapshot_is_whole_after_a_stop_between_its_old_and_new_files(site, monkeypatch):
+    site.deliver(CLIENTS, 1, "Nome\nAna\n")
+    site.deliver(CLIENTS, 1, "Nome\nBia\n", clinic=8)
+    site.land(CLIENTS)
+    site.deliver(CLIENTS, 2, "Nome\nEva\n")
+    move_to = Location.move_to
+    with monkeypatch.context() as patched, pytest.raises(Stop):
+        patched.setattr(Location, "move_to", lambda source, target: stop(move_to(source, target)))
+        site.land(CLIENTS)
+    assert site.published(CLIENTS, "Nome") == [("Ana",), ("Bia",)]
+    site.land(CLIENTS)
+    assert site.published(CLIENTS, "Nome") == [("Bia",), ("Eva",)]
+
+
+def test_a_list_that_is_all_header_adds_no_column_and_holds_up_no_other_clinic(site):
+    site.deliver(CLIENTS, 1, "Nome;Telefone\r" + "".join(f"name {number};{number}\r" for number in range(25_000)))
+    site.deliver(CLIENTS, 1, "Nome\nBia\n", clinic=8)
+    site.land(CLIENTS)
+    assert site.published(CLIENTS, "clinic_id", "Nome") == [(8, "Bia")]
+    assert site.zone.table(CLIENTS).schema().names[4:] == list(CLIENTS.fields)
+
+
+def test_a_watch_lands_an_export_that_overwrites_the_one_before(site):
+    for code in ("first", "second"):
+        put_files(site.inbox, {"7/contas-a-pagar.csv": f"Data,NoDoc\n1/3/2025,{code}\n", "7/Vendas.csv": ""})
+        watch_inbox(site.zone).awaitTermination()
+        assert site.published(DEBTS, "NoDoc") == [(code,)]
+    assert rows_of(site.zone.rejected(SALES).select("verdict").distinct()) == [("empty",)]
+
+
+def test_files_of_no_clinic_or_dataset_are_reported(spark, site):
+    reasons = {"Vendas.csv": "no_clinic", "norte/Vendas.csv": "no_clinic", "7/_old/Vendas.csv": "hidden"}
+    reasons["7/notes.txt"] = "unknown_name"
+    put_files(site.inbox, dict.fromkeys(reasons, "Data e hora\n1/3/2025 9:00\n"))
+    site.zone.land_all(scan_inbox(spark, str(site.inbox)), "test")
+    assert dict(spark.read.parquet(str(site.output / "strays")).select("path", "reason").collect()) == reasons
+    assert site.published(SALES, "clinic_id") == []
+
+
+@pytest.mark.parametrize("code_pages", [["cp850"], ["cp860", "cp850", "iso-8859-15"]])
+def test_a_flat_folder_in_a_legacy_code_page_lands_under_a_given_clinic(spark, site, code_pages):
+    texts = {SALES: "Data e hora\n1/3/2025 9:00\n", DEBTS: "Data\n1/3/2025\n", CLIENTS: "Espécie\nCão pêlo-duro\n"}
+    put_files(site.inbox, {dataset.file_name: text.encode("cp850") for dataset, text in texts.items()})
+    clinics = run_clinic_flow(spark, str(site.inbox), str(site.output), date(2025, 3, 2), None, 42, code_pages)
+    assert [row[:4] for row in rows_of(clinics)] == [(42, 1, 1, 1)]
+    assert site.published(CLIENTS, "Especie") == [("Cão pêlo-duro",)]
+
+
+def test_downloads_become_named_files_and_a_run_without_news_changes_nothing(spark, site):
+    folders = spark.createDataFrame([("north", 7)], "folder string, clinic_id bigint")
+
+    def run(name):
+        return rows_of(run_download_folders(folders, str(site.inbox), str(site.output), name).select("target", "run"))
+
+    first, second = (f"debts/date=2025-03-0{day}/debts_2025-03-0{day}.csv" for day in (1, 2))
+    put_files(site.inbox, {"north/contas-a-pagar.csv": "Nº Doc,Data\nb,1/3/2025\nc,2/3/2025\na,1/3/2025\nd,\n"})
+    assert run("one") == [(first, "one"), (second, "one")]
+    put_files(site.inbox, {"north/contas-a-pagar.csv": "Data\n2/3/2025\n", "north/Vendas.csv": "x\n", "north/a.txt": ""})
+    assert run("two") == [(first, "one"), (second, "two")]
+    assert (site.output / "published/7" / first).read_text() == '"NoDoc"|"Data"\n"b"|"1/3/2025"\n"a"|"1/3/2025"\n'
+    assert rows_of(spark.read.parquet(str(site.output / "unsound_downloads")).select("verdict")) == [("no_date_column",)]
+
+    files = data_files(site.output)
+    run("three")
+    assert data_files(site.output) == files and len(data_files(site.inbox)) == 3
+
+
+def test_a_watched_inbox_and_a_scanned_one_agree_on_what_is_consumed(site):
     put_files(site.inbox, {"7/June 2/contas-a-pagar.csv": "Data\n1/3/2025\n"})
     os.utime(site.inbox / "7/June 2/contas-a-pagar.csv", ns=(0, 86_400_123_456_789))
-    start_file_publishing(watch_inbox(spark, str(site.inbox)), site.zone).awaitTermination()
+    watch_inbox(site.zone).awaitTermination()
     site.land(DEBTS)
     consumed = site.zone.consumed(DEBTS).select("clinic_id", "exported_at", "run")
     assert rows_of(consumed) == [(7, datetime(1970, 1, 2, 0, 0, 0, 123_000), "batch 0")]
