@@ -3,7 +3,7 @@
 import posixpath
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.functions.missing import with_nulls
@@ -41,7 +41,7 @@ def convert(
 
 
 def convert_rows(
-    rows: DataFrame, source_format: str, target_format: str, target: str, number_share: float = 1.0
+    rows: DataFrame, source_format: str, target_format: str, target: str, keep_text: Sequence[str] = ()
 ) -> DataFrame:
     """Write rows read from one format in another, replacing an earlier conversion, and read them back.
 
@@ -50,7 +50,7 @@ def convert_rows(
     """
     _check_pair(source_format, target_format)
     if target_format == "parquet":
-        rows = with_inferred_types(rows, number_share)
+        rows = with_inferred_types(rows, keep_text)
     elif target_format == "csv":
         floats = [name for name, kind in rows.dtypes if kind in ("float", "double")]
         rows = with_nulls(rows, *floats) if floats else rows
@@ -59,16 +59,16 @@ def convert_rows(
     return table.read()
 
 
-def inferred_types(cells: DataFrame, by: Sequence[str] = (), number_share: float = 1.0) -> DataFrame:
+def inferred_types(cells: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The `inferred_type` and `missing_count` of each `column_name`, from cells whose `value` is text or null.
 
-    A column is `bigint` if all its values are whole numbers and none is missing; else `double` if at least
-    `number_share` of those present are numbers; else `string`. Dates stay text.
+    A column is `bigint` if all its values are whole numbers and none is missing; else `double` if all that are
+    present are numbers; else `string`. Dates stay text.
     """
     value = F.col("value")
     inferred_type = (
         F.when(F.count_if(is_whole_number(value)) == F.count("*"), "bigint")
-        .when(F.count_if(is_number(value)) >= F.count(value) * number_share, "double")
+        .when(F.count_if(is_number(value)) == F.count(value), "double")
         .otherwise("string")
     )
     return cells.groupBy(*by, "column_name").agg(
@@ -76,28 +76,14 @@ def inferred_types(cells: DataFrame, by: Sequence[str] = (), number_share: float
     )
 
 
-def with_inferred_types(rows: DataFrame, number_share: float = 1.0) -> DataFrame:
-    """Cast the text columns to their `inferred_types`, found from all rows.
-
-    With a `number_share` below 1, a stray word does not turn a column of numbers into text. It becomes
-    null there, and is kept in the added column `unparsed`, a map from column name to text.
-    """
-    if not text_columns(rows):
+def with_inferred_types(rows: DataFrame, keep_text: Sequence[str] = ()) -> DataFrame:
+    """Cast the text columns, but for `keep_text`, to their `inferred_types`, found from all rows. No value is lost."""
+    candidates = rows.drop(*keep_text)
+    if not text_columns(candidates):
         return rows
-    types = inferred_types(text_cells(rows), number_share=number_share).where(F.col("inferred_type") != "string")
-    numeric = dict(sorted(types.select("column_name", "inferred_type").collect()))
-
-    def typed(text: Column, kind: str) -> Column:
-        return F.when(is_number(text), text.try_cast(kind))
-
-    columns = {name: typed(column_named(name), kind) for name, kind in numeric.items()}
-    if not numeric or number_share >= 1:
-        return rows.withColumns(columns)
-    texts = F.map_from_arrays(F.lit(list(numeric)), F.array(*map(column_named, numeric)))
-    side_name = "unparsed"
-    while side_name in map(str.lower, rows.columns):
-        side_name += "_"
-    return rows.withColumns({**columns, side_name: F.map_filter(texts, lambda _, text: ~is_number(text))})
+    types = inferred_types(text_cells(candidates)).where(F.col("inferred_type") != "string")
+    numeric = sorted(types.select("column_name", "inferred_type").collect())
+    return rows.withColumns({name: column_named(name).cast(kind) for name, kind in numeric})
 
 
 def _check_pair(source_format: str, target_format: str) -> None:

@@ -11,31 +11,31 @@ from quayside.functions.numbers import parse_number
 from quayside.operators.convert import convert, convert_rows, inferred_types
 from quayside.operators.layout import find_layout, text_table
 from quayside.operators.records import each_record, record_fields
-from quayside.operators.weather import RESPONSE_FIELDS, open_responses, usable
+from quayside.operators.weather import CONDITION_FIELDS, RESPONSE_FIELDS, open_responses, usable
 from quayside.session import run_folder
 from quayside.sources.formats import LANDING_CSV
 from quayside.sources.stored import store
-from quayside.sources.tables import load_spread, table_path
+from quayside.sources.tables import load_table, table_path
 
 _MEASURES = ("tempmin", "temp", "tempmax", "humidity", "precip", "uvindex")
 
-# Among very many responses some measure always holds a stray word, so the majority of a column decides.
-_NUMBER_SHARE = 0.5
-
 
 def _usable_responses(spark: SparkSession, data_dir: str) -> DataFrame:
-    return usable(open_responses(load_spread(spark, data_dir, "weather_files"))).drop("body")
+    return usable(open_responses(load_table(spark, data_dir, "weather_files"))).drop("body")
 
 
 def _convert_responses(spark: SparkSession, data_dir: str, target_format: str, output: str | None) -> DataFrame:
     target = f"{run_folder(spark, output)}/weather_records.{target_format}"
     responses = _usable_responses(spark, data_dir)
     layout = find_layout(responses, reserved=["fetch_id", "record_no"], usual=RESPONSE_FIELDS)
-    return convert_rows(text_table(responses, layout, "fetch_id"), "csv", target_format, target, _NUMBER_SHARE)
+    return convert_rows(text_table(responses, layout, "fetch_id"), "csv", target_format, target, CONDITION_FIELDS)
 
 
 def convert_csv_parquet(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Convert all usable weather responses to one Parquet table, with types found from the values."""
+    """Convert all usable weather responses to one Parquet table, with types found from the values.
+
+    Day, description and icon always stay text. A measure with a stray word is stored as text too, and parsed here.
+    """
     converted = _convert_responses(spark, data_dir, "parquet", output)
     kinds = dict(converted.dtypes)
     measures = [
@@ -75,6 +75,6 @@ def convert_parquet_orc(spark: SparkSession, data_dir: str, output: str | None =
 
 def landing_roundtrip(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write all sale rows in the landing format. Missing values come back null, and all others unchanged."""
-    rows = with_nulls(load_spread(spark, data_dir, SALES.row_table))
+    rows = with_nulls(load_table(spark, data_dir, SALES.row_table))
     landed = store(rows, output, "sales_landed", LANDING_CSV)
     return landed.select("row_id", "dataehora", "client_code", "product", "amount", "note")
