@@ -3,6 +3,7 @@
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from datetime import date
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,13 +12,16 @@ from quayside.functions.arrays import text_array
 from quayside.functions.missing import with_nulls
 from quayside.functions.numbers import parse_number
 from quayside.operators.parts import whole_parts
+from quayside.operators.publish import upsert
 from quayside.operators.records import open_text, with_shape_fault
-from quayside.operators.versions import keep_newest, newest_row
+from quayside.operators.versions import keep_newest, newest_row, newest_versions
 from quayside.session import on_all_cores
 from quayside.sources.scratch import written
 from quayside.sources.stored import StoredTable
 from quayside.sources.tables import load_table
 
+WINDOW_DAYS = 7
+
 CITY_WEEK = ("city", "semana")
 CITY_DAY = ("city", "datetime")
 FETCH_VERSION = ("fetched_at", "fetch_id")
@@ -38,9 +42,11 @@ def week_table(spark: SparkSession, path: str) -> StoredTable:
     return StoredTable(spark, path, partition_by=("semana",))
 
 
-def week_end() -> Column:
-    """The Sunday of the row's `semana`, as `end_date`."""
-    return F.date_add("semana", 6).alias("end_date")
+def window_end(window_days: int = WINDOW_DAYS) -> Column:
+    """The last day of the window that starts on the row's `semana`, as `end_date`."""
+    if window_days < 1:
+        raise ValueError("A window has at least one day.")
+    return F.date_add("semana", window_days - 1).alias("end_date")
 
 
 def in_weeks(weeks: Sequence[date]) -> Column:
@@ -48,10 +54,10 @@ def in_weeks(weeks: Sequence[date]) -> Column:
     return F.col("semana").isin(list(weeks))
 
 
-def city_weeks(cities: DataFrame, weeks: Sequence[date]) -> DataFrame:
+def city_weeks(cities: DataFrame, weeks: Sequence[date], window_days: int = WINDOW_DAYS) -> DataFrame:
     """One row per `city` and week: `semana`, its Monday, and `end_date`."""
     mondays = (text_array(map(str, weeks)) if weeks else F.array()).cast("array<date>")
-    return cities.select("city", F.explode(mondays).alias("semana")).select(*CITY_WEEK, week_end())
+    return cities.select("city", F.explode(mondays).alias("semana")).select(*CITY_WEEK, window_end(window_days))
 
 
 def open_responses(responses: DataFrame) -> DataFrame:
@@ -75,10 +81,26 @@ def newest_usable(opened: DataFrame) -> DataFrame:
     return newest_row(usable(opened), CITY_WEEK, FETCH_VERSION)
 
 
+def version_table(spark: SparkSession, output: str) -> StoredTable:
+    """For each city and week, the `FETCH_VERSION` of the response that its files in `output` are made of."""
+    return StoredTable(spark, f"{output}/ledger/weather", cluster_by=("semana",))
+
+
 @contextmanager
-def standing_responses(opened: DataFrame) -> Iterator[DataFrame]:
-    """The `newest_usable` responses, written down in enough pieces for all cores to turn them into files."""
-    with on_all_cores(opened.sparkSession), written(newest_usable(opened)) as standing:
+def standing_responses(opened: DataFrame, output: str) -> Iterator[DataFrame]:
+    """The `newest_usable` responses, but for those of which `output` has a newer one.
+
+    Their versions are noted before any file is written, so that not even a stop lets an older response in. They are
+    written down in enough pieces for all cores to turn them into files.
+    """
+    versions, newest = version_table(opened.sparkSession, output), newest_usable(opened)
+    if versions.exists():
+        stored = versions.read().select(*CITY_WEEK, F.struct(*FETCH_VERSION).alias("stored"))
+        is_no_older = F.col("stored").isNull() | (F.col("stored") <= F.struct(*FETCH_VERSION))
+        newest = newest.join(stored, list(CITY_WEEK), "left").where(is_no_older).drop("stored")
+    with on_all_cores(opened.sparkSession), written(newest) as standing:
+        latest = partial(newest_versions, scope=CITY_WEEK, version=FETCH_VERSION)
+        upsert(versions, standing.select(*CITY_WEEK, *FETCH_VERSION), CITY_WEEK, latest)
         yield standing
 
 

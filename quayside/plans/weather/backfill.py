@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from quayside.functions.dates import mondays, wall_clock
 from quayside.operators.weather import (
     CITY_WEEK,
+    WINDOW_DAYS,
     city_weeks,
     in_weeks,
     open_responses,
@@ -58,7 +59,12 @@ def weather_missing_windows(
 
 
 def fetch_weeks(
-    cities: DataFrame, weeks: Sequence[date], service: WeatherService, responses: str, fetched_at: datetime
+    cities: DataFrame,
+    weeks: Sequence[date],
+    service: WeatherService,
+    responses: str,
+    fetched_at: datetime,
+    window_days: int = WINDOW_DAYS,
 ) -> DataFrame:
     """Request the weeks of each `city`, add the answers to the table at `responses`, and return that table.
 
@@ -66,7 +72,7 @@ def fetch_weeks(
     its `error` and no body, so it stops no other and is repeated by the next run.
     """
     table = StoredTable(cities.sparkSession, responses)
-    windows = city_weeks(cities, weeks)
+    windows = city_weeks(cities, weeks, window_days)
     if table.exists():
         windows = open_windows(windows, usable(open_responses(table.read().where(in_weeks(weeks)))))
     answers = service.fetch(windows).withColumn("fetched_at", wall_clock(fetched_at))
@@ -97,7 +103,7 @@ def _run_weeks(responses: DataFrame, weeks: Sequence[date], attempt: int, output
     answered = responses.where(in_weeks(weeks))
     outcome = F.when(F.col("fetch_id").isNotNull(), "published").when(F.col("count") > 0, "unusable")
     record_count = F.array_size("records").cast("bigint").alias("record_count")
-    with standing_responses(open_responses(answered).drop("body")) as standing:
+    with standing_responses(open_responses(answered).drop("body"), output) as standing:
         publish_raw(standing, output)
         record.write_partitions(
             city_weeks(responses.select("city").distinct(), weeks)

@@ -1,6 +1,6 @@
 """The whole weather flow: keep the files, publish, test, build, export."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
 from functools import partial
 
@@ -10,21 +10,27 @@ from pyspark.sql import functions as F
 from quayside.functions.dates import parse_iso_day
 from quayside.operators.checks import RowCheck, run_checks, unique
 from quayside.operators.layout import text_table
+from quayside.operators.publish import replace_scopes
 from quayside.operators.weather import (
     CITY_WEEK,
     RESPONSE_FIELDS,
     SUMMARY_FIGURES,
+    WINDOW_DAYS,
     in_weeks,
     open_responses,
     standing_responses,
     summarize,
     week_table,
+    window_end,
     with_temperatures,
 )
-from quayside.plans.weather.publishing import publish_raw, report_unusable, write_csv_files
+from quayside.plans.weather.publishing import RAW_FILE, publish_raw, read_raw, report_unusable, write_csv_files
 from quayside.session import concurrently, run_folder
+from quayside.sources.scratch import written
+from quayside.sources.stored import store
 from quayside.sources.tables import table_path
 from quayside.sources.warehouse import Warehouse, export_table
+from quayside.sources.weather_folder import list_raw_folder, read_raw_files
 
 RAW_CHECKS = (
     RowCheck("iso_day", "datetime", lambda text: parse_iso_day(text).isNull()),
@@ -38,32 +44,76 @@ def run_weather_flow(
     """Take some weeks of the landed `responses`, by default all, through to the exported `weather_summary`.
 
     A city and week that fails a test stays published but is kept out of the summary. Weeks that are not run
-    keep all they had. Returns the whole export.
+    keep all they had, and an older response never replaces a newer one. Returns the whole export.
     """
     landed = spark.read.parquet(responses)
-    results = week_table(spark, f"{output}/weather_test_results")
-    folders = results.partitions_of(landed) if weeks is None else [str(week) for week in weeks]
     opened = open_responses(landed if weeks is None else landed.where(in_weeks(weeks)))
+    with standing_responses(opened, output) as standing:
+        _publish(opened, standing, output, partial(write_csv_files, standing, output))
+        return _test_and_build(standing, output, database)
 
-    warehouse = Warehouse(spark, output, database)
-    summary = warehouse.table("weather_summary", partition_by=("semana",))
-    with standing_responses(opened) as standing:
-        concurrently(
-            spark,
-            partial(report_unusable, opened, output),
-            partial(write_csv_files, standing, output),
-            partial(publish_raw, standing, output),
+
+def run_raw_folder(
+    spark: SparkSession,
+    folder: str,
+    output: str,
+    raw_name: str = RAW_FILE,
+    window_days: int = WINDOW_DAYS,
+    database: str | None = None,
+) -> DataFrame:
+    """Rebuild the published weather and its summary from a tree of raw CSV files, and account for each of them.
+
+    A file is `unusable`, has `no_records`, has `failed` a test, or is `built` into the summary. `outside_count` is the
+    number of its records whose day is not in the window. That account is stored as `raw_files`, and the files of the
+    tree that are not raw ones, such as the extracts, are listed in `other_files`.
+    """
+    with written(list_raw_folder(spark, folder, raw_name)) as listed, written(read_raw_files(listed, folder)) as raw:
+        opened = open_responses(raw).drop("body")
+        with standing_responses(opened, output) as standing:
+            others = listed.where("NOT is_raw").select("path", "size")
+            _publish(opened, standing, output, partial(store, others, output, "other_files"))
+            summary = _test_and_build(standing, output, database)
+
+        is_outside = ~parse_iso_day(F.col("datetime")).between(F.col("semana"), window_end(window_days))
+        counts = (
+            read_raw(opened.where(F.col("problem").isNull()).select(*CITY_WEEK).distinct(), output, ["datetime"])
+            .groupBy(*CITY_WEEK)
+            .agg(F.count("*").alias("record_count"), F.count_if(is_outside).alias("outside_count"))
+            .join(summary, list(CITY_WEEK), "left")
+            .withColumn("is_usable", F.lit(True))
         )
-        # The same records as in the ORC files, without listing and opening a folder per city and week.
-        published = text_table(standing, {field: field for field in RESPONSE_FIELDS}, *CITY_WEEK)
-        results.replace(run_checks(published, RAW_CHECKS, by=CITY_WEEK), folders)
+        outcome = (
+            F.when(~F.col("is_usable"), "unusable")
+            .when(F.col("record_count").isNull(), "no_records")
+            .when(F.col("days").isNull(), "failed")
+            .otherwise("built")
+        )
+        account = (
+            opened.select(*CITY_WEEK, F.col("problem").isNull().alias("is_usable"))
+            .join(counts, [*CITY_WEEK, "is_usable"], "left")
+            .select(*CITY_WEEK, outcome.alias("outcome"), "record_count", "outside_count", *SUMMARY_FIGURES[1:])
+        )
+        return store(account.fillna(0, ["record_count", "outside_count"]), output, "raw_files")
+
 
-        failed = results.read(folders).where(~F.col("passed"))
-        summaries = summarize(with_temperatures(published), *CITY_WEEK)
-        summary.replace(summaries.join(failed, list(CITY_WEEK), "left_anti"), folders)
+def _publish(opened: DataFrame, standing: DataFrame, output: str, meanwhile: Callable[[], object]) -> None:
+    steps = partial(report_unusable, opened, output), partial(publish_raw, standing, output), meanwhile
+    concurrently(opened.sparkSession, *steps)
 
-    exported = export_table(spark, warehouse.register(summary), f"{output}/exports")
-    return exported.select(*CITY_WEEK, *SUMMARY_FIGURES)
+
+def _test_and_build(standing: DataFrame, output: str, database: str | None) -> DataFrame:
+    """Replace the test results and summaries of the standing responses' cities and weeks, and export the summary."""
+    spark, scopes = standing.sparkSession, standing.select(*CITY_WEEK)
+    warehouse, results = Warehouse(spark, output, database), week_table(spark, f"{output}/weather_test_results")
+    # The same records as in the ORC files, without opening a file per city and week.
+    published = text_table(standing, {field: field for field in RESPONSE_FIELDS}, *CITY_WEEK)
+    replace_scopes(results, run_checks(published, RAW_CHECKS, by=CITY_WEEK), scopes)
+
+    failed = results.read(results.partitions_of(scopes)).where(~F.col("passed"))
+    summaries = summarize(with_temperatures(published), *CITY_WEEK).join(failed, list(CITY_WEEK), "left_anti")
+    summary = warehouse.table("weather_summary", partition_by=("semana",))
+    replace_scopes(summary, summaries, scopes)
+    return export_table(spark, warehouse.register(summary), f"{output}/exports").select(*CITY_WEEK, *SUMMARY_FIGURES)
 
 
 def weather_weekly_run(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

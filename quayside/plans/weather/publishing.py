@@ -10,27 +10,29 @@ from pyspark.sql.types import StructType
 from quayside.functions.arrays import index_of, text_array
 from quayside.functions.delimited import file_text, plain_line
 from quayside.functions.text import partition_folder
-from quayside.operators.layout import find_layout, layout_fields, layout_places
-from quayside.operators.records import record_values
+from quayside.operators.layout import find_layout, layout_fields, layout_places, text_table
+from quayside.operators.parts import whole_parts
+from quayside.operators.records import open_text, record_values
 from quayside.operators.weather import (
     CITY_WEEK,
     CONDITION_FIELDS,
     FETCH_VERSION,
     RESPONSE_FIELDS,
     TEMPERATURE_FIELDS,
-    newest_usable,
     open_responses,
     standing_responses,
+    version_table,
     week_table,
     with_temperatures,
 )
 from quayside.session import concurrently, run_folder
-from quayside.sources.files import write_files, write_orc_files
-from quayside.sources.formats import ORC, PLAIN_CSV
-from quayside.sources.stored import StoredTable, load_folders
-from quayside.sources.tables import load_spread
+from quayside.sources.files import read_files, read_orc_files, write_files, write_orc_files
+from quayside.sources.formats import ORC
+from quayside.sources.stored import StoredTable
+from quayside.sources.tables import load_table
 
 RAW_FILE = "raw.csv"
+ORC_FILE = "raw.orc"
 EXTRACTS = {"temperatures.csv": TEMPERATURE_FIELDS, "conditions.csv": CONDITION_FIELDS}
 
 
@@ -48,13 +50,20 @@ def publish_raw(standing: DataFrame, output: str) -> None:
     table = raw_table(standing.sparkSession, output)
     layout = find_layout(standing, CITY_WEEK, RESPONSE_FIELDS, table.schema())
     table.declare(StructType(layout_fields(layout) + [standing.schema[name] for name in CITY_WEEK]))
-    files = standing.select(
-        F.concat(partition_folder(*CITY_WEEK), F.lit("/raw.orc")).alias("path"),
-        record_values(layout_places(layout)).alias("content"),
-    )
+    files = standing.select(_path_of(ORC_FILE), record_values(layout_places(layout)).alias("content"))
     write_orc_files(files, table.path, list(layout.values()))
 
 
+def read_raw(city_weeks: DataFrame, output: str, names: Sequence[str] = RESPONSE_FIELDS) -> DataFrame:
+    """Some columns of the published records of some cities and weeks. Tasks open the files; nothing is listed."""
+    files = city_weeks.select(*CITY_WEEK, _path_of(ORC_FILE))
+    return read_orc_files(files, raw_table(city_weeks.sparkSession, output).path, names).drop("path")
+
+
+def _path_of(name: str) -> Column:
+    return F.concat(partition_folder(*CITY_WEEK), F.lit(f"/{name}")).alias("path")
+
+
 def report_unusable(opened: DataFrame, output: str) -> None:
     """List the responses that were skipped, with their `problem`, in `unusable_responses`."""
     unusable = opened.where(F.col("problem").isNotNull()).select(*CITY_WEEK, *FETCH_VERSION, "problem")
@@ -80,11 +89,13 @@ def _extract(fields: Sequence[str]) -> Column:
 
 def _written_extract(spark: SparkSession, data_dir: str, name: str, output: str | None) -> DataFrame:
     output = run_folder(spark, output)
-    write_csv_files(newest_usable(open_responses(load_spread(spark, data_dir, "weather_files"))), output, [name])
-    columns = ["row_index bigint", *(f"{field} string" for field in EXTRACTS[name]), "city string", "semana date"]
-    reader = PLAIN_CSV.reader(spark).schema(", ".join(columns)).option("pathGlobFilter", name)
-    extract = load_folders(spark, reader, [f"{output}/csv"]).fillna("", "city")
-    return extract.select(*CITY_WEEK, "row_index", *EXTRACTS[name])
+    with standing_responses(open_responses(load_table(spark, data_dir, "weather_files")), output) as standing:
+        write_csv_files(standing, output, [name])
+    files = read_files(version_table(spark, output).read().select(*CITY_WEEK, _path_of(name)), f"{output}/csv")
+    opened = open_text(whole_parts(files, F.col("content").cast("string")), F.lit(","))
+    columns = ["row_index", *EXTRACTS[name]]
+    extract = text_table(opened.withColumn("names", text_array(columns)), dict(zip(columns, columns)), *CITY_WEEK)
+    return extract.select(*CITY_WEEK, F.col("row_index").cast("bigint"), *EXTRACTS[name])
 
 
 def weather_temperatures_file(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -100,8 +111,8 @@ def weather_conditions_file(spark: SparkSession, data_dir: str, output: str | No
 def weather_raw_orc_publish(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Publish the newest usable response of each city and week as all-text ORC, and read it back."""
     output = run_folder(spark, output)
-    opened = open_responses(load_spread(spark, data_dir, "weather_files"))
-    with standing_responses(opened.drop("body")) as standing:
+    opened = open_responses(load_table(spark, data_dir, "weather_files"))
+    with standing_responses(opened.drop("body"), output) as standing:
         concurrently(spark, partial(report_unusable, opened, output), partial(publish_raw, standing, output))
-    published = raw_table(spark, output).read().fillna("", "city")
-    return published.select(*CITY_WEEK, *TEMPERATURE_FIELDS, "windspeed", "uvindex", "description", "icon", "stations")
+    names = [*TEMPERATURE_FIELDS, "windspeed", "uvindex", "description", "icon", "stations"]
+    return read_raw(version_table(spark, output).read(), output, names)

@@ -8,7 +8,7 @@ import pytest
 
 from quayside.plans.weather import backfill
 from quayside.plans.weather.backfill import catch_up, due_weeks, fetch_weeks
-from quayside.plans.weather.flow import run_weather_flow
+from quayside.plans.weather.flow import run_raw_folder, run_weather_flow
 from quayside.plans.weather.publishing import raw_table
 from quayside.plans.weather.summary import weather_quality_gate
 from quayside.sources.weather_service import WeatherService
@@ -61,6 +61,25 @@ def test_running_a_week_again_replaces_only_that_week(spark, tmp_path):
     assert rows_of(unusable.select("fetch_id", "problem")) == [(7, "missing_columns")]
 
 
+def test_an_older_response_never_replaces_a_newer_one(spark, tmp_path):
+    output = str(tmp_path / "out")
+    run_weather_flow(spark, land(tmp_path / "new", 2, "Lima", FIRST, HEADER + "2025-01-06,1,2,3,,rain\n"), output)
+    late = land(tmp_path / "old", 1, "Lima", FIRST, HEADER + "2025-01-06,7,8,9,,fog\n")
+    assert rows_of(run_weather_flow(spark, late, output)) == [("Lima", FIRST, 1, 1, 2, 3, "rain")]
+    assert rows_of(raw_table(spark, output).read().select("icon")) == [("rain",)]
+
+
+def test_the_flows_own_raw_files_give_the_same_summary(spark, tmp_path):
+    land(tmp_path, 1, "A/B 100%", FIRST, HEADER + "2025-01-06,1,2,3,,rain\n2025-01-09,0,3,5,,rain\n")
+    responses = land(tmp_path, 2, "_Oslo", SECOND, HEADER + "2025-01-13\n2025-01-13\n")
+    summary = run_weather_flow(spark, responses, str(tmp_path / "first"))
+    account = run_raw_folder(spark, str(tmp_path / "first" / "csv"), str(tmp_path / "second"), window_days=3)
+    assert [row[:5] for row in rows_of(account)] == [("A/B 100%", FIRST, "built", 2, 1), ("_Oslo", SECOND, "failed", 2, 0)]
+    rebuilt = spark.read.parquet(str(tmp_path / "second" / "exports" / "weather_summary"))
+    assert rows_of(rebuilt.select(summary.columns)) == rows_of(summary)
+    assert spark.read.parquet(str(tmp_path / "second" / "other_files")).count() == 4
+
+
 def test_a_backfill_that_fails_redoes_only_its_unfinished_weeks(spark, tmp_path, monkeypatch):
     land(tmp_path, 1, "Lima", FIRST, HEADER + "2025-01-06\n")
     responses, output = spark.read.parquet(land(tmp_path, 2, "Lima", SECOND, HEADER + "2025-01-13\n")), str(tmp_path)
