@@ -14,15 +14,17 @@ from quayside.operators.convert import convert
 from quayside.operators.landing import LandingZone
 from quayside.operators.text_files import TextFiles
 from quayside.operators.transfer import NameFilter, Route, copy_folder
+from quayside.operators.weather import WINDOW_DAYS
 from quayside.plans.defaults import WEATHER_START
+from quayside.plans.exports.downloads import run_download_folders
 from quayside.plans.exports.flow import rebuild_daily_sales, run_clinic_flow
 from quayside.plans.weather.backfill import due_weeks, fetch_weeks
-from quayside.plans.weather.flow import run_weather_flow
+from quayside.plans.weather.flow import run_raw_folder, run_weather_flow
+from quayside.plans.weather.publishing import RAW_FILE
 from quayside.session import get_session
-from quayside.sources.inbox import watch_inbox
 from quayside.sources.warehouse import export_table
 from quayside.sources.weather_service import WeatherService
-from quayside.streaming.clinic import start_file_publishing
+from quayside.streaming.clinic import watch_inbox
 
 KEY_VARIABLE = "QUAYSIDE_WEATHER_KEY"
 
@@ -34,29 +36,38 @@ def _job(spark: SparkSession, name: str, data_dir: str, output: str | None) -> D
     return job(spark, data_dir, output=output) if writes else job(spark, data_dir)
 
 
-def _watch(spark: SparkSession, inbox: str, output: str, every: str | None) -> None:
-    """Publish sales and debts files as they arrive in an inbox."""
-    start_file_publishing(watch_inbox(spark, inbox), LandingZone(spark, output, inbox), every).awaitTermination()
+def _watch(
+    spark: SparkSession, inbox: str, output: str, every: str | None, clinic_id: int | None, code_pages: list[str]
+) -> None:
+    """Publish export files as they arrive in an inbox."""
+    watch_inbox(LandingZone(spark, output, inbox, code_pages=code_pages), every, clinic_id).awaitTermination()
 
 
-def _fetch(spark: SparkSession, cities: str, responses: str, host: str, start: date) -> DataFrame:
+def _downloads(spark: SparkSession, folder: str, output: str, clinic_id: int) -> DataFrame:
+    """Publish the exports in one clinic's download folder as named files."""
+    folders = spark.createDataFrame([("", clinic_id)], "folder string, clinic_id bigint")
+    return run_download_folders(folders, folder, output, datetime.now(UTC).isoformat(timespec="seconds"))
+
+
+def _fetch(spark: SparkSession, cities: str, responses: str, host: str, start: date, window_days: int) -> DataFrame:
     """Fetch every week of weather that has ended and has not landed yet."""
     if not (key := os.environ.get(KEY_VARIABLE)):
         raise SystemExit(f"Put the service's key in the environment variable {KEY_VARIABLE}.")
     now = datetime.now(UTC).replace(tzinfo=None)
     weeks = due_weeks(start, now.date())
-    landed = fetch_weeks(spark.read.parquet(cities), weeks, WeatherService(host, key), responses, now)
+    landed = fetch_weeks(spark.read.parquet(cities), weeks, WeatherService(host, key), responses, now, window_days)
     return landed.groupBy("fetched_at", "error").count()
 
 
-def _normalize(spark: SparkSession, source: str, target: str, separator: str) -> DataFrame | None:
+def _normalize(spark: SparkSession, source: str, target: str, one_file: bool, **reading) -> DataFrame | None:
     """Rewrite delimited files of any encoding in the landing format, under clean headers."""
-    return TextFiles(spark, source, separator).normalize(target)
+    files = TextFiles(spark, source, **reading)
+    return files.normalize_to_file(target) if one_file else files.normalize(target)
 
 
-def _split(spark: SparkSession, source: str, separator: str, **options) -> dict[str, int]:
-    """Split delimited files into one folder per day."""
-    return TextFiles(spark, source, separator).split(**options)
+def _split(spark: SparkSession, source: str, separator: str, code_pages: list[str], **options) -> dict[str, int]:
+    """Split delimited files into one folder or named file per day."""
+    return TextFiles(spark, source, separator, code_pages=code_pages).split(**options)
 
 
 def _transfer(
@@ -86,7 +97,11 @@ def _parser() -> argparse.ArgumentParser:
     clinic.add_argument("--run-date", type=date.fromisoformat, default=date.today())
     clinic.add_argument("--database")
     command("rebuild", rebuild_daily_sales, "output").add_argument("--database")
-    command("watch", _watch, "inbox", "output").add_argument("--every", help="such as '5 minutes'; else run once")
+    watch = command("watch", _watch, "inbox", "output")
+    watch.add_argument("--every", help="such as '5 minutes'; else run once")
+    for flow in (clinic, watch):
+        flow.add_argument("--clinic-id", type=int, help="the inbox is this one clinic's and needs no subfolders")
+    command("downloads", _downloads, "folder", "output").add_argument("clinic_id", type=int)
 
     fetch = command("fetch", _fetch, "cities", "responses", "host")
     fetch.add_argument("--start", type=date.fromisoformat, default=WEATHER_START)
@@ -94,11 +109,22 @@ def _parser() -> argparse.ArgumentParser:
     weather.add_argument("--weeks", type=date.fromisoformat, nargs="+", help="Mondays; by default all that landed")
     weather.add_argument("--database")
 
-    command("normalize", _normalize, "source", "target").add_argument("--separator", default=";")
+    raw = command("weather-folder", run_raw_folder, "folder", "output")
+    raw.add_argument("--raw-name", default=RAW_FILE)
+    raw.add_argument("--database")
+    for windowed in (fetch, raw):
+        windowed.add_argument("--window-days", type=int, default=WINDOW_DAYS)
+
+    normalize = command("normalize", _normalize, "source", "target")
+    normalize.add_argument("--separator", default=";")
+    normalize.add_argument("--one-file", action="store_true", help="the target is a file, not a folder of parts")
     split = command("split", _split, "source", "target", "column", "pattern")
     split.add_argument("--separator", default=";")
     split.add_argument("--lenient", dest="strict", action="store_false")
     split.add_argument("--full-refresh", action="store_true")
+    split.add_argument("--stem", help="write files named STEM_YYYY-MM-DD.csv")
+    for reader in (clinic, watch, normalize, split):
+        reader.add_argument("--code-pages", nargs="+", default=[], help="such as cp850; of several, the likeliest")
 
     command("convert", convert, "source", "source_format", "target_format").add_argument("--target")
     transfer = command("transfer", _transfer, "source", "target", "folder")

@@ -2,22 +2,25 @@
 
 import logging
 import posixpath
+import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quayside.functions.arrays import text_array
+from quayside.functions.delimited import landing_line
 from quayside.functions.headers import clean_name, unique_names
 from quayside.functions.missing import MISSING_MARKERS
-from quayside.functions.text import column_named
+from quayside.functions.text import column_named, partition_value
 from quayside.operators.frames import with_columns_once
-from quayside.operators.layout import find_layout, text_table
+from quayside.operators.layout import find_layout, lay_out, layout_places
 from quayside.operators.parts import PART_BYTES, read_parts
 from quayside.operators.publish import day_table
-from quayside.operators.records import open_text, with_shape_fault
+from quayside.operators.records import each_record, open_text, with_shape_fault
 from quayside.operators.transfer import NameFilter
-from quayside.sources.files import list_files
+from quayside.sources.files import is_hidden, list_files, writing_lines
 from quayside.sources.formats import LANDING_CSV
 from quayside.sources.scratch import snapshot, written
 from quayside.sources.storage import Location
@@ -25,16 +28,22 @@ from quayside.sources.stored import StoredTable
 
 _log = logging.getLogger(__name__)
 
+# Where a record comes from, in columns whose names no header has.
+_ORDER = [f"{name}_{uuid.uuid4().hex}" for name in ("path", "record_no")]
+
 
 @dataclass(frozen=True)
 class TextFiles:
     """A delimited file, or those anywhere in a folder, each in its own encoding and with its own header.
 
+    A folder `name=value` on the way to a file becomes a text column. Hidden files of a folder are `skipped`.
+
     Attributes:
         chosen: which files of a folder to take; by default all.
         markers: the spellings of a missing value, besides the empty string.
         clean: what turns a header field into a column name.
         part_bytes: a file that is larger than this is shared out among several tasks.
+        code_pages: the legacy code page of all files, or several to choose from. By default the usual rule holds.
     """
 
     spark: SparkSession
@@ -44,6 +53,7 @@ class TextFiles:
     markers: Sequence[str] = MISSING_MARKERS
     clean: Callable[[Column], Column] = clean_name
     part_bytes: int = PART_BYTES
+    code_pages: Sequence[str] = ()
 
     def __post_init__(self) -> None:
         separator = self.separator
@@ -51,12 +61,16 @@ class TextFiles:
             raise ValueError(f"{separator!r} cannot separate fields.")
 
     def read(self, required: Sequence[str] = ()) -> DataFrame:
-        """All records as one text table under clean, unique column names, by which the files' columns match.
+        """All records in order, as one text table under clean, unique names, by which the files' columns match.
 
         Without any file, the table has the `required` columns and no rows. A file that is empty, has a long
         record or lacks a required column is an error.
         """
-        return self._table(snapshot(self._opened()), required)
+        return _in_source_order(self._table(snapshot(self._opened()), required))
+
+    def skipped(self) -> DataFrame:
+        """The `path` and `size` of the folder's files that are not read because a part of their path is hidden."""
+        return self._listing()[1].where("is_skipped").select("path", "size")
 
     def normalize(self, target: str) -> DataFrame | None:
         """Replace the table at `target` by what `read` gives, in the landing format, and read it back.
@@ -68,56 +82,88 @@ class TextFiles:
             if opened.isEmpty():
                 _log.warning("There is no file at %s.", self.path)
                 return None
-            table.replace(self._table(opened))
+            table.replace(_in_source_order(self._table(opened)))
         return table.read()
 
+    def normalize_to_file(self, target: str) -> DataFrame:
+        """`normalize` into the one file `target`, and give its name as `path` and its `size`; no row without input."""
+        folder, name = posixpath.split(self._apart(target))
+        with written(self._opened()) as opened:
+            names = opened.limit(1).select(F.lit(name))
+            return _named_files(self._table(opened), F.lit(name), names, folder or ".")
+
     def split(
-        self, target: str, column: str, pattern: str, strict: bool = True, full_refresh: bool = False
+        self,
+        target: str,
+        column: str,
+        pattern: str,
+        strict: bool = True,
+        full_refresh: bool = False,
+        stem: str | None = None,
     ) -> dict[str, int]:
         """Write the records to `target/date=YYYY-MM-DD`, by the day that a Spark datetime `pattern` reads in a column.
 
-        Days that the files lack stay as they are, unless it is a `full_refresh`. If it is `strict`, a date that
-        cannot be read is an error, and so are records of which none has a date; nothing is written then.
-        Returns `rows_in` and `rows_dropped`: records without a date, which get no folder.
+        Days that the files lack stay as they are, unless it is a `full_refresh`. With a `stem`, each day becomes the
+        file `target/<stem>_YYYY-MM-DD.csv` instead, ready for a transfer by day. A day keeps its records' order.
+
+        If it is `strict`, a date that cannot be read is an error, and so are records of which none has a date; nothing
+        is written then. Returns `rows_in` and `rows_dropped`: records without a date, which are written nowhere.
         """
+        if stem and full_refresh:
+            raise ValueError("Named day files are never removed, so they cannot be refreshed in full.")
         table = day_table(self.spark, self._apart(target), LANDING_CSV)
         with written(self._opened()) as opened:
-            rows = self._table(opened, required=[column], reserved=["date"])
-            text = column_named(next(field.name for field in rows.schema if field.metadata["key"] == column))
-            dated, is_dated = with_columns_once(rows, date=F.try_to_date(text, pattern)), F.col("date").isNotNull()
-            findings = dated.agg(F.count("*"), F.count("date"), F.min(F.when(~is_dated, text)))
-            rows_in, rows_dated, bad_text = findings.first()
+            rows = self._table(opened, required=[column], reserved=[] if stem else ["date"])
+            text = column_named(next(field.name for field in rows.schema if field.metadata.get("key") == column))
+            day = F.try_to_date(text, pattern)
+            rows_in, rows_dated, bad_text = rows.agg(F.count("*"), F.count(day), F.min(F.when(day.isNull(), text))).first()
             if strict and bad_text is not None:
                 raise ValueError(f"{bad_text!r} in {column} is no date of the form {pattern}.")
             if strict and rows_in and not rows_dated:
                 raise ValueError(f"None of the {rows_in} records has a date in {column}.")
-            if rows_dated:
+            if rows_dated and stem:
+                dated, name = rows.where(day.isNotNull()), F.concat(F.lit(f"{stem}_"), day, F.lit(".csv"))
+                _named_files(dated, name, dated.select(name).distinct(), target)
+            elif rows_dated:
+                dated = _in_stored_order(with_columns_once(rows, date=day).where(F.col("date").isNotNull()), table)
                 write = table.replace if full_refresh else table.write_partitions
-                write(_in_stored_order(dated.where(is_dated), table))
+                write(_in_source_order(dated, "date"), arrange=lambda ordered: ordered)
         return {"rows_in": rows_in, "rows_dropped": rows_in - rows_dated}
 
     def _opened(self) -> DataFrame:
         root, listed = self._listing()
-        parts = read_parts(snapshot(listed), root, self.separator, self.part_bytes)
+        listed = snapshot(listed)
+        count, example = listed.where("is_skipped").agg(F.count("*"), F.min("path")).first()
+        if count:
+            _log.warning("Hidden files in %s are not read: %d, such as %s.", root, count, example)
+        parts = read_parts(listed.where("NOT is_skipped"), root, self.separator, self.part_bytes, self.code_pages)
         names = unique_names(F.col("header"), self.clean)
         return with_shape_fault(open_text(parts, F.lit(self.separator))).withColumn("names", names)
 
     def _table(self, opened: DataFrame, required: Sequence[str] = (), reserved: Sequence[str] = ()) -> DataFrame:
+        """The `_ORDER` of each record, its fields, and the values of its file's folders."""
         absent = F.array_except(F.lit(list(required)).cast("array<string>"), "names")
         fault = F.coalesce("fault", F.concat(F.lit("no column "), F.get(absent, 0))).alias("fault")
         if faulty := opened.select("path", fault).dropna().orderBy("path", "fault").first():
             raise ValueError(f"Cannot read {faulty.path}: {faulty.fault}.")
-        layout = find_layout(opened, ["record_no", *reserved], usual=required if opened.isEmpty() else ())
-        return text_table(opened, layout, markers=self.markers).drop("record_no")
+        levels = opened.select(F.posexplode(F.regexp_extract_all("path", F.lit("([^/=]+)=[^/]*/")))).distinct()
+        folders = list(dict.fromkeys(name for _, name in sorted(levels.collect()) if name not in reserved))
+        layout = find_layout(opened, [*reserved, *folders], usual=required if opened.isEmpty() else ())
+        records = each_record(opened, "path", layout_places(layout).alias("places"))
+        records = records.withColumnsRenamed(dict(zip(("path", "record_no"), _ORDER)))
+        table = lay_out(records, layout, *_ORDER, markers=self.markers)
+        return table.withColumns({name: partition_value(F.col(_ORDER[0]), name) for name in folders})
 
     def _listing(self) -> tuple[str, DataFrame]:
+        """A file that is named is read whatever its name."""
         if Location(self.spark, self.path).is_file():
             folder, name = posixpath.split(self.path)
-            return folder or ".", list_files(self.spark, folder or ".", recursive=False).where(F.col("path") == name)
+            listed = list_files(self.spark, folder or ".", recursive=False).where(F.col("path") == name)
+            return folder or ".", listed.withColumn("is_skipped", F.lit(False))
         listed = list_files(self.spark, self.path)
         if self.chosen:
             listed = listed.where(self.chosen.chooses(F.substring_index("path", "/", -1)))
-        return self.path, listed
+        return self.path, listed.withColumn("is_skipped", is_hidden(F.col("path")))
 
     def _apart(self, target: str) -> str:
         if Location(self.spark, self.path).overlaps(Location(self.spark, target)):
@@ -128,3 +174,17 @@ class TextFiles:
 def _in_stored_order(rows: DataFrame, table: StoredTable) -> DataFrame:
     """The rows with all of the table's columns first, since its older files are read by position."""
     return table.read([]).unionByName(rows, allowMissingColumns=True) if table.exists() else rows
+
+
+def _in_source_order(rows: DataFrame, *first: str) -> DataFrame:
+    """Sort across all tasks, so that the part files, taken by name, hold the records as the source did."""
+    return rows.repartitionByRange(*first, *_ORDER).sortWithinPartitions(*first, *_ORDER).drop(*_ORDER)
+
+
+def _named_files(rows: DataFrame, name: Column, names: DataFrame, folder: str) -> DataFrame:
+    """Write each record to the file of its `name`. All `names` get a header, also those without records."""
+    columns = rows.drop(*_ORDER).columns
+    header, values = text_array(columns or [""]), F.array(*map(column_named, columns)).cast("array<string>")
+    lines = rows.select(name.alias("path"), *_ORDER, landing_line(values).alias("line"))
+    headers = names.select("*", F.lit(None), F.lit(None), landing_line(header))
+    return snapshot(writing_lines(lines.union(headers), folder, *_ORDER))

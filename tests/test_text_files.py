@@ -10,6 +10,7 @@ from quayside.functions.headers import strictly_clean_name
 from quayside.operators.convert import convert
 from quayside.operators.text_files import TextFiles
 from quayside.operators.transfer import NameFilter, Route
+from quayside.plans.conversions.formats import convert_csv_parquet
 from quayside.plans.exports.staging import export_day_files, transfer_staging
 from tests.brute_force.exports import day_file_contents
 from tests.helpers import Tables, data_files, put_files, rows_of, write_tables
@@ -30,6 +31,66 @@ def test_normalizing_one_file_keeps_its_columns_and_records_in_order(spark, tmp_
     assert written == '"z"|"Cod_Venda"|"z.1"|"Unnamed:3"\n"2"|"a\tb"|""|""\n"1"|""|""|""\n'
 
 
+def test_records_keep_their_order_however_small_the_parts(spark, tmp_path):
+    records = [(str(number), f"2025-03-0{number % 2 + 1}") for number in range(3000)]
+    source = put_files(tmp_path / "in", {"a.csv": "record_no;day\n" + "".join(f"{a};{b}\n" for a, b in records)})
+    files = TextFiles(spark, source, part_bytes=1024)
+
+    def lines(folder):
+        texts = [path.read_text().splitlines() for path in sorted((tmp_path / folder).glob("*.csv"))]
+        assert {text[0] for text in texts} == {'"record_no"|"day"'}
+        return [line for text in texts for line in text[1:]]
+
+    expected = [f'"{number}"|"{day}"' for number, day in records]
+    files.normalize(str(tmp_path / "parts"))
+    files.normalize_to_file(str(tmp_path / "named" / "all.csv"))
+    files.split(str(tmp_path / "days"), "day", "yyyy-MM-dd")
+    assert lines("parts") == lines("named") == expected
+    assert lines("days/date=2025-03-02") == expected[1::2]
+
+
+def test_a_named_file_is_read_whatever_its_name_and_hidden_ones_are_reported(spark, tmp_path, caplog):
+    source = put_files(tmp_path, {"_x.csv": "a\n1\n", "y.csv": "a\n2\n"})
+    assert rows_of(TextFiles(spark, f"{source}/_x.csv").read()) == [("1",)]
+    assert rows_of(TextFiles(spark, source).read()) == [("2",)] and "_x.csv" in caplog.text
+    assert rows_of(TextFiles(spark, source).skipped()) == [("_x.csv", 4)]
+
+
+def test_partition_folders_become_columns(spark, tmp_path):
+    source = put_files(tmp_path, {"city=A%2FB+C/semana=2025-01-06/raw.csv": "temp\n1\n", "loose.csv": "temp\n2\n"})
+    rows = TextFiles(spark, source).read()
+    assert rows.columns == ["temp", "city", "semana"]
+    assert rows_of(rows) == [("1", "A/B+C", "2025-01-06"), ("2", None, None)]
+
+
+def test_a_named_split_can_be_transferred_by_day(spark, tmp_path):
+    put_files(tmp_path, {"in.csv": "Data;Espécie\n1/3/2025;Cão\n".encode("cp850")})
+    source, staging, target = (str(tmp_path / name) for name in ("in.csv", "staging", "out"))
+    main(["split", source, staging, "Data", "d/M/yyyy", "--stem", "sales", "--code-pages", "cp850"])
+    main(["transfer", staging, target, "sales", "--prefix", "sales_", "--by-day"])
+    published = tmp_path / "out/sales/date=2025-03-01/sales_2025-03-01.csv"
+    assert published.read_text(encoding="utf-8") == '"Data"|"Especie"\n"1/3/2025"|"Cão"\n'
+
+
+def test_each_clinic_gets_its_own_file_at_the_target_that_is_reported(spark, tmp_path):
+    names = [f"{start}clients_animals_full.csv" for start in ("copy [1] ", "it's 100%25 ", "a=b#")]
+    files = {(clinic, name): "x" * clinic for clinic in (7, 8) for name in names}
+    put_files(tmp_path / "in", {f"{clinic}/2025-06-01T08-00-00_1_{name}": text for (clinic, name), text in files.items()})
+    outcomes = transfer_staging(spark, str(tmp_path / "in"), str(tmp_path)).collect()
+    assert sorted((row.clinic_id, row.target) for row in outcomes) == sorted((a, f"clients_animals/{b}") for a, b in files)
+    for row in outcomes:
+        assert (row.outcome, row.published_bytes) == ("published", row.clinic_id)
+        assert (tmp_path / f"published/{row.clinic_id}" / row.target).read_text() == "x" * row.clinic_id
+
+
+def test_days_descriptions_and_icons_stay_text_even_if_they_look_like_numbers(spark, tmp_path):
+    body = "datetime,tempmin,temp,tempmax,description,icon\n20250106,1,2,3,007,\n2025-01-07,1,warm,3,Rain,\n"
+    tables = write_tables(tmp_path / "in", weather_files=[{"fetch_id": 1, "body": body}])
+    result = convert_csv_parquet(spark, tables, str(tmp_path)).select("datetime", "temp", "description", "icon")
+    assert [kind for _, kind in result.dtypes] == ["string", "double", "string", "string"]
+    assert rows_of(result) == [("2025-01-07", None, "Rain", None), ("20250106", 2.0, "007", None)]
+
+
 def test_folding_first_also_removes_no_break_spaces(spark, tmp_path):
     source = put_files(tmp_path, {"in.csv": "A\xa0B;x／y\n"})
     assert TextFiles(spark, source, clean=strictly_clean_name).read().columns == ["AB", "x_y"]
