@@ -77,11 +77,12 @@ def relationship_tests(spark: SparkSession, data_dir: str, output: str | None =
 def duplicate_key_failures(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the sale lines that are published more than once: a plain `repeat`, or a `conflict` of versions."""
     # Among current rows the time settles the day and the day settles the export, so neither splits a version.
+    # Grouping by them would tie this step to the partitions of the join before it, and a hot day could not be split.
     versions = (
         load_current(spark, data_dir, SALES)
         .dropna(subset=SALE_LINE)
-        .groupBy(*SALE_LINE, "dataehora", "amount", "status", "date", "exported_at")
-        .count()
+        .groupBy(*SALE_LINE, "dataehora", "amount", "status")
+        .agg(F.count("*").alias("count"), F.max("date").alias("date"), F.max("exported_at").alias("exported_at"))
     )
     # Both sets are bounded by the calendar, and unlike two distinct counts they need no copies of the rows.
     failures = (

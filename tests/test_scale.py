@@ -2,22 +2,24 @@
 
 import random
 import re
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
-from quayside.operators import components
 from quayside.operators.components import connected_components
 from quayside.operators.frames import with_group_least
 from quayside.operators.publish import day_table
 from quayside.operators.versions import keep_newest
 from quayside.plans.days.audits import sales_export_changes, sales_stale_days
 from quayside.plans.exports.inspection import file_header_drift, file_strict_validation
+from quayside.plans.models import clients
 from quayside.plans.models.finance import clinic_cash_flow
 from quayside.plans.models.sales import client_reach, sales_by_weather
+from quayside.plans.quality import testing
 from quayside.plans.weather.backfill import weather_missing_windows
-from quayside.session import default_settings
-from quayside.sources.scratch import snapshot
+from quayside.session import default_settings, shared_folder
+from quayside.sources.scratch import Scratch
 from tests.helpers import data_files, rows_of
 
 
@@ -78,6 +80,34 @@ def test_the_newest_rows_of_a_hot_key_are_found_by_many_tasks(lopsided, as_if_la
     assert largest_task_share(keep_newest(rows, ["key"], ["version"])) < 1 / 3
 
 
+@pytest.mark.parametrize(
+    ("module", "job", "hot_joins"),
+    [
+        (testing, "duplicate_key_failures", 1),
+        (testing, "relationship_tests", 2),
+        (clients, "client_history", 1),
+        (clients, "client_snapshot_changes", 1),
+    ],
+)
+def test_jobs_split_the_export_that_holds_half_the_rows(
+    spark, lopsided, as_if_large, tmp_path, monkeypatch, capsys, module, job, hot_joins
+):
+    codes = "sale_code line_code client_code pet_code client_name phone email amount status".split()
+    rows = lopsided.selectExpr(
+        "id AS row_id",
+        "key AS clinic_id",
+        "timestamp_ntz'2025-06-01' AS exported_at",
+        "'1/3/2025 9:00' AS dataehora",
+        *(f"string(value) AS {name}" for name in codes),
+    )
+    for name in ("sale_rows", "client_rows"):
+        rows.write.parquet(f"{tmp_path}/{name}.parquet")
+    monkeypatch.setattr(module, "store", lambda result, *_: result)
+    result = getattr(module, job)(spark, str(tmp_path))
+    result.collect()
+    assert len(re.findall(r"^\(\d+\) \w+Join\(skew=true\)", plan_of(result, capsys), re.MULTILINE)) >= hot_joins
+
+
 def test_the_least_of_a_hot_group_is_handed_out_by_many_tasks(lopsided, as_if_large):
     groups = with_group_least(lopsided, ["key"], "id")
     assert largest_task_share(groups) < 1 / 3
@@ -93,9 +123,11 @@ def test_a_hot_day_is_written_by_many_tasks(spark, lopsided, as_if_large, tmp_pa
 
 def test_a_long_chain_and_a_large_star_are_connected_in_few_passes(spark, monkeypatch):
     passes = []
-    monkeypatch.setattr(components, "snapshot", lambda links: passes.append(links) or snapshot(links))
+    table, folders = Scratch.table, set(Path(shared_folder(spark)).glob("quayside-*"))
+    monkeypatch.setattr(Scratch, "table", lambda scratch, links: passes.append(links) or table(scratch, links))
     chain = random.Random(0).sample(range(300), 300)
     edges = [*zip(chain, chain[1:]), *((2000, leaf) for leaf in range(1000, 2000)), (5000, 5000)]
     roots = connected_components(spark.createDataFrame(edges, "node int, other int"))
     assert rows_of(roots) == [*((node, 0) for node in range(1, 300)), *((node, 1000) for node in range(1001, 2001))]
-    assert len(passes) <= 10
+    assert 1 < len(passes) <= 10
+    assert len(set(Path(shared_folder(spark)).glob("quayside-*")) - folders) == 1
