@@ -132,12 +132,12 @@ def _links(sets: DataFrame, texts: DataFrame, similarity: Similarity, scratch: S
     followers = packed.where(F.col("doc_id") != F.col("leader")).select(F.col("pack").alias("task"), "doc_id", "leader")
     leaders = followers.groupBy("task", "leader").agg(F.collect_list("doc_id").alias("partners"))
     tasks = leaders.withColumnRenamed("leader", "doc_id").unionByName(followers.drop("leader"), allowMissingColumns=True)
-    stars = scratch.table(_confirmed(tasks, members, similarity))
+    stars = _confirmed(tasks, members, similarity, scratch)
 
     labelled = packed.join(stars, F.col("doc_id") == F.col("other"), "left").withColumn(
         "label", F.coalesce("node", "doc_id")
     )
-    return stars.union(_confirmed(join.close_pairs(buckets, labelled), members, similarity))
+    return stars.union(_confirmed(join.close_pairs(buckets, labelled), members, similarity, scratch))
 
 
 def _leaders(buckets: DataFrame) -> DataFrame:
@@ -154,11 +154,14 @@ def _with_packs(members: DataFrame, pack_bytes: int) -> DataFrame:
     return members.join(counts, "leader").select("doc_id", "leader", "signature", pack.alias("pack"))
 
 
-def _confirmed(tasks: DataFrame, members: DataFrame, similarity: Similarity) -> DataFrame:
-    """Compare each `doc_id` of a `task` with its `partners`, and give edges that span the similar pairs."""
+def _confirmed(tasks: DataFrame, members: DataFrame, similarity: Similarity, scratch: Scratch) -> DataFrame:
+    """Compare each `doc_id` of a `task` with its `partners`, and give edges that span the similar pairs.
+
+    They are written at once, because a task that has to run again may span the same pairs with other edges.
+    """
     lists = tasks.groupBy("task", "doc_id").agg(F.flatten(F.collect_list("partners")).alias("partners"))
     rows = lists.join(members.select("doc_id", "text"), "doc_id")
-    return map_groups(rows, "task", partial(_confirm, similarity), "node long, other long", max_rows=1024)
+    return scratch.table(map_groups(rows, "task", partial(_confirm, similarity), "node long, other long", 1024))
 
 
 def _confirm(similarity: Similarity, batch: pa.RecordBatch) -> Iterator[dict]:

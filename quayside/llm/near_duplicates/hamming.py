@@ -123,7 +123,7 @@ class HammingJoin:
 
     def _pairs_in_tiles(self, batch: pa.RecordBatch) -> Iterator[dict]:
         """Side -1 of a tile is compared with side 1. A block that is paired with itself has side 0."""
-        batch = batch.sort_by([("tile", "ascending"), ("side", "ascending")])
+        batch = batch.sort_by([(name, "ascending") for name in ("tile", "side", "doc_id")])
         sides, labels, probes = (batch[name].to_numpy() for name in ("side", "label", "probe"))
         tiles, symbols = run_offsets(batch["tile"].to_numpy()), self._symbols(batch)
         rows, tile_of = np.arange(len(batch)), row_numbers(tiles)

@@ -29,7 +29,7 @@ class Stretches(NamedTuple):
 
 
 def stretches_of(texts: pa.Array, length: int, anchor_length: int) -> Stretches:
-    """Divide all windows of `length` bytes in the texts into stretches."""
+    """Divide all windows of `length` bytes in the texts into stretches, which depend on their own text alone."""
     data, offsets = flat_values(texts)
     # The windows of a text begin at its start, and no longer fit from its limit on.
     limits = np.maximum(offsets[1:] - length + 1, offsets[:-1])
@@ -43,12 +43,14 @@ def stretches_of(texts: pa.Array, length: int, anchor_length: int) -> Stretches:
         rows = np.searchsorted(offsets, cuts[:-1], "right") - 1
         real = (cuts[:-1] < limits[rows]) & (cuts[:-1] < cuts[1:])
         rows, starts, stops = rows[real], cuts[:-1][real], cuts[1:][real]
-        anchors = hashes[places[starts - base]].view(np.int64)
+        chosen = places[starts - base]
+        found.append(np.stack([rows, starts - offsets[rows], stops - starts, hashes[chosen].view(np.int64), chosen + base]))
+    rows, starts, windows, anchors, places = np.concatenate(found, axis=1)
 
-        runs = run_offsets(rows, anchors, (starts - offsets[rows]) // _LONGEST_STRETCH)
-        rows, starts, stops, anchors = rows[runs[:-1]], starts[runs[:-1]], stops[runs[1:] - 1], anchors[runs[:-1]]
-        found.append(np.stack([rows, starts - offsets[rows], stops - starts, anchors, np.diff(runs)]))
-    return Stretches(*np.concatenate(found, axis=1))
+    occurrences = run_offsets(rows, places)[:-1]
+    runs = run_offsets(rows[occurrences], anchors[occurrences], starts[occurrences] // _LONGEST_STRETCH)
+    firsts = occurrences[runs[:-1]]
+    return Stretches(rows[firsts], starts[firsts], np.add.reduceat(windows, firsts), anchors[firsts], np.diff(runs))
 
 
 def _least_places(hashes: np.ndarray, width: int) -> np.ndarray:
