@@ -31,7 +31,8 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = 2048, end
     id. Every row is a document, also if it is repeated or its id is null. Other columns are ignored.
     """
     spark = docs.sparkSession
-    definition = spark.sparkContext.broadcast(Location(spark, tokenizer_path).read_note())
+    address = tokenizer_path if "://" in tokenizer_path else f"file://{os.path.abspath(tokenizer_path)}"
+    definition = spark.sparkContext.broadcast(Location(spark, address).read_note())
     schema = "doc_id long, piece int, start long, length long, ids binary"
     return texts_of(docs).mapInArrow(partial(_cut, definition, capacity, end_id), schema)
 
