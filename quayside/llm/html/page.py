@@ -113,9 +113,12 @@ class Page:
         """The blocks of the best container with that path and of its peers, as of a divided article, one a line."""
         found = [container for container in self.containers if container.path() == path]
         enough = _SHARE_OF_PEER * max((container.worth for container in found), default=0)
-        found = [container for container in found if container.worth >= enough]
-        numbers = sorted({number for container in found for number in range(container.first, container.stop)})
-        return "\n".join(filter(None, (self._texts[number] for number in numbers)))
+        texts, done = [], 0
+        for container in found:
+            if container.worth >= enough and container.stop > done:
+                texts += self._texts[max(container.first, done) : container.stop]
+                done = container.stop
+        return "\n".join(filter(None, texts))
 
 
 _Block = list[tuple[str, Element, bool]]
