@@ -47,7 +47,8 @@ def chat_examples(formatted: DataFrame, template: ChatTemplate = INSTRUCT, max_t
     def add(sofar: Column, segment: Column) -> Column:
         stop = sofar["length"] + F.length(segment["text"])
         with_span = F.array_append(sofar["spans"], F.struct(sofar["length"].alias("start"), stop.alias("stop")))
-        return F.struct(stop.alias("length"), F.when(segment["loss"], with_span).otherwise(sofar["spans"]).alias("spans"))
+        spans = F.when(segment["loss"], with_span).otherwise(sofar["spans"])
+        return F.struct(stop.alias("length"), spans.alias("spans"))
 
     nothing = F.struct(F.lit(0), F.array()).cast("struct<length: long, spans: array<struct<start: long, stop: long>>>")
     in_turn = F.sort_array(F.collect_list(F.struct("position", "segments")))
@@ -130,7 +131,7 @@ def _segments(template: ChatTemplate) -> Column:
     role, text = (F.regexp_replace(name, template.escaped_characters(), r"$0\\") for name in ("key.role", "text"))
     segments = F.array(*map(segment, (template.named[0], role, template.named[1], text, template.named[2])))
     for name, marks in template.roles.items():
-        own = F.array(segment(marks.opening), segment(text, marks.learn_text), segment(marks.closing, marks.learn_closing))
-        segments = F.when(F.col("key.role") == name, own).otherwise(segments)
+        own = segment(marks.opening), segment(text, marks.learn_text), segment(marks.closing, marks.learn_closing)
+        segments = F.when(F.col("key.role") == name, F.array(*own)).otherwise(segments)
     begin = segment(F.when(F.col("position") == 0, template.begin).otherwise(""))
     return F.filter(F.array_prepend(segments, begin), lambda one: one["text"] != "")

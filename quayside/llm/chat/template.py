@@ -44,7 +44,8 @@ class ChatTemplate:
             if one != other and one in other or any(other.startswith(one[cut:]) for cut in range(1, len(one))):
                 raise ValueError(f"The control strings {one} and {other} can overlap.")
         openings = [self.named[0], *(marks.opening for marks in self.roles.values())]
-        if len(set(openings)) < len(openings) or not all([*self.named, *(marks.closing for marks in self.roles.values())]):
+        closings = [*self.named, *(marks.closing for marks in self.roles.values())]
+        if len(set(openings)) < len(openings) or not all(closings):
             raise ValueError("Each role needs an opening of its own, which may be empty, and a closing.")
         if not {state for moves in self.transitions.values() for state in moves.values()} <= set(self.transitions):
             raise ValueError("Every state that is entered needs transitions, if only empty ones.")

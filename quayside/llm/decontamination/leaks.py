@@ -19,6 +19,8 @@ from quayside.llm.decontamination.matching import PatternIndex, normalized
 from quayside.operators.frames import union_all
 from quayside.sources.scratch import snapshot
 
+_MATCHES = "doc long, variant long, passage_id binary, edits long"
+
 
 @dataclass(frozen=True)
 class LeakRule:
@@ -75,7 +77,7 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule) -> DataFrame:
         for number in range(blocks):
             block = passages.where(F.pmod(F.xxhash64("passage_id"), F.lit(blocks)) == number)
             search = partial(_search, block.select("passage_id", "passage").distinct().toArrow(), rule)
-            matches.append(scratch.table(texts.mapInArrow(search, "doc long, variant long, passage_id binary, edits long")))
+            matches.append(scratch.table(texts.mapInArrow(search, _MATCHES)))
         return snapshot(
             union_all(matches)
             .join(passages.select("passage_id", "item_id"), "passage_id")

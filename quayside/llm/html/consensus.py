@@ -26,9 +26,9 @@ def extract_main_text(
     notices, adverts, forms and comments are left out. Character references are decoded, white space in a block becomes
     one space, and blocks are joined by line feeds; `<br>` ends a block.
 
-    Null or empty HTML, or a page of furniture only, has a null path and an empty text. A page whose URL is null or names
-    no host is judged alone. Every row votes and gets its own result, also if it is repeated or its id is null. Ties go to
-    the earlier container and the lesser path. Other columns are ignored.
+    Null or empty HTML, or a page of furniture only, has a null path and an empty text. A page whose URL is null or
+    names no host is judged alone. Every row votes and gets its own result, also if it is repeated or its id is null.
+    Ties go to the earlier container and the lesser path. Other columns are ignored.
     """
     host = F.regexp_extract(F.lower(text_or_empty("url")), _HOST, 1)
     rows = pages.select(F.col("page_id").cast("long"), F.col("url").cast("string"), text_or_empty("html").alias("html"))
@@ -63,7 +63,8 @@ def _with_winners(pages: DataFrame, winners: DataFrame, max_broadcast_bytes: int
 
 def _vote(batch: pa.RecordBatch) -> dict:
     best = (Page(html).best_container() for html in batch["html"].to_pylist())
-    return {"host": batch["host"], "path": pa.array([container and container.path() for container in best], pa.string())}
+    paths = [container and container.path() for container in best]
+    return {"host": batch["host"], "path": pa.array(paths, pa.string())}
 
 
 def _extract(batch: pa.RecordBatch) -> dict:

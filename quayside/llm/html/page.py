@@ -60,8 +60,6 @@ _BONUS_OF_ARTICLE, _BONUS_OF_HINT = 2.0, 1.3
 class Element:
     """An element. The page's blocks from `first` up to `stop` lie inside it."""
 
-    __slots__ = ("tag", "parent", "classes", "furniture", "suspect", "bonus", "first", "stop", "prose", "worth", "titled")
-
     def __init__(self, tag: str, markup: str, parent: "Element | None", first: int) -> None:
         self.tag, self.parent, self.first, self.stop = tag, parent, first, first
         self.classes, self.prose, self.worth, self.titled = "", 0, 0.0, tag in ("h1", "main")
@@ -81,7 +79,7 @@ class Element:
             self.bonus = max(self.bonus, _BONUS_OF_HINT)
 
     def path(self) -> str:
-        """The tags and classes that lead here, with what differs from page to page left out: numbers, ids, positions."""
+        """The tags and classes that lead here, without what differs from page to page: numbers, ids and places."""
         steps, element = [], self
         while element and len(steps) < _PATH_STEPS:
             steps.append(".".join([element.tag, *sorted(set(_NUMBERED.sub("#", element.classes.lower()).split()))]))

@@ -20,6 +20,7 @@ from quayside.sources.scratch import Scratch, snapshot
 
 Block = dict[str, np.ndarray]
 Types = Mapping[str, np.typing.DTypeLike]
+Step = Callable[[Block], Block]
 KeysOf = Callable[[Block], Sequence[np.ndarray]]
 
 
@@ -38,9 +39,9 @@ class Blocks:
 
     rows: DataFrame
     types: Types
-    steps: tuple[Callable[[Block], Block], ...] = ()
+    steps: tuple[Step, ...] = ()
 
-    def with_columns(self, step: Callable[[Block], Block]) -> "Blocks":
+    def with_columns(self, step: Step) -> "Blocks":
         """Add the columns that `step` makes of each block."""
         return replace(self, steps=(*self.steps, step))
 
@@ -48,9 +49,7 @@ class Blocks:
         """The ordinary rows that `rows_of` makes of each block."""
         return self.rows.mapInArrow(partial(_apply, self.types, self.steps, rows_of), schema)
 
-    def sum_by_key(
-        self, keys_of: KeysOf, values_of: Callable[[Block], Block], layout: Layout, finish: Callable[[Block], Block] = dict
-    ) -> "KeyedTable":
+    def sum_by_key(self, keys_of: KeysOf, values_of: Step, layout: Layout, finish: Step = dict) -> "KeyedTable":
         """Add up the values of equal keys, and write the sums. `finish` may recompute the values of each shard."""
         schema = _schema("block long", {**layout.keys, **layout.values})
         partial_sums = self.to_rows(partial(_partial_sums, keys_of, values_of, layout), schema)
@@ -107,7 +106,8 @@ class _Deal:
 
     def __init__(self, keys: Sequence[np.ndarray], layout: Layout) -> None:
         examples, numbers = factorize(_codes(keys))
-        hashes = sum(column[examples].astype(np.uint64) * factor for column, factor in zip(keys, odd_constants(len(keys))))
+        factors = odd_constants(len(keys))
+        hashes = sum(column[examples].astype(np.uint64) * factor for column, factor in zip(keys, factors))
         shards = (mix(hashes) % layout.shards).astype(np.min_scalar_type(layout.shards))
         order = np.argsort(shards, kind="stable")
         moved = np.empty_like(order)
@@ -171,7 +171,8 @@ def _total(shard: pa.Table, layout: Layout, finish: Callable) -> pa.Table:
 
 def _questions(keys_of: KeysOf, layout: Layout, block: Block) -> dict:
     deal = _Deal(keys_of(block), layout)
-    return {"block": deal.shards, "asker": np.full(len(deal.shards), block["block"]), **deal.packed(deal.keys, layout.keys)}
+    asker = np.full(len(deal.shards), block["block"])
+    return {"block": deal.shards, "asker": asker, **deal.packed(deal.keys, layout.keys)}
 
 
 def _answers(shard: pa.Table, questions: pa.Table, layout: Layout) -> pa.Table:

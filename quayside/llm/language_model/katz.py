@@ -118,7 +118,8 @@ class KatzModel:
             return replace(self, grams={1: grams}, constants=_Constants(*totals, freed, (discounted,)))
 
         constants = replace(self.constants, discounted=(*self.constants.discounted, discounted))
-        sums = Layout(dict.fromkeys(_names(order, 1), number), dict.fromkeys(("total", "freed", "weight"), float), shards)
+        figures = dict.fromkeys(("total", "freed", "weight"), float)
+        sums = Layout(dict.fromkeys(_names(order, 1), number), figures, shards)
         contexts = self._looked_up(grams.blocks(), order - 1, scratch).sum_by_key(
             partial(_ending, order, 1), partial(_context_sums, constants, order), sums, _back_off_weights
         )
@@ -137,7 +138,8 @@ def fit_katz(docs: DataFrame, order: int = 2, trusted_above: int = 5, shard_toke
     with workspace(docs.sparkSession, _ROWS_PER_READ) as scratch:
         documents = _tokenized(docs, scratch)
         size = (documents.rows.agg(F.sum(F.length("places") + F.length("lengths"))).first()[0] or 0) // 4
-        layout = Layout({"word": np.uint64}, {"id": np.uint32 if size < 1 << 31 else np.uint64}, size // shard_tokens + 1)
+        number = np.uint32 if size < 1 << 31 else np.uint64
+        layout = Layout({"word": np.uint64}, {"id": number}, size // shard_tokens + 1)
         vocabulary = documents.sum_by_key(_distinct_words, _word_counts, layout, partial(_word_ids, layout.shards))
         tokens = _with_ids(documents, vocabulary, order, scratch)
         model = KatzModel(vocabulary, {}, {}, _Constants())
@@ -201,7 +203,7 @@ def _token_columns(order: int, block: Block) -> Block:
     lengths = block["lengths"].astype(np.int64)
     tokens = np.insert(block["word_id"][block["places"]], np.cumsum(lengths), _END)
     before = ranges(0, lengths + 1)
-    return {f"back{distance}": np.where(before < distance, _START, np.roll(tokens, distance)) for distance in range(order)}
+    return {f"back{steps}": np.where(before < steps, _START, np.roll(tokens, steps)) for steps in range(order)}
 
 
 def _ones(block: Block) -> Block:

@@ -140,8 +140,8 @@ class _Scanner:
             for chain in recent:
                 # Words that the chain has already, on either side, are not counted again.
                 added = min(match.words, match.stop - chain.stop, match.template_stop - chain.template_stop)
-                follows = chain.template == match.template and match.template_start - chain.template_stop <= self._max_gap
-                if follows and added > 0 and chain.words + added > best.words:
+                is_near = match.template_start - chain.template_stop <= self._max_gap
+                if chain.template == match.template and is_near and added > 0 and chain.words + added > best.words:
                     best = chain._replace(stop=match.stop, template_stop=match.template_stop, words=chain.words + added)
             recent.append(best)
             yield best

@@ -130,8 +130,8 @@ def _links(sets: DataFrame, texts: DataFrame, similarity: Similarity, scratch: S
     packed = scratch.table(_with_packs(members, similarity.pack_bytes))
 
     followers = packed.where(F.col("doc_id") != F.col("leader")).select(F.col("pack").alias("task"), "doc_id", "leader")
-    leaders = followers.groupBy("task", "leader").agg(F.collect_list("doc_id").alias("partners"))
-    tasks = leaders.withColumnRenamed("leader", "doc_id").unionByName(followers.drop("leader"), allowMissingColumns=True)
+    leaders = followers.groupBy("task", F.col("leader").alias("doc_id")).agg(F.collect_list("doc_id").alias("partners"))
+    tasks = leaders.unionByName(followers.drop("leader"), allowMissingColumns=True)
     stars = _confirmed(tasks, members, similarity, scratch)
 
     labelled = packed.join(stars, F.col("doc_id") == F.col("other"), "left").withColumn(

@@ -18,7 +18,7 @@ from quayside.llm.common.words import BY_WHITE_SPACE, Words
 
 
 class ShingleSets:
-    """Each text's distinct runs of `width` words, as 64-bit hashes. Fewer words make one shingle, and none make none."""
+    """Each text's distinct runs of `width` words, as 64-bit hashes. Fewer words, if any, make one shingle."""
 
     def __init__(self, texts: pa.Array, width: int) -> None:
         words = Words(texts, BY_WHITE_SPACE)

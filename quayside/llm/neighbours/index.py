@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quayside.llm.common.arrays import ranges, row_numbers, run_offsets
+from quayside.llm.common.arrays import offsets_of, ranges, row_numbers, run_offsets
 from quayside.llm.common.batches import Batches, binary_column, flat_list, list_column
 from quayside.llm.common.frames import workspace
 from quayside.llm.neighbours.descent import descend, neighbourhoods
@@ -66,19 +66,21 @@ class GraphIndex:
             .groupBy(F.col("visited").alias("pivot"), salt.alias("salt"))
             .agg(F.collect_list(F.struct("node", "floor", "vector")).alias("visitors"))
         )
-        return self.links.join(visitors.hint("shuffle_hash"), "pivot").mapInArrow(partial(_visit, self.dimensions), OFFERS)
+        met = self.links.join(visitors.hint("shuffle_hash"), "pivot")
+        return met.mapInArrow(partial(_visit, self.dimensions), OFFERS)
 
     def _ranked(self, lists: DataFrame, asked: DataFrame, k: int, exclude_self: bool) -> DataFrame:
         # Of the points of one node, only those with the smallest ids can be among the best.
         first_copies = self.points.withColumn("copy", F.row_number().over(Window.partitionBy("node").orderBy("vec_id")))
         products = F.zip_with("wanted", "embedding", lambda one, other: F.coalesce(one * other, F.lit(0.0)))
+        score = F.aggregate(products, F.lit(0.0), lambda total, one: total + one)
         best_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
         return (
             lists.select(F.col("node").alias("query_id"), F.explode(F.slice("ids", 1, 2 * k + 1)).alias("node"))
             .join(first_copies.where(F.col("copy") <= k + 1), "node")
             .where((F.col("vec_id") != F.col("query_id")) | F.lit(not exclude_self))
             .join(asked, "query_id")
-            .select("query_id", "vec_id", F.aggregate(products, F.lit(0.0), lambda total, one: total + one).alias("score"))
+            .select("query_id", "vec_id", score.alias("score"))
             .select("query_id", F.row_number().over(best_first).alias("rank"), "vec_id", "score")
             .where(F.col("rank") <= k)
         )
@@ -145,7 +147,7 @@ def _visit(dimensions: int, batches: Batches) -> Iterator[pa.RecordBatch]:
         ids, vectors = batch["neighbours"].flatten().flatten()
         queries, floors, wanted = batch["visitors"].flatten().flatten()
         vectors, wanted, floors = matrix(vectors, dimensions), matrix(wanted, dimensions), floors.to_numpy()
-        near, came = (batch[name].offsets.to_numpy() - batch[name].offsets[0].as_py() for name in ("neighbours", "visitors"))
+        near, came = (offsets_of(batch[name].value_lengths().to_numpy()) for name in ("neighbours", "visitors"))
         found = []
         for row in range(len(batch)):
             scores = wanted[came[row] : came[row + 1]] @ vectors[near[row] : near[row + 1]].T

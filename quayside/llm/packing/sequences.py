@@ -49,14 +49,15 @@ def pack_pieces(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
     histogram = dict(pieces.groupBy("length").count().collect())
     slots = small_table(spark, _slots(plan_patterns(histogram, capacity)), "length first stop sequence each offset")
     total = sum(histogram.values())
-    salts = small_table(spark, [(length, count * _SLICES // total + 1) for length, count in histogram.items()], "length n")
+    shares = ((length, count * _SLICES // total + 1) for length, count in histogram.items())
+    salts = small_table(spark, shares, "length salts")
 
     # A row's place in the written table is unique and the same on every read.
     place = F.struct("_metadata.file_name", "_metadata.row_index")
     sliced = (
         pieces.select("length", place.alias("place"), F.struct("*").alias("row"))
         .join(salts, "length")
-        .select("length", "place", "row", F.pmod(F.xxhash64("place"), F.col("n")).alias("salt"))
+        .select("length", "place", "row", F.pmod(F.xxhash64("place"), F.col("salts")).alias("salt"))
     )
     earlier = F.sum("count").over(Window.partitionBy("length").orderBy("salt")) - F.col("count")
     slices = sliced.groupBy("length", "salt").count().select("length", "salt", earlier.alias("earlier"))
@@ -93,6 +94,7 @@ def _cut(definition: Broadcast, capacity: int, end_id: int, batches: Batches) ->
     for batch in small_batches(batches, max_bytes=2 << 20):
         encoder = encoder or Encoder(definition.value)
         ids, offsets = encoder.encode(batch["text"])
+        ended = np.insert(ids, offsets[1:], end_id).astype("<u4", copy=False)
         totals = np.diff(offsets) + 1
         counts = -(-totals // capacity)
         numbers = ranges(0, counts)
@@ -104,7 +106,7 @@ def _cut(definition: Broadcast, capacity: int, end_id: int, batches: Batches) ->
                 "piece": numbers.astype(np.int32),
                 "start": stops - lengths,
                 "length": lengths,
-                "ids": binary_column(np.insert(ids, offsets[1:], end_id).astype("<u4", copy=False), offsets_of(lengths)),
+                "ids": binary_column(ended, offsets_of(lengths)),
             }
         )
 

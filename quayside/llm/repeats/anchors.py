@@ -44,7 +44,8 @@ def stretches_of(texts: pa.Array, length: int, anchor_length: int) -> Stretches:
         real = (cuts[:-1] < limits[rows]) & (cuts[:-1] < cuts[1:])
         rows, starts, stops = rows[real], cuts[:-1][real], cuts[1:][real]
         chosen = places[starts - base]
-        found.append(np.stack([rows, starts - offsets[rows], stops - starts, hashes[chosen].view(np.int64), chosen + base]))
+        anchors = hashes[chosen].view(np.int64)
+        found.append(np.stack([rows, starts - offsets[rows], stops - starts, anchors, chosen + base]))
     rows, starts, windows, anchors, places = np.concatenate(found, axis=1)
 
     occurrences = run_offsets(rows, places)[:-1]

@@ -100,9 +100,8 @@ def _repeated_spans(docs: DataFrame, repeats: Repeats) -> DataFrame:
             map_texts(texts, partial(_stretches, repeats), f"{_RANGE}, anchor long, occurrences long")
         )
         routes = scratch.replace(stretches, _routes(stretches, repeats))
-        passages = scratch.replace(
-            routes, map_texts(texts.join(routes.hint("shuffle_hash"), DOCUMENT_KEY), partial(_passages, repeats), _PASSAGE)
-        )
+        routed = texts.join(routes.hint("shuffle_hash"), DOCUMENT_KEY)
+        passages = scratch.replace(routes, map_texts(routed, partial(_passages, repeats), _PASSAGE))
         is_common = F.col("shard") == _COMMON
         shards = union_all([passages.where(~is_common), *_spread(passages.where(is_common), repeats, scratch)])
         originals = map_groups(shards, "shard", partial(_original_windows, repeats), _RANGE)
@@ -124,7 +123,8 @@ def _contents(texts: pa.Array, rows: np.ndarray, starts: np.ndarray, sizes: np.n
 
 
 def _stretches(repeats: Repeats, batch: pa.RecordBatch) -> dict:
-    rows, starts, windows, anchors, occurrences = stretches_of(batch["text"], repeats.length, repeats.anchor_lengths()[0])
+    shortest_anchor = repeats.anchor_lengths()[0]
+    rows, starts, windows, anchors, occurrences = stretches_of(batch["text"], repeats.length, shortest_anchor)
     return {**_ranges(batch, rows, starts, windows), "anchor": anchors, "occurrences": occurrences}
 
 

@@ -76,7 +76,8 @@ def fit_toxicity(
     spark = docs.sparkSession
     texts = texts_of(docs).select("doc_id", F.xxhash64("text").alias("key"), F.make_valid_utf8("text").alias("text"))
     known = spark.createDataFrame([], "doc_id long, toxic int") if labels is None else labels
-    known = known.select(F.col("doc_id").cast("long"), (F.col("toxic").cast("double") > 0).cast("double").alias("target"))
+    is_toxic = F.col("toxic").cast("double") > 0
+    known = known.select(F.col("doc_id").cast("long"), is_toxic.cast("double").alias("target"))
     given = {name: word_hashes(words.split()) for name, words in lexicons.items()}
     with workspace(spark) as scratch:
         labelled = scratch.table(

@@ -18,6 +18,10 @@ from tests.llm.corpus import ODD_TEXTS, sample_rows, table
 TURNS = "conv_id long, turn long, role string, text string"
 
 
+def sha256(text):
+    return hashlib.sha256(text.encode()).hexdigest()
+
+
 def digests(rows):
     def order(row):
         conv_id, turn, role, text = row
@@ -26,9 +30,9 @@ def digests(rows):
     filled = sorted(((conv_id, turn, role or "", text or "") for conv_id, turn, role, text in rows), key=order)
     for conv_id, group in groupby(filled, lambda row: row[0]):
         turns = [row[2:] for row in group]
-        whole = "".join(f"{role}\n{text}\n" for role, text in turns).encode()
+        whole = "".join(f"{role}\n{text}\n" for role, text in turns)
         learned = "".join(text for role, text in turns if role == "assistant")
-        yield conv_id, len(turns), hashlib.sha256(whole).hexdigest(), len(learned), hashlib.sha256(learned.encode()).hexdigest()
+        yield conv_id, len(turns), sha256(whole), len(learned), sha256(learned)
 
 
 def conversation(conv_id, letters):
@@ -60,16 +64,19 @@ def test_turn_order_is_judged_across_runs(spark, run_turns):
 def test_hostile_and_odd_rows_read_back_exactly(spark):
     chance, parts = random.Random(0), [*INSTRUCT.controls(), *"\\<[]/s>$\n", "INST", "\\\\", "é😀"]
     roles = ["user", "assistant", "assistant", "system", None, "tool", "[SAYS]\\"]
+    hostile = ["".join(chance.choices(parts, k=size % 7)) for size in range(900)]
     rows = [
         (chance.choice([None, *range(20)]), chance.choice([None, *range(30)]), chance.choice(roles), text)
-        for text in [*ODD_TEXTS, "long " * 100_000, *("".join(chance.choices(parts, k=size % 7)) for size in range(900))]
+        for text in [*ODD_TEXTS, "long " * 100_000, *hostile]
     ]
     rows += rows[:40]
     examples = chat_examples(format_turns(table(spark, rows, TURNS), run_turns=7), max_turns=10)
     assert_same_rows([row[:5] for row in conversation_digests(examples).collect()], digests(rows))
 
 
-@pytest.mark.parametrize("change", [{"begin": "#"}, {"begin": "[INST]x"}, {"begin": "]]"}, {"transitions": {"a": {"user": "b"}}}])
+@pytest.mark.parametrize(
+    "change", [{"begin": "#"}, {"begin": "[INST]x"}, {"begin": "]]"}, {"transitions": {"a": {"user": "b"}}}]
+)
 def test_an_ambiguous_template_is_refused(change):
     with pytest.raises(ValueError):
         replace(INSTRUCT, **change)

@@ -72,7 +72,8 @@ def test_leaks_are_caught_and_clean_documents_left_alone(spark, rule):
         104: (unnamed, []),
         None: (item, [1]),
     }
-    clean = [*enumerate([*ODD_TEXTS, item[:60], item[60:120], prose(5, 500)]), (None, "no id"), (3, "x"), (100, "other")]
+    clean = [*enumerate([*ODD_TEXTS, item[:60], item[60:120], prose(5, 500)])]
+    clean += [(None, "no id"), (3, "x"), (100, "other")]
     docs = table(spark, [*clean, *((doc_id, text) for doc_id, (text, _) in leaking.items())])
     expected = [(doc_id, False, []) for doc_id, _ in clean] + [(key, True, ids) for key, (_, ids) in leaking.items()]
     assert_same_rows(contamination(docs, benchmark, rule).drop("fewest_edits"), expected)

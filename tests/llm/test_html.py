@@ -16,6 +16,8 @@ from tests.llm.corpus import prose, sample_rows, table
 
 PAGES = "page_id long, url string, html string"
 BODY = prose(1, 60)
+SCRAPS = [*"<>/=\"'&#;x9 ", "<p>", "</div>", "<div ", "<!--", "<a>", "<li>", "<script>", "</b>"]
+HOSTILE = ["<div>x", "<a ", "<b>x", "<ul><li>x", "&#99999", "<i><div></b>", '<p a="', "<div><a>", "<article>x"]
 
 
 def main_text(markup):
@@ -33,7 +35,7 @@ def main_text(markup):
         (f"<article><header><h1>Title</h1><p>by me</header><p>{BODY}<footer>tags</footer></article>", f"Title\n{BODY}"),
         (f"<article><p>{BODY}<div class='ad-slot'>buy</div><p><a>link</a><form>mail</form></article>", f"{BODY}\nlink"),
         (f"<main><article>short</article><div id=comments><article>{BODY}</article></div></main>", "short"),
-        (f"<form><div class='has-sidebar'><h1>Title</h1>{BODY}<div class=sidebar>x</div></div></form>", f"Title\n{BODY}"),
+        (f"<form><div class='has-sidebar'><h1>Hi</h1>{BODY}<div class=sidebar>x</div></div></form>", f"Hi\n{BODY}"),
         (f"<div>menu</div><article><section>{BODY}</section><section>end</section></article>", f"{BODY}\nend"),
         ("<article><ul><li>a<li hidden>b<li>c</ul><table><tr><td>d<td>e</table></article>", "a\nc\nd\ne"),
         (f"<div><a>{BODY}</a></div><div>{BODY[:200]}x</div>", f"{BODY[:200]}x"),
@@ -43,13 +45,13 @@ def test_single_pages(markup, expected):
     assert main_text(markup) == expected
 
 
-@given(st.lists(st.sampled_from([*"<>/=\"'&#;x9 ", "<p>", "</div>", "<div ", "<!--", "<a>", "<li>", "<script>", "</b>"])))
+@given(st.lists(st.sampled_from(SCRAPS)))
 def test_any_markup_gives_trimmed_lines(parts):
     text = main_text("".join(parts))
     assert not text or all(line and line == " ".join(line.split()) for line in text.split("\n"))
 
 
-@pytest.mark.parametrize("part", ["<div>x", "<a ", "<b>x", "<ul><li>x", "&#99999", "<i><div></b>", '<p a="', "<div><a>"])
+@pytest.mark.parametrize("part", HOSTILE)
 def test_hostile_markup_takes_linear_time(part):
     started = time.process_time()
     main_text("<b>" + part * 20_000)
@@ -71,7 +73,8 @@ def test_the_hosts_path_corrects_a_misleading_page(spark, max_broadcast_bytes):
         ((12, "http://a.example/", None), ""),
         ((13, "not a url", ""), ""),
     ]
-    result = extract_main_text(table(spark, rows + [row for row, _ in odd], PAGES), max_broadcast_bytes=max_broadcast_bytes)
+    pages = table(spark, rows + [row for row, _ in odd], PAGES)
+    result = extract_main_text(pages, max_broadcast_bytes=max_broadcast_bytes)
     assert_same_rows(result.select("page_id", "text"), expected + [(row[0], text) for row, text in odd])
 
 

@@ -67,7 +67,9 @@ def test_scores_equal_those_of_a_plain_normalised_model(spark, order):
 
     rows = [*enumerate([*training, *made_up_texts(50), "always the other"]), (None, "W1 W2"), (3, "x")]
     model = fit_katz(table(spark, enumerate(training)), order, shard_tokens=700)
-    scores = [(key, sum(math.log10(probability(gram[:-1], gram[-1])) for gram in grams(text, order))) for key, text in rows]
+    scores = [
+        (key, sum(math.log10(probability(gram[:-1], gram[-1])) for gram in grams(text, order))) for key, text in rows
+    ]
     assert_same_rows(model.score(table(spark, rows)).select("doc_id", "score"), scores)
 
 
@@ -79,7 +81,8 @@ def test_empty_tables_can_be_learned_from_and_scored(spark):
 
 def test_texts_without_any_word_are_scored(spark):
     docs = table(spark, [(1, None), (2, " ")])
-    assert_same_rows(fit_katz(docs, order=1).score(docs).select("doc_id", "n_tokens", "n_known"), [(1, 1, 1), (2, 1, 1)])
+    scored = fit_katz(docs, order=1).score(docs)
+    assert_same_rows(scored.select("doc_id", "n_tokens", "n_known"), [(1, 1, 1), (2, 1, 1)])
 
 
 def test_the_sample_has_exact_counts_and_beats_single_words_on_held_out_text(spark, samples):

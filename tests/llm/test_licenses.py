@@ -50,7 +50,8 @@ def test_an_empty_table_gives_no_rows(spark):
 
 
 def test_names_are_counted_as_the_statement_says(spark, samples, tmp_path):
-    names = ["CC BY-NC cc_by cc cc by", "MIT", "License", "mit licenseé", "GNU General\nPublic License; the Apache license"]
+    names = ["CC BY-NC cc_by cc cc by", "MIT", "License", "mit licenseé"]
+    names.append("GNU General\nPublic License; the Apache license")
     table(spark, enumerate([*ODD_TEXTS, *names])).coalesce(1).write.parquet(f"{tmp_path}/documents.parquet")
     for folder in (str(tmp_path), f"{samples}/sf0.01"):
         expected = run_sql(folder, statement_of(document_licenses, "license_name_counts"))
