@@ -49,7 +49,7 @@ def profile_tables(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def sketch_tables(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """`profile_tables` with a sketched `distinct_estimate`. It shuffles one small row per column and task, no values."""
+    """`profile_tables` with a sketched `distinct_estimate`. It shuffles only a row for each column and task."""
     column, value = ["table_name", "column_name"], F.col("value")
     cells = with_nulls(stacked("table_name", {name: text_cells(rows) for name, rows in tables.items()}), "value")
     figures = cells.groupBy(column).agg(

@@ -116,7 +116,8 @@ class TextFiles:
             rows = self._table(opened, required=[column], reserved=[] if stem else ["date"])
             text = column_named(next(field.name for field in rows.schema if field.metadata.get("key") == column))
             day = F.try_to_date(text, pattern)
-            rows_in, rows_dated, bad_text = rows.agg(F.count("*"), F.count(day), F.min(F.when(day.isNull(), text))).first()
+            findings = rows.agg(F.count("*"), F.count(day), F.min(F.when(day.isNull(), text)))
+            rows_in, rows_dated, bad_text = findings.first()
             if strict and bad_text is not None:
                 raise ValueError(f"{bad_text!r} in {column} is no date of the form {pattern}.")
             if strict and rows_in and not rows_dated:

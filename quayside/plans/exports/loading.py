@@ -47,7 +47,8 @@ def rewrite_exports(files: DataFrame, output: str, code_pages: Sequence[str] = (
         store(opened.where(F.col("fault").isNotNull()).select("file_id", "clinic_id", "fault"), output, "skipped_files")
 
     file_id = F.regexp_extract("_metadata.file_name", r"_(-?[0-9]+)\.csv", 1).cast("bigint").alias("file_id")
-    return files.sparkSession.read.text(f"{output}/landing", wholetext=True).select(file_id, F.col("value").alias("text"))
+    landed = files.sparkSession.read.text(f"{output}/landing", wholetext=True)
+    return landed.select(file_id, F.col("value").alias("text"))
 
 
 def file_landing_rewrite(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -138,7 +138,8 @@ def write_orc_files(files: DataFrame, root: str, names: Sequence[str]) -> None:
     """Like `write_files`, where `content` is an array of records, each an array of one text for each name."""
     write = partial(BlobFolder.write_orc, names=names)
     records = F.transform("content", lambda values: F.struct(*[values[place] for place in range(len(names))]))
-    _run(_for_each(files.select("path", records.alias("content")), root, write, ["path", "content"], "size bigint"), root)
+    files = files.select("path", records.alias("content"))
+    _run(_for_each(files, root, write, ["path", "content"], "size bigint"), root)
 
 
 def _run(writes: DataFrame, root: str) -> None:

@@ -1,9 +1,11 @@
 """Every job, on the sample tables, on awkward tables and on tables without rows.
 
 A job is compared with its SQL statement, else with its brute-force version, else held to its promises.
+Its columns and their types are those in `result_columns.txt`.
 """
 
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import pytest
 
@@ -16,6 +18,7 @@ from tests.helpers import Tables, assert_same_rows, rows_of, run_sql, write_tabl
 
 JOBS = all_jobs()
 BRUTE_FORCE = {**vars(clients), **vars(exports), **vars(weather)}
+COLUMNS = dict(line.split(": ") for line in Path(__file__).with_name("result_columns.txt").read_text().splitlines())
 
 
 @pytest.fixture(scope="module")
@@ -32,7 +35,8 @@ def results(spark, folders, request):
     """The future result of each selected case. On such small tables, jobs only fill the cores side by side."""
 
     def run(name, tables):
-        return JOBS[name](spark, folders[tables]).toArrow()
+        result = JOBS[name](spark, folders[tables])
+        return result.dtypes, result.toArrow()
 
     selected = [item.callspec.params for item in request.session.items if item.module is request.module]
     pool = ThreadPoolExecutor(4)
@@ -43,7 +47,8 @@ def results(spark, folders, request):
 @pytest.mark.parametrize("name", JOBS)
 @pytest.mark.parametrize("tables", ["sample", "awkward", "empty"])
 def test_result(results, folders, name, tables):
-    result, folder = results[name, tables].result(), folders[tables]
+    (columns, result), folder = results[name, tables].result(), folders[tables]
+    assert ", ".join(map(" ".join, columns)) == COLUMNS[name]
     if statement_path(JOBS[name]).exists():
         expected = run_sql(folder, statement_of(JOBS[name]))
         assert result.column_names == expected.column_names

@@ -169,10 +169,12 @@ def test_downloads_become_named_files_and_a_run_without_news_changes_nothing(spa
     first, second = (f"debts/date=2025-03-0{day}/debts_2025-03-0{day}.csv" for day in (1, 2))
     put_files(site.inbox, {"north/contas-a-pagar.csv": "Nº Doc,Data\nb,1/3/2025\nc,2/3/2025\na,1/3/2025\nd,\n"})
     assert run("one") == [(first, "one"), (second, "one")]
-    put_files(site.inbox, {"north/contas-a-pagar.csv": "Data\n2/3/2025\n", "north/Vendas.csv": "x\n", "north/a.txt": ""})
+    put_files(site.inbox, {"north/contas-a-pagar.csv": "Data\n2/3/2025\n"})
+    put_files(site.inbox, {"north/Vendas.csv": "x\n", "north/a.txt": ""})
     assert run("two") == [(first, "one"), (second, "two")]
     assert (site.output / "published/7" / first).read_text() == '"NoDoc"|"Data"\n"b"|"1/3/2025"\n"a"|"1/3/2025"\n'
-    assert rows_of(spark.read.parquet(str(site.output / "unsound_downloads")).select("verdict")) == [("no_date_column",)]
+    unsound = spark.read.parquet(str(site.output / "unsound_downloads"))
+    assert rows_of(unsound.select("verdict")) == [("no_date_column",)]
 
     files = data_files(site.output)
     run("three")

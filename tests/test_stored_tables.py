@@ -62,7 +62,8 @@ def test_a_small_batch_leaves_most_files_of_a_table_untouched(spark, tmp_path):
     bills.replace(rows, arrange=lambda stored: stored.repartition(10, "clinic_id"))
     before = data_files(tmp_path / "bills")
     batch = rows.where("clinic_id = 7 AND bill < 1000").withColumn("version", F.lit(1))
-    upsert(bills, batch, ["clinic_id", "bill"], lambda versions: newest_row(versions, ["clinic_id", "bill"], ["version"]))
+    key = ["clinic_id", "bill"]
+    upsert(bills, batch, key, lambda versions: newest_row(versions, key, ["version"]))
     assert len(before.items() - data_files(tmp_path / "bills").items()) == 1 < len(before)
     assert rows_of(bills.read().groupBy("version").count()) == [(0, 19_975), (1, 25)]
 

@@ -74,10 +74,11 @@ def test_a_named_split_can_be_transferred_by_day(spark, tmp_path):
 
 def test_each_clinic_gets_its_own_file_at_the_target_that_is_reported(spark, tmp_path):
     names = [f"{start}clients_animals_full.csv" for start in ("copy [1] ", "it's 100%25 ", "a=b#")]
-    files = {(clinic, name): "x" * clinic for clinic in (7, 8) for name in names}
-    put_files(tmp_path / "in", {f"{clinic}/2025-06-01T08-00-00_1_{name}": text for (clinic, name), text in files.items()})
+    files = [(clinic, name) for clinic in (7, 8) for name in names]
+    put_files(tmp_path / "in", {f"{clinic}/2025-06-01T08-00-00_1_{name}": "x" * clinic for clinic, name in files})
     outcomes = transfer_staging(spark, str(tmp_path / "in"), str(tmp_path)).collect()
-    assert sorted((row.clinic_id, row.target) for row in outcomes) == sorted((a, f"clients_animals/{b}") for a, b in files)
+    targets = sorted((clinic, f"clients_animals/{name}") for clinic, name in files)
+    assert sorted((row.clinic_id, row.target) for row in outcomes) == targets
     for row in outcomes:
         assert (row.outcome, row.published_bytes) == ("published", row.clinic_id)
         assert (tmp_path / f"published/{row.clinic_id}" / row.target).read_text() == "x" * row.clinic_id

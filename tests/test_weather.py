@@ -74,7 +74,8 @@ def test_the_flows_own_raw_files_give_the_same_summary(spark, tmp_path):
     responses = land(tmp_path, 2, "_Oslo", SECOND, HEADER + "2025-01-13\n2025-01-13\n")
     summary = run_weather_flow(spark, responses, str(tmp_path / "first"))
     account = run_raw_folder(spark, str(tmp_path / "first" / "csv"), str(tmp_path / "second"), window_days=3)
-    assert [row[:5] for row in rows_of(account)] == [("A/B 100%", FIRST, "built", 2, 1), ("_Oslo", SECOND, "failed", 2, 0)]
+    expected = [("A/B 100%", FIRST, "built", 2, 1), ("_Oslo", SECOND, "failed", 2, 0)]
+    assert [row[:5] for row in rows_of(account)] == expected
     rebuilt = spark.read.parquet(str(tmp_path / "second" / "exports" / "weather_summary"))
     assert rows_of(rebuilt.select(summary.columns)) == rows_of(summary)
     assert spark.read.parquet(str(tmp_path / "second" / "other_files")).count() == 4
