@@ -45,6 +45,16 @@ def document_key() -> list[Column]:
     ]
 
 
+def per_key(rows: DataFrame, key: str, **figures: Column) -> DataFrame:
+    """Aggregates that are to be joined back to rows whose key may be hot.
+
+    The key comes out as an aggregate too. Otherwise the join would reuse the grouping's partitions, and adaptive
+    execution would not split a hot key among tasks.
+    """
+    named = [figure.alias(name) for name, figure in {key: F.max(key), **figures}.items()]
+    return rows.groupBy(F.col(key).alias("grouped_by")).agg(*named).drop("grouped_by")
+
+
 def small_table(spark: SparkSession, rows: Iterable[tuple[int, ...]], names: str) -> DataFrame:
     """A bounded list of rows of integers as a table that is broadcast to its joins. `names` are separated by spaces."""
     columns = np.array(list(rows), np.int64).reshape(-1, len(names.split())).T

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from quayside.llm.common.arrays import factorize
 from quayside.llm.common.batches import binary_column, flat_list
-from quayside.llm.common.frames import map_groups, map_texts, texts_of, workspace
+from quayside.llm.common.frames import map_groups, map_texts, per_key, texts_of, workspace
 from quayside.llm.near_duplicates.hamming import HammingJoin, distance_threshold
 from quayside.llm.near_duplicates.shingles import ShingleSets
 from quayside.operators.components import connected_components
@@ -143,13 +143,13 @@ def _links(sets: DataFrame, texts: DataFrame, similarity: Similarity, scratch: S
 def _leaders(buckets: DataFrame) -> DataFrame:
     """Each document's `leader`: of all that share a bucket with it, the one that has the most bucket-mates."""
     weights = buckets.groupBy("doc_id").agg(F.sum("size").alias("weight"))
-    heaviest = buckets.join(weights, "doc_id").groupBy("bucket").agg(F.max(F.struct("weight", "doc_id")).alias("best"))
+    heaviest = per_key(buckets.join(weights, "doc_id"), "bucket", best=F.max(F.struct("weight", "doc_id")))
     return buckets.join(heaviest, "bucket").groupBy("doc_id").agg(F.max("best")["doc_id"].alias("leader"))
 
 
 def _with_packs(members: DataFrame, pack_bytes: int) -> DataFrame:
     """Deal each leader's followers into packs with about `pack_bytes` of text."""
-    counts = members.groupBy("leader").agg(F.ceil(F.sum(F.octet_length("text") + 1024) / pack_bytes).alias("packs"))
+    counts = per_key(members, "leader", packs=F.ceil(F.sum(F.octet_length("text") + 1024) / pack_bytes))
     pack = F.xxhash64("leader", F.pmod(F.xxhash64("doc_id"), F.col("packs")))
     return members.join(counts, "leader").select("doc_id", "leader", "signature", pack.alias("pack"))
 

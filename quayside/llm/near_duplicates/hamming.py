@@ -27,7 +27,7 @@ from quayside.llm.common.arrays import (
     run_offsets,
 )
 from quayside.llm.common.batches import flat_values, list_column
-from quayside.llm.common.frames import map_groups, map_texts
+from quayside.llm.common.frames import map_groups, map_texts, per_key
 
 # The lowest bits of a bucket's key say which probe it belongs to.
 _PROBE_BITS = 16
@@ -62,7 +62,7 @@ class HammingJoin:
         """For rows of `doc_id` and `signature`: each `bucket` that a document shares with others, and its `size`."""
         rows = signatures.select("doc_id", "signature")
         entries = map_texts(rows, self._bucket_entries, "bucket long, doc_id long", "signature")
-        sizes = entries.groupBy("bucket").agg(F.count("*").alias("size")).where(F.col("size") > 1)
+        sizes = per_key(entries, "bucket", size=F.count("*")).where(F.col("size") > 1)
         return entries.join(sizes.hint("shuffle_hash"), "bucket")
 
     def close_pairs(self, buckets: DataFrame, members: DataFrame) -> DataFrame:
@@ -92,8 +92,7 @@ class HammingJoin:
         mixed = (
             entries.groupBy("bucket", "label")
             .count()
-            .groupBy("bucket")
-            .agg(F.sum("count").alias("size"), F.max(F.struct("count", "label")).alias("main"))
+            .transform(per_key, "bucket", size=F.sum("count"), main=F.max(F.struct("count", "label")))
             .select(
                 "bucket",
                 F.col("main.label").alias("main_label"),

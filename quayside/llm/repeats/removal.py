@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from quayside.llm.common.arrays import offsets_of, portions, ranges, row_numbers, row_sums, run_offsets
 from quayside.llm.common.batches import binary_column, flat_values, list_column
-from quayside.llm.common.frames import DOCUMENT_KEY, document_key, map_groups, map_texts, texts_of, workspace
+from quayside.llm.common.frames import DOCUMENT_KEY, document_key, map_groups, map_texts, per_key, texts_of, workspace
 from quayside.llm.repeats.anchors import stretches_of
 from quayside.llm.repeats.run_length_index import RunLengthIndex
 from quayside.operators.frames import union_all
@@ -133,8 +133,7 @@ def _routes(stretches: DataFrame, repeats: Repeats) -> DataFrame:
     home = F.xxhash64(*DOCUMENT_KEY, F.floor(F.col("start") / _HOME_BYTES))
     shard = F.when(F.col("total") <= repeats.rare_occurrences, F.col("home")).otherwise(_COMMON)
     shards = (
-        stretches.groupBy("anchor")
-        .agg(F.sum("occurrences").alias("total"), F.min(home).alias("home"))
+        per_key(stretches, "anchor", total=F.sum("occurrences"), home=F.min(home))
         .where(F.col("total") > 1)
         .select("anchor", shard.alias("shard"))
     )
@@ -158,7 +157,7 @@ def _spread(passages: DataFrame, repeats: Repeats, scratch: Scratch) -> Iterator
     for anchor_length in repeats.anchor_lengths():
         cut = map_texts(passages, partial(_pieces, repeats.length, anchor_length), _PASSAGE, "content", 1 << 17)
         pieces = scratch.table(_earliest_of_each(cut))
-        sizes = pieces.groupBy("shard").agg(F.sum(F.col("windows") + repeats.length).alias("bytes"))
+        sizes = per_key(pieces, "shard", bytes=F.sum(F.col("windows") + repeats.length))
         crowded = sizes.where(F.col("bytes") > 8 * repeats.index_bytes)
         if anchor_length == repeats.length or crowded.isEmpty():
             yield pieces
