@@ -83,18 +83,19 @@ def values_at(fields: Column, places: Column) -> Column:
     return F.transform(F.transform(picked, unquote), null_if_missing)
 
 
-def _quote(value: Column) -> Column:
+def quote(value: Column) -> Column:
+    """A text as a quoted field."""
     return F.concat(F.lit('"'), F.replace(value, F.lit('"'), F.lit('""')), F.lit('"'))
 
 
 def landing_line(values: Column) -> Column:
     """An array of values as a line of the landing format: `|` between fields, and every field quoted."""
-    return F.array_join(F.transform(values, _quote), "|", '""')
+    return F.array_join(F.transform(values, quote), "|", '""')
 
 
 def plain_line(values: Column) -> Column:
     """An array of values as a comma-separated line, quoted only where needed."""
-    fields = F.transform(values, lambda value: F.when(value.rlike(r'[",\r\n]'), _quote(value)).otherwise(value))
+    fields = F.transform(values, lambda value: F.when(value.rlike(r'[",\r\n]'), quote(value)).otherwise(value))
     return F.array_join(fields, ",", "")
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from quayside.datasets import DATASETS, DailyDataset, Dataset, dataset_of
 from quayside.operators.current import CLINIC_DAY
-from quayside.operators.layout import Layout, find_layout, lay_out, layout_places, text_table
+from quayside.operators.layout import Layout, find_layout, lay_out, layout_places, narrow_names, narrowed, text_table
 from quayside.operators.parts import PART_BYTES, decoded_parts, find_ranges, parts_at
 from quayside.operators.publish import clinic_table, day_table, replace_scopes
 from quayside.operators.records import FILE_ORIGIN, FILE_VERSION, dated_records, judge_files, open_exports
@@ -34,7 +34,8 @@ class LandingZone:
     """The published text tables of an output folder, and the ledger of the files that went into them.
 
     Every column of every accepted file is published, in the landing format and under its clean name,
-    beside `clinic_id`, `exported_at`, `file_id` and `record_no`, which say where a record came from.
+    beside `clinic_id`, `exported_at`, `file_id` and `record_no`, which say where a record came from. A file
+    with a vast number of fields is `narrowed` first, so that it loses nothing and holds up no other clinic.
 
     The ledger also lists the days that each file holds. So which file stands for a clinic's day is settled
     among one row per file. Only the files that stand for something are read a second time; the text of an inbox
@@ -118,9 +119,9 @@ class LandingZone:
     def _winning_files(
         self, open_files: Opener, filled: DataFrame, winners: DataFrame, dataset: Dataset
     ) -> tuple[DataFrame, Layout]:
-        headers = filled.join(winners, list(FILE_ORIGIN), "left_semi")
+        headers = filled.join(winners, list(FILE_ORIGIN), "left_semi").withColumn("names", narrow_names(dataset.fields))
         layout = find_layout(headers, _OWN_COLUMNS, dataset.fields, self.table(dataset).schema())
-        return open_files(winners.join(filled, list(FILE_ORIGIN), "left_semi")), layout
+        return narrowed(open_files(winners.join(filled, list(FILE_ORIGIN), "left_semi")), dataset.fields), layout
 
     def _publish_days(self, open_files: Opener, filled: DataFrame, rivals: DataFrame, dataset: Dataset) -> None:
         gained = _gained(rivals.withColumn("date", F.explode("days")), CLINIC_DAY)

@@ -8,12 +8,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from quayside.datasets import Dataset
-from quayside.functions.arrays import index_of, let
-from quayside.functions.delimited import unquote
+from quayside.functions.arrays import index_of, let, text_array
+from quayside.functions.delimited import quote, split_fields, unquote
 from quayside.functions.headers import repeat_numbers
 from quayside.functions.missing import MISSING_MARKERS, with_nulls
 from quayside.operators.records import each_record, record_fields
 
+# A file with more fields than this would make a shared table too wide for everybody to plan and read.
+WIDEST_HEADER = 1_000
+OTHER_FIELDS = "other_fields"
+
 # Stands between a name and its repeat number in the key of a repeated or blank header field.
 _REPEAT = "\N{SYMBOL FOR UNIT SEPARATOR}"
 
@@ -30,6 +34,30 @@ def field_keys(names: Column) -> Column:
     return F.zip_with(names, repeat_numbers(names), key)
 
 
+def narrow_names(usual: Sequence[str]) -> Column:
+    """The `names` that a file has after `narrowed`."""
+    return F.when(F.array_size("names") > WIDEST_HEADER, text_array([*usual, OTHER_FIELDS])).otherwise(F.col("names"))
+
+
+def narrowed(opened: DataFrame, usual: Sequence[str]) -> DataFrame:
+    """Fold all but the `usual` fields of a very wide file into one: a JSON list of each one's `name` and `value`."""
+    names, separator, places = F.col("names"), F.col("separator"), F.col("usual_places")
+
+    def fold(fields: Column) -> Column:
+        pairs = F.zip_with(names, fields, lambda name, text: F.struct(name.alias("name"), unquote(text).alias("value")))
+        others = F.to_json(F.filter(pairs, lambda _, place: ~F.array_contains(places, place)))
+        own = F.transform(places, lambda place: F.coalesce(F.get(fields, place), F.lit("")))
+        return F.call_function("concat_ws", separator, own, quote(others))
+
+    folded = F.transform("records", lambda record: let(split_fields(record, separator), fold))
+    records = F.when(F.array_size(names) > WIDEST_HEADER, folded).otherwise(F.col("records"))
+    return (
+        opened.withColumn("usual_places", F.transform(text_array(usual), lambda name: index_of(names, name)))
+        .withColumns({"records": records, "names": narrow_names(usual)})
+        .drop("usual_places")
+    )
+
+
 def find_layout(
     opened: DataFrame,
     reserved: Sequence[str],

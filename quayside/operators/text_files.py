@@ -22,7 +22,7 @@ from quayside.operators.records import each_record, open_text, with_shape_fault
 from quayside.operators.transfer import NameFilter
 from quayside.sources.files import is_hidden, list_files, writing_lines
 from quayside.sources.formats import LANDING_CSV
-from quayside.sources.scratch import snapshot, written
+from quayside.sources.scratch import Scratch, snapshot
 from quayside.sources.storage import Location
 from quayside.sources.stored import StoredTable
 
@@ -66,7 +66,8 @@ class TextFiles:
         Without any file, the table has the `required` columns and no rows. A file that is empty, has a long
         record or lacks a required column is an error.
         """
-        return _in_source_order(self._table(snapshot(self._opened()), required))
+        with Scratch(self.spark) as scratch:
+            return _in_source_order(self._table(snapshot(self._opened(scratch)), required))
 
     def skipped(self) -> DataFrame:
         """The `path` and `size` of the folder's files that are not read because a part of their path is hidden."""
@@ -78,7 +79,8 @@ class TextFiles:
         A missing input is no error: the target stays as it is, and the result is None.
         """
         table = StoredTable(self.spark, self._apart(target), LANDING_CSV)
-        with written(self._opened()) as opened:
+        with Scratch(self.spark) as scratch:
+            opened = scratch.table(self._opened(scratch))
             if opened.isEmpty():
                 _log.warning("There is no file at %s.", self.path)
                 return None
@@ -88,7 +90,8 @@ class TextFiles:
     def normalize_to_file(self, target: str) -> DataFrame:
         """`normalize` into the one file `target`, and give its name as `path` and its `size`; no row without input."""
         folder, name = posixpath.split(self._apart(target))
-        with written(self._opened()) as opened:
+        with Scratch(self.spark) as scratch:
+            opened = scratch.table(self._opened(scratch))
             names = opened.limit(1).select(F.lit(name))
             return _named_files(self._table(opened), F.lit(name), names, folder or ".")
 
@@ -112,7 +115,8 @@ class TextFiles:
         if stem and full_refresh:
             raise ValueError("Named day files are never removed, so they cannot be refreshed in full.")
         table = day_table(self.spark, self._apart(target), LANDING_CSV)
-        with written(self._opened()) as opened:
+        with Scratch(self.spark) as scratch:
+            opened = scratch.table(self._opened(scratch))
             rows = self._table(opened, required=[column], reserved=[] if stem else ["date"])
             text = column_named(next(field.name for field in rows.schema if field.metadata.get("key") == column))
             day = F.try_to_date(text, pattern)
@@ -131,9 +135,9 @@ class TextFiles:
                 write(_in_source_order(dated, "date"), arrange=lambda ordered: ordered)
         return {"rows_in": rows_in, "rows_dropped": rows_in - rows_dated}
 
-    def _opened(self) -> DataFrame:
+    def _opened(self, scratch: Scratch) -> DataFrame:
         root, listed = self._listing()
-        listed = snapshot(listed)
+        listed = scratch.table(listed)
         count, example = listed.where("is_skipped").agg(F.count("*"), F.min("path")).first()
         if count:
             _log.warning("Hidden files in %s are not read: %d, such as %s.", root, count, example)

@@ -1,5 +1,6 @@
 """Landing files from an inbox over several runs. All files here are made up."""
 
+import json
 import os
 from datetime import date, datetime
 from decimal import Decimal
@@ -134,6 +135,17 @@ def test_a_list_that_is_all_header_adds_no_column_and_holds_up_no_other_clinic(s
     assert site.zone.table(CLIENTS).schema().names[4:] == list(CLIENTS.fields)
 
 
+def test_a_very_wide_list_loses_nothing_and_adds_one_column(site):
+    others = [{"name": f"c{number}", "value": f"{number};"} for number in range(25_000)]
+    header, record = (";".join(f'"{pair[part]}"' for pair in others) for part in ("name", "value"))
+    site.deliver(CLIENTS, 1, f"{header};Nome\n{record};Ana\n")
+    site.deliver(CLIENTS, 1, "Nome\nBia\n", clinic=8)
+    site.land(CLIENTS)
+    (first, folded), second = site.published(CLIENTS, "Nome", "other_fields")
+    assert (first, json.loads(folded), second) == ("Ana", others, ("Bia", None))
+    assert site.zone.table(CLIENTS).schema().names[4:] == [*CLIENTS.fields, "other_fields"]
+
+
 def test_a_watch_lands_an_export_that_overwrites_the_one_before(site):
     for code in ("first", "second"):
         put_files(site.inbox, {"7/contas-a-pagar.csv": f"Data,NoDoc\n1/3/2025,{code}\n", "7/Vendas.csv": ""})
