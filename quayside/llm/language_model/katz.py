@@ -5,7 +5,7 @@ goes to the unseen n-grams, in proportion to the next shorter model, through a w
 probabilities add up to exactly one. What the single words free goes to the unknown word. No n-gram is pruned.
 
 The vocabulary, the counts and the weights are hash-partitioned tables in the shared folder. Only the discounts and
-two totals reach the driver.
+two totals are collected.
 """
 
 from collections.abc import Iterator

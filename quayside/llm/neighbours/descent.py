@@ -1,8 +1,8 @@
 """NN-descent (Dong, Charikar and Li, WWW 2011): a neighbour of a neighbour is likely to be a neighbour.
 
-In each round the links are turned both ways, joined with the vectors and shuffled to their pivot. The neighbours of a
+In each pass the links are turned both ways, joined with the vectors and shuffled to their pivot. The neighbours of a
 pivot are compared with each other, and the improvements are shuffled back to the lists. Neighbourhoods have a bounded
-size, so a round costs in proportion to the number of nodes, even where some nodes are hubs.
+size, so a pass costs in proportion to the number of nodes, even where some nodes are hubs.
 """
 
 from collections.abc import Iterator
@@ -23,7 +23,7 @@ _OFFERS_PER_MEETING = 8
 
 
 def descend(nodes: DataFrame, dimensions: int, degree: int, settled_share: float, scratch: Scratch) -> DataFrame:
-    """The lists of `degree` neighbours, improved until a round changes no more than `settled_share` of the entries."""
+    """The lists of `degree` neighbours, improved until a pass changes no more than `settled_share` of the entries."""
     count = nodes.count()
 
     def after_meeting(graph: DataFrame, members: DataFrame, most_offers: int) -> DataFrame:

@@ -1,8 +1,8 @@
 """A neighbour graph over a table of vectors, and greedy search on it.
 
-All queries walk the graph together. In each round they are joined with the nodes that have newly entered their lists,
+All queries walk the graph together. In each pass they are joined with the nodes that have newly entered their lists,
 and the neighbours of those nodes are offered to them. A node's row holds its neighbours' vectors, and the rows are
-bucketed, so a round moves only the queries. Nothing is collected or broadcast but a few entry nodes.
+bucketed, so a pass moves only the queries. Nothing is collected or broadcast but a few entry nodes.
 """
 
 from collections.abc import Iterator

@@ -1,7 +1,7 @@
-"""Best-so-far lists, which both the building of the graph and the search improve round by round.
+"""Best-so-far lists, which both the building of the graph and the search improve pass by pass.
 
 A row has a `node`, its `vector`, the `ids` and `scores` of its best known neighbours, which of them are `fresh` from
-the last round, and the `floor` that a newcomer has to reach. An offer is a `node` with more `ids` and `scores`.
+the last pass, and the `floor` that a newcomer has to reach. An offer is a `node` with more `ids` and `scores`.
 """
 
 from collections.abc import Iterator
@@ -34,7 +34,7 @@ def improved(lists: DataFrame, offers: DataFrame, size: int) -> DataFrame:
 
 
 def fresh_entries(lists: DataFrame) -> int:
-    """How many entries the last round changed."""
+    """How many entries the last pass changed."""
     return lists.agg(F.sum(F.size(F.array_remove("fresh", False)))).first()[0] or 0
 
 

@@ -40,7 +40,7 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = 2048, end
 def pack_pieces(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
     """Give each row, by its `length`, a `sequence_id` and an `offset` there. Sequences are gapless from 0.
 
-    All columns are kept, except earlier ones of those two names. Only the histogram of lengths reaches the driver.
+    All columns are kept, except earlier ones of those two names. Only the histogram of lengths is collected.
     The plan made from it has a slot for the n-th piece of each length, and the pieces are numbered in salted slices.
     """
     spark = pieces.sparkSession

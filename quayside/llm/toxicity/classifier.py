@@ -24,7 +24,7 @@ from quayside.llm.toxicity.label_model import LabelModel, fit_label_model
 from quayside.llm.toxicity.terms import Occurrences, collect_occurrences, find_terms, telling_terms, word_hashes
 from quayside.llm.toxicity.voters import LEXICONS, PATTERNS, Voters, induced_lexicons
 
-# The driver holds one row for each pattern of votes, so two to this power at most.
+# One row is collected for each pattern of votes, so two to this power at most.
 _MOST_VOTERS = 24
 # A weight's ridge penalty is this over the square of its term's evidence. Listed words count as well attested.
 _RIDGE, _EVIDENCE_OF_LISTED_WORD, _AMPLE_EVIDENCE = 40.0, 30.0, 100.0

@@ -12,7 +12,7 @@ import numpy as np
 # Imagined texts on which a voter stays silent or fires: harmless ones, then toxic ones. They keep every probability
 # above zero, and say which of the two hidden classes is the toxic one.
 _PRIOR_COUNTS = np.array([[1.0, 0.01], [0.5, 0.5]])
-_ROUNDS = 100
+_ITERATIONS = 100
 # Weaker dependence, as a share of the voters' entropy, is left out: a tree would use it to explain the class away.
 _LEAST_DEPENDENCE = 0.2
 
@@ -35,7 +35,7 @@ def fit_label_model(votes: np.ndarray, unlabelled: np.ndarray, harmless: np.ndar
     votes = votes.astype(np.int64)
     guess = 1 - 0.1 ** votes.sum(axis=1)
     posterior = (toxic + guess) / (toxic + harmless + 1)
-    for _ in range(_ROUNDS):
+    for _ in range(_ITERATIONS):
         weights = np.stack([harmless + unlabelled * (1 - posterior), toxic + unlabelled * posterior])
         prevalence = (weights[1].sum() + 0.1) / (weights.sum() + 1)
         joint = _joint_counts(votes, weights)

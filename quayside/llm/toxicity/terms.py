@@ -81,7 +81,7 @@ def telling_terms(sample: DataFrame, limit: int) -> Terms:
 
 
 def collect_occurrences(sample: DataFrame, hashes: np.ndarray) -> tuple[Occurrences, np.ndarray]:
-    """Some terms in a bounded sample, and its targets, on the driver."""
+    """Collect where some terms occur in a bounded sample, and its targets."""
     schema = "key long, target double, terms array<int>, densities array<float>"
     rows = map_texts(sample, partial(_term_lists, HashIndex(hashes)), schema).toArrow().sort_by("key")
     terms, offsets = flat_list(rows["terms"].combine_chunks())
