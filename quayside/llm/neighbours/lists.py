@@ -51,7 +51,10 @@ def _merge(size: int, batch: pa.RecordBatch) -> Iterator[dict]:
 
     distinct, numbers = factorize(owners << 32 | factorize(ids)[1])
     fresh = np.bincount(numbers, is_list[rows]) == 0
-    owners, ids, scores = owners[distinct], ids[distinct], scores[distinct]
+    # Rounding can score one pair in two ways. With the higher one a list only ever improves, so a search must end.
+    highest = np.full(len(distinct), -np.inf)
+    np.maximum.at(highest, numbers, scores)
+    owners, ids, scores = owners[distinct], ids[distinct], highest
     counts = np.bincount(owners, minlength=is_list.sum())
     best = np.lexsort((-scores, owners))[ranges(0, counts) < size]
     offsets = offsets_of(np.minimum(counts, size))
