@@ -77,8 +77,11 @@ def _main_text(html: str, winners: list[str] | None) -> tuple[str | None, str]:
     page = Page(html)
     if not (best := page.best_container()):
         return None, ""
-    own = best.path()
-    for path in winners if winners and own not in winners else ():
-        if text := page.text_at(path):
-            return path, text
-    return own, page.text_at(own)
+    own, winners = best.path(), winners or []
+    # A host may have several templates. But winners that lie inside each other are one, and the stronger is right.
+    rivals = [path for path in winners if own not in winners or _is_inside(path, own) or _is_inside(own, path)]
+    return next(((path, text) for path in [*rivals, own] if (text := page.text_at(path))), (None, ""))
+
+
+def _is_inside(path: str, outer: str) -> bool:
+    return f"{path} > ".startswith(f"{outer} > ")

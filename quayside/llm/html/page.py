@@ -47,14 +47,17 @@ _RAW_ENDS = {tag: re.compile(rf"</{tag}(?=[\s/>])[^>]*+>?|\Z", re.IGNORECASE) fo
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
-_NUMBERED = re.compile(r"[0-9][0-9a-f]*")
+# Classes that describe an element and do not say what it is, and numbers that identify a page, not a grid column.
+_MODIFIER = re.compile(r"(?<!\S)(?:has|with|no|is|tag|category)[-_]\S*")
+_NUMBERED = re.compile(r"(?<=[-_])(?<!col.)(?<!xs.|sm.|md.|lg.|xl.)[0-9][0-9a-f]*|[0-9]{3,}")
 _HUGE_REFERENCE = re.compile(r"&#[0-9]{32,};?")
 
 _PATH_STEPS = 8
 # A container gets this share of the worth of the containers in it, so the tightest one around the prose wins.
 _SHARE_OF_INNER = 0.7
-_SHARE_OF_PEER = 0.2
 _BONUS_OF_ARTICLE, _BONUS_OF_HINT = 2.0, 1.3
+# A list or box with so many links, and at most so many other characters for each, is a menu whatever it is called.
+_MENU_TAGS, _MENU_LINKS, _MENU_CHARS_PER_LINK = frozenset(("div", "ol", "td", "ul")), 3, 3
 
 
 class Element:
@@ -62,7 +65,8 @@ class Element:
 
     def __init__(self, tag: str, markup: str, parent: "Element | None", first: int) -> None:
         self.tag, self.parent, self.first, self.stop = tag, parent, first, first
-        self.classes, self.prose, self.worth, self.titled = "", 0, 0.0, tag in ("h1", "main")
+        self.classes, self.prose, self.worth = "", 0, 0.0
+        self.links, self.titled = int(tag == "a"), tag in ("h1", "main")
         # A suspect is furniture too, unless it turns out to be wrapped around the whole article.
         self.furniture, self.suspect = tag in _FURNITURE_TAGS, tag == "form"
         self.bonus = _BONUS_OF_ARTICLE if tag == "article" else _BONUS_OF_HINT if tag == "main" else 1.0
@@ -71,13 +75,22 @@ class Element:
 
     def _read_attributes(self, attributes: dict[str, str]) -> None:
         self.classes, role = attributes.get("class", ""), attributes.get("role", "").lower()
-        words = {word.lower() for word in _NAME_WORD.findall(f"{self.classes} {attributes.get('id', '')} {role}")}
+        names = _MODIFIER.sub("", f"{self.classes} {attributes.get('id', '')} {role}")
+        words = {word.lower() for word in _NAME_WORD.findall(names)}
         hidden = "hidden" in attributes or _INVISIBLE.search(attributes.get("style", "")) is not None
         self.furniture |= hidden or role in _FURNITURE_ROLES
         self.suspect |= self.tag not in _HEADINGS and not words.isdisjoint(_FURNITURE_WORDS)
         if not words.isdisjoint(_CONTENT_WORDS):
             self.bonus = max(self.bonus, _BONUS_OF_HINT)
 
+    def score(self) -> float:
+        """How much this looks like the container of the article."""
+        return self.worth * self.bonus
+
+    def is_peer_of(self, other: "Element") -> bool:
+        """Whether both are parts of one divided text: the same, or side by side with the very same classes."""
+        return self is other or bool(self.classes) and (self.parent, self.classes) == (other.parent, other.classes)
+
     def path(self) -> str:
         """The tags and classes that lead here, without what differs from page to page: numbers, ids and places."""
         steps, element = [], self
@@ -93,7 +106,7 @@ class Page:
     def __init__(self, html: str) -> None:
         elements, blocks = _Reader(html).read()
         _settle_furniture(elements, blocks)
-        self._texts = []
+        self._blocks, self._texts = blocks, []
         for block in blocks:
             pieces = [piece for piece in block if not piece[1].furniture]
             self._texts.append(" ".join("".join(text for text, _, _ in pieces).split()))
@@ -105,18 +118,23 @@ class Page:
 
     def best_container(self) -> Element | None:
         """The container that looks most like the article, judged by this page alone."""
-        return max(self.containers, key=lambda container: container.worth * container.bonus, default=None)
+        return max(self.containers, key=Element.score, default=None)
 
     def text_at(self, path: str) -> str:
-        """The blocks of the best container with that path and of its peers, as of a divided article, one a line."""
+        """The headline and blocks of the best container with that path and of its peers, one on each line."""
         found = [container for container in self.containers if container.path() == path]
-        enough = _SHARE_OF_PEER * max((container.worth for container in found), default=0)
-        texts, done = [], 0
-        for container in found:
-            if container.worth >= enough and container.stop > done:
-                texts += self._texts[max(container.first, done) : container.stop]
-                done = container.stop
-        return "\n".join(filter(None, texts))
+        if not found:
+            return ""
+        parts = list(filter(max(found, key=Element.score).is_peer_of, found))
+        texts = [text for part in parts for text in self._texts[part.first : part.stop]]
+        return "\n".join(filter(None, [self._headline_before(parts[0]), *texts]))
+
+    def _headline_before(self, container: Element) -> str:
+        """The main heading that stands right before a container which has none of its own."""
+        for number in () if container.titled else reversed(range(container.first)):
+            if pieces := [piece for piece in self._blocks[number] if piece[0].strip()]:
+                return self._texts[number] if any(element.tag == "h1" for _, element, _ in pieces) else ""
+        return ""
 
 
 _Block = list[tuple[str, Element, bool]]
@@ -129,12 +147,14 @@ def _settle_furniture(elements: list[Element], blocks: list[_Block]) -> None:
             element.prose += 0 if is_link else len(text.strip())
     for element in elements[:0:-1]:
         element.parent.prose += element.prose
+        element.parent.links += element.links
         element.parent.titled |= element.titled
     article_heads, in_content = set(), set()
     for element in elements[1:]:
         parent = element.parent
         wraps_article = element.titled and 2 * element.prose > elements[0].prose
-        element.furniture |= element.suspect and not wraps_article
+        is_menu = element.links >= max(_MENU_LINKS, element.prose / _MENU_CHARS_PER_LINK) and element.tag in _MENU_TAGS
+        element.furniture |= element.suspect and not wraps_article or is_menu and not element.titled
         if parent in in_content and not parent.furniture and "header" in f"{element.tag} {element.classes}":
             article_heads.add(element)
         elif parent in article_heads and not element.furniture:

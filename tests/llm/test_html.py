@@ -35,9 +35,13 @@ def main_text(markup):
         (f"<article><header><h1>Title</h1><p>by me</header><p>{BODY}<footer>tags</footer></article>", f"Title\n{BODY}"),
         (f"<article><p>{BODY}<div class='ad-slot'>buy</div><p><a>link</a><form>mail</form></article>", f"{BODY}\nlink"),
         (f"<main><article>short</article><div id=comments><article>{BODY}</article></div></main>", "short"),
-        (f"<form><div class='has-sidebar'><h1>Hi</h1>{BODY}<div class=sidebar>x</div></div></form>", f"Hi\n{BODY}"),
+        (f"<form><div class='sidebar-on'><h1>Hi</h1>{BODY}<div class=sidebar>x</div></div></form>", f"Hi\n{BODY}"),
         (f"<div>menu</div><article><section>{BODY}</section><section>end</section></article>", f"{BODY}\nend"),
         ("<article><ul><li>a<li hidden>b<li>c</ul><table><tr><td>d<td>e</table></article>", "a\nc\nd\ne"),
+        (f"<div><h1>Title</h1>\n<div class=entry>{BODY}</div></div><div>said a reader</div>", f"Title\n{BODY}"),
+        (f"<div class=c1>{BODY}<ul>{'<li><a>more</a> |' * 3}</ul></div><div class=c2>{BODY[:99]}</div>", BODY),
+        (f"<div class=text>{BODY}</div><div class=x>buy</div><div class=text>end</div>", f"{BODY}\nend"),
+        (f"<article class='post has-comments'><h2>Title</h2>{BODY}</article>", f"Title\n{BODY}"),
         (f"<div><a>{BODY}</a></div><div>{BODY[:200]}x</div>", f"{BODY[:200]}x"),
     ],
 )
