@@ -9,7 +9,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-from quayside.llm.common.arrays import run_offsets
+from quayside.llm.common.arrays import portions, run_offsets
 from quayside.llm.common.batches import flat_values
 from quayside.llm.common.words import gram_hashes
 
@@ -31,27 +31,32 @@ class Stretches(NamedTuple):
 def stretches_of(texts: pa.Array, length: int, anchor_length: int) -> Stretches:
     """Divide all windows of `length` bytes in the texts into stretches, which depend on their own text alone."""
     data, offsets = flat_values(texts)
+    found = [np.empty((len(Stretches._fields), 0), np.int64)]
+    # Short texts are taken several at a time, and a long one in steps from its own start.
+    for some in portions(np.diff(offsets), _WINDOWS_AT_ONCE):
+        borders = offsets[some.start : some.stop + 1]
+        for base in range(borders[0], borders[-1] - length + 1, _WINDOWS_AT_ONCE):
+            section = data[base : min(base + _WINDOWS_AT_ONCE + length - 1, borders[-1])]
+            rows, *others = _stretches_in(section, borders - base, length, anchor_length)
+            found.append(np.stack([rows + some.start, *others]))
+    return Stretches(*np.concatenate(found, axis=1))
+
+
+def _stretches_in(section: np.ndarray, offsets: np.ndarray, length: int, anchor_length: int) -> Stretches:
+    """The stretches of the windows in a section of bytes. The `offsets` of its texts may lie outside it."""
+    hashes = gram_hashes(section, anchor_length)
+    places = _least_places(hashes, length - anchor_length + 1)
     # The windows of a text begin at its start, and no longer fit from its limit on.
     limits = np.maximum(offsets[1:] - length + 1, offsets[:-1])
-    borders = np.concatenate([offsets, limits])
-    found = [np.empty((5, 0), np.int64)]
-    for base in range(0, len(data) - length + 1, _WINDOWS_AT_ONCE):
-        hashes = gram_hashes(data[base : base + _WINDOWS_AT_ONCE + length - 1], anchor_length)
-        places = _least_places(hashes, length - anchor_length + 1)
-        inner_borders = borders[(borders > base) & (borders < base + len(places))]
-        cuts = np.sort(np.concatenate([run_offsets(places) + base, inner_borders]))
-        rows = np.searchsorted(offsets, cuts[:-1], "right") - 1
-        real = (cuts[:-1] < limits[rows]) & (cuts[:-1] < cuts[1:])
-        rows, starts, stops = rows[real], cuts[:-1][real], cuts[1:][real]
-        chosen = places[starts - base]
-        anchors = hashes[chosen].view(np.int64)
-        found.append(np.stack([rows, starts - offsets[rows], stops - starts, anchors, chosen + base]))
-    rows, starts, windows, anchors, places = np.concatenate(found, axis=1)
+    cuts = np.sort(np.concatenate([run_offsets(places), offsets, limits]).clip(0, len(places)))
+    starts, stops = cuts[:-1][cuts[:-1] < cuts[1:]], cuts[1:][cuts[:-1] < cuts[1:]]
+    rows = np.searchsorted(offsets, starts, "right") - 1
+    rows, starts, stops = (values[starts < limits[rows]] for values in (rows, starts, stops))
+    anchors = hashes[places[starts]].view(np.int64)
 
-    occurrences = run_offsets(rows, places)[:-1]
-    runs = run_offsets(rows[occurrences], anchors[occurrences], starts[occurrences] // _LONGEST_STRETCH)
-    firsts = occurrences[runs[:-1]]
-    return Stretches(rows[firsts], starts[firsts], np.add.reduceat(windows, firsts), anchors[firsts], np.diff(runs))
+    runs = run_offsets(rows, anchors, (starts - offsets[rows]) // _LONGEST_STRETCH)
+    rows, starts, stops, anchors = rows[runs[:-1]], starts[runs[:-1]], stops[runs[1:] - 1], anchors[runs[:-1]]
+    return Stretches(rows, starts - offsets[rows], stops - starts, anchors, np.diff(runs))
 
 
 def _least_places(hashes: np.ndarray, width: int) -> np.ndarray:

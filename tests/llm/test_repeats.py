@@ -4,12 +4,14 @@ import hashlib
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from quayside.llm.common.arrays import offsets_of
 from quayside.llm.jobs import document_repeats
+from quayside.llm.repeats.anchors import stretches_of
 from quayside.llm.repeats.removal import Repeats, find_repeats, remove_repeats
 from quayside.llm.repeats.run_length_index import RunLengthIndex, suffix_array
 from tests.helpers import assert_same_rows
@@ -57,6 +59,15 @@ def test_the_index_marks_exactly_the_later_occurrences(passages, length):
     assert index_of(passages).repeated(length).tolist() == expected
 
 
+def test_a_text_has_the_same_stretches_in_any_batch():
+    texts = [*ODD_TEXTS, prose(0, 12_000), *(prose(seed, 7 * seed) for seed in range(80))]
+    together = np.stack(stretches_of(pa.array(texts), 100, 33))
+    for row, text in enumerate(texts):
+        alone = stretches_of(pa.array([text], pa.string()), 100, 33)
+        assert np.array_equal(together[1:, together[0] == row], alone[1:])
+        assert alone.windows.sum() == max(len((text or "").encode()) - 99, 0)
+
+
 def test_copies_add_hardly_any_runs():
     passage = prose(1, 300).encode()
     one, many = index_of([passage]), index_of([passage] * 50)
