@@ -19,7 +19,7 @@ from quayside.session import concurrently
 from quayside.sources.files import is_hidden
 from quayside.sources.formats import LANDING_CSV
 from quayside.sources.scratch import Scratch, written
-from quayside.sources.stored import StoredTable, store
+from quayside.sources.stored import StoredTable, report
 
 _log = logging.getLogger(__name__)
 
@@ -72,7 +72,7 @@ class LandingZone:
     def land_all(self, files: DataFrame, run: str) -> None:
         """`land` every dataset of an inbox's listing, and list all its other files in the table `strays`."""
         landings = [partial(self.land, files, dataset, run) for dataset in DATASETS]
-        concurrently(self.spark, partial(store, strays(files), self.output, "strays"), *landings)
+        concurrently(self.spark, partial(report, strays(files), self.output, "strays"), *landings)
 
     def land(self, files: DataFrame, dataset: Dataset, run: str) -> None:
         """Land those of the dataset's files that no run has consumed yet. Having none is no error.
@@ -96,7 +96,7 @@ class LandingZone:
                 concerned = earlier.join(judged.select("clinic_id").distinct(), "clinic_id", "left_semi")
                 rivals = rivals.unionByName(concerned.drop("run").withColumn("is_new", F.lit(False)))
             publish = self._publish_days if isinstance(dataset, DailyDataset) else self._publish_snapshots
-            # A file without records adds no column. With line ends that are none, all its text would be column names.
+            # A file without records adds no column. If its lines end in CR alone, all its text is its header.
             publish(open_files, headed.where("record_count > 0"), rivals.where("sound"), dataset)
             ledger.append(judged.withColumn("run", F.lit(run)))
             if _log.isEnabledFor(logging.INFO):

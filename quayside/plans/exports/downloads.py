@@ -22,7 +22,7 @@ from quayside.session import on_all_cores
 from quayside.sources.files import list_files, writing_lines
 from quayside.sources.inbox import deliveries
 from quayside.sources.scratch import Scratch
-from quayside.sources.stored import StoredTable, store
+from quayside.sources.stored import StoredTable, report
 
 
 def run_download_folders(folders: DataFrame, root: str, output: str, run: str) -> DataFrame:
@@ -42,8 +42,8 @@ def run_download_folders(folders: DataFrame, root: str, output: str, run: str) -
             pending = pending.join(ledger.read(), list(FILE_ORIGIN), "left_anti")
         opened = _opened(pending, root, scratch)
         judged = scratch.table(judge_files(opened))
-        _report(strays(files), output, "strays")
-        _report(judged.where("NOT sound"), output, "unsound_downloads")
+        report(strays(files), output, "strays")
+        report(judged.where("NOT sound"), output, "unsound_downloads")
 
         sound = judged.where("sound").select(*FILE_ORIGIN)
         if not (ledger.exists() and sound.isEmpty()):
@@ -64,13 +64,6 @@ def _opened(pending: DataFrame, root: str, scratch: Scratch) -> DataFrame:
     return open_exports(parts_at(scratch.table(union_all(ranges)), root, sum(sizes)))
 
 
-def _report(rows: DataFrame, output: str, name: str) -> None:
-    """Store a report unless it says what it said before, so that a run without news changes no file."""
-    table = StoredTable(rows.sparkSession, f"{output}/{name}")
-    if not table.exists() or not rows.exceptAll(table.read()).union(table.read().exceptAll(rows)).isEmpty():
-        store(rows, output, name)
-
-
 def _stage(opened: DataFrame, judged: DataFrame, staging: str, scratch: Scratch) -> DataFrame:
     """Write the named files of sound exports, and list them for `transfer_files`."""
     is_list = F.col("dataset") == CLIENTS.name

@@ -15,7 +15,7 @@ from quayside.operators.landing import LandingZone, strays
 from quayside.session import concurrently, run_folder
 from quayside.sources.inbox import deliver, inbox_files
 from quayside.sources.scratch import written
-from quayside.sources.stored import store
+from quayside.sources.stored import report
 from quayside.sources.tables import load_table
 
 
@@ -27,7 +27,7 @@ def land_inbox(spark: SparkSession, inbox: str, dataset: Dataset, output: str, r
     """
     zone = LandingZone(spark, output, inbox)
     with written(inbox_files(spark, inbox)) as files:
-        concurrently(spark, partial(zone.land, files, dataset, run), partial(store, strays(files), output, "strays"))
+        concurrently(spark, partial(zone.land, files, dataset, run), partial(report, strays(files), output, "strays"))
     return zone.table(dataset).read()
 
 

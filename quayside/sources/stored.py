@@ -112,9 +112,7 @@ class StoredTable:
 
     def append(self, rows: DataFrame) -> None:
         """Add rows as new files."""
-        self.recover()
-        self.declare(rows.schema)
-        self._write(rows, self._folder)
+        self.replace_files(rows, [])
 
     def write_partitions(self, rows: DataFrame, arrange: Arrangement | None = None) -> None:
         """Make `rows` the content of the partitions that they fall in."""
@@ -172,7 +170,8 @@ class StoredTable:
     ) -> None:
         """Write the rows once, in the table's format. `outgoing` says what they replace, given their folder."""
         self.recover()
-        if not (self.exists() and self.has_files()):
+        # Only the very first write goes straight in. Spark would commit what a killed one left there a second time.
+        if not self.exists():
             self.declare(rows.schema)
             self._write(rows, self._folder, arrange)
             return
@@ -207,3 +206,10 @@ def store(rows: DataFrame, output: str | None, name: str, file_format: FileForma
     table = StoredTable(spark, f"{run_folder(spark, output)}/{name}", file_format)
     table.replace(rows)
     return table.read()
+
+
+def report(rows: DataFrame, output: str, name: str) -> None:
+    """`store` the rows unless the table holds just these already, so that a run without news changes no file."""
+    table = StoredTable(rows.sparkSession, f"{output}/{name}")
+    if not table.exists() or not rows.exceptAll(table.read()).union(table.read().exceptAll(rows)).isEmpty():
+        table.replace(rows)

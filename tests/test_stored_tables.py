@@ -1,6 +1,7 @@
 """Stored tables keep their rows through failed and interrupted rewrites, and touch nothing that is not theirs."""
 
 import os
+import shutil
 
 import pytest
 from pyspark.sql import functions as F
@@ -56,6 +57,12 @@ def test_a_rewrite_that_stops_at_any_step_stays_readable_and_is_finished_once(sp
     assert rows_of(table.read()) == [(4, 1)]
 
 
+def test_what_a_killed_write_left_behind_is_never_committed(spark, table, tmp_path):
+    shutil.copytree(tmp_path / "table/part=0", tmp_path / "table/_temporary/0/task_202501010000_0001_m_000000/part=0")
+    table.append(spark.range(6, 7).withColumn("part", F.col("id") % 3))
+    assert table.read().count() == 7
+
+
 def test_a_small_batch_leaves_most_files_of_a_table_untouched(spark, tmp_path):
     bills = clinic_table(spark, str(tmp_path / "bills"))
     rows = spark.range(20_000).selectExpr("id % 40 AS clinic_id", "id AS bill", "0 AS version")
