@@ -5,7 +5,7 @@
 3. A logistic regression on the density of words and stems is trained on the posterior labels. It also weighs terms
    that no voter knows.
 
-Only the text is ever an input of a score.
+Only the text is ever an input of a score. A long text scores no lower than its worst passage, so length hides nothing.
 """
 
 from collections.abc import Mapping
@@ -21,7 +21,7 @@ from quayside.llm.common.arrays import HashIndex
 from quayside.llm.common.batches import small_batches
 from quayside.llm.common.frames import map_texts, text_or_empty, texts_of, workspace
 from quayside.llm.toxicity.label_model import LabelModel, fit_label_model
-from quayside.llm.toxicity.terms import Occurrences, collect_occurrences, find_terms, telling_terms, word_hashes
+from quayside.llm.toxicity.terms import Occurrences, collect_occurrences, telling_terms, weighted_density, word_hashes
 from quayside.llm.toxicity.voters import LEXICONS, PATTERNS, Voters, induced_lexicons
 
 # One row is collected for each pattern of votes, so two to this power at most.
@@ -47,11 +47,9 @@ class ToxicityModel:
 
         @F.arrow_udf("double")
         def toxicity(texts: pa.Array) -> pa.Array:
-            margins = [np.empty(0)]
-            for batch in small_batches([pa.record_batch({"text": texts})]):
-                rows, terms, densities = find_terms(batch["text"], index)
-                margins.append(bias + np.bincount(rows, weights[terms] * densities, len(batch)))
-            return pa.array(_logistic(np.concatenate(margins)))
+            batches = small_batches([pa.record_batch({"text": texts})])
+            densities = [weighted_density(batch["text"], index, weights) for batch in batches]
+            return pa.array(_logistic(bias + np.concatenate([np.empty(0), *densities])))
 
         return toxicity(F.make_valid_utf8(text_or_empty(column)))
 

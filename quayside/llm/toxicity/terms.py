@@ -23,6 +23,7 @@ KINDS = (WHOLE_WORD, 4, 5, 6, 7)
 _LEAST_EVIDENCE = 6.0
 # A term's density is its count over the length of the text, in units of so many words and plus one unit.
 _WORDS_PER_UNIT = 200
+_PASSAGE_WORDS = 400
 
 
 class Terms(NamedTuple):
@@ -48,12 +49,21 @@ def word_hashes(words: list[str]) -> np.ndarray:
 
 def find_terms(texts: pa.Array, index: HashIndex) -> Occurrences:
     """The terms of the index in each text."""
-    words = Words(pc.utf8_lower(texts), BY_PUNCTUATION)
-    positions, terms = (np.concatenate(parts) for parts in zip(*map(index.find, _terms_by_kind(words))))
-    rows = np.searchsorted(words.offsets, positions, "right") - 1
+    offsets, rows, _, terms = _hits(texts, index)
     cells, counts = np.unique(rows << 32 | terms, return_counts=True)
     rows, terms = np.divmod(cells, 1 << 32)
-    return Occurrences(rows, terms, counts / (1 + np.diff(words.offsets)[rows] / _WORDS_PER_UNIT))
+    return Occurrences(rows, terms, counts / _units(np.diff(offsets)[rows]))
+
+
+def weighted_density(texts: pa.Array, index: HashIndex, weights: np.ndarray) -> np.ndarray:
+    """The weighted sum of the terms' densities in each text, or in its worst passage if that is higher."""
+    offsets, rows, positions, terms = _hits(texts, index)
+    lengths, hits = np.diff(offsets), np.append(weights[terms], 0)
+    densities = np.bincount(rows, hits[:-1], len(texts)) / _units(lengths)
+    stops = np.searchsorted(positions, np.minimum(positions + _PASSAGE_WORDS, offsets[rows + 1]))
+    passages = np.add.reduceat(hits, np.column_stack([np.arange(len(stops)), stops]).ravel())[::2]
+    np.maximum.at(densities, rows, passages / _units(np.minimum(lengths[rows], _PASSAGE_WORDS)))
+    return densities
 
 
 def telling_terms(sample: DataFrame, limit: int) -> Terms:
@@ -89,6 +99,18 @@ def collect_occurrences(sample: DataFrame, hashes: np.ndarray) -> tuple[Occurren
     return Occurrences(row_numbers(offsets), terms, densities), rows["target"].to_numpy()
 
 
+def _units(words: np.ndarray) -> np.ndarray:
+    return 1 + words / _WORDS_PER_UNIT
+
+
+def _hits(texts: pa.Array, index: HashIndex) -> tuple[np.ndarray, ...]:
+    """The offsets of the texts among all words, and the row, word and term of each hit, in order."""
+    words = Words(pc.utf8_lower(texts), BY_PUNCTUATION)
+    positions, terms = (np.concatenate(parts) for parts in zip(*map(index.find, _terms_by_kind(words))))
+    order = np.argsort(positions, kind="stable")
+    return words.offsets, np.searchsorted(words.offsets, positions[order], "right") - 1, positions[order], terms[order]
+
+
 def _terms_by_kind(words: Words) -> Iterator[np.ndarray]:
     return (words.hashes() if kind == WHOLE_WORD else words.stem_hashes(kind) for kind in KINDS)
 

@@ -39,8 +39,9 @@ def test_without_labels_it_learns_a_word_that_no_voter_knows(spark):
     chance, abuse = random.Random(0), ["idiot", "scum", "bastard", "shut up", "snarfle"]
     texts = [f"{prose(seed, 40)} {' '.join(chance.sample(abuse, 3 * (seed % 6 == 0)))}" for seed in range(600)]
     model = fit_toxicity(table(spark, enumerate([*ODD_TEXTS, *texts])))
-    clean = [*enumerate([*ODD_TEXTS, prose(-1, 200)]), (None, "no id"), (3, "x")]
-    docs = table(spark, [*clean, (50, "what a Snarfle"), (51, f"{prose(999, 30_000)} IDIOT, scum"), (None, "snarfle")])
+    clean = [*enumerate([*ODD_TEXTS, prose(-1, 200), prose(999, 30_000)]), (None, "no id"), (3, "x")]
+    ends_in_abuse = prose(999, 30_000) + " IDIOT, scum!" * 3
+    docs = table(spark, [*clean, (50, "what a Snarfle"), (51, ends_in_abuse), (None, "snarfle")])
     kept = drop_toxic(docs, model)
     assert kept.dtypes == docs.dtypes
     assert_same_rows(kept.select("doc_id", "text"), clean)
