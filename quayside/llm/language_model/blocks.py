@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quayside.llm.common.arrays import factorize, mix, odd_constants, run_offsets
+from quayside.llm.common.arrays import factorize, mix, odd_constants, ranges, run_offsets
 from quayside.llm.common.batches import Batches, binary_column, flat_values
 from quayside.sources.scratch import Scratch, snapshot
 
@@ -98,7 +98,8 @@ class KeyedTable:
 
 def packed_row(number: int, block: Block, types: Types) -> dict:
     """A block as the columns of one Spark row."""
-    return {"block": [number], **{name: binary_column(block[name].astype(types[name])[None]) for name in types}}
+    columns = {name: _packed(block[name].astype(types[name]), np.array([0, len(block[name])])) for name in types}
+    return {"block": [number], **columns}
 
 
 class _Deal:
@@ -119,7 +120,7 @@ class _Deal:
 
     def packed(self, columns: Block, types: Types) -> dict:
         """Columns with a value for each distinct key, as one Spark row for each shard."""
-        return {name: binary_column(columns[name].astype(dtype), self._offsets) for name, dtype in types.items()}
+        return {name: _packed(columns[name].astype(dtype), self._offsets) for name, dtype in types.items()}
 
 
 def _codes(keys: Sequence[np.ndarray]) -> np.ndarray:
@@ -137,12 +138,34 @@ def _schema(start: str, types: Types) -> str:
     return ", ".join([start, *(f"{name} binary" for name in types)])
 
 
+def _planes(offsets: np.ndarray, width: int) -> Iterator[np.ndarray | slice]:
+    """Where the first bytes of all values lie, then the second bytes, and so on.
+
+    A row keeps each kind together. The high bytes of ids and counts hardly vary, so they then compress to little.
+    """
+    if len(offsets) == 2:
+        return (slice(plane * offsets[1], (plane + 1) * offsets[1]) for plane in range(width))
+    lengths = np.diff(offsets)
+    firsts, steps = ranges(offsets[:-1] * width, lengths), np.repeat(lengths, lengths)
+    return (firsts + plane * steps for plane in range(width))
+
+
+def _packed(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    data, width = np.empty(values.nbytes, np.uint8), values.itemsize
+    for plane, places in zip(values.view(np.uint8).reshape(-1, width).T, _planes(offsets, width)):
+        data[places] = plane
+    return binary_column(data, offsets * width)
+
+
 def _unpacked(rows: pa.RecordBatch | pa.Table, types: Types) -> Block:
     """The packed columns of all the rows, each as one array."""
     block = {}
     for name, dtype in types.items():
         column = rows[name].combine_chunks() if isinstance(rows, pa.Table) else rows[name]
-        block[name] = flat_values(column.flatten() if pa.types.is_list(column.type) else column, dtype)[0]
+        data, offsets = flat_values(column.flatten() if pa.types.is_list(column.type) else column, dtype)
+        block[name], width = np.empty_like(data), data.itemsize
+        for plane, places in zip(block[name].view(np.uint8).reshape(-1, width).T, _planes(offsets, width)):
+            plane[:] = data.view(np.uint8)[places]
     return block
 
 
@@ -185,7 +208,7 @@ def _answers(shard: pa.Table, questions: pa.Table, layout: Layout) -> pa.Table:
     places[np.append(known, np.uint64(0))[places] != wanted] = len(known)
     offsets = flat_values(questions[first_key].combine_chunks(), key_type)[1]
     values = {name: np.pad(column, (0, 1))[places] for name, column in _unpacked(shard, layout.values).items()}
-    packed = {name: binary_column(column, offsets) for name, column in values.items()}
+    packed = {name: _packed(column, offsets) for name, column in values.items()}
     return pa.table({"shard": questions["block"], "block": questions["asker"], **packed})
 
 
