@@ -61,9 +61,8 @@ def publish_newest(table: StoredTable, rows: DataFrame) -> None:
     if not table.has_files():
         table.replace(keep_newest(rows, scope, ["exported_at"]))
         return
-    with written(rows) as rows:
-        offered = newest_versions(rows, scope, ["exported_at"])
-        stored = table.located(rows)
+    with written(newest_versions(rows, scope, ["exported_at"])) as offered:
+        stored = table.located(offered)
         # The window holds two rows at most: the stored export and the offered one.
         is_newest = F.col("exported_at") == F.max("exported_at").over(Window.partitionBy(*scope))
         _keep_standing(table, stored, rows, _slices(stored, offered).withColumn("stands", is_newest))

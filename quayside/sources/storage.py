@@ -56,7 +56,9 @@ class Location:
 
     def move_to(self, target: "Location") -> None:
         """Give this file or folder a new name that is not taken."""
-        self._files.mkdirs(target._hadoop_path.getParent())
+        parent = target._hadoop_path.getParent()
+        if not self._files.exists(parent):
+            self._files.mkdirs(parent)
         if not self._files.rename(self._hadoop_path, target._hadoop_path):
             raise OSError(f"Could not move {self.path} to {target.path}.")
 
