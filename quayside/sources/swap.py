@@ -2,10 +2,12 @@
 
 import json
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from quayside.sources.storage import Location
 
 PREFIX = "swap-"
+_MOVES_AT_ONCE = 8
 
 
 class Swap:
@@ -36,22 +38,25 @@ class Swap:
 
     def finish(self) -> None:
         """Make whatever moves are still to be made."""
-        if not self._has("cleared"):
-            for path in json.loads((self._work / "ready").read_note()):
-                if (self._folder / path).exists():
-                    (self._folder / path).move_to(self._retired / path)
-            (self._work / "cleared").write_note("")
-        _merge(self.incoming, self._folder)
+        with ThreadPoolExecutor(_MOVES_AT_ONCE) as pool:
+            if not self._has("cleared"):
+                list(pool.map(self._move_out, json.loads((self._work / "ready").read_note())))
+                (self._work / "cleared").write_note("")
+            list(pool.map(self._move_in, self.incoming.data_names()))
         (self._work / "applied").write_note("")
 
     def _has(self, note: str) -> bool:
         return (self._work / note).exists()
 
-
-def _merge(source: Location, target: Location) -> None:
-    present = set(target.data_names())
-    for name in source.data_names():
-        if name in present:
-            _merge(source / name, target / name)
-        else:
-            (source / name).move_to(target / name)
+    def _move_out(self, path: str) -> None:
+        if (stored := self._folder / path).exists():
+            stored.move_to(self._retired / path)
+
+    def _move_in(self, path: str) -> None:
+        """A subfolder that the table has already gets the new files one by one."""
+        source, target = self.incoming / path, self._folder / path
+        if not target.exists():
+            source.move_to(target)
+        elif not source.is_file():
+            for name in source.data_names():
+                self._move_in(f"{path}/{name}")

@@ -2,6 +2,7 @@
 
 import os
 import shutil
+from itertools import count
 
 import pytest
 from pyspark.sql import functions as F
@@ -34,11 +35,11 @@ def test_replacing_partitions_empties_those_without_rows_and_spares_the_others(t
 @pytest.mark.parametrize("steps", range(8))
 def test_a_rewrite_that_stops_at_any_step_stays_readable_and_is_finished_once(spark, table, monkeypatch, steps):
     # File systems list a folder in any order.
-    names, done = Location.names, []
+    names, begun = Location.names, count()
     monkeypatch.setattr(Location, "names", lambda folder: iter(sorted(names(folder), reverse=steps % 2)))
 
     def stopping(action):
-        return lambda *arguments: stop() if len(done) == steps else done.append(action(*arguments))
+        return lambda *arguments: stop() if next(begun) >= steps else action(*arguments)
 
     # The steps: a note, three folders moved out, a note, two folders moved in, a note.
     with monkeypatch.context() as patched, pytest.raises(Stop):
