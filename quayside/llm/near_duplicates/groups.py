@@ -4,8 +4,9 @@
 2. The Hamming join puts the signatures into buckets.
 3. Each document is compared with the most central document of its buckets. That settles a large group of close
    copies with one comparison for each copy.
-4. The join yields all remaining pairs within its threshold, and they are compared too.
-5. The confirmed links are closed into components.
+4. A bucket that is still crowded is divided into families, which parts no similar pair.
+5. The join yields all remaining pairs within its threshold, and they are compared too.
+6. The confirmed links are closed into components.
 
 All comparisons are on the full sets. Texts travel to them in packs of related documents, once for each two packs
 and not once for each pair.
@@ -23,7 +24,8 @@ from pyspark.sql import functions as F
 from quayside.llm.common.arrays import factorize
 from quayside.llm.common.batches import binary_column, flat_list
 from quayside.llm.common.frames import map_groups, map_texts, per_key, texts_of, workspace
-from quayside.llm.near_duplicates.hamming import HammingJoin, distance_threshold
+from quayside.llm.near_duplicates.families import families
+from quayside.llm.near_duplicates.hamming import HammingJoin, distance_threshold, divided, mixed_buckets
 from quayside.llm.near_duplicates.shingles import ShingleSets
 from quayside.operators.components import connected_components
 from quayside.sources.scratch import Scratch, snapshot
@@ -40,9 +42,11 @@ class Similarity:
     chunk_errors: int = 1
     # The chance that a pair of exactly `percent` lies beyond the distance threshold. It falls steeply above that.
     miss_rate: float = 1e-5
-    # These two only divide the work: signatures in a block of a bucket, and bytes of text in a pack.
+    # These three only divide the work: signatures in a block of a bucket, bytes of text in a pack, and the number of
+    # unsettled documents above which a bucket is crowded.
     tile_rows: int = 512
     pack_bytes: int = 1 << 20
+    crowd_rows: int = 2048
 
     def __post_init__(self) -> None:
         if not (0 < self.percent <= 100 and 0 < self.bits <= 16 and self.shingle_words > 0):
@@ -137,9 +141,20 @@ def _links(sets: DataFrame, texts: DataFrame, similarity: Similarity, scratch: S
     labelled = packed.join(stars, F.col("doc_id") == F.col("other"), "left").withColumn(
         "label", F.coalesce("node", "doc_id")
     )
+    crowded = scratch.table(mixed_buckets(buckets, labelled).where(F.col("others") > similarity.crowd_rows))
+    if not crowded.isEmpty():
+        buckets = scratch.replace(buckets, _thinned(buckets, crowded, members, similarity))
     return stars.union(_confirmed(join.close_pairs(buckets, labelled), members, similarity, scratch))
 
 
+def _thinned(buckets: DataFrame, crowded: DataFrame, members: DataFrame, similarity: Similarity) -> DataFrame:
+    """The buckets, with each `crowded` one divided by the families of its documents."""
+    in_crowds = buckets.join(crowded, "bucket", "left_semi")
+    crowd = members.select("doc_id", "text").join(in_crowds.select("doc_id").distinct(), "doc_id")
+    related = in_crowds.join(families(crowd, similarity.percent, similarity.shingle_words), "doc_id")
+    return buckets.join(crowded, "bucket", "left_anti").select("bucket", "doc_id").union(divided(related, "family"))
+
+
 def _leaders(buckets: DataFrame) -> DataFrame:
     """Each document's `leader`: of all that share a bucket with it, the one that has the most bucket-mates."""
     weights = buckets.groupBy("doc_id").agg(F.sum("size").alias("weight"))

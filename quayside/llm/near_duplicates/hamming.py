@@ -11,7 +11,7 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.llm.common.arrays import (
@@ -88,31 +88,24 @@ class HammingJoin:
         Members with the bucket's most common label fill blocks of their own, which are not paired with each other.
         So a bucket of copies that are known to belong together makes no tile, however large it is.
         """
-        entries = buckets.select("bucket", "doc_id").join(members.select("doc_id", "label"), "doc_id")
-        mixed = (
-            entries.groupBy("bucket", "label")
-            .count()
-            .transform(per_key, "bucket", size=F.sum("count"), main=F.max(F.struct("count", "label")))
-            .select(
-                "bucket",
-                F.col("main.label").alias("main_label"),
-                F.ceil(F.col("main.count") / self._tile_rows).alias("main_blocks"),
-                F.ceil((F.col("size") - F.col("main.count")) / self._tile_rows).alias("other_blocks"),
-            )
-            .where(F.col("other_blocks") > 0)
+        mixed = mixed_buckets(buckets, members).select(
+            "bucket",
+            F.col("main.label").alias("main_label"),
+            F.ceil(F.col("main.count") / self._tile_rows).alias("main_blocks"),
+            F.ceil(F.col("others") / self._tile_rows).alias("other_blocks"),
         )
         is_main, salt = F.col("label") == F.col("main_label"), F.xxhash64("doc_id")
         main_blocks, other_blocks = F.col("main_blocks"), F.col("other_blocks")
         block = F.when(is_main, other_blocks + F.pmod(salt, main_blocks)).otherwise(F.pmod(salt, other_blocks))
         last_opposite = F.when(is_main, other_blocks).otherwise(other_blocks + main_blocks) - 1
         return (
-            entries.join(mixed, "bucket")
-            .join(members.select("doc_id", "pack", "signature"), "doc_id")
+            buckets.join(mixed, "bucket")
+            .join(members.select("doc_id", "label", "pack", "signature"), "doc_id")
             .withColumns({"block": block, "opposite": F.explode(F.sequence(F.lit(0), last_opposite))})
             .select(
                 F.xxhash64("bucket", F.least("block", "opposite"), F.greatest("block", "opposite")).alias("tile"),
                 F.signum(F.col("block") - F.col("opposite")).cast("byte").alias("side"),
-                F.pmod("bucket", F.lit(1 << _PROBE_BITS)).alias("probe"),
+                _probe().alias("probe"),
                 "doc_id",
                 "label",
                 "pack",
@@ -147,6 +140,27 @@ class HammingJoin:
         return wanted
 
 
+def mixed_buckets(buckets: DataFrame, members: DataFrame) -> DataFrame:
+    """Each `bucket` with more than one label: the `label` and `count` of its `main` one, and the number of `others`."""
+    return (
+        buckets.join(members.select("doc_id", "label"), "doc_id")
+        .groupBy("bucket", "label")
+        .count()
+        .transform(per_key, "bucket", others=F.sum("count") - F.max("count"), main=F.max(F.struct("count", "label")))
+        .where(F.col("others") > 0)
+    )
+
+
+def divided(buckets: DataFrame, by: str) -> DataFrame:
+    """Rows of `bucket` and `doc_id` in which only documents that agree in the column `by` still share a bucket."""
+    key = F.shiftleft(F.xxhash64("bucket", by), _PROBE_BITS).bitwiseOR(_probe())
+    return buckets.select(key.alias("bucket"), "doc_id")
+
+
+def _probe() -> Column:
+    return F.pmod("bucket", F.lit(1 << _PROBE_BITS))
+
+
 def _partner_lists(batch: pa.RecordBatch, left: np.ndarray, right: np.ndarray) -> dict:
     """Pairs of rows as one list for each left document and task, and an empty list for each right one."""
     doc_ids, packs = batch["doc_id"].to_numpy(), batch["pack"].to_numpy().view(np.uint64)

@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from quayside.llm.jobs import document_near_duplicates
+from quayside.llm.near_duplicates.families import families
 from quayside.llm.near_duplicates.groups import Similarity, drop_near_duplicates, near_duplicate_groups
 from quayside.llm.near_duplicates.hamming import HammingJoin, distance_threshold
 from tests.helpers import assert_same_rows
@@ -52,7 +53,9 @@ def test_the_threshold_leaves_the_wanted_tail():
     assert distance_threshold(128, 1.0, 1e-9) == 0
 
 
-@pytest.mark.parametrize("similarity", [Similarity(), Similarity(tile_rows=16, pack_bytes=20_000)])
+@pytest.mark.parametrize(
+    "similarity", [Similarity(), Similarity(tile_rows=16, pack_bytes=20_000), Similarity(crowd_rows=3)]
+)
 def test_awkward_documents_equal_brute_force_however_the_work_is_divided(spark, similarity):
     words, article, passage = [f"w{number}" for number in range(400)], prose(1, 200), prose(2, 60)
     texts = [
@@ -70,6 +73,28 @@ def test_awkward_documents_equal_brute_force_however_the_work_is_divided(spark,
     assert_same_rows(near_duplicate_groups(table(spark, rows), similarity), brute_force(rows))
 
 
+def test_a_pair_at_the_threshold_is_one_family_even_if_it_shares_only_common_shingles(spark):
+    # The passage has 75 shingles. The second text has 100, and the last two have 101.
+    passage = prose(1, 79)
+    texts = [passage, f"{passage} {prose(2, 25)}", f"{passage} {prose(3, 26)}", f"{passage} {prose(4, 26)}", ""]
+    assert_same_rows(families(table(spark, enumerate(texts)), 75, 5), enumerate([0, 0, 2, 3, 4]))
+
+
+def test_texts_around_one_passage_are_not_compared_pair_by_pair(spark, monkeypatch):
+    texts = [f"{prose(0, 100)} {prose(seed, 40)}" for seed in range(1, 400)]
+    rows = list(enumerate(texts + [edited(text, 0, 1) for text in texts[:20]]))
+    close_pairs, compared = HammingJoin.close_pairs, []
+
+    def noted_pairs(*arguments):
+        lists = close_pairs(*arguments)
+        compared.extend(partner for row in lists.collect() for partner in row.partners)
+        return lists
+
+    monkeypatch.setattr(HammingJoin, "close_pairs", noted_pairs)
+    assert_same_rows(near_duplicate_groups(table(spark, rows), Similarity(crowd_rows=8)), brute_force(rows))
+    assert 0 < len(compared) < len(rows)
+
+
 def test_one_row_of_each_group_stays_and_rows_without_an_id_do(spark):
     text, other = prose(1, 100), prose(2, 100)
     docs = table(spark, [(3, text), (3, text), (4, edited(text, 0, 1)), (None, text), (5, other), (5, "x"), (6, None)])
