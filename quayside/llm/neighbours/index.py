@@ -2,9 +2,11 @@
 
 All queries walk the graph together. In each pass they are joined with the nodes that have newly entered their lists,
 and the neighbours of those nodes are offered to them. A node's row holds its neighbours' vectors, and the rows are
-bucketed, so a pass moves only the queries. Nothing is collected or broadcast but a few entry nodes.
+bucketed, so a pass moves only the queries. A fixed beam finds less the larger the table is, so a search measures its
+own recall and widens the beam until that is met. Nothing is collected but a few entry nodes and the measured queries.
 """
 
+import logging
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -19,7 +21,10 @@ from quayside.llm.common.batches import Batches, binary_column, flat_list, list_
 from quayside.llm.common.frames import workspace
 from quayside.llm.neighbours.descent import descend, neighbourhoods
 from quayside.llm.neighbours.lists import OFFERS, empty_lists, fresh_entries, improved, matrix
-from quayside.sources.scratch import snapshot
+from quayside.llm.neighbours.recall import misses_per_query, true_floors
+from quayside.sources.scratch import Scratch, snapshot
+
+_log = logging.getLogger(__name__)
 
 # Links to unrelated nodes, by which a search gets from one cluster to another.
 _SHORTCUTS = 3
@@ -28,6 +33,20 @@ _QUERIES_PER_VISIT = 1024
 _ROWS_PER_READ = 256
 
 
+@dataclass(frozen=True)
+class Effort:
+    """How hard a search tries.
+
+    A query keeps its `beam` best nodes and ends when it has visited them all. While `sample_queries` of the queries
+    show less than `min_recall` against a scan of all nodes, the beam is doubled, up to `max_beam`.
+    """
+
+    beam: int = 128
+    max_beam: int = 4096
+    min_recall: float = 0.92
+    sample_queries: int = 256
+
+
 @dataclass(frozen=True)
 class GraphIndex:
     """The `points` with the `node` of each, the `links` of each node, and the `entries` at which searches start."""
@@ -37,13 +56,17 @@ class GraphIndex:
     entries: list[int]
     dimensions: int
 
-    def search(self, queries: DataFrame, k: int = 20, beam: int = 128, exclude_self: bool = True) -> DataFrame:
+    def search(
+        self, queries: DataFrame, k: int = 20, effort: Effort = Effort(), exclude_self: bool = True
+    ) -> DataFrame:
         """For each query (`vec_id`, `embedding`), the `k` best points found: `query_id`, `rank`, `vec_id` and `score`.
 
-        The score is the inner product of the original vectors in double precision; ties go to the smaller id. A query
-        keeps its `beam` best nodes and ends when it has visited them all. Queries are read as `build_index` reads
-        points. With `exclude_self`, a query does not find the point that has its own id.
+        The score is the inner product of the original vectors in double precision; ties go to the smaller id. Queries
+        are read as `build_index` reads points. With `exclude_self`, a query does not find the point that has its own
+        id. The measured recall is logged, as a warning if even the widest beam falls short.
         """
+        if k < 1:
+            raise ValueError("k must be positive.")
         with workspace(queries.sparkSession, _ROWS_PER_READ) as scratch:
             asked = scratch.table(_usable(queries).toDF("query_id", "wanted"))
             salts = asked.count() // _QUERIES_PER_VISIT + 1
@@ -54,11 +77,28 @@ class GraphIndex:
             own = self.points.select(F.col("vec_id").alias("node"), F.col("node").alias("own"))
             starts = F.array_distinct(F.array_compact(F.array("own", *map(F.lit, self.entries))))
             visits = lists.join(own, "node", "left").withColumn("visited", F.explode(starts))
+            nodes = self.points.where("vec_id = node").select(_packed("embedding", self.dimensions))
+            floors = scratch.table(true_floors(lists, nodes, self.dimensions, k + exclude_self, effort.sample_queries))
+            beam = max(effort.beam, k + 1)
             while True:
-                lists = scratch.replace(lists, improved(lists, self._offers(visits, salts), max(beam, k + 1)))
-                if not fresh_entries(lists):
-                    return snapshot(self._ranked(lists, asked, k, exclude_self))
-                visits = lists.withColumn("visited", F.explode(F.filter("ids", lambda _, place: F.col("fresh")[place])))
+                lists = self._walk(lists, visits, beam, salts, scratch)
+                recall = 1 - misses_per_query(lists, floors) / k
+                if recall >= effort.min_recall or beam >= effort.max_beam:
+                    break
+                # A wider list has room for neighbours that were turned away, so its nodes are visited again.
+                beam = min(2 * beam, effort.max_beam)
+                visits = lists.withColumns({"floor": F.lit(float("-inf")), "visited": F.explode("ids")})
+            level = logging.INFO if recall >= effort.min_recall else logging.WARNING
+            _log.log(level, "Recall at %d is about %.3f with a beam of %d.", k, recall, beam)
+            return snapshot(self._ranked(lists, asked, k, exclude_self))
+
+    def _walk(self, lists: DataFrame, visits: DataFrame, beam: int, salts: int, scratch: Scratch) -> DataFrame:
+        """The lists after these visits and all that follow from them."""
+        while True:
+            lists = scratch.replace(lists, improved(lists, self._offers(visits, salts), beam))
+            if not fresh_entries(lists):
+                return lists
+            visits = lists.withColumn("visited", F.explode(F.filter("ids", lambda _, place: F.col("fresh")[place])))
 
     def _offers(self, visits: DataFrame, salts: int) -> DataFrame:
         visitors = (

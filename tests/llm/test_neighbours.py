@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from quayside.llm.jobs import embedding_neighbours
-from quayside.llm.neighbours.index import build_index
+from quayside.llm.neighbours.index import Effort, build_index
 from tests.helpers import assert_same_rows
 from tests.llm.corpus import sample_rows, table
 
@@ -46,9 +46,21 @@ def test_clusters_hubs_and_many_copies_are_searched_by_outside_queries(spark):
     assert recall(result, brute_force(points, queries, 10)) >= 0.95
 
 
-def test_an_empty_table_gives_no_rows(spark):
-    nothing = table(spark, [], VECTORS)
-    assert build_index(nothing).search(table(spark, [(1, [1.0])], VECTORS)).isEmpty()
+def test_a_beam_that_finds_too_little_is_widened_or_reported(spark, caplog):
+    points = list(enumerate(np.random.default_rng(1).normal(size=(1500, 16)).tolist()))
+    index, queries = build_index(table(spark, points, VECTORS), 6, 0.5), table(spark, points[:50], VECTORS)
+    expected = list(brute_force(points, points[:50], 10))
+
+    narrow = recall(index.search(queries, 10, Effort(beam=11, max_beam=11)), expected)
+    assert narrow < 0.92
+    assert caplog.messages == [f"Recall at 10 is about {narrow:.3f} with a beam of 11."]
+    assert recall(index.search(queries, 10, Effort(beam=11)), expected) >= 0.92
+
+
+def test_either_table_may_be_empty(spark):
+    nothing, one = table(spark, [], VECTORS), table(spark, [(1, [1.0])], VECTORS)
+    assert build_index(nothing).search(one).isEmpty()
+    assert build_index(one).search(nothing).isEmpty()
 
 
 def test_recall_on_the_sample(spark, samples):
