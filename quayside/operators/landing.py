@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from quayside.datasets import DATASETS, DailyDataset, Dataset, dataset_of
 from quayside.operators.current import CLINIC_DAY
 from quayside.operators.layout import Layout, find_layout, lay_out, layout_places, narrow_names, narrowed, text_table
-from quayside.operators.parts import PART_BYTES, decoded_parts, find_ranges, parts_at
+from quayside.operators.parts import MAX_PART_BYTES, PART_BYTES, decoded_parts, find_ranges, parts_at
 from quayside.operators.publish import clinic_table, day_table, replace_scopes
 from quayside.operators.records import FILE_ORIGIN, FILE_VERSION, dated_records, judge_files, open_exports
 from quayside.operators.versions import newest_row, newest_versions
@@ -45,6 +45,7 @@ class LandingZone:
         inbox: the folder that the files are read from. Without one, their rows must carry their `content`.
         part_bytes: a file of the inbox that is larger than this is shared out among several tasks.
         code_pages: the legacy code page of all files, or several to choose from. By default the usual rule holds.
+        max_part_bytes: a file of the inbox that cannot be cut into parts of this size is rejected as `oversized`.
     """
 
     spark: SparkSession
@@ -52,6 +53,7 @@ class LandingZone:
     inbox: str | None = None
     part_bytes: int = PART_BYTES
     code_pages: Sequence[str] = ()
+    max_part_bytes: int = MAX_PART_BYTES
 
     def table(self, dataset: Dataset) -> StoredTable:
         """The published table: sales and debts by day, clients as one snapshot per clinic."""
@@ -111,7 +113,9 @@ class LandingZone:
         if self.inbox:
             # A delivery that was copied to a second place in the inbox is still one delivery.
             once = newest_row(pending, FILE_ORIGIN, ["path"])
-            ranges, size = find_ranges(once, self.inbox, dataset.separator, self.part_bytes, self.code_pages)
+            ranges, size = find_ranges(
+                once, self.inbox, dataset.separator, self.part_bytes, self.code_pages, self.max_part_bytes
+            )
             sources = scratch.table(ranges)
             read = partial(parts_at, root=self.inbox, all_bytes=size, code_pages=self.code_pages)
         return lambda chosen: open_exports(read(sources if chosen is None else sources.join(chosen, list(FILE_ORIGIN))))

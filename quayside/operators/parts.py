@@ -7,6 +7,10 @@ A line break inside quotes ends no record, so a task that starts in the middle o
 records begin. Each block of lines is therefore read twice, as if it began outside quotes and as if it
 began inside. A window over these findings, one small row per block, then settles which is true. As in a
 small file, a quote that no later block closes is just text.
+
+A record cannot be divided, so a part may grow beyond `part_bytes`, up to `max_part_bytes`. A file that would need
+more, such as a huge one whose lines end in CR alone, is not read into any task. It gives one empty part that is
+marked `oversized`, so that it can be reported and holds up no other file.
 """
 
 from collections.abc import Sequence
@@ -21,11 +25,12 @@ from quayside.operators.frames import with_columns_once
 from quayside.sources.files import read_lines, read_ranges
 
 PART_BYTES = 8 * 1024**2
+MAX_PART_BYTES = 128 * 1024**2
 
 
 def whole_parts(files: DataFrame, text: Column) -> DataFrame:
     """Each row as the single part of a file with this text."""
-    return files.withColumns({"text": text, "records_before": F.lit(0).cast("bigint")})
+    return files.withColumns({"text": text, "records_before": F.lit(0).cast("bigint"), "oversized": F.lit(False)})
 
 
 def decoded_parts(files: DataFrame, code_pages: Sequence[str] = ()) -> DataFrame:
@@ -35,29 +40,45 @@ def decoded_parts(files: DataFrame, code_pages: Sequence[str] = ()) -> DataFrame
 
 
 def read_parts(
-    listed: DataFrame, root: str, separator: str, part_bytes: int = PART_BYTES, code_pages: Sequence[str] = ()
+    listed: DataFrame,
+    root: str,
+    separator: str,
+    part_bytes: int = PART_BYTES,
+    code_pages: Sequence[str] = (),
+    max_part_bytes: int = MAX_PART_BYTES,
 ) -> DataFrame:
     """The parts of the files in `root` whose `path` and `size` are listed, each with the columns of its file."""
-    ranges, all_bytes = find_ranges(listed, root, separator, part_bytes, code_pages)
+    ranges, all_bytes = find_ranges(listed, root, separator, part_bytes, code_pages, max_part_bytes)
     return parts_at(ranges, root, all_bytes, code_pages)
 
 
 def find_ranges(
-    listed: DataFrame, root: str, separator: str, part_bytes: int = PART_BYTES, code_pages: Sequence[str] = ()
+    listed: DataFrame,
+    root: str,
+    separator: str,
+    part_bytes: int = PART_BYTES,
+    code_pages: Sequence[str] = (),
+    max_part_bytes: int = MAX_PART_BYTES,
 ) -> tuple[DataFrame, int]:
     """One small row per part that says where it lies, with the columns of its file, and the bytes of all files."""
     if part_bytes % 2:
         raise ValueError("A part must have an even number of bytes, or it would cut UTF-16 in the middle of a unit.")
+    if part_bytes > max_part_bytes:
+        raise ValueError("part_bytes must not exceed max_part_bytes.")
     is_large = F.col("size") > part_bytes
     all_bytes, large_bytes = listed.agg(F.zeroifnull(F.sum("size")), F.sum(F.when(is_large, F.col("size")))).first()
     ranges = listed.where(~is_large).selectExpr(
-        "*", "0L AS head", "0L AS start", "size AS `end`", "0L AS records_before", "false AS is_legacy"
+        "*",
+        *(f"0L AS {name}" for name in ("head", "start", "records_before")),
+        *(f"false AS {name}" for name in ("is_legacy", "oversized")),
+        "size AS `end`",
     )
     if large_bytes:
         start = F.explode(F.sequence(F.lit(0), F.col("size") - 1, F.lit(part_bytes)))
         blocks = listed.where(is_large).withColumn("start", start).withColumn("end", F.col("start") + part_bytes)
-        probed = _probe(read_lines(blocks, root, large_bytes), F.lit(separator))
-        ranges = ranges.unionByName(_cut_between_records(_with_quote_state(probed)).select(ranges.columns))
+        probed = _probe(read_lines(blocks, root, large_bytes, max_part_bytes), F.lit(separator))
+        cut = _within_bound(_cut_between_records(_with_quote_state(probed)), max_part_bytes)
+        ranges = ranges.unionByName(cut.select(ranges.columns))
     contents = read_ranges(ranges, root, all_bytes)
     return with_code_page(ranges, contents, "path", code_pages, F.col("is_legacy")), all_bytes
 
@@ -92,7 +113,7 @@ def _probe(blocks: DataFrame, separator: Column) -> DataFrame:
         "if_inside": split_records(F.concat(F.lit('"'), text), separator, open_ended=True),
     }
     return (
-        with_columns_once(blocks.where(F.length("content") > 0), text=byte_string(F.col("content")))
+        with_columns_once(blocks.where("length(content) > 0 OR oversized"), text=byte_string(F.col("content")))
         .withColumns(cuts)
         .withColumns({name: findings(F.col(name)) for name in cuts})
         .withColumns({"head": head(open_ended=True), "head_if_unclosed": head(open_ended=False)})
@@ -140,6 +161,7 @@ def _cut_between_records(blocks: DataFrame) -> DataFrame:
         "start": F.col("start") + carried_over_bytes,
         "records_before": F.when(is_first, 0).otherwise(F.sum(begun).over(in_file) - begun - 1),
         "is_legacy": F.bool_or("is_legacy").over(whole_file),
+        "oversized": F.bool_or("oversized").over(whole_file),
     }
     # A file whose header does not end in its first block has no `head`, and stays in one piece.
     return (
@@ -147,3 +169,13 @@ def _cut_between_records(blocks: DataFrame) -> DataFrame:
         .where(is_first | ((begun > 0) & F.col("head").isNotNull()))
         .withColumn("end", F.coalesce(F.lead("start").over(in_file), "size"))
     )
+
+
+def _within_bound(ranges: DataFrame, max_part_bytes: int) -> DataFrame:
+    """Leave one empty, `oversized` range of each file that has a line or a range above the bound."""
+    is_over = F.col("oversized") | (F.col("end") - F.col("start") > max_part_bytes)
+    return (
+        ranges.withColumn("oversized", F.bool_or(is_over).over(Window.partitionBy("path")))
+        .where("start = 0 OR NOT oversized")
+        .withColumn("end", F.when(F.col("oversized"), 0).otherwise(F.col("end")))
+    )

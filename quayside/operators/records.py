@@ -85,9 +85,13 @@ def record_values(places: Column) -> Column:
 
 
 def with_shape_fault(opened: DataFrame) -> DataFrame:
-    """Add why a part cannot be read as a table, as `fault`: `empty`, `long_record`, or null if it can."""
+    """Add why a part cannot be read as a table, as `fault`: `oversized`, `empty`, `long_record`, or null."""
     has_long_record = F.exists("records", lambda record: is_long(record, F.col("separator"), F.array_size("header")))
-    fault = F.when(F.col("header").isNull(), "empty").when(has_long_record, "long_record")
+    fault = (
+        F.when(F.col("oversized"), "oversized")
+        .when(F.col("header").isNull(), "empty")
+        .when(has_long_record, "long_record")
+    )
     return with_columns_once(opened, fault=fault)
 
 
@@ -104,17 +108,17 @@ def dated_records(opened: DataFrame, *carried: str | Column) -> DataFrame:
 def judge_files(opened: DataFrame, with_names: bool = False) -> DataFrame:
     """One row per opened export, judged under the strict rules. Only these counts are shuffled, no records.
 
-    `verdict` is the first that applies of `empty`, `long_record`, `no_date_column`, `bad_date`, `no_dates` and
-    `ok`. With it come `first_bad_record`, `record_count`, `undated_count`, the set of `days` that the file
-    holds, and `sound`, which says that it may be published. A file with `no_dates` is sound but holds no day.
+    `verdict` is the first that applies of `oversized`, `empty`, `long_record`, `no_date_column`, `bad_date`,
+    `no_dates` and `ok`. With it come `first_bad_record`, `record_count`, `undated_count`, the set of `days` that the
+    file holds, and `sound`, which says that it may be published. A file with `no_dates` is sound but holds no day.
     `with_names` adds the `names` of its header.
     """
     day, width, record_no = F.col("date"), F.col("width"), F.col("record_no")
     names = ["names"] if with_names else []
     findings = (
-        dated_records(opened, *FILE_ORIGIN, *names, F.array_size("header").alias("width"))
+        dated_records(opened, *FILE_ORIGIN, *names, "oversized", F.array_size("header").alias("width"))
         .withColumn("is_long", is_long(F.col("record"), F.col("separator"), width))
-        .groupBy(*FILE_ORIGIN, "dataset", "width", "date_place")
+        .groupBy(*FILE_ORIGIN, "dataset", "oversized", "width", "date_place")
         .agg(
             F.count(record_no).alias("record_count"),
             F.count_if(record_no.isNotNull() & F.col("date_place").isNotNull() & day.isNull()).alias("undated_count"),
@@ -126,7 +130,8 @@ def judge_files(opened: DataFrame, with_names: bool = False) -> DataFrame:
         )
     )
     verdict = (
-        F.when(width.isNull(), "empty")
+        F.when(F.col("oversized"), "oversized")
+        .when(width.isNull(), "empty")
         .when(F.col("first_long").isNotNull(), "long_record")
         .when(F.col("date_place") < 0, "no_date_column")
         .when(F.col("first_bad_date").isNotNull(), "bad_date")

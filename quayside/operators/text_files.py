@@ -16,7 +16,7 @@ from quayside.functions.missing import MISSING_MARKERS
 from quayside.functions.text import column_named, partition_value
 from quayside.operators.frames import with_columns_once
 from quayside.operators.layout import find_layout, lay_out, layout_places
-from quayside.operators.parts import PART_BYTES, read_parts
+from quayside.operators.parts import MAX_PART_BYTES, PART_BYTES, read_parts
 from quayside.operators.publish import day_table
 from quayside.operators.records import each_record, open_text, with_shape_fault
 from quayside.operators.transfer import NameFilter
@@ -44,6 +44,7 @@ class TextFiles:
         clean: what turns a header field into a column name.
         part_bytes: a file that is larger than this is shared out among several tasks.
         code_pages: the legacy code page of all files, or several to choose from. By default the usual rule holds.
+        max_part_bytes: a file that cannot be cut into parts of this size is an error.
     """
 
     spark: SparkSession
@@ -54,6 +55,7 @@ class TextFiles:
     clean: Callable[[Column], Column] = clean_name
     part_bytes: int = PART_BYTES
     code_pages: Sequence[str] = ()
+    max_part_bytes: int = MAX_PART_BYTES
 
     def __post_init__(self) -> None:
         separator = self.separator
@@ -141,7 +143,8 @@ class TextFiles:
         count, example = listed.where("is_skipped").agg(F.count("*"), F.min("path")).first()
         if count:
             _log.warning("Hidden files in %s are not read: %d, such as %s.", root, count, example)
-        parts = read_parts(listed.where("NOT is_skipped"), root, self.separator, self.part_bytes, self.code_pages)
+        wanted = listed.where("NOT is_skipped")
+        parts = read_parts(wanted, root, self.separator, self.part_bytes, self.code_pages, self.max_part_bytes)
         names = unique_names(F.col("header"), self.clean)
         return with_shape_fault(open_text(parts, F.lit(self.separator))).withColumn("names", names)
 

@@ -67,19 +67,23 @@ class BlobFolder:
                 raise OSError(f"{path} has changed since it was listed.")
             return {"content": file.read_at(head, 0) + file.read_at(end - start, start)}
 
-    def read_lines(self, path: str, start: int, end: int) -> dict:
+    def read_lines(self, path: str, start: int, end: int, max_bytes: int) -> dict:
         """The lines that begin from `start` to `end`: their true `start`, and a `content` that shows their layout.
 
         That has one byte for each code unit of `unit_bytes`, so that UTF-16 looks like any other encoding,
-        and line feeds in place of a byte order mark.
+        and line feeds in place of a byte order mark. Lines that take more than `max_bytes` are `oversized`, and
+        are not read.
         """
         with self._files.open_input_file(self._resolve(path)) as file:
             mark = next(filter(file.read_at(3, 0).startswith, _CODE_UNITS))
             unit = np.dtype(_CODE_UNITS[mark])
-            start, end = _line_start(file, start, unit), _line_start(file, end, unit)
-            content = _one_byte_per_unit(file.read_at(end - start, start), unit)
+            start = _line_start(file, start, end, unit)
+            end = _line_start(file, end, start + max_bytes + 1, unit) if start < end else start
+            oversized = end - start > max_bytes
+            content = b"" if oversized else _one_byte_per_unit(file.read_at(end - start, start), unit)
         mark_units = 0 if start else len(mark) // unit.itemsize
-        return {"start": start, "unit_bytes": unit.itemsize, "content": b"\n" * mark_units + content[mark_units:]}
+        content = b"\n" * mark_units + content[mark_units:]
+        return {"start": start, "unit_bytes": unit.itemsize, "oversized": oversized, "content": content}
 
     def write(self, path: str, content: bytes) -> dict:
         """Create or replace a file, which appears whole or not at all, and give the `size` found there."""
@@ -133,12 +137,13 @@ def _one_byte_per_unit(data: bytes, unit: np.dtype) -> bytes:
     return np.frombuffer(data, unit, len(data) // unit.itemsize).clip(max=0x7F).astype("u1").tobytes()
 
 
-def _line_start(file: pa.NativeFile, offset: int, unit: np.dtype) -> int:
-    """Where the first line begins that does so at or after `offset`; the end of the file if none does."""
+def _line_start(file: pa.NativeFile, offset: int, limit: int, unit: np.dtype) -> int:
+    """Where the first line begins that does so at or after `offset`; `limit` or the end of the file at the latest."""
     if offset == 0:
         return 0
-    for position in range(offset - unit.itemsize, file.size(), _SEARCH_BYTES):
+    limit = min(limit, file.size())
+    for position in range(offset - unit.itemsize, limit, _SEARCH_BYTES):
         found = _one_byte_per_unit(file.read_at(_SEARCH_BYTES, position), unit).find(b"\n")
         if found >= 0:
-            return position + (found + 1) * unit.itemsize
-    return file.size()
+            return min(position + (found + 1) * unit.itemsize, limit)
+    return limit

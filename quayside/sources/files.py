@@ -90,10 +90,11 @@ def read_ranges(ranges: DataFrame, root: str, total_bytes: int) -> DataFrame:
     return _for_each(_shared_out(ranges, total_bytes), root, BlobFolder.read_range, arguments, "content binary")
 
 
-def read_lines(ranges: DataFrame, root: str, total_bytes: int) -> DataFrame:
+def read_lines(ranges: DataFrame, root: str, total_bytes: int, max_bytes: int) -> DataFrame:
     """Add `BlobFolder.read_lines` of each row's `path`, `start` and `end`."""
-    results = "start bigint, unit_bytes int, content binary"
-    return _for_each(_shared_out(ranges, total_bytes), root, BlobFolder.read_lines, ["path", "start", "end"], results)
+    read = partial(BlobFolder.read_lines, max_bytes=max_bytes)
+    results = "start bigint, unit_bytes int, oversized boolean, content binary"
+    return _for_each(_shared_out(ranges, total_bytes), root, read, ["path", "start", "end"], results)
 
 
 def writing_files(files: DataFrame, root: str) -> DataFrame:

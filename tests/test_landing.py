@@ -2,6 +2,7 @@
 
 import json
 import os
+from dataclasses import replace
 from datetime import date, datetime
 from decimal import Decimal
 
@@ -135,6 +136,16 @@ def test_a_list_that_is_all_header_adds_no_column_and_holds_up_no_other_clinic(s
     assert site.zone.table(CLIENTS).schema().names[4:] == list(CLIENTS.fields)
 
 
+def test_a_file_too_large_for_a_task_is_rejected_and_holds_up_no_one(site):
+    site.zone = replace(site.zone, max_part_bytes=1024)
+    site.deliver(CLIENTS, 1, "Nome\nAna\n")
+    site.deliver(CLIENTS, 2, "Nome\r" + "Eva\r" * 1000)
+    site.deliver(CLIENTS, 1, "Nome\nBia\n", clinic=8)
+    site.land(CLIENTS)
+    assert site.published(CLIENTS, "clinic_id", "Nome") == [(7, "Ana"), (8, "Bia")]
+    assert rows_of(site.zone.rejected(CLIENTS).select("clinic_id", "file_id", "verdict")) == [(7, 2, "oversized")]
+
+
 def test_a_very_wide_list_loses_nothing_and_adds_one_column(site):
     others = [{"name": f"c{number}", "value": f"{number};"} for number in range(25_000)]
     header, record = (";".join(f'"{pair[part]}"' for pair in others) for part in ("name", "value"))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from quayside.operators.parts import read_parts
 from quayside.operators.records import each_record, open_text
+from quayside.operators.text_files import TextFiles
 from quayside.sources.files import list_files
 from quayside.sources.scratch import snapshot
 from tests.awkward import ENCODINGS, TEXTS, Dice
@@ -71,6 +72,24 @@ def test_a_quote_that_never_closes_does_not_keep_a_file_in_one_part(spark, tmp_p
     assert records(parts) == records(whole)
 
 
+def test_a_file_that_cannot_be_cut_small_enough_is_marked_and_not_read(spark, tmp_path):
+    uncuttable = {
+        "returns.csv": "a;b\r" * 2000,
+        "wide_returns.csv": ("a;b\r" * 2000).encode("utf-16"),
+        "late_line.csv": "a;b\n" * 500 + "x" * 5000 + "\n1;2\n",
+        "quoted_lines.csv": 'a;b\n1;"' + "x\n" * 3000 + '"\n2;3\n',
+        "quoted_header.csv": '"' + "x\n" * 400 + '"\n' + "1\n" * 3000,
+    }
+    root = put_files(tmp_path, {**uncuttable, "long_line.csv": "a\n" + "x" * 3000 + "\n" + "1\n" * 3000})
+    parts = read_parts(list_files(spark, root), root, ";", part_bytes=512, max_part_bytes=4096).collect()
+    by_file = grouped(parts, lambda part: part.path)
+    for name in uncuttable:
+        assert [(part.text, part.oversized) for part in by_file[name]] == [("", True)]
+    assert sum(len(Sheet(part.text, ";").records) for part in by_file["long_line.csv"] if not part.oversized) == 3001
+    with pytest.raises(ValueError, match="returns.csv: oversized"):
+        TextFiles(spark, f"{root}/returns.csv", part_bytes=512, max_part_bytes=4096).read()
+
+
 def test_a_file_that_changes_after_the_listing_is_not_read_in_half(spark, tmp_path):
     root = put_files(tmp_path, {"growing.csv": "a\n1"})
     listed = snapshot(list_files(spark, root))
