@@ -2,8 +2,8 @@
 
 Texts around one long common passage agree in much of their signatures, and fill the same buckets without being
 similar. What tells them apart is their rare shingles. Rank each document's shingles from the commonest in the crowd on.
-Two sets of similarity t share t of the shingles of either, so the rarest one that they share lies at least t of the way
-down both rankings. Documents that are not connected by such shingles need not be compared.
+Two similar sets must share a number of shingles that follows from their sizes, so the rarest one that they share lies
+at least that far down both rankings. Documents that are not connected by such shingles need not be compared.
 
 This costs a row for each shingle, and no pairs.
 """
@@ -23,12 +23,14 @@ from quayside.operators.components import connected_components
 def families(crowd: DataFrame, percent: int, shingle_words: int) -> DataFrame:
     """For one row of each `doc_id` and its `text`: a `family`, the same for any two that are `percent` similar."""
     shingles = map_texts(crowd, partial(_shingle_rows, shingle_words), "doc_id long, size long, shingle long")
-    shared = per_key(shingles, "shingle", holders=F.count("*"), first_holder=F.min("doc_id")).where("holders > 1")
+    holders = per_key(shingles, "shingle", holders=F.count("*"), first_holder=F.min("doc_id"), least_size=F.min("size"))
     commonest_first = Window.partitionBy("doc_id").orderBy(F.desc("holders"), "shingle")
+    # At best, a partner shares all shingles up to this place, and is no larger than the smallest holder of this one.
+    least_union = F.col("size") + F.greatest(F.col("least_size") - F.col("place"), F.lit(0))
     roots = connected_components(
-        shingles.join(shared.hint("shuffle_hash"), "shingle")
+        shingles.join(holders.where("holders > 1").hint("shuffle_hash"), "shingle")
         .withColumn("place", F.row_number().over(commonest_first).cast("long"))
-        .where(100 * F.col("place") >= percent * F.col("size"))
+        .where(100 * F.col("place") >= percent * least_union)
         .select(F.col("doc_id").alias("node"), F.col("first_holder").alias("other"))
     )
     rooted = crowd.select("doc_id").join(roots, F.col("doc_id") == F.col("node"), "left")

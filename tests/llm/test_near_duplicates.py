@@ -74,10 +74,10 @@ def test_awkward_documents_equal_brute_force_however_the_work_is_divided(spark,
 
 
 def test_a_pair_at_the_threshold_is_one_family_even_if_it_shares_only_common_shingles(spark):
-    # The passage has 75 shingles. The second text has 100, and the last two have 101.
-    passage = prose(1, 79)
-    texts = [passage, f"{passage} {prose(2, 25)}", f"{passage} {prose(3, 26)}", f"{passage} {prose(4, 26)}", ""]
-    assert_same_rows(families(table(spark, enumerate(texts)), 75, 5), enumerate([0, 0, 2, 3, 4]))
+    # A passage has 75 shingles, so two texts around it are similar if they add 25 words at most between them.
+    layouts = [(1, 0), (1, 25), (1, 26), (1, 26), (2, 12), (2, 13), (2, 14), (2, 14)]
+    texts = [f"{prose(passage, 79)} {prose(seed, added)}" for seed, (passage, added) in enumerate(layouts, 10)]
+    assert_same_rows(families(table(spark, enumerate([*texts, ""])), 75, 5), enumerate([0, 0, 2, 3, 4, 4, 6, 7, 8]))
 
 
 def test_texts_around_one_passage_are_not_compared_pair_by_pair(spark, monkeypatch):
