@@ -1,7 +1,8 @@
 """Which documents hold a passage of a benchmark item.
 
-Items are cut into overlapping passages. Blocks with a bounded number of passages are sent to the tasks one after the
-other, and every block is searched for in all documents. The search shuffles no text.
+A passage may start at any character of an item. Long items are cut into pieces that overlap so far that every passage
+lies whole in one. Blocks of pieces, of bounded size, are sent to the tasks one after the other, and every block is
+searched for in all documents. The search shuffles no text.
 """
 
 from collections.abc import Iterator
@@ -19,22 +20,23 @@ from quayside.llm.decontamination.matching import PatternIndex, normalized
 from quayside.operators.frames import union_all
 from quayside.sources.scratch import snapshot
 
-_MATCHES = "doc long, variant long, passage_id binary, edits long"
+_MATCHES = "doc long, variant long, piece_id binary, edits long"
+_PASSAGES_PER_PIECE = 256
 
 
 @dataclass(frozen=True)
 class LeakRule:
     """What counts as a leak. Characters are counted after case, punctuation and spacing are evened out.
 
-    An item of up to `passage_chars` must occur whole. A longer one is cut into passages of that length which overlap
-    by half, and one of them is enough. Items below `min_chars` prove nothing and are not searched for.
+    An item of up to `passage_chars` must occur whole. Of a longer one, any passage of that length is enough,
+    wherever it starts. Items below `min_chars` prove nothing and are not searched for.
     """
 
     passage_chars: int = 100
     min_chars: int = 24
     error_percent: int = 10
     q: int = 8
-    # Only divides the work: how many passages one pass over the corpus searches for.
+    # Only divides the work: one pass over the corpus searches for as much text as so many passages hold.
     block_passages: int = 10_000
 
     def __post_init__(self) -> None:
@@ -70,40 +72,40 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule) -> DataFrame:
     texts = texts_of(docs).select(*document_key(), F.make_valid_utf8("text").alias("text"))
     items = benchmark.select(F.col("item_id").cast("long"), F.make_valid_utf8(text_or_empty("text")).alias("text"))
     with workspace(docs.sparkSession) as scratch:
-        cut = map_texts(items, partial(_passages, rule), "item_id long, passage string")
-        passages = scratch.table(cut.distinct().withColumn("passage_id", F.unhex(F.md5("passage"))))
-        blocks = passages.count() // rule.block_passages + 1
+        cut = map_texts(items, partial(_pieces, rule), "item_id long, piece string")
+        pieces = scratch.table(cut.distinct().withColumn("piece_id", F.unhex(F.md5("piece"))))
+        characters = pieces.agg(F.sum(F.length("piece"))).first()[0] or 0
+        blocks = characters // (rule.block_passages * rule.passage_chars) + 1
         matches = []
         for number in range(blocks):
-            block = passages.where(F.pmod(F.xxhash64("passage_id"), F.lit(blocks)) == number)
-            search = partial(_search, block.select("passage_id", "passage").distinct().toArrow(), rule)
+            block = pieces.where(F.pmod(F.xxhash64("piece_id"), F.lit(blocks)) == number)
+            search = partial(_search, block.select("piece_id", "piece").distinct().toArrow(), rule)
             matches.append(scratch.table(texts.mapInArrow(search, _MATCHES)))
         return snapshot(
             union_all(matches)
-            .join(passages.select("passage_id", "item_id"), "passage_id")
+            .join(pieces.select("piece_id", "item_id"), "piece_id")
             .groupBy(DOCUMENT_KEY)
             .agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"), F.min("edits").alias("fewest_edits"))
         )
 
 
-def _passages(rule: LeakRule, batch: pa.RecordBatch) -> dict:
+def _pieces(rule: LeakRule, batch: pa.RecordBatch) -> dict:
     codes, starts, stops = normalized(batch["text"])
-    rows, passages = [], []
+    rows, pieces = [], []
     for row in np.flatnonzero(stops - starts >= rule.min_chars):
         text = codes[starts[row] : stops[row]].tobytes().decode("utf-32-le")
-        last = max(len(text) - rule.passage_chars, 0)
-        for start in [*range(0, last, (rule.passage_chars + 1) // 2), last]:
+        for start in range(0, max(len(text) - rule.passage_chars, 0) + 1, _PASSAGES_PER_PIECE):
             rows.append(row)
-            passages.append(text[start : start + rule.passage_chars])
-    return {"item_id": batch["item_id"].take(np.array(rows, np.int64)), "passage": pa.array(passages, pa.string())}
+            pieces.append(text[start : start + _PASSAGES_PER_PIECE + rule.passage_chars - 1])
+    return {"item_id": batch["item_id"].take(np.array(rows, np.int64)), "piece": pa.array(pieces, pa.string())}
 
 
 def _search(block: pa.Table, rule: LeakRule, batches: Batches) -> Iterator[pa.RecordBatch]:
     if not len(block):
         return
-    index = PatternIndex(block["passage"].to_pylist(), rule.error_percent, rule.q)
-    passage_ids = block["passage_id"].combine_chunks()
+    index = PatternIndex(block["piece"].to_pylist(), rule.error_percent, rule.q, rule.passage_chars)
+    piece_ids = block["piece_id"].combine_chunks()
     for batch in small_batches(batches):
         rows, patterns, edits = index.search(batch["text"])
         keys = {name: batch[name].take(rows) for name in DOCUMENT_KEY}
-        yield pa.record_batch({**keys, "passage_id": passage_ids.take(patterns), "edits": edits})
+        yield pa.record_batch({**keys, "piece_id": piece_ids.take(patterns), "edits": edits})

@@ -1,8 +1,9 @@
 """Approximate search for many patterns at once, by q-gram filtering (Rasmussen, Stoye and Myers, JCB 2006).
 
-By the q-gram lemma, a pattern of m characters that occurs with at most k edits keeps m - q + 1 - kq of its q-grams,
-and they lie on k + 1 neighbouring diagonals of the alignment matrix. Shared q-grams are counted in overlapping bands
-of diagonals. Only the bands that reach the bound are aligned, and the alignment stays inside its band.
+A pattern occurs in a text if any window of it does. By the q-gram lemma, a window of m characters that occurs with at
+most k edits keeps m - q + 1 - kq of its q-grams, and they lie on k + 1 neighbouring diagonals of the alignment matrix.
+Shared q-grams are counted in overlapping bands of diagonals. Along each band that reaches the bound, the window slides
+one character at a time under the same lemma for shorter grams. The windows that remain are aligned inside their band.
 """
 
 from collections.abc import Iterator
@@ -17,7 +18,10 @@ from quayside.llm.common.words import BY_PUNCTUATION, SPACE, eight_bytes, folded
 _SLOT_BITS = 22
 _POSITIONS_AT_ONCE = 1 << 16
 _HITS_AT_ONCE = 1 << 20
-_BANDS_AT_ONCE = 1 << 12
+_BANDS_AT_ONCE = 1 << 10
+_WINDOWS_AT_ONCE = 1 << 12
+# An edit spoils fewer short grams than long ones, so these bound a window's edits more tightly.
+_SHORT_Q = 4
 # No folded text holds these two, so they match nothing, not even each other.
 _END_OF_TEXT, _END_OF_PATTERN = 0, 1
 # The no-break space and guillemets, and Unicode's block of typographic spaces, dashes and quotes.
@@ -40,19 +44,25 @@ def normalized(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 class PatternIndex:
-    """The q-grams of some normalized patterns. Each may occur with `error_percent` edits per 100 characters.
+    """The q-grams of some normalized patterns, of which any `window` consecutive characters are searched for.
 
-    A very short pattern is allowed fewer, so that one of its q-grams always survives.
+    A shorter pattern must occur whole, as all must without a `window`. There may be `error_percent` edits per 100
+    characters. A very short pattern is allowed fewer, so that one of its q-grams always survives.
     """
 
-    def __init__(self, patterns: list[str], error_percent: int, q: int) -> None:
-        self._q = q
+    def __init__(self, patterns: list[str], error_percent: int, q: int, window: int | None = None) -> None:
+        self._q, self._short_q = q, min(q, _SHORT_Q)
         self._lengths = np.array([len(pattern) for pattern in patterns])
-        self._budgets = np.minimum(self._lengths * error_percent // 100, self._lengths // q - 1)
-        self._needed = self._lengths - q + 1 - self._budgets * q
-        # A band is two cells of diagonals, and the next band starts one cell further.
-        self._cell_bits = int(self._budgets.max()).bit_length()
         self._longest = int(self._lengths.max())
+        self._window = min(window or self._longest, self._longest)
+        self._spans = np.minimum(self._lengths, self._window)
+        self._budgets = np.minimum(self._spans * error_percent // 100, self._spans // q - 1)
+        self._needed = self._spans - q + 1 - self._budgets * q
+        # Hits are counted in two cells of diagonals, and the next band starts one cell further.
+        self._drift = int(self._budgets.max())
+        self._cell_bits = self._drift.bit_length()
+        # An alignment has its lowest hit in the first cell, and each edit can take it one diagonal to either side.
+        self._width = (1 << self._cell_bits) + 2 * self._drift
         self._reach = self._longest + (4 << self._cell_bits)
 
         padded = "".join(pattern.ljust(self._longest, chr(_END_OF_PATTERN)) for pattern in patterns)
@@ -71,7 +81,9 @@ class PatternIndex:
         bands = np.concatenate([*found, *self._promising_bands(codes, starts)], axis=1)
         for first in range(0, bands.shape[1], _BANDS_AT_ONCE):
             rows, patterns, diagonals = bands[:, first : first + _BANDS_AT_ONCE]
-            edits = self._align(codes, patterns, diagonals, starts[rows], stops[rows])
+            places = diagonals[:, None] - self._drift + np.arange(self._longest + self._width)
+            inside = (starts[rows, None] <= places) & (places < stops[rows, None])
+            edits = self._fewest_edits(np.where(inside, codes.take(places, mode="clip"), _END_OF_TEXT), patterns)
             found.append(np.stack([rows, patterns, edits])[:, edits <= self._budgets[patterns]])
         matches = np.concatenate(found, axis=1)
         matches = matches[:, np.lexsort(matches[::-1])]
@@ -115,19 +127,43 @@ class PatternIndex:
             rows = np.searchsorted(starts + shifts - self._reach, diagonals, "right") - 1
             yield np.stack([rows, patterns[enough], diagonals - shifts[rows]])
 
-    def _align(
-        self, codes: np.ndarray, patterns: np.ndarray, diagonals: np.ndarray, starts: np.ndarray, stops: np.ndarray
-    ) -> np.ndarray:
-        """The edit distance of each pattern to the best-fitting stretch of text inside its band."""
-        width = 2 << self._cell_bits
-        places = diagonals + np.arange(self._longest + width)[:, None]
-        text = np.where((starts <= places) & (places < stops), codes[np.clip(places, 0, len(codes) - 1)], _END_OF_TEXT)
-        across, lengths = np.arange(width, dtype=np.int32)[:, None], self._lengths[patterns]
-        costs, edits = np.zeros((width, len(patterns)), np.int32), np.zeros(len(patterns), np.int64)
-        for done, characters in enumerate(self._patterns[patterns].T[: lengths.max()]):
-            following = costs + (text[done : done + width] != characters)
+    def _fewest_edits(self, stretches: np.ndarray, patterns: np.ndarray) -> np.ndarray:
+        """For the stretch of text along each band, the edits of its pattern's best window, or one over the budget."""
+        bounds, edits = self._lower_bounds(stretches, patterns), self._budgets[patterns] + 1
+        likeliest = np.arange(bounds.shape[1]) == bounds.argmin(axis=1)[:, None]
+        # After the likeliest window, only those that could still beat it need to be aligned.
+        for chosen in (likeliest, ~likeliest):
+            windows = np.argwhere(chosen & (bounds < edits[:, None]))
+            for first in range(0, len(windows), _WINDOWS_AT_ONCE):
+                bands, starts = windows[first : first + _WINDOWS_AT_ONCE].T
+                text = stretches[bands, starts + np.arange(self._window + self._width)[:, None]]
+                np.minimum.at(edits, bands, self._align(text, patterns[bands], starts))
+        return edits
+
+    def _lower_bounds(self, stretches: np.ndarray, patterns: np.ndarray) -> np.ndarray:
+        """For each band and start of a window, the edits it takes to spoil those short grams that the band lacks."""
+        q, lengths = self._short_q, self._lengths[patterns, None]
+        offered, wanted = self._short_grams(stretches), self._short_grams(self._patterns[patterns])
+        lacking = np.arange(self._longest) <= lengths - q
+        for diagonal in range(self._width):
+            lacking &= offered[:, diagonal : diagonal + self._longest] != wanted
+        before = np.pad(lacking.cumsum(axis=1, dtype=np.int32), ((0, 0), (1, 0)))
+        windows, grams = self._longest - self._window + 1, self._window - q + 1
+        bounds = (before[:, grams : grams + windows] - before[:, :windows] + q - 1) // q
+        return np.where(np.arange(windows) <= lengths - self._spans[patterns, None], bounds, self._drift + 1)
+
+    def _short_grams(self, codes: np.ndarray) -> np.ndarray:
+        grams = eight_bytes(codes.astype(np.uint8).ravel())[:-1].astype(np.uint32)
+        return (grams & ((1 << 8 * self._short_q) - 1)).reshape(codes.shape)
+
+    def _align(self, text: np.ndarray, patterns: np.ndarray, starts: np.ndarray) -> np.ndarray:
+        """The edit distance of the window at each start to the best-fitting part of its column of `text`."""
+        across, spans = np.arange(self._width, dtype=np.int32)[:, None], self._spans[patterns]
+        costs, edits = np.zeros((self._width, len(patterns)), np.int32), np.zeros(len(patterns), np.int64)
+        for done, characters in enumerate(self._patterns[patterns, starts + np.arange(spans.max())[:, None]]):
+            following = costs + (text[done : done + self._width] != characters)
             np.minimum(following[:-1], costs[1:] + 1, out=following[:-1])
             costs = np.minimum.accumulate(following - across) + across
-            ended = lengths == done + 1
+            ended = spans == done + 1
             edits[ended] = costs[:, ended].min(axis=0)
         return edits

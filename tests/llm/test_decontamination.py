@@ -82,6 +82,41 @@ def test_leaks_are_caught_and_clean_documents_left_alone(spark, rule):
     assert_same_rows(kept.select("doc_id", "text"), clean)
 
 
+@pytest.mark.parametrize("typos", [0, 8])
+def test_a_quote_is_caught_wherever_it_starts_in_its_item(spark, typos):
+    chance, item = random.Random(typos), " ".join(re.findall(r"[^\W_]+", prose(1, 150).lower()))
+    quotes = [with_typos(item[start : start + 100], chance, typos, "xyz") for start in range(len(item) - 99)]
+    result = contamination(table(spark, enumerate(quotes)), table(spark, [(1, item)], ITEMS))
+    assert result.where("contaminated").count() == len(quotes)
+
+
+@pytest.mark.parametrize(("alphabet", "q"), [("ab", 8), ("abcdé日", 8), ("abcd", 3)])
+def test_the_search_equals_full_alignment_of_every_window(alphabet, q):
+    chance, window = random.Random(q), 40
+    patterns = ["".join(chance.choices(alphabet, k=length)) for length in (30, 40, 41, 90)]
+    quotes = [one[start : start + 44] for one in patterns for start in range(0, len(one) - 28, 4)]
+    texts = [
+        "z" * chance.randrange(9) + with_typos(one, chance, typos, alphabet) for one in quotes for typos in (0, 3, 5, 7)
+    ]
+    expected = []
+    for number, pattern in enumerate(patterns):
+        windows = [pattern[start : start + window] for start in range(max(len(pattern) - window, 0) + 1)]
+        for row, text in enumerate(texts):
+            edits = min(fewest_edits(one, text) for one in windows)
+            if edits <= min(len(windows[0]) // 10, len(windows[0]) // q - 1):
+                expected.append((row, number, edits))
+    assert 0 < len({row for row, _, _ in expected}) < len(texts)
+    assert_same_rows(zip(*PatternIndex(patterns, 10, q, window).search(pa.array(texts))), expected)
+
+
+def test_an_edit_before_the_first_shared_gram_counts_once_on_every_diagonal():
+    pattern = "".join(random.Random(0).choices("abcdefghijklmnop", k=100))
+    index = PatternIndex([pattern], 10, 8)
+    for before in range(32):
+        text = f"{'x' * before}{pattern[:7]}y{pattern[7:]}"
+        assert_same_rows(zip(*index.search(pa.array([text]))), [(0, 0, 1)])
+
+
 def test_either_table_may_be_empty(spark):
     assert contamination(table(spark, []), table(spark, [(1, prose(1, 30))], ITEMS)).isEmpty()
     assert_same_rows(contamination(table(spark, [(1, "text")]), table(spark, [], ITEMS)), [(1, False, [], None)])
