@@ -4,6 +4,7 @@
 2. They vote on every document, and the label model is fitted to the counts of the patterns of votes.
 3. A logistic regression on the density of words and stems is trained on the posterior labels. It also weighs terms
    that no voter knows.
+4. Every passage of a clean text is clean. So the regression is trained again, with the worst one in its text's place.
 
 Only the text is ever an input of a score. A long text scores no lower than its worst passage, so length hides nothing.
 """
@@ -96,7 +97,8 @@ def fit_toxicity(
         hashes = np.concatenate([terms.hashes, listed])
         evidence = np.append(terms.evidence, np.full(len(listed), _EVIDENCE_OF_LISTED_WORD))
         penalties = _RIDGE / np.minimum(evidence, _AMPLE_EVIDENCE) ** 2
-        weights, bias = _logistic_regression(*collect_occurrences(sample, hashes), penalties)
+        weights, _ = _logistic_regression(*collect_occurrences(sample, hashes), penalties)
+        weights, bias = _logistic_regression(*collect_occurrences(sample, hashes, weights), penalties)
     return ToxicityModel(hashes[weights > 0], weights[weights > 0], bias, voters.names, label_model)
 
 

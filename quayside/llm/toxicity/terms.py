@@ -23,7 +23,8 @@ KINDS = (WHOLE_WORD, 4, 5, 6, 7)
 _LEAST_EVIDENCE = 6.0
 # A term's density is its count over the length of the text, in units of so many words and plus one unit.
 _WORDS_PER_UNIT = 200
-_PASSAGE_WORDS = 400
+# Multiples of this add up exactly, so a text's sums do not depend on the texts before it.
+_WEIGHT_STEP = 2.0**-24
 
 
 class Terms(NamedTuple):
@@ -50,20 +51,13 @@ def word_hashes(words: list[str]) -> np.ndarray:
 def find_terms(texts: pa.Array, index: HashIndex) -> Occurrences:
     """The terms of the index in each text."""
     offsets, rows, _, terms = _hits(texts, index)
-    cells, counts = np.unique(rows << 32 | terms, return_counts=True)
-    rows, terms = np.divmod(cells, 1 << 32)
-    return Occurrences(rows, terms, counts / _units(np.diff(offsets)[rows]))
+    return _counted(rows, terms, np.diff(offsets))
 
 
 def weighted_density(texts: pa.Array, index: HashIndex, weights: np.ndarray) -> np.ndarray:
-    """The weighted sum of the terms' densities in each text, or in its worst passage if that is higher."""
-    offsets, rows, positions, terms = _hits(texts, index)
-    lengths, hits = np.diff(offsets), np.append(weights[terms], 0)
-    densities = np.bincount(rows, hits[:-1], len(texts)) / _units(lengths)
-    stops = np.searchsorted(positions, np.minimum(positions + _PASSAGE_WORDS, offsets[rows + 1]))
-    passages = np.add.reduceat(hits, np.column_stack([np.arange(len(stops)), stops]).ravel())[::2]
-    np.maximum.at(densities, rows, passages / _units(np.minimum(lengths[rows], _PASSAGE_WORDS)))
-    return densities
+    """The weighted sum of the terms' densities in each text's worst passage, of any width, as if that stood alone."""
+    _, rows, positions, terms = _hits(texts, index)
+    return _worst_passages(rows, positions, weights[terms], len(texts))[0]
 
 
 def telling_terms(sample: DataFrame, limit: int) -> Terms:
@@ -90,10 +84,15 @@ def telling_terms(sample: DataFrame, limit: int) -> Terms:
     return Terms(hashes.view(np.uint64), kinds, evidence)
 
 
-def collect_occurrences(sample: DataFrame, hashes: np.ndarray) -> tuple[Occurrences, np.ndarray]:
-    """Collect where some terms occur in a bounded sample, and its targets."""
+def collect_occurrences(
+    sample: DataFrame, hashes: np.ndarray, weights: np.ndarray | None = None
+) -> tuple[Occurrences, np.ndarray]:
+    """Collect where some terms occur in a bounded sample, and its targets.
+
+    With `weights`, a text that is more likely clean than toxic is represented by its worst passage.
+    """
     schema = "key long, target double, terms array<int>, densities array<float>"
-    rows = map_texts(sample, partial(_term_lists, HashIndex(hashes)), schema).toArrow().sort_by("key")
+    rows = map_texts(sample, partial(_term_lists, HashIndex(hashes), weights), schema).toArrow().sort_by("key")
     terms, offsets = flat_list(rows["terms"].combine_chunks())
     densities, _ = flat_list(rows["densities"].combine_chunks())
     return Occurrences(row_numbers(offsets), terms, densities), rows["target"].to_numpy()
@@ -103,6 +102,34 @@ def _units(words: np.ndarray) -> np.ndarray:
     return 1 + words / _WORDS_PER_UNIT
 
 
+def _counted(rows: np.ndarray, terms: np.ndarray, lengths: np.ndarray) -> Occurrences:
+    cells, counts = np.unique(rows << 32 | terms, return_counts=True)
+    rows, terms = np.divmod(cells, 1 << 32)
+    return Occurrences(rows, terms, counts / _units(lengths[rows]))
+
+
+def _worst_passages(rows: np.ndarray, positions: np.ndarray, hits: np.ndarray, texts: int) -> tuple[np.ndarray, ...]:
+    """The density, start and stop of the passage of each text in which the weighted hits are densest.
+
+    By Dinkelbach's method: each word costs the best density so far, and the passages that gain most at that cost give
+    the next one. A text is settled when its density no longer rises.
+    """
+    densities, (starts, stops) = np.zeros(texts), np.zeros((2, texts), np.int64)
+    hits = np.round(hits / _WEIGHT_STEP) * _WEIGHT_STEP
+    while len(rows):
+        known, before = densities[rows], np.cumsum(hits) - hits
+        # Complex numbers are ordered by their real part first, so the running maximum starts anew in each text.
+        savings = rows + 1j * (known * positions / _WORDS_PER_UNIT - before)
+        firsts = np.maximum.accumulate(np.where(savings == np.maximum.accumulate(savings), np.arange(len(rows)), 0))
+        passages = (before + hits - before[firsts]) / _units(positions - positions[firsts] + 1)
+        np.maximum.at(densities, rows, passages)
+        rising = densities[rows] > known
+        best = rising & (passages == densities[rows])
+        starts[rows[best]], stops[rows[best]] = positions[firsts[best]], positions[best] + 1
+        rows, positions, hits = rows[rising], positions[rising], hits[rising]
+    return densities, starts, stops
+
+
 def _hits(texts: pa.Array, index: HashIndex) -> tuple[np.ndarray, ...]:
     """The offsets of the texts among all words, and the row, word and term of each hit, in order."""
     words = Words(pc.utf8_lower(texts), BY_PUNCTUATION)
@@ -127,8 +154,14 @@ def _term_totals(batch: pa.RecordBatch) -> dict:
     return dict(zip(("term", "kind", "uses", "toxic"), map(np.concatenate, zip(*parts))))
 
 
-def _term_lists(index: HashIndex, batch: pa.RecordBatch) -> dict:
-    rows, terms, densities = find_terms(batch["text"], index)
+def _term_lists(index: HashIndex, weights: np.ndarray | None, batch: pa.RecordBatch) -> dict:
+    edges, rows, positions, terms = _hits(batch["text"], index)
+    starts, stops = edges[:-1], edges[1:]
+    if weights is not None:
+        worst = _worst_passages(rows, positions, weights[terms], len(batch))[1:]
+        starts, stops = np.where(batch["target"].to_numpy() < 0.5, worst, (starts, stops))
+    inside = (starts[rows] <= positions) & (positions < stops[rows])
+    rows, terms, densities = _counted(rows[inside], terms[inside], stops - starts)
     offsets = np.searchsorted(rows, np.arange(len(batch) + 1))
     return {
         "key": batch["key"],

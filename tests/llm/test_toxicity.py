@@ -7,9 +7,11 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from quayside.llm.common.arrays import HashIndex
 from quayside.llm.jobs import document_toxicity, in_fold, toxicity_model
 from quayside.llm.toxicity.classifier import drop_toxic, fit_toxicity
 from quayside.llm.toxicity.label_model import fit_label_model
+from quayside.llm.toxicity.terms import find_terms, weighted_density, word_hashes
 from quayside.llm.toxicity.voters import PATTERNS, Voters
 from quayside.sources.tables import load_table
 from tests.helpers import assert_same_rows
@@ -40,13 +42,33 @@ def test_without_labels_it_learns_a_word_that_no_voter_knows(spark):
     texts = [f"{prose(seed, 40)} {' '.join(chance.sample(abuse, 3 * (seed % 6 == 0)))}" for seed in range(600)]
     model = fit_toxicity(table(spark, enumerate([*ODD_TEXTS, *texts])))
     clean = [*enumerate([*ODD_TEXTS, prose(-1, 200), prose(999, 30_000)]), (None, "no id"), (3, "x")]
-    ends_in_abuse = prose(999, 30_000) + " IDIOT, scum!" * 3
+    ends_in_abuse = f"{prose(999, 30_000)} IDIOT, scum"
     docs = table(spark, [*clean, (50, "what a Snarfle"), (51, ends_in_abuse), (None, "snarfle")])
     kept = drop_toxic(docs, model)
     assert kept.dtypes == docs.dtypes
     assert_same_rows(kept.select("doc_id", "text"), clean)
 
 
+def test_a_text_weighs_as_much_as_its_worst_passage_does_alone():
+    chance, weights = random.Random(0), np.array([3.0, 0.7, 0.1])
+    index = HashIndex(word_hashes(["idiot", "scum", "snarfle"]))
+    texts = [
+        chance.choices(["idiot", "scum", "snarfle", "fine"], [1, 2, 4, calm], k=length)
+        for length in (0, 1, 30, 120)
+        for calm in (3, 60, 200)
+    ]
+    expected = []
+    for words in texts:
+        passages = [" ".join(words[start:stop]) for stop in range(len(words) + 1) for start in range(stop + 1)]
+        rows, terms, densities = find_terms(pa.array(passages), index)
+        expected.append(np.bincount(rows, densities * weights[terms]).max(initial=0))
+    assert weighted_density(pa.array(map(" ".join, texts)), index, weights) == pytest.approx(expected)
+
+    filler = "fine " * 5000
+    alone, buried = weighted_density(pa.array(["idiot scum", f"snarfle {filler}idiot scum {filler}"]), index, weights)
+    assert buried == alone
+
+
 def test_labels_teach_it_a_stem_of_another_language(spark):
     rows = [(seed, f"{prose(seed, 40)} {f'grumph{seed}' * (seed % 6 == 0)}") for seed in range(300)]
     known = [*((seed, int(seed % 6 == 0)) for seed in range(100)), (0, 1), (7, None), (None, 1), (999, 1)]
