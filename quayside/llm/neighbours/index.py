@@ -3,7 +3,8 @@
 All queries walk the graph together. In each pass they are joined with the nodes that have newly entered their lists,
 and the neighbours of those nodes are offered to them. A node's row holds its neighbours' vectors, and the rows are
 bucketed, so a pass moves only the queries. A fixed beam finds less the larger the table is, so a search measures its
-own recall and widens the beam until that is met. Nothing is collected but a few entry nodes and the measured queries.
+own recall and widens the beam until that is met. If the widest beam falls short, all nodes are scanned for the queries.
+Nothing is collected but a few entry nodes and one bounded block of queries at a time.
 """
 
 import logging
@@ -21,7 +22,8 @@ from quayside.llm.common.batches import Batches, binary_column, flat_list, list_
 from quayside.llm.common.frames import workspace
 from quayside.llm.neighbours.descent import descend, neighbourhoods
 from quayside.llm.neighbours.lists import OFFERS, empty_lists, fresh_entries, improved, matrix
-from quayside.llm.neighbours.recall import misses_per_query, true_floors
+from quayside.llm.neighbours.recall import exact_lists, misses_per_query, true_floors
+from quayside.operators.frames import union_all
 from quayside.sources.scratch import Scratch, snapshot
 
 _log = logging.getLogger(__name__)
@@ -38,7 +40,8 @@ class Effort:
     """How hard a search tries.
 
     A query keeps its `beam` best nodes and ends when it has visited them all. While `sample_queries` of the queries
-    show less than `min_recall` against a scan of all nodes, the beam is doubled, up to `max_beam`.
+    show less than `min_recall` against a scan of all nodes, the beam is doubled, up to `max_beam`. If that falls
+    short too, every query is answered exactly by such a scan.
     """
 
     beam: int = 128
@@ -63,7 +66,7 @@ class GraphIndex:
 
         The score is the inner product of the original vectors in double precision; ties go to the smaller id. Queries
         are read as `build_index` reads points. With `exclude_self`, a query does not find the point that has its own
-        id. The measured recall is logged, as a warning if even the widest beam falls short.
+        id. The measured recall is logged, as a warning if even the widest beam falls short and a scan takes over.
         """
         if k < 1:
             raise ValueError("k must be positive.")
@@ -77,7 +80,7 @@ class GraphIndex:
             own = self.points.select(F.col("vec_id").alias("node"), F.col("node").alias("own"))
             starts = F.array_distinct(F.array_compact(F.array("own", *map(F.lit, self.entries))))
             visits = lists.join(own, "node", "left").withColumn("visited", F.explode(starts))
-            nodes = self.points.where("vec_id = node").select(_packed("embedding", self.dimensions))
+            nodes = self.points.where("vec_id = node").select("node", _packed("embedding", self.dimensions))
             floors = scratch.table(true_floors(lists, nodes, self.dimensions, k + exclude_self, effort.sample_queries))
             beam = max(effort.beam, k + 1)
             while True:
@@ -90,8 +93,15 @@ class GraphIndex:
                 visits = lists.withColumns({"floor": F.lit(float("-inf")), "visited": F.explode("ids")})
             level = logging.INFO if recall >= effort.min_recall else logging.WARNING
             _log.log(level, "Recall at %d is about %.3f with a beam of %d.", k, recall, beam)
+            if recall < effort.min_recall:
+                lists = self._scanned(lists, scratch.table(nodes), 2 * k + 1, salts, scratch)
             return snapshot(self._ranked(lists, asked, k, exclude_self))
 
+    def _scanned(self, lists: DataFrame, nodes: DataFrame, size: int, blocks: int, scratch: Scratch) -> DataFrame:
+        """The lists after one block of them after the other has met every node."""
+        parts = (lists.where(F.pmod(F.xxhash64("node"), F.lit(blocks)) == number) for number in range(blocks))
+        return union_all([scratch.table(exact_lists(part, nodes, self.dimensions, size)) for part in parts])
+
     def _walk(self, lists: DataFrame, visits: DataFrame, beam: int, salts: int, scratch: Scratch) -> DataFrame:
         """The lists after these visits and all that follow from them."""
         while True:

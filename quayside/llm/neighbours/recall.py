@@ -1,4 +1,7 @@
-"""Measuring a search's recall: a bounded sample of its queries is scored against every node, in one scan."""
+"""Measuring a search's recall: a bounded sample of its queries is scored against every node, in one scan.
+
+The same kind of scan answers all queries, block by block, where the graph cannot reach the recall.
+"""
 
 from collections.abc import Iterator
 from functools import partial
@@ -8,11 +11,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quayside.llm.common.batches import Batches, small_batches
-from quayside.llm.neighbours.lists import matrix
+from quayside.llm.common.batches import Batches, list_column, small_batches
+from quayside.llm.neighbours.lists import OFFERS, improved, matrix
 
 # By what share two computations of one inner product may differ.
 _ROUNDING = 1e-9
+_BYTES_PER_PRODUCT = 1 << 17
 
 
 def true_floors(queries: DataFrame, nodes: DataFrame, dimensions: int, size: int, sample_queries: int) -> DataFrame:
@@ -35,6 +39,26 @@ def misses_per_query(lists: DataFrame, floors: DataFrame) -> float:
     return lists.join(floors, "node").agg(F.avg(missed)).first()[0] or 0.0
 
 
+def exact_lists(lists: DataFrame, nodes: DataFrame, dimensions: int, size: int) -> DataFrame:
+    """A bounded block of lists, each with the `size` best of all nodes."""
+    scan = partial(_best_offers, lists.select("node", "vector").toArrow(), dimensions, size)
+    return improved(lists, nodes.select("node", "vector").mapInArrow(scan, OFFERS), size)
+
+
+def _best_offers(block: pa.Table, dimensions: int, size: int, batches: Batches) -> Iterator[pa.RecordBatch]:
+    """Each query's `size` best nodes of one task, with ties going to the smaller id."""
+    wanted = matrix(block["vector"].combine_chunks(), dimensions)
+    ids, scores = np.empty((len(block), 0), np.int64), np.empty((len(block), 0))
+    for batch in small_batches(batches, "vector", _BYTES_PER_PRODUCT):
+        ids = np.hstack([ids, np.tile(batch["node"].to_numpy(), (len(block), 1))])
+        scores = np.hstack([scores, wanted @ matrix(batch["vector"], dimensions).T])
+        best = np.lexsort((ids, -scores))[:, :size]
+        ids, scores = np.take_along_axis(ids, best, 1), np.take_along_axis(scores, best, 1)
+    offsets = np.arange(len(block) + 1) * ids.shape[1]
+    offered = {"ids": list_column(ids.ravel(), offsets), "scores": list_column(scores.ravel(), offsets)}
+    yield pa.record_batch({"node": block["node"].to_numpy(), **offered})
+
+
 def _best_scores(sample: pa.Table, dimensions: int, size: int, batches: Batches) -> Iterator[pa.RecordBatch]:
     """Each query's `size` best scores among the nodes of one task."""
     wanted, best = matrix(sample["vector"].combine_chunks(), dimensions), np.empty((len(sample), 0))

@@ -51,11 +51,19 @@ def test_a_beam_that_finds_too_little_is_widened_or_reported(spark, caplog):
     index, queries = build_index(table(spark, points, VECTORS), 6, 0.5), table(spark, points[:50], VECTORS)
     expected = list(brute_force(points, points[:50], 10))
 
-    narrow = recall(index.search(queries, 10, Effort(beam=11, max_beam=11)), expected)
+    with caplog.at_level("INFO", "quayside.llm.neighbours.index"):
+        narrow = recall(index.search(queries, 10, Effort(beam=11, min_recall=0)), expected)
     assert narrow < 0.92
     assert caplog.messages == [f"Recall at 10 is about {narrow:.3f} with a beam of 11."]
     assert recall(index.search(queries, 10, Effort(beam=11)), expected) >= 0.92
 
+    # Where the widest beam falls short, the result is exact, also for more queries than one scan takes.
+    caplog.clear()
+    capped = index.search(table(spark, points[:1100], VECTORS), 10, Effort(beam=11, max_beam=11))
+    assert [record.levelname for record in caplog.records] == ["WARNING"]
+    assert caplog.messages[0].endswith("with a beam of 11.")
+    assert recall(capped, brute_force(points, points[:1100], 10)) == 1
+
 
 def test_either_table_may_be_empty(spark):
     nothing, one = table(spark, [], VECTORS), table(spark, [(1, [1.0])], VECTORS)
