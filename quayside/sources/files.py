@@ -12,6 +12,7 @@ from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -27,6 +28,7 @@ Batches = Iterator[pa.RecordBatch]
 _REQUESTS_PER_TASK = 8
 _BYTES_PER_TASK = 128 * 1024**2
 _ROWS_PER_BATCH = 10_000
+_BYTES_PER_PART = 1024**2
 
 
 def is_hidden(path: Column) -> Column:
@@ -107,7 +109,10 @@ def writing_files(files: DataFrame, root: str) -> DataFrame:
 
 
 def writing_lines(lines: DataFrame, root: str, *order: str) -> DataFrame:
-    """Like `writing_files`, for rows of a `path` and one `line` of that file, which may be of any size."""
+    """Like `writing_files`, for rows of a `path` and one `line` of that file, which may be of any size.
+
+    Many tasks sort the lines of a file and join them into parts. The task that writes it only strings these together.
+    """
     uri = Location(lines.sparkSession, root).uri
 
     def write(batches: Batches) -> Batches:
@@ -116,7 +121,9 @@ def writing_lines(lines: DataFrame, root: str, *order: str) -> DataFrame:
             yield pa.RecordBatch.from_pylist(some)
 
     ended = F.concat("line", F.lit("\n")).cast("binary").alias("line")
-    in_order = lines.repartition("path").sortWithinPartitions("path", *order).select("path", ended)
+    ranged = lines.repartitionByRange("path", *order).sortWithinPartitions("path", *order).select("path", ended)
+    parts = ranged.mapInArrow(_joined_parts, ranged.schema).withColumn("part", F.monotonically_increasing_id())
+    in_order = parts.repartition("path").sortWithinPartitions("path", "part").drop("part")
     return in_order.mapInArrow(write, "path string, size bigint")
 
 
@@ -149,6 +156,16 @@ def _run(writes: DataFrame, root: str) -> None:
         writes.write.format("noop").mode("append").save()
 
 
+def _joined_parts(batches: Batches) -> Batches:
+    """Consecutive lines of one path as one `line` of bounded size."""
+    for batch in batches:
+        sizes = np.cumsum(pc.binary_length(batch["line"]).to_numpy())
+        full = np.flatnonzero(np.diff(sizes // _BYTES_PER_PART)) + 1
+        edges = np.union1d([0, *full], pc.run_end_encode(batch["path"]).run_ends.to_numpy())
+        parts = pc.binary_join(pa.ListArray.from_arrays(pa.array(edges, pa.int32()), batch["line"]), b"")
+        yield pa.record_batch({"path": batch["path"].take(edges[:-1]), "line": parts})
+
+
 def _shared_out(ranges: DataFrame, total_bytes: int = 0) -> DataFrame:
     # A listing is tiny beside its files, so Spark cannot tell by itself how many tasks they are worth.
     tasks = max(ranges.sparkSession.sparkContext.defaultParallelism, total_bytes // _BYTES_PER_TASK)

@@ -12,6 +12,8 @@ from quayside.operators.text_files import TextFiles
 from quayside.operators.transfer import NameFilter, Route
 from quayside.plans.conversions.formats import convert_csv_parquet
 from quayside.plans.exports.staging import export_day_files, transfer_staging
+from quayside.session import on_all_cores
+from quayside.sources.files import writing_lines
 from tests.brute_force.exports import day_file_contents
 from tests.helpers import Tables, data_files, put_files, rows_of, write_tables
 
@@ -49,6 +51,20 @@ def test_records_keep_their_order_however_small_the_parts(spark, tmp_path):
     assert lines("days/date=2025-03-02") == expected[1::2]
 
 
+def test_the_lines_of_one_large_file_are_sorted_in_ranges_and_written_in_order(spark, tmp_path):
+    count = 60_000
+    lines = spark.range(count).selectExpr(f"id * 7919 % {count} AS n")
+    lines = lines.selectExpr("if(n % 1000 = 0, 'small', 'large') AS path", "n", "lpad(n, 200, '0') AS line")
+    with on_all_cores(spark):
+        written = writing_lines(lines, str(tmp_path), "n")
+        sizes = dict(written.collect())
+    assert "rangepartitioning(path" in written._jdf.queryExecution().executedPlan().toString()
+    for name in ("small", "large"):
+        expected = [f"{n:0200d}" for n in range(count) if (n % 1000 == 0) == (name == "small")]
+        assert (tmp_path / name).read_text().splitlines() == expected
+        assert sizes[name] == 201 * len(expected)
+
+
 def test_a_named_file_is_read_whatever_its_name_and_hidden_ones_are_reported(spark, tmp_path, caplog):
     source = put_files(tmp_path, {"_x.csv": "a\n1\n", "y.csv": "a\n2\n"})
     assert rows_of(TextFiles(spark, f"{source}/_x.csv").read()) == [("1",)]
