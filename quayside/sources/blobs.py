@@ -5,14 +5,15 @@ import posixpath
 import re
 import sys
 import uuid
+from collections import deque
 from collections.abc import Iterable, Iterator, Sequence
+from concurrent.futures import Future
 from functools import partial
-from itertools import groupby
+from itertools import groupby, islice
 from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyarrow import fs, orc
 from pyspark import cloudpickle
 
@@ -85,7 +86,7 @@ class BlobFolder:
         content = b"\n" * mark_units + content[mark_units:]
         return {"start": start, "unit_bytes": unit.itemsize, "oversized": oversized, "content": content}
 
-    def write(self, path: str, content: bytes) -> dict:
+    def write(self, path: str, content: bytes | pa.Buffer) -> dict:
         """Create or replace a file, which appears whole or not at all, and give the `size` found there."""
         return self._write_pieces(path, [content])
 
@@ -97,7 +98,7 @@ class BlobFolder:
 
     def write_lines(self, batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
         """`write` the files whose `path` and `line`s come in order, never holding more than a batch of a file."""
-        for path, pieces in groupby(_joined_lines(batches), itemgetter(0)):
+        for path, pieces in groupby(_lines_by_path(batches), itemgetter(0)):
             yield {"path": path, **self._write_pieces(path, map(itemgetter(1), pieces))}
 
     def copy(self, path: str, source_path: str, source: "BlobFolder") -> dict:
@@ -105,7 +106,7 @@ class BlobFolder:
         with source._files.open_input_file(source._resolve(source_path)) as file:
             return self._write_pieces(path, iter(partial(file.read, _COPY_BYTES), b""))
 
-    def _write_pieces(self, path: str, pieces: Iterable[bytes]) -> dict:
+    def _write_pieces(self, path: str, pieces: Iterable[bytes | pa.Buffer]) -> dict:
         target = draft = self._resolve(path)
         # An object store shows a file only once it is complete. Elsewhere that takes a draft and a rename.
         if self._files.type_name in ("local", "hdfs"):
@@ -124,11 +125,25 @@ class BlobFolder:
         return f"{self._root}/{path}".rstrip("/")
 
 
-def _joined_lines(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[str, bytes]]:
+def in_portions(requests: Iterator[Future], ahead: int, portion_bytes: int) -> Iterator[list[dict]]:
+    """The rows that the requests give, in order, as lists that end once they hold `portion_bytes` of `content`.
+
+    A request starts when it is drawn, and only `ahead` are drawn in advance, so rows do not pile up for a slow reader.
+    """
+    started = deque(islice(requests, ahead))
+    portion, held = [], 0
+    while started:
+        portion.append(started.popleft().result())
+        held += len(portion[-1].get("content") or b"")
+        started.extend(islice(requests, 1))
+        if held >= portion_bytes or not started:
+            yield portion
+            portion, held = [], 0
+
+
+def _lines_by_path(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[str, pa.Buffer]]:
     for batch in batches:
-        paths = pc.run_end_encode(batch["path"])
-        lines = pa.ListArray.from_arrays([0, *paths.run_ends.to_pylist()], batch["line"])
-        yield from zip(paths.values.to_pylist(), pc.binary_join(lines, b"").to_pylist())
+        yield from zip(batch["path"].to_pylist(), (line.as_buffer() for line in batch["line"]))
 
 
 def _one_byte_per_unit(data: bytes, unit: np.dtype) -> bytes:

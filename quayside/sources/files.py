@@ -5,7 +5,7 @@ one machine. Its `binaryFile` reader lists on one machine too, takes only whole
 ones, which have to be reported.
 """
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from functools import partial
 from itertools import chain, islice
@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StringType, StructField, StructType
 
-from quayside.session import on_all_cores
-from quayside.sources.blobs import BlobFolder
+from quayside.session import default_setting, on_all_cores
+from quayside.sources.blobs import BlobFolder, in_portions
 from quayside.sources.storage import Location
 
 Batches = Iterator[pa.RecordBatch]
@@ -28,6 +28,7 @@ Batches = Iterator[pa.RecordBatch]
 _REQUESTS_PER_TASK = 8
 _BYTES_PER_TASK = 128 * 1024**2
 _ROWS_PER_BATCH = 10_000
+_BYTES_PER_BATCH = 2 * 1024**2
 _BYTES_PER_PART = 1024**2
 
 
@@ -151,8 +152,10 @@ def write_orc_files(files: DataFrame, root: str, names: Sequence[str]) -> None:
 
 
 def _run(writes: DataFrame, root: str) -> None:
-    Location(writes.sparkSession, root).make_folder()
-    with on_all_cores(writes.sparkSession):
+    spark = writes.sparkSession
+    Location(spark, root).make_folder()
+    in_small_batches = default_setting(spark, "spark.sql.execution.arrow.maxBytesPerBatch", str(_BYTES_PER_BATCH))
+    with on_all_cores(spark), in_small_batches:
         writes.write.format("noop").mode("append").save()
 
 
@@ -173,22 +176,31 @@ def _shared_out(ranges: DataFrame, total_bytes: int = 0) -> DataFrame:
 
 
 def _for_each(rows: DataFrame, root: str, action: Callable[..., dict], arguments: list[str], results: str) -> DataFrame:
-    """Call a method of `BlobFolder` with each row's `arguments`, and put its `results` in place of `content`."""
+    """Call a method of `BlobFolder` with each row's `arguments`, and put its `results` in place of `content`.
+
+    A batch of short rows may name any amount of content, so that is handed on in portions as it is read.
+    """
     uri = Location(rows.sparkSession, root).uri
     added = StructType.fromDDL(results)
     kept = [name for name in rows.columns if name not in ("content", *added.names)]
     added_columns = to_arrow_schema(added)
 
-    def values_of(column: pa.Array) -> list:
-        # Arrays stay in Arrow, as slices of the batch.
-        return [cell.values for cell in column] if pa.types.is_list(column.type) else column.to_pylist()
+    def values_of(column: pa.Array) -> Iterable:
+        # Bytes and arrays stay in Arrow, as slices of the batch.
+        if column.type in (pa.binary(), pa.large_binary()):
+            return (cell.as_buffer() for cell in column)
+        return (cell.values for cell in column) if pa.types.is_list(column.type) else column.to_pylist()
 
     def act(batches: Batches) -> Batches:
         act_on_file = partial(action, BlobFolder(uri))
         with ThreadPoolExecutor(_REQUESTS_PER_TASK) as pool:
             for batch in batches:
-                outcomes = pool.map(act_on_file, *[values_of(batch[name]) for name in arguments])
-                found = pa.RecordBatch.from_pylist(list(outcomes), added_columns)
-                yield pa.record_batch(batch.select(kept).columns + found.columns, kept + added_columns.names)
+                calls = zip(*[values_of(batch[name]) for name in arguments])
+                requests = (pool.submit(act_on_file, *values) for values in calls)
+                waiting = batch.select(kept)
+                for outcomes in in_portions(requests, _REQUESTS_PER_TASK, _BYTES_PER_BATCH):
+                    found = pa.RecordBatch.from_pylist(outcomes, added_columns)
+                    served, waiting = waiting[: len(found)], waiting[len(found) :]
+                    yield pa.record_batch(served.columns + found.columns, kept + added_columns.names)
 
     return rows.mapInArrow(act, StructType([rows.schema[name] for name in kept] + added.fields))
