@@ -20,7 +20,7 @@ from quayside.operators.parts import MAX_PART_BYTES, PART_BYTES, read_parts
 from quayside.operators.publish import day_table
 from quayside.operators.records import each_record, open_text, with_shape_fault
 from quayside.operators.transfer import NameFilter
-from quayside.sources.files import is_hidden, list_files, writing_lines
+from quayside.sources.files import in_small_batches, is_hidden, list_files, writing_lines
 from quayside.sources.formats import LANDING_CSV
 from quayside.sources.scratch import Scratch, snapshot
 from quayside.sources.storage import Location
@@ -195,4 +195,5 @@ def _named_files(rows: DataFrame, name: Column, names: DataFrame, folder: str) -
     header, values = text_array(columns or [""]), F.array(*map(column_named, columns)).cast("array<string>")
     lines = rows.select(name.alias("path"), *_ORDER, landing_line(values).alias("line"))
     headers = names.select("*", F.lit(None), F.lit(None), landing_line(header))
-    return snapshot(writing_lines(lines.union(headers), folder, *_ORDER))
+    with in_small_batches(rows.sparkSession):
+        return snapshot(writing_lines(lines.union(headers), folder, *_ORDER))

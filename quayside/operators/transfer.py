@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from quayside.functions.dates import parse_iso_day
 from quayside.operators.versions import newest_row, newest_versions
-from quayside.sources.files import copying_files, list_files, writing_files
+from quayside.sources.files import copying_files, in_small_batches, list_files, writing_files
 from quayside.sources.scratch import snapshot
 from quayside.sources.stored import StoredTable
 
@@ -118,4 +118,5 @@ def _copy_newest(targeted: DataFrame, ledger: StoredTable, root: str, staging: s
     else:
         written = writing_files(winners.select(*_DELIVERY, "content", path), root)
     sizes = written.select(*_DELIVERY, F.col("size").alias("published_bytes"))
-    ledger.append(pending.select(_DELIVERY).join(sizes, _DELIVERY, "left"))
+    with in_small_batches(targeted.sparkSession):
+        ledger.append(pending.select(_DELIVERY).join(sizes, _DELIVERY, "left"))

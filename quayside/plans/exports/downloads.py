@@ -19,7 +19,7 @@ from quayside.operators.transfer import transfer_files, transferred_files
 from quayside.operators.versions import newest_row
 from quayside.plans.exports.staging import ROUTES, SNAPSHOT_FILE
 from quayside.session import on_all_cores
-from quayside.sources.files import list_files, writing_lines
+from quayside.sources.files import in_small_batches, list_files, writing_lines
 from quayside.sources.inbox import deliveries
 from quayside.sources.scratch import Scratch
 from quayside.sources.stored import StoredTable, report
@@ -80,6 +80,6 @@ def _stage(opened: DataFrame, judged: DataFrame, staging: str, scratch: Scratch)
     records = dated_records(opened, "clinic_id", every_place().alias("places")).where("record IS NOT NULL")
     lines = records.select(path, "record_no", landing_line(values_at(record_fields(), F.col("places"))).alias("line"))
     lines = lines.dropna(subset="path").union(headers.select("path", F.lit(0), "line"))
-    with on_all_cores(opened.sparkSession):
+    with on_all_cores(opened.sparkSession), in_small_batches(opened.sparkSession):
         written = scratch.table(writing_lines(lines, staging, "record_no"))
     return files.join(written, "path").withColumnRenamed("exported_at", "modified_at")

@@ -22,7 +22,7 @@ from quayside.operators.records import (
 from quayside.operators.transfer import NameFilter, Route, day_in_name, transfer_files
 from quayside.operators.versions import newest_versions
 from quayside.session import on_all_cores, run_folder
-from quayside.sources.files import writing_files
+from quayside.sources.files import in_small_batches, writing_files
 from quayside.sources.inbox import scan_inbox
 from quayside.sources.scratch import written
 from quayside.sources.stored import store
@@ -76,7 +76,8 @@ def export_day_files(spark: SparkSession, data_dir: str, output: str | None = No
             F.concat_ws("/", "clinic_id", name).alias("path"),
             file_text(F.col("header_line"), F.col("lines")).alias("content"),
         )
-        return store(writing_files(files, f"{output}/staging"), output, "day_files")
+        with in_small_batches(spark):
+            return store(writing_files(files, f"{output}/staging"), output, "day_files")
 
 
 def transfer_staging(spark: SparkSession, staging: str, output: str, routes: Sequence[Route] = ROUTES) -> DataFrame:

@@ -1,19 +1,22 @@
 """File access from inside a task, through Arrow's file systems (local, HDFS, S3, GCS, Azure)."""
 
 import codecs
+import math
 import posixpath
 import re
 import sys
 import uuid
 from collections import deque
-from collections.abc import Iterable, Iterator, Sequence
-from concurrent.futures import Future
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from concurrent.futures import Executor
+from contextlib import ExitStack, contextmanager
 from functools import partial
 from itertools import groupby, islice
 from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow import fs, orc
 from pyspark import cloudpickle
 
@@ -24,14 +27,19 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 _CODE_UNITS = {codecs.BOM_UTF16_LE: "<u2", codecs.BOM_UTF16_BE: ">u2", codecs.BOM_UTF8: "u1", b"": "u1"}
 
 _SEARCH_BYTES = 64 * 1024
-_COPY_BYTES = 8 * 1024**2
+_COPY_BYTES = 1024**2
+
+
+class LargeReadError(Exception):
+    """A read would take more bytes at once than its `BlobFolder` allows."""
 
 
 class BlobFolder:
     """A folder whose files are addressed by relative paths. Each method's result is a row, as a dict."""
 
-    def __init__(self, uri: str) -> None:
+    def __init__(self, uri: str, largest_read: float = math.inf) -> None:
         self._files, self._root = fs.FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", uri))
+        self._largest_read = largest_read
 
     def entries(self, folder: str = "", recursive: bool = False) -> list[dict]:
         """The `path`, `size` (None for a folder) and `modified_at` of everything in a folder that may not exist."""
@@ -50,7 +58,7 @@ class BlobFolder:
         """All of a small file as `content`; None if there is no such file."""
         try:
             with self._files.open_input_file(self._resolve(path)) as file:
-                return {"content": file.read()}
+                return {"content": self._read(file, 0, file.size())}
         except FileNotFoundError:
             return {"content": None}
 
@@ -66,7 +74,7 @@ class BlobFolder:
         with self._files.open_input_file(self._resolve(path)) as file:
             if file.size() != size:
                 raise OSError(f"{path} has changed since it was listed.")
-            return {"content": file.read_at(head, 0) + file.read_at(end - start, start)}
+            return {"content": self._read(file, 0, head) + self._read(file, start, end)}
 
     def read_lines(self, path: str, start: int, end: int, max_bytes: int) -> dict:
         """The lines that begin from `start` to `end`: their true `start`, and a `content` that shows their layout.
@@ -81,7 +89,7 @@ class BlobFolder:
             start = _line_start(file, start, end, unit)
             end = _line_start(file, end, start + max_bytes + 1, unit) if start < end else start
             oversized = end - start > max_bytes
-            content = b"" if oversized else _one_byte_per_unit(file.read_at(end - start, start), unit)
+            content = b"" if oversized else _one_byte_per_unit(self._read(file, start, end), unit)
         mark_units = 0 if start else len(mark) // unit.itemsize
         content = b"\n" * mark_units + content[mark_units:]
         return {"start": start, "unit_bytes": unit.itemsize, "oversized": oversized, "content": content}
@@ -96,9 +104,35 @@ class BlobFolder:
         orc.write_table(pa.table(content.flatten(), names), buffer)
         return self.write(path, buffer.getvalue())
 
+    def write_cut(self, batches: Iterable[pa.RecordBatch], cut_bytes: int, pool: Executor) -> Iterator[pa.RecordBatch]:
+        """`write` files whose `content` comes in consecutive rows of `cut_bytes`, ended by one that is shorter.
+
+        Gives the last row of each file, with the `size` in place of `content`. Files of one row go through the `pool`.
+        """
+        stream = None
+        with ExitStack() as unfinished:
+            for batch in batches:
+                requests = []
+                for path, piece in _by_path([batch], "content"):
+                    is_last = len(piece) < cut_bytes
+                    if stream is None and is_last:
+                        requests.append(pool.submit(self.write, path, piece))
+                        continue
+                    if stream is None:
+                        stream = unfinished.enter_context(self._replacing(path))
+                    stream.write(piece)
+                    if is_last:
+                        unfinished.close()
+                        stream = None
+                        requests.append(pool.submit(self._size, path))
+                sizes = pa.array([request.result()["size"] for request in requests], pa.int64())
+                ends = pc.less(pc.binary_length(batch["content"]), cut_bytes)
+                kept = [name for name in batch.schema.names if name != "content"]
+                yield pa.record_batch([*batch.select(kept).filter(ends).columns, sizes], [*kept, "size"])
+
     def write_lines(self, batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
         """`write` the files whose `path` and `line`s come in order, never holding more than a batch of a file."""
-        for path, pieces in groupby(_lines_by_path(batches), itemgetter(0)):
+        for path, pieces in groupby(_by_path(batches, "line"), itemgetter(0)):
             yield {"path": path, **self._write_pieces(path, map(itemgetter(1), pieces))}
 
     def copy(self, path: str, source_path: str, source: "BlobFolder") -> dict:
@@ -106,18 +140,31 @@ class BlobFolder:
         with source._files.open_input_file(source._resolve(source_path)) as file:
             return self._write_pieces(path, iter(partial(file.read, _COPY_BYTES), b""))
 
+    def _read(self, file: pa.NativeFile, start: int, end: int) -> bytes:
+        if end - start > self._largest_read:
+            raise LargeReadError
+        return file.read_at(end - start, start)
+
+    def _size(self, path: str) -> dict:
+        return {"size": self._files.get_file_info(self._resolve(path)).size}
+
     def _write_pieces(self, path: str, pieces: Iterable[bytes | pa.Buffer]) -> dict:
+        with self._replacing(path) as stream:
+            for piece in pieces:
+                stream.write(piece)
+        return self._size(path)
+
+    @contextmanager
+    def _replacing(self, path: str) -> Iterator[pa.NativeFile]:
         target = draft = self._resolve(path)
         # An object store shows a file only once it is complete. Elsewhere that takes a draft and a rename.
         if self._files.type_name in ("local", "hdfs"):
             draft = f"{posixpath.dirname(target)}/.{uuid.uuid4().hex}.draft"
             self._files.create_dir(posixpath.dirname(target))
         with self._files.open_output_stream(draft, compression=None) as stream:
-            for piece in pieces:
-                stream.write(piece)
+            yield stream
         if draft != target:
             self._files.move(draft, target)
-        return {"size": self._files.get_file_info(target).size}
 
     def _resolve(self, path: str) -> str:
         if ".." in path.split("/"):
@@ -125,25 +172,64 @@ class BlobFolder:
         return f"{self._root}/{path}".rstrip("/")
 
 
-def in_portions(requests: Iterator[Future], ahead: int, portion_bytes: int) -> Iterator[list[dict]]:
-    """The rows that the requests give, in order, as lists that end once they hold `portion_bytes` of `content`.
+def in_turn(
+    calls: Iterable[tuple], early: Callable[..., dict], late: Callable[..., dict], pool: Executor, ahead: int
+) -> Iterator[dict]:
+    """The row of each call, in order. Only `ahead` calls are begun `early`, so rows do not pile up for a slow reader.
 
-    A request starts when it is drawn, and only `ahead` are drawn in advance, so rows do not pile up for a slow reader.
+    A call that turns out to be a large read is made `late` instead: once its row is asked for, and by this thread,
+    since every thread of the `pool` would keep the memory of its largest read.
     """
+    requests = ((values, pool.submit(early, *values)) for values in calls)
     started = deque(islice(requests, ahead))
-    portion, held = [], 0
     while started:
-        portion.append(started.popleft().result())
-        held += len(portion[-1].get("content") or b"")
+        values, request = started.popleft()
         started.extend(islice(requests, 1))
-        if held >= portion_bytes or not started:
-            yield portion
+        yield late(*values) if isinstance(request.exception(), LargeReadError) else request.result()
+
+
+def in_portions(rows: Iterable[dict], columns: pa.Schema, portion_bytes: int) -> Iterator[pa.RecordBatch]:
+    """The rows as batches with at most `portion_bytes` of `content`. A larger row is a batch of its own."""
+    portion, held = [], 0
+    for row in rows:
+        size = len(row.get("content") or b"")
+        if portion and held + size > portion_bytes:
+            yield _as_batch(portion, columns)
             portion, held = [], 0
+        if size > portion_bytes:
+            yield _as_batch([row], columns)
+        else:
+            portion.append(row)
+            held += size
+    if portion:
+        yield _as_batch(portion, columns)
+
+
+def joined_lines(batches: Iterable[pa.RecordBatch], part_bytes: int) -> Iterator[pa.RecordBatch]:
+    """Consecutive lines of one `path` as one `line` of about `part_bytes` at most."""
+    for batch in batches:
+        sizes = np.cumsum(pc.binary_length(batch["line"]).to_numpy())
+        full = np.flatnonzero(np.diff(sizes // part_bytes)) + 1
+        edges = np.union1d([0, *full], pc.run_end_encode(batch["path"]).run_ends.to_numpy())
+        parts = pc.binary_join(pa.ListArray.from_arrays(pa.array(edges, pa.int32()), batch["line"]), b"")
+        yield pa.record_batch({"path": batch["path"].take(edges[:-1]), "line": parts})
+
+
+def _as_batch(rows: Sequence[dict], columns: pa.Schema) -> pa.RecordBatch:
+    def column(field: pa.Field) -> pa.Array:
+        values = [row[field.name] for row in rows]
+        if field.type != pa.binary() or None in values:
+            return pa.array(values, field.type)
+        # This way a large content that stands alone is handed on as it is, without a copy.
+        offsets = pa.array(np.cumsum([0, *map(len, values)]), pa.int32()).buffers()[1]
+        return pa.Array.from_buffers(field.type, len(values), [None, offsets, pa.py_buffer(b"".join(values))])
+
+    return pa.record_batch([column(field) for field in columns], schema=columns)
 
 
-def _lines_by_path(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[str, pa.Buffer]]:
+def _by_path(batches: Iterable[pa.RecordBatch], name: str) -> Iterator[tuple[str, pa.Buffer]]:
     for batch in batches:
-        yield from zip(batch["path"].to_pylist(), (line.as_buffer() for line in batch["line"]))
+        yield from zip(batch["path"].to_pylist(), (cell.as_buffer() for cell in batch[name]))
 
 
 def _one_byte_per_unit(data: bytes, unit: np.dtype) -> bytes:

@@ -7,19 +7,20 @@ ones, which have to be reported.
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import AbstractContextManager
 from functools import partial
 from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
+from quayside.functions.arrays import let
 from quayside.session import default_setting, on_all_cores
-from quayside.sources.blobs import BlobFolder, in_portions
+from quayside.sources.blobs import BlobFolder, in_portions, in_turn, joined_lines
 from quayside.sources.storage import Location
 
 Batches = Iterator[pa.RecordBatch]
@@ -37,6 +38,11 @@ def is_hidden(path: Column) -> Column:
     return path.rlike("(^|/)[._]")
 
 
+def in_small_batches(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within the block, a task gets few bytes at a time. For computing `writing_files` and `writing_lines`."""
+    return default_setting(spark, "spark.sql.execution.arrow.maxBytesPerBatch", str(_BYTES_PER_BATCH))
+
+
 def list_files(spark: SparkSession, root: str, recursive: bool = True) -> DataFrame:
     """All files in `root`: relative `path`, `size` and `modified_at` in UTC.
 
@@ -104,9 +110,20 @@ def writing_files(files: DataFrame, root: str) -> DataFrame:
     """Rows that, when computed, write their `content` to their relative `path` and give its `size` instead.
 
     A row comes out only after its file is in place, and a repeated task writes the same files again.
+    A large content reaches Python in pieces.
     """
-    as_bytes = files.withColumn("content", F.col("content").cast("binary"))
-    return _for_each(as_bytes, root, BlobFolder.write, ["path", "content"], "size bigint")
+    uri = Location(files.sparkSession, root).uri
+
+    def cut(content: Column) -> Column:
+        starts = F.sequence(F.lit(0), F.length(content), F.lit(_BYTES_PER_PART))
+        return F.transform(starts, lambda start: F.substring(content, start + 1, _BYTES_PER_PART))
+
+    def write(batches: Batches) -> Batches:
+        with ThreadPoolExecutor(_REQUESTS_PER_TASK) as pool:
+            yield from BlobFolder(uri).write_cut(batches, _BYTES_PER_PART, pool)
+
+    pieces = files.drop("size").withColumn("content", F.explode_outer(let(F.col("content").cast("binary"), cut)))
+    return pieces.mapInArrow(write, StructType([*pieces.drop("content").schema, StructField("size", LongType())]))
 
 
 def writing_lines(lines: DataFrame, root: str, *order: str) -> DataFrame:
@@ -123,7 +140,8 @@ def writing_lines(lines: DataFrame, root: str, *order: str) -> DataFrame:
 
     ended = F.concat("line", F.lit("\n")).cast("binary").alias("line")
     ranged = lines.repartitionByRange("path", *order).sortWithinPartitions("path", *order).select("path", ended)
-    parts = ranged.mapInArrow(_joined_parts, ranged.schema).withColumn("part", F.monotonically_increasing_id())
+    joined = ranged.mapInArrow(partial(joined_lines, part_bytes=_BYTES_PER_PART), ranged.schema)
+    parts = joined.withColumn("part", F.monotonically_increasing_id())
     in_order = parts.repartition("path").sortWithinPartitions("path", "part").drop("part")
     return in_order.mapInArrow(write, "path string, size bigint")
 
@@ -154,21 +172,10 @@ def write_orc_files(files: DataFrame, root: str, names: Sequence[str]) -> None:
 def _run(writes: DataFrame, root: str) -> None:
     spark = writes.sparkSession
     Location(spark, root).make_folder()
-    in_small_batches = default_setting(spark, "spark.sql.execution.arrow.maxBytesPerBatch", str(_BYTES_PER_BATCH))
-    with on_all_cores(spark), in_small_batches:
+    with on_all_cores(spark), in_small_batches(spark):
         writes.write.format("noop").mode("append").save()
 
 
-def _joined_parts(batches: Batches) -> Batches:
-    """Consecutive lines of one path as one `line` of bounded size."""
-    for batch in batches:
-        sizes = np.cumsum(pc.binary_length(batch["line"]).to_numpy())
-        full = np.flatnonzero(np.diff(sizes // _BYTES_PER_PART)) + 1
-        edges = np.union1d([0, *full], pc.run_end_encode(batch["path"]).run_ends.to_numpy())
-        parts = pc.binary_join(pa.ListArray.from_arrays(pa.array(edges, pa.int32()), batch["line"]), b"")
-        yield pa.record_batch({"path": batch["path"].take(edges[:-1]), "line": parts})
-
-
 def _shared_out(ranges: DataFrame, total_bytes: int = 0) -> DataFrame:
     # A listing is tiny beside its files, so Spark cannot tell by itself how many tasks they are worth.
     tasks = max(ranges.sparkSession.sparkContext.defaultParallelism, total_bytes // _BYTES_PER_TASK)
@@ -179,6 +186,7 @@ def _for_each(rows: DataFrame, root: str, action: Callable[..., dict], arguments
     """Call a method of `BlobFolder` with each row's `arguments`, and put its `results` in place of `content`.
 
     A batch of short rows may name any amount of content, so that is handed on in portions as it is read.
+    Only small contents are read ahead.
     """
     uri = Location(rows.sparkSession, root).uri
     added = StructType.fromDDL(results)
@@ -186,20 +194,17 @@ def _for_each(rows: DataFrame, root: str, action: Callable[..., dict], arguments
     added_columns = to_arrow_schema(added)
 
     def values_of(column: pa.Array) -> Iterable:
-        # Bytes and arrays stay in Arrow, as slices of the batch.
-        if column.type in (pa.binary(), pa.large_binary()):
-            return (cell.as_buffer() for cell in column)
+        # Arrays stay in Arrow, as slices of the batch.
         return (cell.values for cell in column) if pa.types.is_list(column.type) else column.to_pylist()
 
     def act(batches: Batches) -> Batches:
-        act_on_file = partial(action, BlobFolder(uri))
+        early, late = partial(action, BlobFolder(uri, _BYTES_PER_PART)), partial(action, BlobFolder(uri))
         with ThreadPoolExecutor(_REQUESTS_PER_TASK) as pool:
             for batch in batches:
                 calls = zip(*[values_of(batch[name]) for name in arguments])
-                requests = (pool.submit(act_on_file, *values) for values in calls)
+                outcomes = in_turn(calls, early, late, pool, _REQUESTS_PER_TASK)
                 waiting = batch.select(kept)
-                for outcomes in in_portions(requests, _REQUESTS_PER_TASK, _BYTES_PER_BATCH):
-                    found = pa.RecordBatch.from_pylist(outcomes, added_columns)
+                for found in in_portions(outcomes, added_columns, _BYTES_PER_BATCH):
                     served, waiting = waiting[: len(found)], waiting[len(found) :]
                     yield pa.record_batch(served.columns + found.columns, kept + added_columns.names)
 

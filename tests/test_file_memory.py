@@ -1,19 +1,28 @@
-"""A task holds only a few files at a time, however many it reads or writes."""
+"""A task holds only a few files at a time, however many it reads or writes, and little of a large one."""
 
+import random
+import subprocess
+import sys
 import tracemalloc
 import zlib
 
 import pyarrow as pa
 import pytest
+from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
+from quayside.operators.text_files import TextFiles
+from quayside.operators.transfer import NameFilter, Route, transfer_files
+from quayside.plans.exports.downloads import run_download_folders
 from quayside.sources.blobs import BlobFolder
-from quayside.sources.files import read_files, read_lines, read_ranges, write_files, writing_files
+from quayside.sources.files import read_files, read_lines, read_ranges, write_files, writing_files, writing_lines
 from tests.helpers import put_files
 
 FILE_COUNT = 256
 FILE_BYTES = 256 * 1024
 ALL_BYTES = FILE_COUNT * FILE_BYTES
+MB = 1024**2
+LARGE_BYTES = 16 * MB
 
 READERS = {
     "files": read_files,
@@ -38,6 +47,22 @@ def listed(spark):
     return spark.range(FILE_COUNT).selectExpr("concat(id, '.csv') AS path", *sizes)
 
 
+@pytest.fixture
+def largest_batch(listed, monkeypatch, tmp_path_factory):
+    """Gives the bytes of the largest batch that any task has received so far."""
+    notes, map_in_arrow = tmp_path_factory.mktemp("batches"), type(listed).mapInArrow
+
+    def noted(batch):
+        (notes / str(batch.nbytes)).touch()
+        return batch
+
+    def noting(rows, function, schema):
+        return map_in_arrow(rows, lambda batches: function(map(noted, batches)), schema)
+
+    monkeypatch.setattr(type(listed), "mapInArrow", noting)
+    return lambda: max(int(note.name) for note in notes.iterdir())
+
+
 def task_of(step, rows, root):
     """The function that a step gives its tasks, to be run in this process, where its memory can be traced."""
     with pytest.MonkeyPatch.context() as patch:
@@ -94,3 +119,80 @@ def test_files_to_write_reach_a_task_in_small_batches(listed, tmp_path):
     sizes = [int(file.read_text()) for file in tmp_path.iterdir()]
     assert len(sizes) == FILE_COUNT
     assert max(sizes) < ALL_BYTES / 4
+
+
+@pytest.mark.parametrize("reader", READERS)
+def test_large_contents_are_not_read_ahead(listed, tmp_path, reader):
+    content = b"".join(b"%01023d\n" % number for number in range(LARGE_BYTES // 1024))
+    root = put_files(tmp_path, {"large.csv": content})
+    rows = listed.limit(12).withColumn("path", F.lit("large.csv")).replace(FILE_BYTES, LARGE_BYTES)
+    readers = READERS | {"lines": lambda rows, root: read_lines(rows, root, ALL_BYTES, LARGE_BYTES)}
+    batches = task_of(readers[reader], rows, root)(rows.toArrow().combine_chunks().to_batches())
+    cells = (cell.as_buffer() for batch in batches for cell in batch["content"])
+    intact, peak = sum_and_peak_bytes(cell.equals(pa.py_buffer(content)) for cell in cells)
+    assert intact == 12
+    assert peak < 4 * LARGE_BYTES
+
+
+def test_a_large_file_is_copied_in_small_pieces(tmp_path):
+    content = random.Random(1).randbytes(LARGE_BYTES)
+    folder = BlobFolder(put_files(tmp_path, {"large": content}))
+    copied, peak = sum_and_peak_bytes(folder.copy(path, "large", folder)["size"] for path in ["copy"])
+    assert copied == LARGE_BYTES
+    assert peak < LARGE_BYTES / 4
+    assert zlib.crc32((tmp_path / "copy").read_bytes()) == zlib.crc32(content)
+
+
+def test_a_large_content_reaches_its_writing_task_in_pieces(spark, tmp_path, largest_batch):
+    files = spark.range(1).selectExpr("'large.csv' AS path", f"rpad(id, {LARGE_BYTES}, 'x') AS content")
+    write_files(files, str(tmp_path))
+    staged = files.selectExpr("1L AS file_id", "7L AS clinic_id", "path AS file_name", "0 AS modified_at", "content")
+    transfer_files(staged, [Route(NameFilter(".csv"), "all")], str(tmp_path))
+    for path in ("large.csv", "published/7/all/large.csv"):
+        assert (tmp_path / path).stat().st_size == LARGE_BYTES
+    assert largest_batch() < LARGE_BYTES / 4
+
+
+def test_a_large_export_is_normalised_in_small_batches(spark, tmp_path, largest_batch):
+    names = [f"{number:01000d}" for number in range(LARGE_BYTES // 1000)]
+    inbox = put_files(tmp_path / "inbox", {"north/Animais_e_Clientes.csv": "\n".join(["Nome", *names])})
+    folders = spark.createDataFrame([("north", 7)], "folder string, clinic_id bigint")
+    (published,) = run_download_folders(folders, inbox, str(tmp_path), "one").collect()
+    TextFiles(spark, f"{inbox}/north").normalize_to_file(str(tmp_path / "named/all.csv"))
+    for path in (f"published/7/{published.target}", "named/all.csv"):
+        assert (tmp_path / path).read_text().splitlines() == [f'"{name}"' for name in ["Nome", *names]]
+    assert largest_batch() < LARGE_BYTES / 4
+
+
+def test_files_of_any_size_are_written_and_read_back_whole(spark, tmp_path):
+    sizes = [MB, 0, 1, 5 * MB + 7, MB - 1, 2 * MB, 2 * MB, MB + 1, 1, 3 * MB]
+    rows = [(number, f"{size}.bin", random.Random(size).randbytes(size)) for number, size in enumerate(sizes)]
+    files = spark.createDataFrame(rows, "number int, path string, content binary").coalesce(1)
+    written = writing_files(files, str(tmp_path / "at_once")).collect()
+    assert written == [(number, path, len(content)) for number, path, content in rows]
+    write_files(files, str(tmp_path / "in_batches"))
+    wanted = files.select("number", "path").union(spark.sql("SELECT -1, 'absent.bin'"))
+    for folder in ("at_once", "in_batches"):
+        found = read_files(wanted, str(tmp_path / folder)).select("number", F.crc32("content")).collect()
+        assert sorted(found) == [(-1, None), *((number, zlib.crc32(content)) for number, _, content in rows)]
+
+
+def test_a_file_whose_pieces_break_off_does_not_replace_the_one_before(tmp_path):
+    def batches():
+        yield pa.record_batch({"path": ["a.csv"], "content": [b"1234"]})
+        raise ConnectionError
+
+    folder = BlobFolder(put_files(tmp_path, {"a.csv": "before"}))
+    with pytest.raises(ConnectionError):
+        list(folder.write_cut(batches(), 4, pool=None))
+    assert (tmp_path / "a.csv").read_text() == "before"
+
+
+def test_tasks_need_no_copy_of_the_package(listed, tmp_path, monkeypatch):
+    tasks = []
+    monkeypatch.setattr(type(listed), "mapInArrow", lambda rows, function, schema: tasks.append(function) or rows)
+    rows = listed.withColumns({"content": F.lit(""), "line": F.lit("")})
+    for step in (writing_files, writing_lines, *READERS.values()):
+        step(rows, str(tmp_path))
+    load = "import pickle, sys; sys.modules['quayside'] = None; pickle.load(sys.stdin.buffer)"
+    subprocess.run([sys.executable, "-c", load], input=cloudpickle.dumps(tasks), check=True)
