sales_export_changes: shuffle the sale lines once

Symptom: Comparing exports shuffled about six times the bytes of its input table.
Evidence: On 1.9 million rows (32 MB) it shuffled 186 MB: 60 MB to count each line's copies, then 73 MB to move the same lines again for the look back at earlier exports.
Fix: One shuffle by sale now serves both steps. A pass over three columns first finds partitions that a hot key crowds, and only their lines are still counted before they meet.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 457 -> 441 s, shuffle 2.15 -> 1.07 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.21 GB, longest task 14 -> 8 s, peak JVM execution memory of a task 436 -> 210 MB; at 6 GB of input CPU 1859 -> 1551 s, shuffle 13.37 -> 6.40 GB, spill 0.00 -> 0.00 GB, read 0.78 -> 1.27 GB, longest task 31 -> 18 s, peak JVM execution memory of a task 772 -> 772 MB; with hot keys, at 1 GB of input CPU 509 -> 494 s, shuffle 2.19 -> 1.18 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.23 GB, longest task 16 -> 8 s, peak JVM execution memory of a task 470 -> 252 MB.

@@ -8,6 +8,10 @@ from pyspark.sql import functions as F
 
 _SALTS = 4096
 
+# A partition is crowded beyond this multiple of an even share. A few rows neither crowd one nor are worth a task.
+_CROWDED_SHARE = 1.1
+_FEW_ROWS = 10_000
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, with columns matched by name and null where a frame lacks one."""
@@ -28,6 +32,23 @@ def with_columns_once(rows: DataFrame, **columns: Column) -> DataFrame:
     return rows.select("*", F.inline(F.array(F.struct(*[value.alias(name) for name, value in columns.items()]))))
 
 
+def split_crowded(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The rows that spread evenly by `keys`, partitioned by them, and the rows of partitions that a hot key crowds.
+
+    This takes a pass over the keys, of which one count per shuffle partition is collected.
+    """
+    spark = rows.sparkSession
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    partition = F.pmod(F.hash(*keys), F.lit(partitions))
+    sizes = dict(rows.groupBy(partition).count().collect())
+    row_count = sum(sizes.values())
+    limit = _CROWDED_SHARE * row_count / partitions + _FEW_ROWS
+    is_crowded = partition.isin([number for number, size in sizes.items() if size > limit])
+    # Adaptive execution would merge by compressed bytes, and so give a task more rows the better they compress.
+    tasks = min(partitions, max(spark.sparkContext.defaultParallelism, row_count // _FEW_ROWS))
+    return rows.where(~is_crowded).repartition(tasks, *keys), rows.where(is_crowded)
+
+
 def with_group_least(rows: DataFrame, keys: Sequence[str], member: str) -> DataFrame:
     """Give each row's `keys` and `member`, the `least` member of its group and the `group_size`.
 

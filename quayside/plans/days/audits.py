@@ -1,6 +1,6 @@
 """Accounting for what publishing by day keeps, replaces and loses."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from quayside.datasets import DAILY_DATASETS, SALES, DailyDataset
@@ -8,7 +8,7 @@ from quayside.functions.dates import format_day, previous_month_start
 from quayside.functions.missing import is_missing
 from quayside.functions.numbers import TOTAL_TYPE, parse_amount, total
 from quayside.operators.current import CLINIC_DAY, EXPORT, current_day_totals, dated_rows, load_dated, with_date
-from quayside.operators.frames import stacked
+from quayside.operators.frames import split_crowded, stacked, union_all
 from quayside.session import run_folder
 from quayside.sources.stored import store
 from quayside.sources.tables import load_table
@@ -116,12 +116,12 @@ def sales_export_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     same_line = Window.partitionBy(*CLINIC_DAY, *line).orderBy("exported_at")
     same_day = Window.partitionBy(*CLINIC_DAY).orderBy("exported_at")
     copies = F.col("count")
-    lines = (
-        load_dated(spark, data_dir, SALES)
-        .groupBy(*CLINIC_DAY, *line, "exported_at")
-        .count()
-        .withColumns({"seen_at": F.lag("exported_at").over(same_line), "seen_copies": F.lag(copies).over(same_line)})
-    )
+    # One shuffle by sale serves both counting and looking back, and a sale's lines add up before the next one.
+    spread, crowded = split_crowded(load_dated(spark, data_dir, SALES), ["clinic_id", "dataehora", "sale_code"])
+    # Crowded lines are counted before they meet. That takes another shuffle, but no task gets all copies of one.
+    counted = [_count_copies(spread, same_line), crowded.groupBy(*CLINIC_DAY, *line, "exported_at").count()]
+    last_seen = {"seen_at": F.lag("exported_at").over(same_line), "seen_copies": F.lag(copies).over(same_line)}
+    lines = union_all(part.withColumns(last_seen) for part in counted)
     versions = (
         lines.groupBy(*CLINIC_DAY, "exported_at", "seen_at")
         .agg(
@@ -151,3 +151,11 @@ def sales_export_changes(spark: SparkSession, data_dir: str) -> DataFrame:
         (F.col("amount") - F.lag("amount").over(same_day)).cast(TOTAL_TYPE).alias("amount_change"),
     )
     return changes.where(F.col("rows_added") + F.col("rows_removed") > 0)
+
+
+def _count_copies(rows: DataFrame, window: WindowSpec) -> DataFrame:
+    """The first of each run of rows that tie in the window's order, with the `count` of that run."""
+    first_place, last_place = F.rank().over(window), F.count("*").over(window)
+    is_first = F.row_number().over(window) == first_place
+    marked = rows.withColumns({"count": last_place - first_place + 1, "is_first": is_first})
+    return marked.where("is_first").drop("is_first")
