@@ -16,7 +16,7 @@ _END_OF_SECOND_PLANE = 0x20000
 
 # The characters that Spark and Hive write as %XX in the name of a partition folder.
 _UNSAFE_IN_PATHS = r"""\x00-\x1F\x7F"#%'*/:=?\\{\[\]\^"""
-_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 def sql_text(text: str) -> str:
@@ -81,7 +81,7 @@ def partition_folder(*names: str) -> Column:
 
     def level(name: str) -> Column:
         value = F.col(name).cast("string")
-        return F.concat(F.lit(f"{name}="), F.when(value != "", path_segment(value)).otherwise(_NULL_PARTITION))
+        return F.concat(F.lit(f"{name}="), F.when(value != "", path_segment(value)).otherwise(NULL_PARTITION))
 
     return F.concat_ws("/", *map(level, names))
 
@@ -90,4 +90,4 @@ def partition_value(path: Column, name: str) -> Column:
     """The value that a folder `name=value` in a file's path stands for; null if there is none."""
     escaped = F.nullif(F.regexp_extract(path, f"(?:^|/){re.escape(name)}=([^/]*)/", 1), F.lit(""))
     value = F.try_url_decode(F.replace(escaped, F.lit("+"), F.lit("%2B")))
-    return F.when(escaped != _NULL_PARTITION, F.coalesce(value, escaped))
+    return F.when(escaped != NULL_PARTITION, F.coalesce(value, escaped))

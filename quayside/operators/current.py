@@ -23,9 +23,13 @@ def with_date(rows: DataFrame, dataset: DailyDataset) -> DataFrame:
     return with_columns_once(rows, date=dataset.date_format.day(F.col(dataset.date_column)))
 
 
-def dated_rows(rows: DataFrame, dataset: DailyDataset) -> DataFrame:
-    """The rows that have a valid date, with their `date`, and with null for every missing value."""
-    return with_nulls(with_date(rows, dataset).where(F.col("date").isNotNull()))
+def dated_rows(rows: DataFrame, dataset: DailyDataset, keep_undated: bool = False) -> DataFrame:
+    """The rows that have a valid date, with their `date`, and with null for every missing value.
+
+    With `keep_undated` the others stay, with a null `date`, for a caller that sets them aside itself.
+    """
+    rows = with_date(rows, dataset)
+    return with_nulls(rows if keep_undated else rows.where(F.col("date").isNotNull()))
 
 
 def current_rows(rows: DataFrame, dataset: Dataset) -> DataFrame:

@@ -10,7 +10,7 @@ from quayside.datasets import DEBTS, SALES, DailyDataset
 from quayside.functions.dates import TIME_FORMAT, format_day, wall_clock
 from quayside.functions.numbers import parse_amount, total
 from quayside.operators.compaction import append_by_month, compact_days, file_count
-from quayside.operators.current import CLINIC_DAY, EXPORT, SALE_LINE, dated_rows, load_dated, with_date
+from quayside.operators.current import CLINIC_DAY, EXPORT, SALE_LINE, dated_rows, load_dated
 from quayside.operators.publish import (
     clinic_table,
     day_table,
@@ -24,6 +24,7 @@ from quayside.plans.defaults import FIRST_SALES_DAY, SECOND_CLINIC_LOAD
 from quayside.session import concurrently, run_folder
 from quayside.sources.formats import LANDING_CSV
 from quayside.sources.scratch import snapshot
+from quayside.sources.storage import Location
 from quayside.sources.stored import store
 from quayside.sources.tables import load_table
 
@@ -52,13 +53,13 @@ def _split(spark: SparkSession, data_dir: str, dataset: DailyDataset, output: st
     output, name = run_folder(spark, output), f"{dataset.name}_split"
     table = day_table(spark, f"{output}/{name}", LANDING_CSV)
     rows = load_table(spark, data_dir, dataset.row_table)
-    dropped = with_date(rows, dataset).where(F.col("date").isNull()).groupBy(*EXPORT).count()
-    concurrently(
-        spark,
-        partial(table.write_partitions, dated_rows(rows, dataset)),
-        partial(store, dropped, output, f"{name}_dropped"),
-    )
-    return table.read()
+    # The write sets the undated rows aside, so counting them takes no second pass over the input.
+    with Location(spark, output).scratch("quayside-step-") as scratch:
+        undated = day_table(spark, f"{scratch.path}/undated", LANDING_CSV)
+        table.write_partitions(dated_rows(rows, dataset, keep_undated=True), nulls_to=undated)
+        dropped = undated.read().groupBy(*EXPORT).count()
+        days, _ = concurrently(spark, table.read, partial(store, dropped, output, f"{name}_dropped"))
+    return days
 
 
 def sales_day_republish(

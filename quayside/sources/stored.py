@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from quayside.functions.text import partition_folder, sql_text
+from quayside.functions.text import NULL_PARTITION, partition_folder, sql_text
 from quayside.session import default_setting, for_wide_tables, on_all_cores, run_folder
 from quayside.sources.formats import PARQUET, FileFormat
 from quayside.sources.storage import Location
@@ -114,9 +114,29 @@ class StoredTable:
         """Add rows as new files."""
         self.replace_files(rows, [])
 
-    def write_partitions(self, rows: DataFrame, arrange: Arrangement | None = None) -> None:
-        """Make `rows` the content of the partitions that they fall in."""
-        self._swap_in(rows, Location.data_names, arrange)
+    def write_partitions(
+        self, rows: DataFrame, arrange: Arrangement | None = None, nulls_to: "StoredTable | None" = None
+    ) -> None:
+        """Make `rows` the content of the partitions that they fall in.
+
+        `nulls_to` is a new table of the same kind on the same file system. It takes the rows whose first partition
+        column is null, so that they never enter this table and need no pass of their own.
+        """
+        if nulls_to is None:
+            self._swap_in(rows, Location.data_names, arrange)
+            return
+
+        def hand_over_nulls(incoming: Location) -> list[str]:
+            name = f"{self.partition_by[0]}={NULL_PARTITION}"
+            if (incoming / name).exists():
+                (incoming / name).move_to(nulls_to._folder / name)
+            return incoming.data_names()
+
+        # Once declared, a table takes even its first rows through a swap.
+        if not self.exists():
+            self.declare(rows.schema)
+        nulls_to.declare(rows.schema)
+        self._swap_in(rows, hand_over_nulls, arrange)
 
     def replace(
         self, rows: DataFrame, partitions: Sequence[str] | None = None, arrange: Arrangement | None = None

@@ -3,13 +3,16 @@
 from datetime import date, datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from quayside.datasets import SALES
 from quayside.operators.compaction import compact_days, exported_in
 from quayside.operators.current import load_dated
 from quayside.operators.publish import day_table, publish_newest, refresh_spans, withdraw_exports
 from quayside.plans.days.publishing import sales_day_compaction, sales_day_split, sales_line_upsert, sales_range_read
-from tests.helpers import data_files, rows_of, write_tables
+from quayside.sources.swap import Swap
+from quayside.sources.tables import load_table
+from tests.helpers import Stop, data_files, rows_of, stop, write_tables
 
 
 @pytest.fixture
@@ -115,6 +118,40 @@ def test_a_split_counts_undated_rows_and_writes_no_folder_for_them(spark, tmp_pa
     assert rows_of(spark.read.parquet(str(tmp_path / "sales_split_dropped"))) == [(1, datetime(2025, 6, 2), 2)]
 
 
+def test_a_split_reads_each_input_row_once(spark, tmp_path, monkeypatch):
+    tables, reads = sales(tmp_path / "in", "1/3/2025 9:00", "2/3/2025 9:00", None), spark.sparkContext.accumulator(0)
+    counted = F.udf(lambda: reads.add(1) is None, "boolean").asNondeterministic()
+    rows = load_table(spark, tables, SALES.row_table).where(counted())
+    monkeypatch.setattr("quayside.plans.days.publishing.load_table", lambda *_: rows)
+    assert sales_day_split(spark, tables).count() == 2
+    assert reads.value == 3
+
+
+def test_a_split_counts_odd_undated_rows_and_leaves_only_its_tables(spark, tmp_path):
+    at, time, output = datetime(2025, 6, 2, 3, 4, 5, 6), datetime(2025, 3, 1, 9), tmp_path / "out"
+    # Made up for this test: one repeated id, null keys, and text that could break a CSV record.
+    line = {"row_id": 1, "clinic_id": 1, "exported_at": at, "note": 'a|"b"\r\n\\"\n\x00'}
+    odd = [{}, {}, {"dataehora": "NA"}, {"dataehora": '"\n'}, {"clinic_id": None}, {"exported_at": None}]
+    rows = [{**line, **values} for values in [*odd, {"dataehora": "1/3/2025 9:00"}]]
+    tables = write_tables(tmp_path / "in", sale_rows=[*rows, {}])
+    for _ in range(2):
+        assert rows_of(sales_day_split(spark, tables, str(output))) == [(1, at, time.date(), 1, time, time)]
+        dropped = spark.read.parquet(str(output / "sales_split_dropped"))
+        assert rows_of(dropped) == [(None, None, 1), (None, at, 1), (1, None, 1), (1, at, 4)]
+        assert {path.stem for path in output.iterdir()} == {"sales_split", "sales_split_dropped"}
+        assert {path.name for path in output.rglob("date=*")} == {"date=2025-03-01"}
+
+
+@pytest.mark.parametrize("step", ["begin", "finish"])
+def test_undated_rows_do_not_enter_a_split_that_stops(spark, tmp_path, monkeypatch, step):
+    tables = sales(tmp_path / "in", "1/3/2025 9:00", None)
+    with monkeypatch.context() as patched, pytest.raises(Stop):
+        patched.setattr(Swap, step, stop)
+        sales_day_split(spark, tables, str(tmp_path))
+    assert data_files(tmp_path / "sales_split") == {}
+    assert [row.row_count for row in sales_day_split(spark, tables, str(tmp_path)).collect()] == [1]
+
+
 def test_a_range_is_read_without_opening_other_days(spark, tmp_path):
     tables = sales(tmp_path / "in", "1/3/2025 23:59", "2/3/2025 0:00")
     result = sales_range_read(spark, tables, str(tmp_path), start=date(2025, 3, 1), run_date=date(2025, 3, 1))
