@@ -14,7 +14,7 @@ from quayside.operators.profile import SKETCH_PRECISION
 from quayside.operators.versions import newest_row
 from quayside.operators.weather import daily_series, load_days
 from quayside.plans.defaults import LAST_SALES_DAY
-from quayside.session import run_folder
+from quayside.session import preferring_hash_joins, run_folder
 from quayside.sources.stored import store
 from quayside.sources.tables import load_table
 
@@ -22,7 +22,9 @@ from quayside.sources.tables import load_table
 def sales_typed_model(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the current sales as the text table `sales_text`, and their `typed_sales` beside it as `sales_typed`."""
     output = run_folder(spark, output)
-    text = store(load_current(spark, data_dir, SALES), output, "sales_text")
+    # Whole rows meet just one narrow row per clinic and day, which is cheaper to look up than they are to sort.
+    with preferring_hash_joins(spark):
+        text = store(load_current(spark, data_dir, SALES), output, "sales_text")
     return store(typed_sales(text), output, "sales_typed")
 
 

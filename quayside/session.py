@@ -83,6 +83,15 @@ def for_wide_tables(spark: SparkSession) -> AbstractContextManager[None]:
     return default_setting(spark, "spark.sql.codegen.hugeMethodLimit", "8000")
 
 
+def preferring_hash_joins(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within the block, a shuffled join sorts nothing if one side turns out small enough to hash in every partition.
+
+    That is the size which adaptive execution aims at. A larger side is still sorted, because a sort can spill.
+    """
+    size = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    return default_setting(spark, "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold", size)
+
+
 def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Run independent steps as concurrent Spark jobs. All of them end before the first failure is raised."""
     with ThreadPoolExecutor(_CONCURRENT_JOBS) as pool:

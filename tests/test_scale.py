@@ -2,6 +2,8 @@
 
 import random
 import re
+from datetime import datetime
+from decimal import Decimal
 from pathlib import Path
 
 import pytest
@@ -15,12 +17,12 @@ from quayside.plans.days.audits import sales_export_changes, sales_stale_days
 from quayside.plans.exports.inspection import file_header_drift, file_strict_validation
 from quayside.plans.models import clients
 from quayside.plans.models.finance import clinic_cash_flow
-from quayside.plans.models.sales import client_reach, sales_by_weather
+from quayside.plans.models.sales import client_reach, sales_by_weather, sales_typed_model
 from quayside.plans.quality import testing
 from quayside.plans.weather.backfill import weather_missing_windows
 from quayside.session import default_settings, shared_folder
 from quayside.sources.scratch import Scratch
-from tests.helpers import data_files, rows_of
+from tests.helpers import data_files, rows_of, write_tables
 
 
 @pytest.fixture
@@ -108,6 +110,40 @@ def test_jobs_split_the_export_that_holds_half_the_rows(
     assert len(re.findall(r"^\(\d+\) \w+Join\(skew=true\)", plan_of(result, capsys), re.MULTILINE)) >= hot_joins
 
 
+@pytest.mark.parametrize(
+    ("clinic", "join"), [("key", "ShuffledHashJoin(skew=true)"), ("id", "SortMergeJoin")], ids=["few days", "many days"]
+)
+def test_the_typed_model_sorts_its_rows_only_if_their_days_are_too_many_to_hash(
+    spark, lopsided, as_if_large, tmp_path, monkeypatch, capsys, clinic, join
+):
+    lopsided.selectExpr(
+        "id AS row_id",
+        f"{clinic} AS clinic_id",
+        "timestamp_ntz'2025-06-01' AS exported_at",
+        "'1/3/2025 9:00' AS dataehora",
+        *(f"string(value) AS {name}" for name in "sale_code client_code product quantity amount status".split()),
+    ).write.parquet(f"{tmp_path}/sale_rows.parquet")
+    plans = {}
+
+    def run(rows, _, name):
+        assert len(rows.collect()) == 60_000
+        plans[name] = plan_of(rows, capsys).partition("Initial Plan")[0]
+        return rows
+
+    monkeypatch.setattr("quayside.plans.models.sales.store", run)
+    sales_typed_model(spark, str(tmp_path))
+    assert join in plans["sales_text"]
+
+
+def test_a_large_typed_model_keeps_repeats_and_bad_values_but_no_row_with_a_null_key(spark, as_if_large, tmp_path):
+    line = {"row_id": 1, "clinic_id": 1, "exported_at": datetime(2025, 6, 2), "dataehora": "1/3/2025 9:00"}
+    kept = [{"amount": amount} for amount in ("1.234,50", "1.234,50", "80.00", "NA", None)]
+    lost = [{"clinic_id": None}, {"exported_at": None}, {"dataehora": None}, {"exported_at": datetime(2025, 6, 1)}]
+    typed = sales_typed_model(spark, write_tables(tmp_path, sale_rows=[{**line, **values} for values in kept + lost]))
+    expected = [(None, False), (None, False), (None, True), (Decimal("1234.50"), False), (Decimal("1234.50"), False)]
+    assert rows_of(typed.select("amount", "amount_unreadable")) == expected
+
+
 def test_the_least_of_a_hot_group_is_handed_out_by_many_tasks(lopsided, as_if_large):
     groups = with_group_least(lopsided, ["key"], "id")
     assert largest_task_share(groups) < 1 / 3
